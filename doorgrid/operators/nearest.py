@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from doorgrid.functions.sphere import chord, distance_m, unit_vector, valid_position
 from doorgrid.functions.tiles import z_order
 from doorgrid.operators.ranking import ROW_BITS, first_rows, with_slots
-from doorgrid.sources.scratch import materialize, materialize_measured
+from doorgrid.sources.scratch import materialize
 
-# A leaf holds 16 points, or more if k demands it; a node up to 32 children, the top one up to 128.
-LEAF_BITS = 4
-FAN_OUT_BITS = 5
+# A leaf holds 32 points, or more if k demands it; a node up to 16 children, the top one about 128.
+LEAF_BITS = 5
+FAN_OUT_BITS = 4
 TOP_FAN_OUT_BITS = 7
 
 # Margin for floating-point error in a chord, about 60 micrometres.
@@ -41,6 +41,7 @@ def _length(component: str) -> str:
 TO_POINT = _length("_q{a} - _{a}")
 TO_BOX = _length("greatest(_child.low_{a} - _q{a}, _q{a} - _child.high_{a}, 0D)")
 ACROSS_BOX = _length("greatest(_child.high_{a} - _q{a}, _q{a} - _child.low_{a})")
+TO_CORE = _length("_q{a} - _child.core_{a}") + " - _child.core_radius"
 ACROSS_CORE = _length("_q{a} - _child.core_{a}") + " + _child.core_radius"
 
 
@@ -91,21 +92,20 @@ class PointIndex:
             The columns of the query and of the candidate, ``distance_m`` and ``rank``.
         """
         reach = chord(math.inf if max_distance_m is None else max_distance_m)
-        frontier = self._start(queries, key, reach)
-        for level in reversed(range(len(self._shifts))):
-            frontier = self._descend(frontier, key, level, TO_BOX, ACROSS_CORE, tolerance)
-        found = self._open_leaves(frontier, TO_POINT, queries.columns)
+        at_best, at_worst = TO_BOX, f"if({self._core_counts}, {ACROSS_CORE}, NULL)"
+        if tolerance:
+            # Nodes seem farther than they are, but never out of reach or beyond their own core.
+            at_best = f"greatest({TO_BOX}, least({TO_BOX} * {1 + tolerance}D, {reach}D, {at_worst}))"
+        leaves = self._find_leaves(queries, key, reach, at_best, at_worst)
+        found = self._open_leaves(leaves, TO_POINT, queries.columns)
         if max_distance_m is not None:
             found = found.where(F.col("distance_m") <= max_distance_m)
         return first_rows(found, [*key, *self.within], ["distance_m", *self.tie_break], self.k)
 
     def farthest(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """Join each query to its one farthest candidate: the same search on negated distances."""
-        surely_beyond = f"-({ACROSS_CORE} - 2 * _child.core_radius)"
-        frontier = self._start(queries, key, 0.0)
-        for level in reversed(range(len(self._shifts))):
-            frontier = self._descend(frontier, key, level, f"-{ACROSS_BOX}", surely_beyond)
-        found = self._open_leaves(frontier, f"-{TO_POINT}", queries.columns)
+        leaves = self._find_leaves(queries, key, 0.0, f"-{ACROSS_BOX}", f"-({TO_CORE})")
+        found = self._open_leaves(leaves, f"-{TO_POINT}", queries.columns)
         order = [F.desc("distance_m"), *self.tie_break]
         return first_rows(found, [*key, *self.within], order, 1).drop("rank")
 
@@ -118,17 +118,15 @@ class PointIndex:
         """Number the points along the curve. Shifting a number right gives its node at a level."""
         order = [*self.within, "_curve", "lat", "lon", *self.tie_break]
         row = f"(_slot & {2**ROW_BITS - 1})"
-        packed, measured = materialize_measured(
-            with_slots(points.withColumn("_curve", z_order()), order).drop("_curve"),
-            total="count(*)",
-            last_row=f"coalesce(max({row}), 0)",
-        )
-        row_bits = measured["last_row"].bit_length()
+        packed = materialize(with_slots(points.withColumn("_curve", z_order()), order).drop("_curve"))
+        groups = packed.groupBy(*self.within).agg(F.expr("count(*) AS _n"), F.expr(f"max({row}) AS _row"))
+        largest_group, last_row = groups.selectExpr("nvl(max(_n), 0)", "nvl(max(_row), 0)").first()
+        row_bits = last_row.bit_length()
         dense_slot = F.expr(f"shiftleft(shiftright(_slot, {ROW_BITS}), {row_bits}) + {row}")
         packed = packed.withColumns({"_slot": dense_slot, **unit_vector(prefix="_")})
 
         shifts = [max(LEAF_BITS, (self.k - 1).bit_length())]
-        while measured["total"] >> shifts[-1] > 2**TOP_FAN_OUT_BITS:
+        while largest_group >> shifts[-1] > 2**TOP_FAN_OUT_BITS:
             shifts.append(shifts[-1] + FAN_OUT_BITS)
         return packed.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}), shifts
 
@@ -166,32 +164,30 @@ class PointIndex:
             .agg(F.expr("collect_list(_child) AS _children"))
         )
 
-    def _start(self, queries: DataFrame, key: Sequence[str], bound: float) -> DataFrame:
-        """Put the queries on the top node, spread over all cores however few bytes they are."""
-        cores = queries.sparkSession.sparkContext.defaultParallelism
+    def _find_leaves(
+        self, queries: DataFrame, key: Sequence[str], bound: float, at_best: str, at_worst: str
+    ) -> DataFrame:
+        """Walk each query down from the top node to the leaves that can hold its answer.
+
+        ``at_best`` and ``at_worst`` are SQL for what a child may offer and for what it surely offers.
+        """
         # A literal 0 would be folded away, leaving a search without groups with no join key.
-        top = F.expr("floor(0 * lat)")
-        start = {"_node": top, "_bound": F.lit(bound), **unit_vector(prefix="_q")}
-        return queries.where(valid_position()).repartition(cores, *key).withColumns(start)
+        start = {"_node": F.expr("floor(0 * lat)"), "_bound": F.lit(bound), **unit_vector(prefix="_q")}
+        # Queries are few bytes but much work, so they are spread over all cores regardless of size.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        frontier = queries.where(valid_position()).repartition(cores, *key).withColumns(start)
+        for level in reversed(range(len(self._shifts))):
+            frontier = self._descend(frontier, key, level, at_best, at_worst)
+        return frontier
 
     def _descend(
-        self,
-        frontier: DataFrame,
-        key: Sequence[str],
-        level: int,
-        at_best: str,
-        at_worst: str,
-        tolerance: float = 0.0,
+        self, frontier: DataFrame, key: Sequence[str], level: int, at_best: str, at_worst: str
     ) -> DataFrame:
         """Replace each node by those of its children that can hold a neighbor of the query.
 
         The children of one node are pruned against each other inside the row, so only the few
         survivors are shuffled to be pruned against those of the query's other nodes.
         """
-        at_worst = f"if({self._core_counts}, {at_worst}, NULL)"
-        if tolerance:
-            # Whichever child sets the bound stays, so the bound is always honored.
-            at_best = f"least({at_best} * {1 + tolerance}D, {at_worst})"
         promising = f"_at_best <= _bound + {MARGIN}"
         tightest = f"least(_bound, array_min(transform(_children, _child -> {at_worst})))"
         nodes = self._nodes.where(f"_level = {level}").drop("_level")

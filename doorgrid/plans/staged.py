@@ -130,7 +130,7 @@ def _screen(store: TableStore, targets: DataFrame, inputs: CutInputs, rules: Tur
     try:
         wanted = current.where(f"conflicting OR ({inputs.where})")
         screened = as_universe(wanted, inputs.geo, [*carry, "conflicting"])
-        screened.where(rules.candidate_filter or "true")
+        screened.selectExpr(rules.candidate_filter or "true")
     except AnalysisException as error:
         raise ValueError(f"a condition does not fit the targets: {error.getMessage()}") from error
     return screened
