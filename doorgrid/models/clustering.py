@@ -38,7 +38,7 @@ def learn_centres(assigned: DataFrame, steps: int = 3) -> DataFrame:
     centroids = number_turfs(materialize(turf_centroids(assigned).where("located > 0")))
     centres = centroids.select("geo", "rank", "lat", "lon").toDF(*CENTRE_COLUMNS)
     for _ in range(steps):
-        centres = _recentre(_centre_index(centres).nearest(spots, ["lat", "lon"]))
+        centres = _recentre(_centre_index(centres).nearest(spots, ["lat", "lon", "geo"]))
     return centres
 
 

@@ -39,7 +39,7 @@ def door_index(universe: DataFrame, doors: int = DOORS_PER_LIST) -> PointIndex:
 def site_lists(sites: DataFrame, universe: DataFrame, doors: int = DOORS_PER_LIST) -> DataFrame:
     """The doors of its geo nearest to each ranked site. A door may be on several lists."""
     centres = sites.select("geo", "turf", "site_rank", "lat", "lon")
-    found = door_index(universe, doors).nearest(centres, ["turf"])
+    found = door_index(universe, doors).nearest(centres, ["geo", "turf"])
     return found.selectExpr("geo", "turf", "site_rank", "id", "rank AS door_rank", "distance_m")
 
 

@@ -2,8 +2,14 @@
 
 The result is as if all pairs of a group were taken by rising distance, then by seeker and place,
 and accepted while the seeker is free and the place has room. No such list of pairs is made: a pair
-is certain as soon as each side is the other's best remaining choice, and accepting certain pairs
-in any order leads to the same matching.
+is *certain* as soon as each side is the other's best remaining choice, and accepting certain pairs
+in any order leads to the same matching. Each pass finds them in the way that suits what is left of
+a group:
+
+* large on both sides: two nearest-neighbor joins across the cluster, which settle the bulk;
+* few on one side: those few go to one task with their nearest counterparts, where the long queues
+  that would take the joins many passes are worked off;
+* small: all of it is finished in one task.
 """
 
 from __future__ import annotations
@@ -13,17 +19,20 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.functions.sphere import distance_m, unit_vector, valid_position
 from doorgrid.operators.nearest import PointIndex
 from doorgrid.operators.ranking import first_rows
-from doorgrid.sources.scratch import materialize, materialize_measured
+from doorgrid.sources.scratch import materialize
 
-# What is left of a group is finished in one task once it has at most this many rows.
-TASK_ROWS = 60_000
-# How many seekers a place can take in one pass over the cluster. Others wait for the next pass.
+# About the most rows of a group that one task works on.
+TASK_ROWS = 30_000
+# How many counterparts each of the few is given to choose from in one pass, at least and at most.
+SHORTLIST_LENGTHS = (8, 512)
+# How many seekers a place can take in one pass of joins. Others wait for the next pass.
 INTAKE_PER_PASS = 8
 
 
@@ -34,55 +43,95 @@ def match_nearest_first(
 
     Args:
         seekers: ``within``, ``seeker``, ``lat`` and ``lon``.
-        places: ``within``, ``place``, ``room``, ``lat`` and ``lon``. A place may have several
-            rows with the same ``room``; its distance is that of the nearest.
+        places: ``within``, ``place``, ``room``, ``lat`` and ``lon``. A place may have a few rows
+            with different positions and the same ``room``; its distance is that of the nearest.
         within: The columns of a group, at least one.
-        task_rows: Larger groups are first reduced by passes that run across the cluster.
+        task_rows: The size up to which a group counts as small.
 
     Returns:
         ``within``, ``seeker``, ``place`` and ``distance_m`` for every matched seeker.
     """
+    within = list(within)
     parties = seekers.unionByName(places.where("room > 0"), allowMissingColumns=True)
-    parties = materialize(parties.where(valid_position()).dropna(subset=list(within)))
-    matches = []
+    parties = materialize(parties.where(valid_position()).dropna(subset=within))
+    matches = parties.limit(0).selectExpr(*within, "seeker", "place", "0D AS distance_m")
     while True:
-        groups, measured = materialize_measured(
-            parties.groupBy(*within)
-            .agg(F.expr("count(seeker) AS seekers"), F.expr("count(place) AS points"))
-            .where("seekers > 0 AND points > 0")
-            .selectExpr(*within, f"seekers + points > {task_rows} AS large"),
-            large="count_if(large)",
-        )
-        parties = parties.join(groups, list(within))
-        matches.append(_finish_in_tasks(parties.where("NOT large"), within))
-        if not measured["large"]:
-            return reduce(DataFrame.unionByName, matches)
-        parties = parties.where("large").drop("large")
-        certain = materialize(_certain_pairs(parties, within))
-        matches.append(certain)
-        parties = materialize(_without(parties, certain, within))
-
-
-def _certain_pairs(parties: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The seekers whose nearest place has room for them and for everybody who is nearer to it."""
+        groups = materialize(_open_groups(parties, within, task_rows))
+        shapes = dict(groups.groupBy("shape").agg(F.min("shortlist")).collect())
+        found = [
+            _certain_pairs(
+                parties.join(groups.where(F.col("shape") == shape), within, "left_semi"),
+                within,
+                shape,
+                shortlist,
+            )
+            for shape, shortlist in shapes.items()
+        ]
+        certain = materialize(reduce(DataFrame.unionByName, found, matches.limit(0)))
+        matches = matches.unionByName(certain)
+        if shapes.keys() <= {"small"}:
+            return matches
+        unfinished = parties.join(groups.where("shape != 'small'"), within, "left_semi")
+        parties = materialize(_without(unfinished, certain, within))
+
+
+def _open_groups(parties: DataFrame, within: list[str], task_rows: int) -> DataFrame:
+    """The groups that still have both sides, with their ``shape`` and the shortlist they afford."""
+    shortest, longest = SHORTLIST_LENGTHS
+    counts = parties.groupBy(*within).agg(
+        F.expr("count(seeker) AS seekers"), F.expr("count(place) AS points")
+    )
+    return counts.where("seekers > 0 AND points > 0").selectExpr(
+        *within,
+        f"least({task_rows} DIV least(seekers, points), {longest}) AS shortlist",
+        f"""CASE WHEN seekers + points <= {task_rows} THEN 'small'
+                 WHEN shortlist < {shortest} THEN 'large'
+                 WHEN seekers <= points THEN 'few_seekers'
+                 ELSE 'few_places' END AS shape""",
+    )
+
+
+def _certain_pairs(parties: DataFrame, within: list[str], shape: str, shortlist: int) -> DataFrame:
     seekers = parties.where("seeker IS NOT NULL").select(*within, "seeker", "lat", "lon")
     points = parties.where("place IS NOT NULL").select(*within, "place", "room", "lat", "lon")
-    choices = PointIndex(points.drop("room"), within, ["place"]).nearest(seekers, ["seeker"])
-    choices = materialize(choices.select(*within, "seeker", "place", "distance_m"))
+    if shape == "large":
+        return _pair_by_joins(seekers, points, within)
+    if shape == "few_seekers":
+        parties = _shortlist(seekers, points, "place", within, shortlist)
+    elif shape == "few_places":
+        parties = _shortlist(points, seekers, "seeker", within, shortlist)
+    return _pair_in_tasks(parties, within)
 
+
+def _pair_by_joins(seekers: DataFrame, points: DataFrame, within: list[str]) -> DataFrame:
+    """The seekers whose nearest place has room for them and for everybody who is nearer to it."""
     place = ["place", *within]
-    asked = points.join(choices, place, "left_semi").distinct()
+    choices = PointIndex(points, within, ["place"]).nearest(seekers, ["seeker", *within])
+    choices = materialize(choices.select(*place, "seeker", "distance_m"))
     queue = (
         PointIndex(seekers, within, ["seeker"], INTAKE_PER_PASS)
-        .nearest(asked, ["place", "lat", "lon"])
+        .nearest(points.join(choices, place, "left_semi"), ["lat", "lon", *place])
         .groupBy(*place, "room", "seeker")
         .agg(F.expr("min(distance_m) AS distance_m"))
     )
-    welcome = first_rows(queue, place, ["distance_m", "seeker"], INTAKE_PER_PASS).where("rank <= room")
-    return choices.join(welcome, [*place, "seeker"], "left_semi")
+    front = first_rows(queue, place, ["distance_m", "seeker"], INTAKE_PER_PASS)
+    return choices.join(front.where("rank <= room"), [*place, "seeker"], "left_semi")
+
+
+def _shortlist(few: DataFrame, many: DataFrame, name: str, within: list[str], k: int) -> DataFrame:
+    """All of the few, and those of the many that are among the ``k`` nearest of any of them.
+
+    ``last_<name>`` ends a list that was cut short. While that one is open, nobody left out of the
+    list can be the best choice.
+    """
+    index = PointIndex(many.selectExpr(*within, f"{name} AS listed", "lat", "lon"), within, ["listed"], k)
+    lists = materialize(index.nearest(few, few.columns))
+    ends = lists.groupBy(*few.columns).agg(F.expr(f"max(if(rank = {k}, listed, NULL)) AS last_{name}"))
+    listed = many.join(lists.withColumnRenamed("listed", name), [*within, name], "left_semi")
+    return ends.unionByName(listed, allowMissingColumns=True)
 
 
-def _without(parties: DataFrame, matched: DataFrame, within: Sequence[str]) -> DataFrame:
+def _without(parties: DataFrame, matched: DataFrame, within: list[str]) -> DataFrame:
     """The seekers that are still free and the places that still have room."""
     taken = matched.groupBy(*within, "place").agg(F.expr("count(*) AS taken"))
     seekers = parties.where("seeker IS NOT NULL").join(matched, [*within, "seeker"], "left_anti")
@@ -91,56 +140,74 @@ def _without(parties: DataFrame, matched: DataFrame, within: Sequence[str]) -> D
     return seekers.unionByName(places.where("room > 0"))
 
 
-def _finish_in_tasks(parties: DataFrame, within: Sequence[str]) -> DataFrame:
+def _pair_in_tasks(parties: DataFrame, within: list[str]) -> DataFrame:
     kept = [*within, "seeker", "lat", "lon"]
     schema = parties.selectExpr(*kept, "place", "lat AS place_lat", "lon AS place_lon").schema
 
-    def match_group(group: pa.Table) -> pa.Table:
+    def pair_group(group: pa.Table) -> pa.Table:
         seekers = group.filter(group["seeker"].is_valid()).sort_by("seeker")
         points = group.filter(group["place"].is_valid()).sort_by("place")
-        seeker_rows, point_rows = _follow_chains(
-            *(np.array([side[axis] for axis in "xyz"]) for side in (seekers, points)),
-            place_of=np.unique(points["place"], return_inverse=True)[1],
-            room=np.array(points["room"]),
-        )
-        found = points.take(point_rows).select(["place", "lat", "lon"])
-        return pa.table([*seekers.take(seeker_rows).select(kept).columns, *found.columns], schema.names)
-
-    pairs = parties.withColumns(unit_vector()).groupBy(*within).applyInArrow(match_group, schema)
+        seeker_rows, point_rows = zip(*_follow_chains(seekers, points))
+        placed = seekers.select(kept).take(list(seeker_rows))
+        reached = points.select(["place", "lat", "lon"]).take(list(point_rows))
+        return pa.table([*placed.columns, *reached.columns], schema.names)
+
+    pairs = parties.withColumns(unit_vector()).groupBy(*within).applyInArrow(pair_group, schema)
     distance = distance_m("lat", "lon", "place_lat", "place_lon")
-    return materialize(pairs.select(*within, "seeker", "place", distance.alias("distance_m")))
+    return pairs.select(*within, "seeker", "place", distance.alias("distance_m"))
+
+
+class _Side:
+    """The positions of one side's rows in a task. Rows that are used up move to infinity."""
 
+    def __init__(self, rows: pa.Table, others: pa.Table, other_name: str) -> None:
+        self.vectors = np.array([rows[axis] for axis in "xyz"])
+        self._list_ends = np.full(len(rows), -1)
+        if f"last_{other_name}" in rows.column_names:
+            ends = pc.index_in(rows[f"last_{other_name}"], others[other_name].combine_chunks())
+            self._list_ends = np.array(ends.fill_null(-1))
 
-def _follow_chains(
-    seekers: np.ndarray, points: np.ndarray, place_of: np.ndarray, room: np.ndarray
-) -> tuple[list[int], list[int]]:
-    """Rows of matched seekers and points, by the nearest-neighbor chain algorithm.
+    def nearest_to(self, origins: np.ndarray) -> int:
+        """The first open row at the smallest distance from any of some 3 x n vectors."""
+        x, y, z = self.vectors
+        chords = ((x - a) ** 2 + (y - b) ** 2 + (z - c) ** 2 for a, b, c in origins.T)
+        return int(reduce(np.minimum, chords).argmin())
+
+    def sees_its_best(self, rows: slice, other: _Side) -> bool:
+        """Whether the best choice of these rows is surely among the other side's rows in the task."""
+        ends = self._list_ends[rows]
+        return bool(np.isfinite(other.vectors[0, ends[ends >= 0]]).all())
+
+
+def _follow_chains(seeker_table: pa.Table, point_table: pa.Table) -> list[tuple[int, int]]:
+    """Row numbers of certain pairs, by the nearest-neighbor chain algorithm on sorted sides.
 
     From any seeker, step to its nearest place, from there to that place's nearest seeker, and so
-    on. Distances only fall, so the walk ends at a certain pair. Both sides are sorted by name and
-    given as 3 x n unit vectors; whoever is used up is moved to infinity.
+    on. Distances only fall, so the walk ends at two who choose each other. If either of them has
+    run out of its shortlist, the seekers of that walk are left for the next pass.
     """
-
-    def squared_chords(cloud: np.ndarray, origin: np.ndarray) -> np.ndarray:
-        return (cloud[0] - origin[0]) ** 2 + (cloud[1] - origin[1]) ** 2 + (cloud[2] - origin[2]) ** 2
-
-    starts = np.searchsorted(place_of, np.arange(place_of[-1] + 2))
-    room = room[starts[:-1]].astype(np.int64)
-    wanted = min(seekers.shape[1], room.sum())
-    chain, seeker_rows, point_rows = [], [], []
-    while len(seeker_rows) < wanted:
-        seeker = chain.pop() if chain else int(np.isfinite(seekers[0]).argmax())
-        point = int(squared_chords(points, seekers[:, seeker]).argmin())
-        place = place_of[point]
-        own = points[:, starts[place] : starts[place + 1]]
-        favorite = int(reduce(np.minimum, (squared_chords(seekers, p) for p in own.T)).argmin())
-        if favorite != seeker:
-            chain += [seeker, favorite]
-            continue
-        seeker_rows.append(seeker)
-        point_rows.append(point)
-        seekers[:, seeker] = np.inf
-        room[place] -= 1
-        if not room[place]:
-            own[:] = np.inf
-    return seeker_rows, point_rows
+    seekers = _Side(seeker_table, point_table, "place")
+    points = _Side(point_table, seeker_table, "seeker")
+    _, starts, place_of = np.unique(point_table["place"], return_index=True, return_inverse=True)
+    spans = [slice(*ends) for ends in zip(starts, [*starts[1:], len(place_of)])]
+    room = np.array(point_table["room"])[starts]
+    untried = np.ones(len(seeker_table), dtype=bool)
+    chain, pairs = [], []
+    while room.any() and untried.any():
+        chain = chain or [int(untried.argmax())]
+        seeker = slice(chain[-1], chain[-1] + 1)
+        point = points.nearest_to(seekers.vectors[:, seeker])
+        place = spans[place_of[point]]
+        favorite = seekers.nearest_to(points.vectors[:, place])
+        mutual = favorite == chain[-1]
+        if not mutual and untried[favorite]:
+            chain.append(favorite)
+        elif mutual and seekers.sees_its_best(seeker, points) and points.sees_its_best(place, seekers):
+            pairs.append((chain.pop(), point))
+            untried[seeker], seekers.vectors[:, seeker] = False, np.inf
+            room[place_of[point]] -= 1
+            if not room[place_of[point]]:
+                points.vectors[:, place] = np.inf
+        else:
+            untried[chain], chain = False, []
+    return pairs

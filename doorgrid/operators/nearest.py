@@ -1,12 +1,12 @@
 """Exact nearest-neighbor joins without a distance limit and without all pairs.
 
-The candidates are sorted along a space-filling curve and cut into *leaves* of a few dozen rows.
-Runs of leaves are summarized into larger and larger *nodes*. A node records a box around all its
-points and a *core*, a ball known to hold ``k`` of them. A search is one equi-join per level: the
-cores tell each query how far it may have to look, and only nodes whose box is that near are
-opened. Since nodes hold a fixed number of rows rather than a fixed area, the work per query stays
-small in a city centre, in a geo with a third of all rows, and for an address that was geocoded
-onto another continent.
+The candidates are sorted along a space-filling curve and cut into *leaves* of a few rows. Runs of
+leaves are summarized into larger and larger *nodes*. A node records a box around all its points
+and a *core*, a ball known to hold ``k`` of them. A search is one equi-join per level: the cores
+tell each query how far it may have to look, and only nodes whose box is that near are opened.
+Since nodes hold a fixed number of rows rather than a fixed area, the work per query stays small in
+a city centre, in a geo with a third of all rows, and for an address that was geocoded onto another
+continent.
 
 Bounds are chords of the unit sphere. The final order uses great-circle metres.
 """
@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from doorgrid.functions.sphere import chord, distance_m, unit_vector, valid_position
@@ -24,10 +24,13 @@ from doorgrid.functions.tiles import z_order
 from doorgrid.operators.ranking import ROW_BITS, first_rows, with_slots
 from doorgrid.sources.scratch import materialize
 
-# A leaf holds 32 points, or more if k demands it; a node up to 16 children, the top one about 128.
-LEAF_BITS = 5
+# A leaf holds 16 points, or more if k demands it; a node 16 children, and the top one up to 64.
+LEAF_BITS = 4
 FAN_OUT_BITS = 4
-TOP_FAN_OUT_BITS = 7
+TOP_FAN_OUT_BITS = 6
+
+# A level with at most this many nodes, some 10 MB, is broadcast. Larger ones are shuffled.
+BROADCAST_NODES = 80_000
 
 # Margin for floating-point error in a chord, about 60 micrometres.
 MARGIN = "1e-11"
@@ -38,11 +41,15 @@ def _length(component: str) -> str:
     return "sqrt({})".format(" + ".join(f"pow({component.format(a=a)}, 2D)" for a in "xyz"))
 
 
+# Chords from a query to a point, and to the near and the far side of a node's box and core.
 TO_POINT = _length("_q{a} - _{a}")
-TO_BOX = _length("greatest(_child.low_{a} - _q{a}, _q{a} - _child.high_{a}, 0D)")
-ACROSS_BOX = _length("greatest(_child.high_{a} - _q{a}, _q{a} - _child.low_{a})")
-TO_CORE = _length("_q{a} - _child.core_{a}") + " - _child.core_radius"
-ACROSS_CORE = _length("_q{a} - _child.core_{a}") + " + _child.core_radius"
+TO_BOX = _length("greatest(_low_{a} - _q{a}, _q{a} - _high_{a}, 0D)")
+ACROSS_BOX = _length("greatest(_high_{a} - _q{a}, _q{a} - _low_{a})")
+TO_CORE = _length("_q{a} - _core_{a}") + " - _core_radius"
+ACROSS_CORE = _length("_q{a} - _core_{a}") + " + _core_radius"
+
+_ROW_IN_PART = f"(_slot & {2**ROW_BITS - 1})"
+_PART = f"shiftright(_slot, {ROW_BITS})"
 
 
 class PointIndex:
@@ -67,8 +74,19 @@ class PointIndex:
             raise ValueError("k must be positive")
         self.within, self.tie_break, self.k = list(within), list(tie_break), k
         self._payload = [c for c in points.columns if c not in (*within, "lat", "lon")]
-        located = points.where(valid_position()).dropna(subset=self.within)
-        self._points, self._shifts = self._pack(self._thin_stacks(located))
+
+        located = self._thin_stacks(points.where(valid_position()).dropna(subset=self.within))
+        on_curve = located.withColumn("_curve", z_order())
+        in_order = with_slots(on_curve, [*within, "_curve", "lat", "lon", *tie_break]).drop("_curve")
+        stored = materialize(in_order.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}))
+        self._size = self._measure(stored)
+
+        # With the gaps between partitions closed, shifting a slot right gives its node at a level.
+        slot = F.expr(f"shiftleft({_PART}, {self._size.last_row.bit_length()}) + {_ROW_IN_PART}")
+        self._points = stored.withColumns({"_slot": slot, **unit_vector("_lat", "_lon", "_")})
+        self._shifts = [max(LEAF_BITS, (k - 1).bit_length())]
+        while self._size.largest_group >> self._shifts[-1] > 2**TOP_FAN_OUT_BITS:
+            self._shifts.append(self._shifts[-1] + FAN_OUT_BITS)
         self._nodes = materialize(self._summarize())
 
     def nearest(
@@ -77,16 +95,19 @@ class PointIndex:
         key: Sequence[str],
         max_distance_m: float | None = None,
         tolerance: float = 0.0,
+        itself: str | None = None,
     ) -> DataFrame:
         """Join each query to its ``k`` nearest candidates, or to all if there are fewer.
 
         Args:
             queries: Rows with ``lat``, ``lon`` and the ``within`` columns. Those without a valid
                 position or without a candidate give no rows.
-            key: Columns that, with ``within``, identify a query.
+            key: Columns that identify a query, the most selective first.
             max_distance_m: Leave out candidates that are farther away.
             tolerance: Open fewer nodes, and accept neighbors up to ``1 + tolerance`` times as
                 far as the true ones.
+            itself: SQL condition that recognizes the one candidate that is the query itself. The
+                query then gets ``k - 1`` others.
 
         Returns:
             The columns of the query and of the candidate, ``distance_m`` and ``rank``.
@@ -95,58 +116,57 @@ class PointIndex:
         at_best, at_worst = TO_BOX, f"if({self._core_counts}, {ACROSS_CORE}, NULL)"
         if tolerance:
             # Nodes seem farther than they are, but never out of reach or beyond their own core.
-            at_best = f"greatest({TO_BOX}, least({TO_BOX} * {1 + tolerance}D, {reach}D, {at_worst}))"
+            seeming = f"least({TO_BOX} * {1 + tolerance}D, {reach}D, {at_worst})"
+            at_best = f"greatest({TO_BOX}, {seeming})"
         leaves = self._find_leaves(queries, key, reach, at_best, at_worst)
         found = self._open_leaves(leaves, TO_POINT, queries.columns)
         if max_distance_m is not None:
             found = found.where(F.col("distance_m") <= max_distance_m)
-        return first_rows(found, [*key, *self.within], ["distance_m", *self.tie_break], self.k)
+        if itself:
+            found = found.where(f"NOT ({itself})")
+        return first_rows(found, key, ["distance_m", *self.tie_break], self.k - bool(itself))
 
     def farthest(self, queries: DataFrame, key: Sequence[str]) -> DataFrame:
         """Join each query to its one farthest candidate: the same search on negated distances."""
         leaves = self._find_leaves(queries, key, 0.0, f"-{ACROSS_BOX}", f"-({TO_CORE})")
         found = self._open_leaves(leaves, f"-{TO_POINT}", queries.columns)
-        order = [F.desc("distance_m"), *self.tie_break]
-        return first_rows(found, [*key, *self.within], order, 1).drop("rank")
+        return first_rows(found, key, [F.desc("distance_m"), *self.tie_break], 1).drop("rank")
 
     def _thin_stacks(self, points: DataFrame) -> DataFrame:
         """Of the points stacked on one position, only the first ``k`` can ever be chosen."""
         stack = ["lat", "lon", *self.within]
         return first_rows(points, stack, self.tie_break, self.k, "_place").drop("_place")
 
-    def _pack(self, points: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Number the points along the curve. Shifting a number right gives its node at a level."""
-        order = [*self.within, "_curve", "lat", "lon", *self.tie_break]
-        row = f"(_slot & {2**ROW_BITS - 1})"
-        packed = materialize(with_slots(points.withColumn("_curve", z_order()), order).drop("_curve"))
-        groups = packed.groupBy(*self.within).agg(F.expr("count(*) AS _n"), F.expr(f"max({row}) AS _row"))
-        largest_group, last_row = groups.selectExpr("nvl(max(_n), 0)", "nvl(max(_row), 0)").first()
-        row_bits = last_row.bit_length()
-        dense_slot = F.expr(f"shiftleft(shiftright(_slot, {ROW_BITS}), {row_bits}) + {row}")
-        packed = packed.withColumns({"_slot": dense_slot, **unit_vector(prefix="_")})
-
-        shifts = [max(LEAF_BITS, (self.k - 1).bit_length())]
-        while largest_group >> shifts[-1] > 2**TOP_FAN_OUT_BITS:
-            shifts.append(shifts[-1] + FAN_OUT_BITS)
-        return packed.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}), shifts
+    def _measure(self, points: DataFrame) -> Row:
+        groups = points.groupBy(*self.within).agg(
+            F.expr("count(*) AS _points"),
+            F.expr(f"max({_ROW_IN_PART}) AS _row"),
+            F.expr(f"max({_PART}) - min({_PART}) + 1 AS _parts"),
+        )
+        return groups.selectExpr(
+            "coalesce(sum(_points), 0) AS points",
+            "coalesce(max(_points), 0) AS largest_group",
+            "coalesce(max(_row), 0) AS last_row",
+            "coalesce(sum(_parts), 0) AS stretches",
+        ).first()
 
     def _mark_cores(self, members: DataFrame) -> DataFrame:
         """A node's core is its first ``k`` points, which lie close together on the curve."""
-        return members.withColumn("_in_core", F.expr(f"_offset < {self.k}"))
+        return members.selectExpr("*", f"_offset < {self.k} AS _in_core")
 
     def _node_fields(self) -> dict[str, str]:
         """The aggregates that describe a node."""
         low, high = "min(if(_in_core, _{a}, NULL))", "max(if(_in_core, _{a}, NULL))"
         radius = _length(f"{high} - {low}") + " / 2"
-        fields = {"core_radius": f"if(count_if(_in_core) = {self.k}, {radius}, NULL)"}
+        fields = {"_core_radius": f"if(count_if(_in_core) = {self.k}, {radius}, NULL)"}
         for axis in "xyz":
-            fields[f"low_{axis}"] = f"min(_{axis})"
-            fields[f"high_{axis}"] = f"max(_{axis})"
-            fields[f"core_{axis}"] = f"({low} + {high}) / 2".format(a=axis)
+            fields[f"_low_{axis}"] = f"min(_{axis})"
+            fields[f"_high_{axis}"] = f"max(_{axis})"
+            fields[f"_core_{axis}"] = f"({low} + {high}) / 2".format(a=axis)
         return fields
 
     def _summarize(self) -> DataFrame:
-        """One row for each node above the leaves, listing its children. The top node is 0."""
+        """One row per leaf and node, with its parent. The parent of the highest level is 0."""
         parents = [f"shiftright(_slot, {shift})" for shift in self._shifts[1:]] + ["0L"]
         ancestry = ", ".join(
             f"{level}, shiftright(_slot, {shift}), {parent}, _slot & {2**shift - 1}"
@@ -155,66 +175,58 @@ class PointIndex:
         members = self._points.selectExpr(
             "*", f"stack({len(parents)}, {ancestry}) AS (_level, _node, _parent, _offset)"
         )
-        fields = ", ".join(f"{sql} AS {name}" for name, sql in self._node_fields().items())
-        return (
-            self._mark_cores(members)
-            .groupBy(*self.within, "_level", "_parent", "_node")
-            .agg(F.expr(f"struct(_node AS node, {fields}) AS _child"))
-            .groupBy(*self.within, "_level", F.expr("_parent AS _node"))
-            .agg(F.expr("collect_list(_child) AS _children"))
-        )
+        nodes = self._mark_cores(members).groupBy(*self.within, "_level", "_parent", "_node")
+        return nodes.agg(*(F.expr(f"{sql} AS {name}") for name, sql in self._node_fields().items()))
+
+    def _nodes_at(self, level: int) -> DataFrame:
+        """Each stretch of a group in a partition adds at most two partly filled nodes."""
+        at_most = (self._size.points >> self._shifts[level]) + 2 * self._size.stretches
+        nodes = self._nodes.where(f"_level = {level}")
+        return F.broadcast(nodes) if at_most <= BROADCAST_NODES else nodes
 
     def _find_leaves(
         self, queries: DataFrame, key: Sequence[str], bound: float, at_best: str, at_worst: str
     ) -> DataFrame:
-        """Walk each query down from the top node to the leaves that can hold its answer.
+        """Walk each query down to the leaves that can hold its answer, named in ``_parent``.
 
-        ``at_best`` and ``at_worst`` are SQL for what a child may offer and for what it surely offers.
+        ``at_best`` and ``at_worst`` are SQL for what a node may offer and what it surely offers.
+        While the levels are broadcast, the queries keep their order and are never moved.
         """
         # A literal 0 would be folded away, leaving a search without groups with no join key.
-        start = {"_node": F.expr("floor(0 * lat)"), "_bound": F.lit(bound), **unit_vector(prefix="_q")}
+        start = {"_parent": F.expr("floor(0 * lat)"), "_bound": F.expr(f"{bound}D")}
         # Queries are few bytes but much work, so they are spread over all cores regardless of size.
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        frontier = queries.where(valid_position()).repartition(cores, *key).withColumns(start)
+        frontier = (
+            queries.where(valid_position())
+            .repartition(queries.sparkSession.sparkContext.defaultParallelism, *key)
+            .sortWithinPartitions(*key)
+            .withColumns({**start, **unit_vector(prefix="_q")})
+        )
+        query = ", ".join(key)
+        carried = [*queries.columns, "_qx", "_qy", "_qz", "_bound"]
+        tightest = F.expr(f"min(least(_bound, {at_worst})) OVER (PARTITION BY {query})")
+        promising = f"_at_best <= _bound + {MARGIN}"
         for level in reversed(range(len(self._shifts))):
-            frontier = self._descend(frontier, key, level, at_best, at_worst)
+            children = (
+                frontier.join(self._nodes_at(level), ["_parent", *self.within])
+                .selectExpr("*", f"{at_best} AS _at_best")
+                .where(f"{promising} AND {self._node_counts}")
+                .withColumn("_bound", tightest)
+                .where(promising)
+            )
+            frontier = self._skip_stacked(children, query).selectExpr(*carried, "_node AS _parent")
         return frontier
 
-    def _descend(
-        self, frontier: DataFrame, key: Sequence[str], level: int, at_best: str, at_worst: str
-    ) -> DataFrame:
-        """Replace each node by those of its children that can hold a neighbor of the query.
-
-        The children of one node are pruned against each other inside the row, so only the few
-        survivors are shuffled to be pruned against those of the query's other nodes.
-        """
-        promising = f"_at_best <= _bound + {MARGIN}"
-        tightest = f"least(_bound, array_min(transform(_children, _child -> {at_worst})))"
-        nodes = self._nodes.where(f"_level = {level}").drop("_level")
-        children = (
-            frontier.join(nodes, [*self.within, "_node"])
-            .withColumn("_bound", F.expr(tightest))
-            .selectExpr(*frontier.columns, "explode(_children) AS _child")
-            .withColumns({"_node": F.expr("_child.node"), "_at_best": F.expr(at_best)})
-            .where(f"{promising} AND {self._node_counts}")
-        )
-        query = ", ".join([*key, *self.within])
-        if level < len(self._shifts) - 1:
-            shared = F.expr(f"min(_bound) OVER (PARTITION BY {query})")
-            children = children.withColumn("_bound", shared).where(promising)
-        return self._skip_stacked(children, query).select(*frontier.columns)
-
     def _skip_stacked(self, children: DataFrame, query: str) -> DataFrame:
         """Nothing to skip here: stacks were thinned before they were stored."""
         return children
 
-    def _open_leaves(self, frontier: DataFrame, measure: str, carried: Sequence[str]) -> DataFrame:
-        points = self._points.withColumn("_node", F.expr(f"shiftright(_slot, {self._shifts[0]})"))
+    def _open_leaves(self, leaves: DataFrame, measure: str, carried: Sequence[str]) -> DataFrame:
+        points = self._points.selectExpr("*", f"shiftright(_slot, {self._shifts[0]}) AS _parent")
+        distance = distance_m("lat", "lon", "_lat", "_lon")
         return (
-            frontier.join(points, [*self.within, "_node"])
+            leaves.join(points, ["_parent", *self.within])
             .where(f"{measure} <= _bound + {MARGIN} AND {self._point_counts}")
-            .withColumn("distance_m", distance_m("lat", "lon", "_lat", "_lon"))
-            .select(*carried, *self._payload, "distance_m")
+            .select(*carried, *self._payload, distance.alias("distance_m"))
         )
 
 
@@ -226,8 +238,8 @@ class ExpiringPointIndex(PointIndex):
     ones take their place.
     """
 
-    _core_counts = "_child.core_until >= asked_at"
-    _node_counts = "_child.last_until >= asked_at"
+    _core_counts = "_core_until >= asked_at"
+    _node_counts = "_last_until >= asked_at"
     _point_counts = "open_until >= asked_at"
 
     def _thin_stacks(self, points: DataFrame) -> DataFrame:
@@ -235,7 +247,7 @@ class ExpiringPointIndex(PointIndex):
         return points
 
     def _mark_cores(self, members: DataFrame) -> DataFrame:
-        """A node's core is the ``k`` points that stay longest, so it counts while any core would."""
+        """A node's core is the ``k`` points that stay longest, so it lasts as long as any could."""
         node = ["_node", "_level", *self.within]
         cores = first_rows(members, node, [F.desc("open_until"), "_slot"], self.k, "_in_core")
         cores = cores.withColumn("_in_core", F.lit(True))
@@ -244,17 +256,15 @@ class ExpiringPointIndex(PointIndex):
     def _node_fields(self) -> dict[str, str]:
         return {
             **super()._node_fields(),
-            "core_until": "min(if(_in_core, open_until, NULL))",
-            "last_until": "max(open_until)",
-            "stack_lat": "if(min(_lat) = max(_lat), min(_lat), NULL)",
-            "stack_lon": "if(min(_lon) = max(_lon), min(_lon), NULL)",
+            "_core_until": "min(if(_in_core, open_until, NULL))",
+            "_last_until": "max(open_until)",
+            "_stack_lat": "if(min(_lat) = max(_lat), min(_lat), NULL)",
+            "_stack_lon": "if(min(_lon) = max(_lon), min(_lon), NULL)",
         }
 
     def _skip_stacked(self, children: DataFrame, query: str) -> DataFrame:
         """Within one stack, nodes after the first that has ``k`` points to give lose every tie."""
-        enough = f"_child.core_radius IS NOT NULL AND {self._core_counts}"
-        stack = f"PARTITION BY {query}, _child.stack_lat, _child.stack_lon"
-        first_full = F.expr(f"min(if({enough}, _node, NULL)) OVER ({stack})")
-        return children.withColumn("_full", first_full).where(
-            "_child.stack_lat + _child.stack_lon IS NULL OR _full IS NULL OR _node <= _full"
-        )
+        enough = f"_core_radius IS NOT NULL AND {self._core_counts}"
+        stack = f"PARTITION BY {query}, _stack_lat, _stack_lon"
+        marked = children.selectExpr("*", f"min(if({enough}, _node, NULL)) OVER ({stack}) AS _full")
+        return marked.where("_stack_lat + _stack_lon IS NULL OR _full IS NULL OR _node <= _full")

@@ -66,7 +66,8 @@ def rank_turfs(turfs: DataFrame, scope: Sequence[str], score: str, max_zoom: int
     of turfs in the runs before it.
     """
     run = [*scope, score, "_block"]
-    blocked = turfs.withColumn("_block", F.expr(f"left(turf, {(max_zoom + 1) // 2})"))
+    # A block that cannot be null gives both uses of the turfs the same plan, so it runs only once.
+    blocked = turfs.selectExpr("*", f"coalesce(left(turf, {(max_zoom + 1) // 2}), '') AS _block")
     in_order = f"PARTITION BY {', '.join(scope)} ORDER BY {score} DESC, _block"
     shifts = (
         blocked.groupBy(*run)

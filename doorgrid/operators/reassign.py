@@ -19,6 +19,8 @@ from doorgrid.operators.ranking import first_rows
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize
 
+ITSELF = "neighbor_id = id"
+
 
 def _boundaries(rules: TurfRules) -> list[str]:
     return [*rules.cut_by, "geo", *rules.barriers]
@@ -48,27 +50,11 @@ def receiver_index(
     return PointIndex(points, within, ["neighbor_id"], k)
 
 
-def nearest_other(
-    index: PointIndex,
-    queries: DataFrame,
-    key: Sequence[str] = ("id",),
-    max_distance_m: float | None = None,
-    tolerance: float = 0.0,
-) -> DataFrame:
-    """Each query's nearest neighbor with another ``id``.
-
-    If a query can itself be in the index, the index must hold two neighbors per query.
-    """
-    found = index.nearest(queries, key, max_distance_m, tolerance).where("neighbor_id != id")
-    if index.k > 1:
-        found = first_rows(found, [*key, *index.within], ["distance_m", "neighbor_id"], 1)
-    return found.drop("rank")
-
-
 def nearest_eligible_neighbor(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """For every located target, the closest other target of its geo in a workable turf."""
-    index = receiver_index(assigned, rules, k=2)
-    return nearest_other(index, _positions(assigned, rules), max_distance_m=rules.max_move_m)
+    index, key = receiver_index(assigned, rules, k=2), ["id", *rules.cut_by]
+    found = index.nearest(_positions(assigned, rules), key, rules.max_move_m, itself=ITSELF)
+    return found.drop("lat", "lon", "rank")
 
 
 def find_moves(
@@ -85,7 +71,9 @@ def find_moves(
     movers_may_receive = band_varies or rules.target_min < rules.small_below
     index = receiver_index(assigned, rules, k=2 if movers_may_receive else 1, carry=carry)
     movers = _positions(assigned.where(rules.is_small()), rules, INITIAL)
-    return nearest_other(index, movers, ["id"], rules.max_move_m, tolerance).drop("lat", "lon")
+    itself = ITSELF if movers_may_receive else None
+    found = index.nearest(movers, ["id", *rules.cut_by], rules.max_move_m, tolerance, itself)
+    return found.drop("lat", "lon", "rank")
 
 
 def apply_moves(assigned: DataFrame, moves: DataFrame, rules: TurfRules) -> DataFrame:
@@ -160,7 +148,7 @@ def reassign_across_geos(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES)
     key = [*rules.cut_by, "id"]
     movers = _positions(assigned.where(rules.is_small()), rules).where(valid_position())
     index = receiver_index(assigned, rules, k=2, within=rules.cut_by, carry=["geo AS neighbor_geo"])
-    anywhere = nearest_other(index, movers).selectExpr(
+    anywhere = index.nearest(movers, key[::-1], itself=ITSELF).selectExpr(
         *key, "neighbor_id", "neighbor_geo", "secondary_quadkey AS neighbor_turf", "distance_m"
     )
     at_home = find_moves(assigned, rules).selectExpr(*key, "distance_m AS own_geo_distance_m")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import reduce
 from itertools import count
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from doorgrid.functions.tiles import tile_x, tile_y
 from doorgrid.operators.radius import pairs_within
@@ -18,7 +19,15 @@ from doorgrid.sources.scratch import materialize_measured
 # A block is 2 ** 8 finest tiles wide, so one task never settles more than 65,536 sites at once.
 BLOCK_BITS = 8
 
-_SETTLED = "geo string, turf string, density bigint, rivals array<string>, accepted boolean"
+_SETTLED = pa.schema(
+    {
+        "geo": pa.string(),
+        "turf": pa.string(),
+        "density": pa.int64(),
+        "rivals": pa.list_(pa.string()),
+        "accepted": pa.bool_(),
+    }
+)
 
 
 def spaced_sites(
@@ -55,7 +64,8 @@ def spaced_sites(
     for attempt in count():
         blocks = pending.groupBy("geo", *_block_of_site(max_zoom, block_bits, attempt))
         settled, measured = materialize_measured(
-            blocks.applyInPandas(_settle_block, _SETTLED), waiting="count_if(accepted IS NULL)"
+            blocks.applyInArrow(_settle_block, from_arrow_schema(_SETTLED)),
+            waiting="count_if(accepted IS NULL)",
         )
         accepted.append(settled.where("accepted").select("geo", "turf", "density"))
         if not measured["waiting"]:
@@ -72,18 +82,18 @@ def _block_of_site(max_zoom: int, block_bits: int, attempt: int) -> list[Column]
     return [F.shiftright(axis(corner) + shift, block_bits) for axis in (tile_x, tile_y)]
 
 
-def _settle_block(block: pd.DataFrame) -> pd.DataFrame:
+def _settle_block(block: pa.Table) -> pa.Table:
     """Decide the sites of one block in order; ``accepted`` stays null while a rival is undecided."""
+    sites = block.sort_by([("density", "descending"), ("turf", "ascending")]).to_pylist()
     decided: dict[str, bool] = {}
-    rows = []
-    for site in block.sort_values(["density", "turf"], ascending=[False, True]).itertuples():
-        undecided = [rival for rival in site.rivals if rival not in decided]
-        if site.blocked or any(decided.get(rival) for rival in site.rivals):
-            decided[site.turf], undecided = False, []
+    for site in sites:
+        undecided = [rival for rival in site["rivals"] if rival not in decided]
+        if site["blocked"] or any(decided.get(rival) for rival in site["rivals"]):
+            decided[site["turf"]], undecided = False, []
         elif not undecided:
-            decided[site.turf] = True
-        rows.append((site.geo, site.turf, site.density, undecided, decided.get(site.turf)))
-    return pd.DataFrame(rows, columns=["geo", "turf", "density", "rivals", "accepted"])
+            decided[site["turf"]] = True
+        site.update(rivals=undecided, accepted=decided.get(site["turf"]))
+    return pa.Table.from_pylist(sites, _SETTLED)
 
 
 def _hear_from_other_blocks(settled: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, IntegralType
 
 from doorgrid.columns import LAT, LON
 from doorgrid.functions.tiles import DEEPEST_ZOOM, is_malformed, usable_key
@@ -24,8 +24,12 @@ def _row_digest(rows: DataFrame) -> Column:
     parts = []
     for field in rows.schema:
         name = f"`{field.name}`"
-        value = name if isinstance(field.dataType, AtomicType) else f"to_json({name})"
-        parts += [f"isnull({name})", value]
+        if isinstance(field.dataType, AtomicType):
+            parts += [f"isnull({name})", name]
+        elif isinstance(getattr(field.dataType, "elementType", None), IntegralType):
+            parts += [f"isnull({name})", f"string({name})"]
+        else:
+            parts += [f"isnull({name})", f"to_json({name})"]
     return F.expr(f"xxhash64({', '.join(parts)})")
 
 

@@ -14,7 +14,7 @@ from doorgrid.operators.changes import as_unchanged, latest_changes, newer_chang
 from doorgrid.operators.cut import Cut
 from doorgrid.operators.density import leaf_counts, tile_counts
 from doorgrid.operators.nearest import PointIndex
-from doorgrid.operators.reassign import nearest_other, receiver_index
+from doorgrid.operators.reassign import ITSELF, receiver_index
 from doorgrid.operators.universe import DEFAULT_FILTER, as_universe
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize, scratch_scope
@@ -145,11 +145,11 @@ def _place(additions: DataFrame, turfs: DataFrame, neighbors: PointIndex, rules:
         .agg(F.expr("max(tile) AS tile"))
     )
     outside = additions.join(by_tile, "change_id", "left_anti")
-    by_neighbor = nearest_other(neighbors, outside, ["change_id"]).select("change_id", "secondary_quadkey")
+    by_neighbor = neighbors.nearest(outside, ["change_id"], itself=ITSELF)
     placed_by = "CASE WHEN tile IS NOT NULL THEN 'tile' WHEN turf IS NOT NULL THEN 'neighbor' ELSE 'none' END"
     return (
         additions.join(by_tile, "change_id", "left")
-        .join(by_neighbor, "change_id", "left")
+        .join(by_neighbor.select("change_id", "secondary_quadkey"), "change_id", "left")
         .withColumn("turf", F.coalesce("tile", "secondary_quadkey"))
         .join(turfs, ["geo", "turf"], "left")
         .selectExpr("change_id", "id", "geo", "turf", f"{placed_by} AS placed_by", "list_label")

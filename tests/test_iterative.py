@@ -45,8 +45,8 @@ def test_dense_areas_wrap_around_the_antimeridian_but_not_over_the_poles(spark):
     assert found == {key: min(area) for area in keys for key in area}
 
 
-@pytest.mark.parametrize("task_rows", [60, 10_000])
-def test_matching_is_the_same_across_the_cluster_and_in_one_task(spark, task_rows):
+@pytest.mark.parametrize("task_rows", [200, 10_000])
+def test_matching_is_the_same_whatever_the_shape_of_a_group(spark, task_rows):
     rng = random.Random(4)
 
     def somewhere(geo, **names):
@@ -54,15 +54,17 @@ def test_matching_is_the_same_across_the_cluster_and_in_one_task(spark, task_row
         lat, lon = (50.0, 179.99) if stacked else (rng.gauss(50, 0.1), rng.gauss(0, 0.1) % 360 - 180)
         return {"geo": geo, "lat": lat, "lon": lon, **names}
 
-    seekers = [somewhere("big" if n < 130 else "small", seeker=n) for n in range(140)]
+    shapes = {"large": (150, 40), "few seekers": (24, 200), "few places": (400, 12), "small": (9, 3)}
+    seekers = [somewhere(geo, seeker=n) for geo, (count, _) in shapes.items() for n in range(count)]
     places = [
-        somewhere("big" if n < 30 else "small", place=f"p{n}", room=[0, 1, 2, 3, 12][n % 5])
-        for n in range(33)
+        somewhere(geo, place=f"p{n}", room=[0, 1, 2, 1, 12 if count < 99 else 1][n % 5])
+        for geo, (_, count) in shapes.items()
+        for n in range(count)
         for _ in range(1 + n % 3)
     ]
     found = match_nearest_first(
         frame(spark, "geo string, seeker long, lat double, lon double", seekers),
-        frame(spark, "geo string, place string, room int, lat double, lon double", places),
+        frame(spark, "geo string, place string, room int, lat double, lon double", places).distinct(),
         ["geo"],
         task_rows,
     )

@@ -109,7 +109,7 @@ def test_work_per_query_stays_small_in_a_hot_geo(spark, kind):
 
     class Counting(kind):
         def _open_leaves(self, leaves, *arguments):
-            compared.append(leaves.groupBy("query").count().agg({"count": "max"}).first()[0] * 32)
+            compared.append(leaves.groupBy("query").count().agg({"count": "max"}).first()[0] << nearest.LEAF_BITS)
             return super()._open_leaves(leaves, *arguments)
 
     def town(name, count):
