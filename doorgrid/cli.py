@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from doorgrid.operators.universe import DEFAULT_FILTER
 from doorgrid.plans.catalog import all_jobs
-from doorgrid.plans.staged import THIRD_STAGE, CutInputs, run_stages
+from doorgrid.plans.staged import STAGES, THIRD_STAGE, CutInputs, run_stages
 from doorgrid.rules import DEFAULT_RULES, NUMERIC_SETTINGS, TurfRules
 from doorgrid.session import build_session
 from doorgrid.sources.store import TableStore
@@ -26,10 +26,11 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(act=_run)
 
     cut = commands.add_parser("cut", help="run or resume the three stages of a cut")
-    cut.add_argument("--targets", required=True, help="Parquet table of the people to visit")
-    cut.add_argument("--keys", required=True, help="Parquet table of their tile keys")
-    cut.add_argument("--changes", help="Parquet feed of additions and removals to apply first")
+    cut.add_argument("--targets", required=True, help="Parquet path, or table:<catalog name>")
+    cut.add_argument("--keys", required=True, help="their tile keys, given in the same way")
+    cut.add_argument("--changes", help="a feed of additions and removals to apply first")
     cut.add_argument("--output", required=True, help="folder for the stage tables")
+    cut.add_argument("--schema", help="catalog schema in which to show the stage tables as views")
     cut.add_argument("--where", default=DEFAULT_FILTER, help="SQL condition: who is to be visited")
     cut.add_argument("--geo", default="county", help="column whose boundaries turfs never cross")
     for name in NUMERIC_SETTINGS:
@@ -65,6 +66,9 @@ def _cut(options: argparse.Namespace) -> None:
     inputs = CutInputs(options.targets, options.keys, options.changes, options.where, options.geo)
     store = TableStore(build_session(), options.output)
     run_stages(store, inputs, rules)
+    if options.schema:
+        for stage in STAGES:
+            store.expose(stage, f"{options.schema}.{stage}")
     print(store.data_folder(THIRD_STAGE))
 
 

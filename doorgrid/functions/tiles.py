@@ -56,12 +56,8 @@ def hilbert_order(key: str) -> Column:
     """A tile's place on a Hilbert curve, along which each tile of a zoom borders the next."""
     steps = ", ".join(str(4 * visit + inner) for row in _HILBERT_STEPS for visit, inner in row)
     # The walk keeps the place so far in its high bits and the orientation in the two lowest.
-    return F.expr(
-        f"""aggregate(
-            sequence(1, length({key})), 0L,
-            (walk, i) -> 16 * (walk DIV 4) + array({steps})[4 * int(walk % 4) + int(substr({key}, i, 1))],
-            walk -> walk DIV 4)"""
-    )
+    step = f"16 * (walk DIV 4) + array({steps})[4 * int(walk % 4) + int(substr({key}, i, 1))]"
+    return F.expr(f"aggregate(sequence(1, length({key})), 0L, (walk, i) -> {step}) DIV 4")
 
 
 def is_malformed(key: str) -> Column:
@@ -71,7 +67,8 @@ def is_malformed(key: str) -> Column:
 
 def usable_key(key: str, zoom: int) -> Column:
     """A supplied key cut to ``zoom`` digits; null if it is malformed or too short."""
-    return F.when(~is_malformed(key), F.expr(f"if(length({key}) >= {zoom}, left({key}, {zoom}), NULL)"))
+    cut = F.expr(f"if(length({key}) >= {zoom}, left({key}, {zoom}), NULL)")
+    return F.when(~is_malformed(key), cut)
 
 
 def enclosing_tiles(key: str, min_zoom: int, max_zoom: int | str) -> Column:
@@ -106,7 +103,7 @@ def tile_longitude(key: str, across: float = 0.5) -> Column:
 
 
 def tile_latitude(key: str, down: float = 0.5) -> Column:
-    """Latitude at a share of the tile's height on the map: 0 is its north edge, 1 its south edge."""
+    """Latitude at a share of the tile's height: 0 is its north edge, 1 its south edge."""
     share = f"({_row_sql(key)} + {down}D) / pow(2, length({key}))"
     return F.expr(f"degrees(atan(sinh(pi() * (1 - 2 * {share}))))")
 

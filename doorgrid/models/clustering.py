@@ -20,7 +20,8 @@ CENTRE_COLUMNS = ("geo", "cluster", "center_latitude", "center_longitude")
 
 
 def _located_members(assigned: DataFrame) -> DataFrame:
-    return turf_members(assigned, INITIAL).selectExpr("id", "geo", *POSITION).where(valid_position())
+    members = turf_members(assigned, INITIAL)
+    return members.selectExpr("id", "geo", *POSITION).where(valid_position())
 
 
 def _centre_index(centres: DataFrame) -> PointIndex:
@@ -38,7 +39,8 @@ def learn_centres(assigned: DataFrame, steps: int = 3) -> DataFrame:
     centroids = number_turfs(materialize(turf_centroids(assigned).where("located > 0")))
     centres = centroids.select("geo", "rank", "lat", "lon").toDF(*CENTRE_COLUMNS)
     for _ in range(steps):
-        centres = _recentre(_centre_index(centres).nearest(spots, ["lat", "lon", "geo"]))
+        claimed = _centre_index(centres).nearest(spots, ["lat", "lon", "geo"])
+        centres = materialize(_recentre(claimed))
     return centres
 
 
@@ -49,12 +51,14 @@ def _recentre(spots: DataFrame) -> DataFrame:
     aside_length = "sqrt({})".format(" + ".join(f"pow({part}, 2D)" for part in aside.values()))
     stretch = f"coalesce(try_divide(distance_m / {EARTH_RADIUS_M}D, {aside_length}), 0)"
     pulls = (
-        spots.withColumns({**unit_vector(), **unit_vector("center_latitude", "center_longitude", "c")})
+        spots.withColumns(unit_vector())
+        .withColumns(unit_vector("center_latitude", "center_longitude", "c"))
         .groupBy("geo", "cluster", "cx", "cy", "cz")
         .agg(*(F.expr(f"sum(count * {stretch} * {aside[a]}) / sum(count) AS d{a}") for a in "xyz"))
         .withColumn("angle", F.expr("sqrt(dx * dx + dy * dy + dz * dz)"))
     )
-    walked = [f"c{a} * cos(angle) + if(angle > 0, d{a} * sin(angle) / angle, 0) AS {a}" for a in "xyz"]
+    sideways = "if(angle > 0, sin(angle) / angle, 0)"
+    walked = [f"c{a} * cos(angle) + d{a} * {sideways} AS {a}" for a in "xyz"]
     return pulls.selectExpr("geo", "cluster", *walked).selectExpr(
         "geo",
         "cluster",

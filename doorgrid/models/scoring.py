@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.functions.calendar import utc_day, utc_hour
 from doorgrid.operators.contacts import latest_answers
+from doorgrid.sources.scratch import materialize
 
 ANSWERED_OUTCOMES = ("talked", "refused")
 UNANSWERED_OUTCOMES = ("not_home", "moved", "no_access")
@@ -49,26 +50,31 @@ def knock_examples(clean: DataFrame, knocks: DataFrame, cutoff: datetime) -> Dat
         "before_cutoff": F.col("knocked_at") < F.lit(cutoff),
         "hour": utc_hour("knocked_at").cast("string"),
         "weekday": F.weekday(utc_day("knocked_at")).cast("string"),
-        **_person_features(cutoff.year),
     }
-    examples = once.join(clean, "id").withColumns(derived)
+    # Joining to a stored table lets Spark split the knocks of a person who has very many.
+    people = clean.withColumns(_person_features(cutoff.year)).select("id", *PERSON_FEATURES)
+    examples = once.join(materialize(people), "id").withColumns(derived)
     return examples.select("knock_id", "id", "answered", "before_cutoff", *KNOCK_FEATURES)
 
 
 def supporter_examples(clean: DataFrame, knocks: DataFrame, cutoff: datetime) -> DataFrame:
-    """One row per target: whether their last answer makes them a ``supporter``, and its ``subset``."""
+    """One row per target: its ``subset``, and whether its last answer makes it a ``supporter``."""
     subset = (
         F.when(F.isnull("answer"), "unlabeled")
         .when(F.col("answered_at") < F.lit(cutoff), "train")
         .otherwise("test")
     )
-    derived = {"subset": subset, "supporter": F.expr("answer >= 4"), **_person_features(cutoff.year)}
+    derived = {
+        "subset": subset,
+        "supporter": F.expr("answer >= 4"),
+        **_person_features(cutoff.year),
+    }
     examples = clean.join(latest_answers(knocks), "id", "left").withColumns(derived)
     return examples.select("id", "subset", "supporter", *PERSON_FEATURES)
 
 
 def fit_classifier(training: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Learn the probability of a boolean label. Text features are hashed, so none needs a vocabulary.
+    """Learn the probability of a boolean label. Text features are hashed and need no vocabulary.
 
     One featureless example of each class is added (Laplace's rule), which keeps the model defined
     when the training rows are empty or all of one class.
@@ -76,7 +82,9 @@ def fit_classifier(training: DataFrame, features: Sequence[str], label: str) ->
     prior = training.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
     examples = training.selectExpr(*features, f"double({label}) AS label")
     examples = examples.unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    )
     regression = LogisticRegression(
         regParam=PRIOR_STRENGTH / examples.count(), standardization=False, tol=1e-4
     )

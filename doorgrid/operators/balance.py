@@ -39,7 +39,8 @@ def balance_turfs(
     low, high = max(rules.target_min, 1), rules.target_max
     if high < 2 * low - 1 or section_rows < low:
         raise ValueError("the size band is too narrow to divide every number of targets")
-    spot = F.when(geocoded(LAT, LON), quadkey(LAT, LON)).otherwise(F.rpad("quadkey", DEEPEST_ZOOM, "30"))
+    in_its_tile = F.rpad("quadkey", DEEPEST_ZOOM, "30")
+    spot = F.when(geocoded(LAT, LON), quadkey(LAT, LON)).otherwise(in_its_tile)
     placed = universe.select("id", "geo", spot.alias("spot")).dropna()
     placed = materialize(placed.withColumn("quadkey", F.expr(f"left(spot, {rules.max_zoom})")))
     on_curve = assign_turfs(placed, rules).select(
@@ -59,7 +60,8 @@ def balance_turfs(
         return section[["id", "geo", "tile_turf"]].assign(turf=turf, n=np.repeat(sizes, sizes))
 
     section = f"least((rank - 1) DIV {section_rows}, group_size DIV {section_rows} - 1)"
-    sections = rank_rows(on_curve, ["geo"], ["curve", "id"]).groupBy("geo", F.expr(section))
+    ranked = rank_rows(materialize(on_curve), ["geo"], ["curve", "id"])
+    sections = ranked.groupBy("geo", F.expr(section))
     balanced = sections.applyInPandas(balance_section, _BALANCED)
     return balanced.withColumn("in_band", F.expr(rules.is_workable("n")))
 

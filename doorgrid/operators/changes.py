@@ -42,7 +42,7 @@ def latest_changes(
 
 
 def as_unchanged(keyed_targets: DataFrame) -> DataFrame:
-    """Give targets the bookkeeping columns of :func:`latest_changes`, as if older than any change."""
+    """Give targets the bookkeeping columns of :func:`latest_changes`, older than any change."""
     return keyed_targets.selectExpr(
         "*",
         "false AS removed",
@@ -54,7 +54,8 @@ def as_unchanged(keyed_targets: DataFrame) -> DataFrame:
 def newer_changes(current: DataFrame, latest: DataFrame) -> DataFrame:
     """The rows of ``latest`` that were made after what ``current`` holds for their id."""
     held = current.where("last_change_id IS NOT NULL").selectExpr("id", f"{_VERSION} AS _held")
-    return latest.join(held, "id", "left").where(f"_held IS NULL OR {_VERSION} > _held").drop("_held")
+    newer = latest.join(held, "id", "left").where(f"_held IS NULL OR {_VERSION} > _held")
+    return newer.drop("_held")
 
 
 def overlay(current: DataFrame, latest: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def universes_by_run(
     versions = as_unchanged(keyed_targets).withColumn("run", F.lit(0)).unionByName(latest)
     point = f"if(NOT removed AND ({where}), struct(`{geo}` AS geo, {LAT}, {LON}, quadkey), NULL)"
     in_order = "OVER (PARTITION BY id ORDER BY run)"
-    spans = versions.selectExpr("id", "run", f"struct({_VERSION}, {point} AS point) AS state").selectExpr(
+    states = versions.selectExpr("id", "run", f"struct({_VERSION}, {point} AS point) AS state")
+    spans = states.selectExpr(
         "id",
         f"(max(state) {in_order}).point AS point",
         f"greatest(run, {first_run}) AS since",

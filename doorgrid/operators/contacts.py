@@ -15,7 +15,7 @@ BALLOT_STEPS = ("requested", "mailed", "returned", "rejected", "cured")
 
 
 def contact_summary(knocks: DataFrame) -> DataFrame:
-    """Per knocked id: ``attempts``, whether they ``talked`` or are ``finished``, and the last knock."""
+    """Per knocked id: ``attempts``, if they ``talked`` or are ``finished``, and the last knock."""
     once = knocks.select("knock_id", "id", "outcome", "knocked_at").distinct()
     return once.groupBy("id").agg(
         F.expr("count(*) AS attempts"),
@@ -35,7 +35,9 @@ def latest_answers(knocks: DataFrame) -> DataFrame:
     """Per id, the last ``answer`` from 1 (opposed) to 5 (supportive) and when it was given."""
     latest = F.expr("max(struct(knocked_at, knock_id, survey_answer)) AS knock")
     answered = knocks.where("survey_answer BETWEEN 1 AND 5").groupBy("id").agg(latest)
-    return answered.selectExpr("id", "knock.survey_answer AS answer", "knock.knocked_at AS answered_at")
+    return answered.selectExpr(
+        "id", "knock.survey_answer AS answer", "knock.knocked_at AS answered_at"
+    )
 
 
 def current_ballots(updates: DataFrame, by: Sequence[str] = ("id",)) -> DataFrame:

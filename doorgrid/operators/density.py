@@ -81,9 +81,11 @@ def choose_turfs(levels: DataFrame, rules: TurfRules) -> DataFrame:
     """
     reached = {rules.min_zoom: "true"}
     for zoom in rules.child_zooms:
-        splits = f"fullest_{zoom} >= {rules.threshold(zoom)} AND {zoom} <= {rules.setting('max_zoom')}"
+        allowed = f"{zoom} <= {rules.setting('max_zoom')}"
+        splits = f"fullest_{zoom} >= {rules.threshold(zoom)} AND {allowed}"
         reached[zoom] = f"{splits} OR {zoom} = {rules.setting('min_zoom')}"
-    return _cut_at_deepest(levels, reached).select(*rules.scope, "quadkey", "n", "turf", "tile_count")
+    leaves = _cut_at_deepest(levels, reached)
+    return leaves.select(*rules.scope, "quadkey", "n", "turf", "tile_count")
 
 
 def leaf_levels(universe: DataFrame, rules: TurfRules) -> DataFrame:
@@ -132,7 +134,9 @@ def tile_child_counts(universe: DataFrame, rules: TurfRules = DEFAULT_RULES) ->
 
 def max_child_density(universe: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """For each target and child zoom, ``max_ct``: the count that decides on that split."""
-    levels = ", ".join(f"named_struct('zoom', {z}, 'max_ct', fullest_{z})" for z in rules.child_zooms)
+    levels = ", ".join(
+        f"named_struct('zoom', {zoom}, 'max_ct', fullest_{zoom})" for zoom in rules.child_zooms
+    )
     typed = f"CAST(array({levels}) AS array<struct<zoom int, max_ct bigint>>)"
     leaf = [*rules.scope, "quadkey"]
     counted = universe.select("id", *leaf).join(leaf_levels(universe, rules), leaf, "left")

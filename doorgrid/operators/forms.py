@@ -48,13 +48,15 @@ def parse_form_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     accepted = F.col("verdict") == "ok"
-    typed = {name: F.when(accepted, text[name].try_cast(kind)) for name, kind in FORM_SCHEMA.items()}
+    typed = {
+        name: F.when(accepted, text[name].try_cast(kind)) for name, kind in FORM_SCHEMA.items()
+    }
     split = lines.where(F.col("line_text") != HEADER).withColumn("_fields", fields)
     return split.withColumn("verdict", verdict).withColumns(typed).drop("_fields")
 
 
 def form_universe(accepted: DataFrame, zoom: int = DEFAULT_RULES.max_zoom) -> DataFrame:
-    """The last version of each form, ready to cut; forms without a usable key are keyed by position."""
+    """The last version of each form, keyed by its position if it came without a usable key."""
     last = F.expr("max_by(struct(line_id, county, latitude, longitude, quadkey), line_id) AS form")
     forms = accepted.groupBy("form_ref").agg(last).select("form_ref", "form.*")
     forms = forms.toDF("form_ref", "id", "geo", LAT, LON, "quadkey")

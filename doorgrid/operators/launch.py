@@ -63,7 +63,8 @@ def disjoint_site_lists(
         .groupBy("geo")
         .agg(F.expr(f"{take_turns} AS taken"))
         .selectExpr("geo", "posexplode(taken) AS (place, id)")
-        .selectExpr("geo", "id", f"place DIV {doors} + 1 AS site_rank", f"place % {doors} + 1L AS door_rank")
+        .withColumn("site_rank", F.expr(f"place DIV {doors} + 1"))
+        .withColumn("door_rank", F.expr(f"place % {doors} + 1L"))
     )
     listed = taken.join(shortlists.drop("door_rank"), ["geo", "site_rank", "id"])
     return listed.select("id", "geo", "turf", "site_rank", "door_rank", "distance_m")
@@ -94,7 +95,8 @@ def site_reach(
 ) -> DataFrame:
     """Count the targets of its geo within each radius of every site. ``sites`` is read twice."""
     positions = universe.selectExpr("geo", *POSITION).groupBy("geo", "lat", "lon").count()
-    pairs = pairs_within(sites.select("geo", "turf", "lat", "lon"), positions, ["geo"], max(radii_m))
+    centres = sites.select("geo", "turf", "lat", "lon")
+    pairs = pairs_within(centres, positions, ["geo"], max(radii_m))
     names = {radius: f"within_{radius}_m" for radius in radii_m}
     counts = pairs.groupBy("geo", "turf").agg(
         *(F.expr(f"sum(if(distance_m <= {r}, count, 0)) AS {name}") for r, name in names.items())
@@ -154,8 +156,10 @@ def answer_requests(requests: DataFrame, index: PointIndex) -> DataFrame:
     )
 
 
-def hand_out_turfs(turfs: DataFrame, volunteers: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
-    """Give turfs to volunteers of their county, nearest pairs first. Null ``max_turfs`` means one."""
+def hand_out_turfs(
+    turfs: DataFrame, volunteers: DataFrame, task_rows: int = TASK_ROWS
+) -> DataFrame:
+    """Give turfs to volunteers of their county, nearest pairs first. Null ``max_turfs`` is 1."""
     centres = turfs.selectExpr("geo", "turf AS seeker").withColumns(tile_centre("seeker"))
     homes = volunteers.selectExpr(
         "county AS geo",

@@ -32,7 +32,8 @@ def list_differences(lists: DataFrame) -> DataFrame:
                    WHEN NOT old.list <=> new.list THEN 'relabeled' END"""
     sides = [f"{s}.{f} AS {s}_{f}" for f in ("geo", "turf", "list") for s in ("old", "new")]
     paired = _side_by_side(lists, f"geo, {FINAL} AS turf, {FINAL_LIST} AS list")
-    return paired.selectExpr("id", f"{kind} AS change_kind", *sides).where("change_kind IS NOT NULL")
+    classed = paired.selectExpr("id", f"{kind} AS change_kind", *sides)
+    return classed.where("change_kind IS NOT NULL")
 
 
 def turf_overlaps(members: DataFrame) -> DataFrame:
@@ -99,7 +100,8 @@ def carry_labels(
     current = inherited.unionByName(newcomers).withColumns(
         {"list_label": list_label(), "retired": F.lit(False)}
     )
-    retired = register.join(inherited, ["geo", "rank"], "left_anti").withColumn("retired", F.lit(True))
+    heirless = register.join(inherited, ["geo", "rank"], "left_anti")
+    retired = heirless.withColumn("retired", F.lit(True))
     return current.unionByName(retired).select(*REGISTER_COLUMNS)
 
 
@@ -108,7 +110,7 @@ def extend_history(
 ) -> DataFrame:
     """Add the assignments of consecutive runs to a history of stretches without a change of turf.
 
-    What the history says about ``first_run`` and later is replaced, so repeating a run adds nothing.
+    What the history says from ``first_run`` on is replaced, so repeating a run adds nothing.
     A stretch that reaches ``last_run`` is open: its ``to_run`` is null.
     """
     pieces = assignments.selectExpr("id", "run AS from_run", "run AS to_run", "geo", FINAL)
@@ -127,6 +129,9 @@ def _join_stretches(pieces: DataFrame, last_run: int) -> DataFrame:
     return (
         pieces.withColumn("_missing", F.expr(f"to_run - {covered}"))
         .groupBy("id", "geo", FINAL, "_missing")
-        .agg(F.expr("min(from_run) AS from_run"), F.expr(f"nullif(max(to_run), {last_run}) AS to_run"))
+        .agg(
+            F.expr("min(from_run) AS from_run"),
+            F.expr(f"nullif(max(to_run), {last_run}) AS to_run"),
+        )
         .select(*pieces.columns)
     )

@@ -34,7 +34,8 @@ def turf_sizes(
 
 def number_turfs(sizes: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """Add each turf's ``rank`` in its geo, largest first, and its ``list_label``."""
-    return rank_turfs(sizes, rules.scope, "n", rules.max_zoom).withColumn("list_label", list_label())
+    ranked = rank_turfs(sizes, rules.scope, "n", rules.max_zoom)
+    return ranked.withColumn("list_label", list_label())
 
 
 def turf_register(

@@ -124,9 +124,11 @@ def _shortlist(few: DataFrame, many: DataFrame, name: str, within: list[str], k:
     ``last_<name>`` ends a list that was cut short. While that one is open, nobody left out of the
     list can be the best choice.
     """
-    index = PointIndex(many.selectExpr(*within, f"{name} AS listed", "lat", "lon"), within, ["listed"], k)
+    offered = many.selectExpr(*within, f"{name} AS listed", "lat", "lon")
+    index = PointIndex(offered, within, ["listed"], k)
     lists = materialize(index.nearest(few, few.columns))
-    ends = lists.groupBy(*few.columns).agg(F.expr(f"max(if(rank = {k}, listed, NULL)) AS last_{name}"))
+    last = F.expr(f"max(if(rank = {k}, listed, NULL)) AS last_{name}")
+    ends = lists.groupBy(*few.columns).agg(last)
     listed = many.join(lists.withColumnRenamed("listed", name), [*within, name], "left_semi")
     return ends.unionByName(listed, allowMissingColumns=True)
 
@@ -174,7 +176,7 @@ class _Side:
         return int(reduce(np.minimum, chords).argmin())
 
     def sees_its_best(self, rows: slice, other: _Side) -> bool:
-        """Whether the best choice of these rows is surely among the other side's rows in the task."""
+        """Whether the best choice of these rows is surely among the other side's rows here."""
         ends = self._list_ends[rows]
         return bool(np.isfinite(other.vectors[0, ends[ends >= 0]]).all())
 
@@ -202,7 +204,11 @@ def _follow_chains(seeker_table: pa.Table, point_table: pa.Table) -> list[tuple[
         mutual = favorite == chain[-1]
         if not mutual and untried[favorite]:
             chain.append(favorite)
-        elif mutual and seekers.sees_its_best(seeker, points) and points.sees_its_best(place, seekers):
+        elif (
+            mutual
+            and seekers.sees_its_best(seeker, points)
+            and points.sees_its_best(place, seekers)
+        ):
             pairs.append((chain.pop(), point))
             untried[seeker], seekers.vectors[:, seeker] = False, np.inf
             room[place_of[point]] -= 1

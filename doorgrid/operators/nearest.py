@@ -24,14 +24,6 @@ from doorgrid.functions.tiles import z_order
 from doorgrid.operators.ranking import ROW_BITS, first_rows, with_slots
 from doorgrid.sources.scratch import materialize
 
-# A leaf holds 16 points, or more if k demands it; a node 16 children, and the top one up to 64.
-LEAF_BITS = 4
-FAN_OUT_BITS = 4
-TOP_FAN_OUT_BITS = 6
-
-# A level with at most this many nodes, some 10 MB, is broadcast. Larger ones are shuffled.
-BROADCAST_NODES = 80_000
-
 # Margin for floating-point error in a chord, about 60 micrometres.
 MARGIN = "1e-11"
 
@@ -64,6 +56,14 @@ class PointIndex:
         k: How many neighbors each query gets.
     """
 
+    # A leaf holds 16 points, or more if k demands it; a node 16 children, and the top one up to 64.
+    leaf_bits = 4
+    fan_out_bits = 4
+    top_fan_out_bits = 6
+
+    # A level with at most this many nodes, some 10 MB, is broadcast. Larger ones are shuffled.
+    broadcast_nodes = 80_000
+
     # SQL conditions under which a query may use a node's core, open the node, or take a point.
     _core_counts = _node_counts = _point_counts = "true"
 
@@ -77,16 +77,17 @@ class PointIndex:
 
         located = self._thin_stacks(points.where(valid_position()).dropna(subset=self.within))
         on_curve = located.withColumn("_curve", z_order())
-        in_order = with_slots(on_curve, [*within, "_curve", "lat", "lon", *tie_break]).drop("_curve")
+        order = [*within, "_curve", "lat", "lon", *tie_break]
+        in_order = with_slots(on_curve, order).drop("_curve")
         stored = materialize(in_order.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}))
         self._size = self._measure(stored)
 
         # With the gaps between partitions closed, shifting a slot right gives its node at a level.
         slot = F.expr(f"shiftleft({_PART}, {self._size.last_row.bit_length()}) + {_ROW_IN_PART}")
         self._points = stored.withColumns({"_slot": slot, **unit_vector("_lat", "_lon", "_")})
-        self._shifts = [max(LEAF_BITS, (k - 1).bit_length())]
-        while self._size.largest_group >> self._shifts[-1] > 2**TOP_FAN_OUT_BITS:
-            self._shifts.append(self._shifts[-1] + FAN_OUT_BITS)
+        self._shifts = [max(self.leaf_bits, (k - 1).bit_length())]
+        while self._size.largest_group >> self._shifts[-1] > 2**self.top_fan_out_bits:
+            self._shifts.append(self._shifts[-1] + self.fan_out_bits)
         self._nodes = materialize(self._summarize())
 
     def nearest(
@@ -182,7 +183,7 @@ class PointIndex:
         """Each stretch of a group in a partition adds at most two partly filled nodes."""
         at_most = (self._size.points >> self._shifts[level]) + 2 * self._size.stretches
         nodes = self._nodes.where(f"_level = {level}")
-        return F.broadcast(nodes) if at_most <= BROADCAST_NODES else nodes
+        return F.broadcast(nodes) if at_most <= self.broadcast_nodes else nodes
 
     def _find_leaves(
         self, queries: DataFrame, key: Sequence[str], bound: float, at_best: str, at_worst: str

@@ -61,7 +61,8 @@ def locally_ruled_universe(
     chosen: DataFrame, keys: DataFrame, settings: DataFrame, defaults: TurfRules = DEFAULT_RULES
 ) -> DataFrame:
     """Chosen targets with their county's settings, or the defaults, and a key of that zoom."""
-    ruled = with_key_ranges(chosen, keys).withColumnRenamed("county", "geo").join(settings, "geo", "left")
+    in_geo = with_key_ranges(chosen, keys).withColumnRenamed("county", "geo")
+    ruled = in_geo.join(settings, "geo", "left")
     ruled = ruled.fillna({"max_zoom": defaults.max_zoom, "split_at": defaults.split_at})
     keyed = ruled.withColumn("quadkey", key_at_zoom("max_zoom"))
     return keyed.select(*POINT_COLUMNS, "max_zoom", "split_at")

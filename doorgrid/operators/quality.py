@@ -15,7 +15,9 @@ from doorgrid.rules import DEFAULT_RULES
 from doorgrid.sources.scratch import materialize
 
 
-def audit_keys(targets: DataFrame, keys: DataFrame, zoom: int = DEFAULT_RULES.max_zoom) -> DataFrame:
+def audit_keys(
+    targets: DataFrame, keys: DataFrame, zoom: int = DEFAULT_RULES.max_zoom
+) -> DataFrame:
     """Per id and ``fault``, the number of supplied key rows that have it."""
     kind = (
         F.when(F.col("quadkey").isNull(), "null_key")
@@ -42,7 +44,9 @@ def audit_keys(targets: DataFrame, keys: DataFrame, zoom: int = DEFAULT_RULES.ma
     )
 
 
-def refresh_keys(clean: DataFrame, keys: DataFrame, zoom: int = DEFAULT_RULES.max_zoom) -> DataFrame:
+def refresh_keys(
+    clean: DataFrame, keys: DataFrame, zoom: int = DEFAULT_RULES.max_zoom
+) -> DataFrame:
     """Per clean target: its supplied key, the key its coordinates call for, and the ``action``."""
     supplied = with_supplied_keys(clean, keys, zoom).withColumnRenamed("quadkey", "old_quadkey")
     fresh = F.when(geocoded(LAT, LON), quadkey(LAT, LON, zoom))
@@ -54,6 +58,13 @@ def refresh_keys(clean: DataFrame, keys: DataFrame, zoom: int = DEFAULT_RULES.ma
     return refreshed.selectExpr("id", "old_quadkey", "quadkey", f"{action} AS action")
 
 
+def ids_that_differ(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ids whose rows are not the same, and equally many, in two tables."""
+    signed = stored.withColumn("_sign", F.lit(-1)).unionByName(wanted.withColumn("_sign", F.lit(1)))
+    balances = signed.groupBy(*stored.columns).agg(F.expr("sum(_sign) AS _balance"))
+    return balances.where("_balance != 0").select("id").distinct()
+
+
 def _inside_county(lat: str, lon: str) -> Column:
     across = f"if(west > east, {lon} >= west OR {lon} <= east, {lon} BETWEEN west AND east)"
     return F.expr(f"{lat} BETWEEN south AND north AND {across}")
@@ -70,17 +81,20 @@ def audit_geocodes(clean: DataFrame, counties: DataFrame) -> DataFrame:
         .when(_inside_county(LON, LAT), "swapped")
         .otherwise("outside")
     )
-    boxed = clean.join(counties.select("county", "south", "north", "west", "east"), "county", "left")
+    boxes = counties.select("county", "south", "north", "west", "east")
+    boxed = clean.join(boxes, "county", "left")
     return boxed.select("id", "county", fault.alias("fault")).where("fault IS NOT NULL")
 
 
 def infer_counties(clean: DataFrame, counties: DataFrame, voters: int = 5) -> DataFrame:
-    """For geocoded targets without a known county, the one that their nearest neighbors vote for."""
+    """For geocoded targets without a known county, the one their nearest neighbors vote for."""
     names = counties.selectExpr("county", "true AS known")
     placed = clean.where(geocoded(LAT, LON)).selectExpr("id", "county", *POSITION)
     placed = materialize(placed.join(names, "county", "left"))
     unknown = placed.where("known IS NULL").drop("known")
-    known = placed.where("known").selectExpr("id AS voter", "county AS inferred_county", "lat", "lon")
+    known = placed.where("known").selectExpr(
+        "id AS voter", "county AS inferred_county", "lat", "lon"
+    )
     tallies = (
         PointIndex(known, [], ["voter"], voters)
         .nearest(unknown, ["id"])

@@ -40,8 +40,10 @@ def pairs_within(
     )
     squared_chord = " + ".join(f"pow(_c{a} - _p{a}, 2D)" for a in "xyz")
     payload = [c for c in points.columns if c not in (*within, "lat", "lon")]
+    # Spark's size estimate misses the copies, so left alone it would broadcast far too much.
     return (
-        searching.join(searched, [*within, "_cube_x", "_cube_y", "_cube_z"])
+        searching.hint("merge")
+        .join(searched, [*within, "_cube_x", "_cube_y", "_cube_z"])
         .withColumn("distance_m", distance_m("lat", "lon", "_lat", "_lon"))
         .where(f"{squared_chord} <= {width**2}D AND distance_m <= {radius_m}D")
         .select(*centres.columns, *payload, "distance_m")

@@ -14,15 +14,17 @@ SKETCH_BITS = 13
 
 def weekly_sketches(knocks: DataFrame, universe: DataFrame) -> DataFrame:
     """One ``sketch`` of the knocked ids per finest tile and UTC week."""
-    keyed = knocks.join(universe.select("id", "quadkey").dropna(), "id")
-    weekly = keyed.groupBy("quadkey", utc_week("knocked_at").alias("week_start"))
-    return weekly.agg(F.hll_sketch_agg("id", SKETCH_BITS).alias("sketch"))
+    knocked = knocks.select("id", utc_week("knocked_at").alias("week_start")).distinct()
+    keyed = knocked.join(universe.select("id", "quadkey").dropna(), "id")
+    sketch = F.hll_sketch_agg("id", SKETCH_BITS)
+    return keyed.groupBy("quadkey", "week_start").agg(sketch.alias("sketch"))
 
 
 def tile_reach(sketches: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
     """Combine the sketches over zooms and weeks: people per tile in each week and up to it."""
     tiles = sketches.select("week_start", "sketch", enclosing_tiles("quadkey", min_zoom, max_zoom))
-    weekly = tiles.groupBy("tile", "zoom", "week_start").agg(F.expr("hll_union_agg(sketch) AS sketch"))
+    united = F.expr("hll_union_agg(sketch) AS sketch")
+    weekly = tiles.groupBy("tile", "zoom", "week_start").agg(united)
     so_far = "hll_union_agg(sketch) OVER (PARTITION BY tile ORDER BY week_start)"
     return weekly.selectExpr(
         "tile",

@@ -15,7 +15,6 @@ from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, LAT, LON, POSITION
 from doorgrid.functions.sphere import valid_position
 from doorgrid.operators.lists import turf_members
 from doorgrid.operators.nearest import PointIndex
-from doorgrid.operators.ranking import first_rows
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize
 

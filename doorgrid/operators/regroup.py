@@ -43,7 +43,8 @@ def merge_small_turfs(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) ->
     members = turf_members(assigned, INITIAL, rules)
     everyone = members.selectExpr(*scope, "id AS neighbor_id", "turf AS b", *POSITION)
     searchers = members.where(rules.is_small()).selectExpr(*scope, "id", "turf AS a", *POSITION)
-    gaps = PointIndex(everyone, scope, ["neighbor_id"], max(rules.small_below, 1)).nearest(searchers, ["id", *rules.cut_by])
+    index = PointIndex(everyone, scope, ["neighbor_id"], max(rules.small_below, 1))
+    gaps = index.nearest(searchers, ["id", *rules.cut_by])
     gaps = gaps.selectExpr(*scope, "a", "b", "struct(distance_m, neighbor_id) AS gap")
 
     turfs = turf_sizes(assigned, INITIAL, rules).withColumn("group", F.col("turf"))

@@ -24,7 +24,7 @@ def group_sizes(targets: DataFrame, schemes: Mapping[str, str]) -> DataFrame:
 
 def audit_sizes(sizes: DataFrame, low: int, high: int) -> DataFrame:
     """Add each group's ``status``: too small, within the band or too big."""
-    status = f"CASE WHEN n < {low} THEN 'too_small' WHEN n > {high} THEN 'too_big' ELSE 'within' END"
+    status = f"if(n < {low}, 'too_small', if(n > {high}, 'too_big', 'within'))"
     return sizes.withColumn("status", F.expr(status))
 
 
@@ -53,7 +53,7 @@ def compare_schemes(sizes: DataFrame, low: int, high: int) -> DataFrame:
 def sweep_thresholds(
     universe: DataFrame, thresholds: Sequence[int], rules: TurfRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Per geo and ``split_at``, how the initial turfs would come out. Tiles are counted only once."""
+    """Per geo and ``split_at``, how the initial turfs would come out. Tiles are counted once."""
     trials = leaf_levels(universe, rules).withColumn("split_at", F.explode(F.lit(list(thresholds))))
     swept = replace(rules, split_at=min(thresholds), per_row=(*rules.per_row, "split_at"))
     turfs = choose_turfs(trials, swept).groupBy(*swept.scope, "turf").agg(F.expr("sum(n) AS n"))
@@ -63,7 +63,8 @@ def sweep_thresholds(
         F.expr(f"count_if(n > {rules.setting('target_max')}) AS large_turfs"),
         F.expr(f"sum(if({rules.is_workable('n')}, n, 0)) AS workable_targets"),
     )
-    by_merit = f"PARTITION BY {', '.join(rules.scope)} ORDER BY workable_targets DESC, split_at DESC"
+    geo = ", ".join(rules.scope)
+    by_merit = f"PARTITION BY {geo} ORDER BY workable_targets DESC, split_at DESC"
     return outcomes.withColumn("best", F.expr(f"row_number() OVER ({by_merit}) = 1"))
 
 
@@ -84,4 +85,5 @@ def sample_members(members: DataFrame, draws: int, seed: int = 0) -> DataFrame:
     shuffled = [F.xxhash64("id", F.lit(seed)), "id"]
     drawn = first_rows(members.select("geo", "turf", "id"), ["turf", "geo"], shuffled, draws)
     sizes = members.groupBy("turf", "geo").agg(F.expr("count(*) AS n"))
-    return drawn.join(sizes, ["turf", "geo"]).selectExpr("geo", "turf", "int(rank) AS draw", "n", "id")
+    sized = drawn.join(sizes, ["turf", "geo"])
+    return sized.selectExpr("geo", "turf", "int(rank) AS draw", "n", "id")

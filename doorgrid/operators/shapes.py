@@ -27,7 +27,8 @@ def turf_compactness(members: DataFrame) -> DataFrame:
     """Per turf, its diameter and the longest walk from a member to the nearest other one."""
     spots = members.selectExpr(*_TURF, *POSITION).groupBy(*_TURF, "lat", "lon").count()
     spots = materialize(spots.selectExpr("*", "monotonically_increasing_id() AS spot"))
-    index = PointIndex(spots.selectExpr(*_TURF, "spot AS other", "lat", "lon"), _TURF, ["other"], k=2)
+    others = spots.selectExpr(*_TURF, "spot AS other", "lat", "lon")
+    index = PointIndex(others, _TURF, ["other"], k=2)
     # A spot's nearest is itself and the second the gap; members who share a spot have no gap.
     gaps = index.nearest(spots.where("count = 1"), ["spot"])
     gaps = gaps.groupBy(*_TURF).agg(F.expr("max(distance_m) AS gap"))
@@ -79,6 +80,8 @@ def turf_hulls(members: DataFrame, turfs: DataFrame, chunk: int = HULL_CHUNK) ->
         members.where(valid_position(LAT, LON))
         .join(turfs.select(*_TURF, "n"), _TURF)
         .select(*_TURF, salt.alias("salt"), F.array(F.array(unwrapped, LAT)).alias("hull"))
+        # Otherwise Spark would group the chunks where the join left them, a whole turf per task.
+        .repartition(*_TURF, "salt")
     )
     highest_salt = (turfs.agg(F.expr("coalesce(max(n), 1)")).first()[0] - 1) // chunk
     while True:

@@ -83,7 +83,7 @@ def _block_of_site(max_zoom: int, block_bits: int, attempt: int) -> list[Column]
 
 
 def _settle_block(block: pa.Table) -> pa.Table:
-    """Decide the sites of one block in order; ``accepted`` stays null while a rival is undecided."""
+    """Decide a block's sites in order; ``accepted`` stays null while a rival is undecided."""
     sites = block.sort_by([("density", "descending"), ("turf", "ascending")]).to_pylist()
     decided: dict[str, bool] = {}
     for site in sites:

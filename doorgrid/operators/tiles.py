@@ -61,7 +61,9 @@ def with_geometry(tiles: DataFrame, key: str = "quadkey") -> DataFrame:
     )
 
 
-def zoom_profile(universe: DataFrame, min_zoom: int, max_zoom: int, low: int, high: int) -> DataFrame:
+def zoom_profile(
+    universe: DataFrame, min_zoom: int, max_zoom: int, low: int, high: int
+) -> DataFrame:
     """Per geo and zoom, how many occupied tiles are below, within and above a size band."""
     tiles = tile_counts(leaf_counts(universe), ["geo"], min_zoom, max_zoom)
     return tiles.groupBy("geo", "zoom").agg(
@@ -89,9 +91,8 @@ def covering_tiles(universe: DataFrame, max_zoom: int, main_percent: int = 90) -
     """Per geo, the smallest tile that holds all its targets and the smallest that holds most."""
     if not 50 < main_percent <= 100:
         raise ValueError("main_percent must be above 50, or several tiles could qualify")
-    leaves = materialize(leaf_counts(universe))
     # Only the fullest tile of a zoom can hold a majority, so one row per zoom is left of a geo.
-    fullest = tile_counts(leaves, ["geo"], 0, max_zoom).groupBy("geo", "zoom")
+    fullest = tile_counts(leaf_counts(universe), ["geo"], 0, max_zoom).groupBy("geo", "zoom")
     fullest = fullest.agg(F.expr("max_by(tile, n) AS tile"), F.expr("max(n) AS held"))
     levels = fullest.withColumn("n", F.expr("max(held) OVER (PARTITION BY geo)"))
     return (
@@ -151,5 +152,7 @@ def dense_areas(universe: DataFrame, dense_at: int) -> DataFrame:
     touching = touching.join(dense.selectExpr("tile AS b"), "b", "left_semi")
     areas = connected_components(touching).toDF("tile", "area")
     tiles = dense.join(areas, "tile", "left").withColumn("area", F.coalesce("area", "tile"))
-    totals = tiles.groupBy("area").agg(F.expr("count(*) AS area_tiles"), F.expr("sum(n) AS area_targets"))
+    totals = tiles.groupBy("area").agg(
+        F.expr("count(*) AS area_tiles"), F.expr("sum(n) AS area_targets")
+    )
     return tiles.join(materialize(totals), "area").select("tile", "n", *totals.columns)

@@ -16,6 +16,7 @@ ACTIVE = "registration_status = 'active'"
 DEFAULT_FILTER = f"{ACTIVE} AND support_score BETWEEN 30 AND 100"
 
 ADDRESS_COLUMNS = ("state", "city", "county", "zip", "address", LAT, LON)
+TARGET_COLUMNS = ("id", "first_name", "last_name", *ADDRESS_COLUMNS)
 UNIVERSE_COLUMNS = ("id", "name", "geo", *ADDRESS_COLUMNS, "quadkey")
 
 
@@ -41,7 +42,8 @@ def resolve_targets(targets: DataFrame) -> DataFrame:
     """
     values = [F.expr(f"first(`{c}`) AS `{c}`") for c in targets.columns if c != "id"]
     digested = targets.withColumn("_digest", _row_digest(targets))
-    return digested.groupBy("id").agg(*values, F.expr("min(_digest) != max(_digest) AS conflicting"))
+    conflicting = F.expr("min(_digest) != max(_digest) AS conflicting")
+    return digested.groupBy("id").agg(*values, conflicting)
 
 
 def clean_targets(targets: DataFrame) -> DataFrame:
@@ -64,7 +66,7 @@ def with_supplied_keys(
     targets: DataFrame, keys: DataFrame, zoom: int = DEFAULT_RULES.max_zoom
 ) -> DataFrame:
     """Add ``quadkey``; it is null for targets without one agreed, usable key."""
-    return targets.join(supplied_keys(keys, zoom), "id", "left")
+    return targets.drop("quadkey").join(supplied_keys(keys, zoom), "id", "left")
 
 
 def with_key_ranges(targets: DataFrame, keys: DataFrame) -> DataFrame:
@@ -91,7 +93,9 @@ def key_at_zoom(zoom: str) -> Column:
     return F.expr(f"if(size({choices}) = 1, {choices}[0], NULL)")
 
 
-def as_universe(keyed_targets: DataFrame, geo: str = "county", carry: Sequence[str] = ()) -> DataFrame:
+def as_universe(
+    keyed_targets: DataFrame, geo: str = "county", carry: Sequence[str] = ()
+) -> DataFrame:
     """Give keyed targets the columns of a universe, followed by those named in ``carry``."""
     derived = {"name": F.expr("concat(first_name, ' ', last_name)"), "geo": F.col(geo)}
     return keyed_targets.withColumns(derived).select(*dict.fromkeys([*UNIVERSE_COLUMNS, *carry]))

@@ -35,7 +35,8 @@ def _site_report(top_sites: DataFrame) -> DataFrame:
 
 def rank_launch_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the centres of each geo's ten densest turfs as launch points."""
-    return _site_report(launch.top_sites(launch.candidate_sites(read_initial_turfs(spark, data_dir))))
+    sites = launch.candidate_sites(read_initial_turfs(spark, data_dir))
+    return _site_report(launch.top_sites(sites))
 
 
 @scratch_scope()
@@ -85,7 +86,7 @@ def nearest_doors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_unknocked_doors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer every list request with the 40 nearest doors not known to be knocked at that moment."""
+    """Answer every list request with the 40 nearest doors not known to be knocked by then."""
     knocks = read_table(spark, data_dir, "door_knocks")
     index = launch.unknocked_door_index(read_unkeyed_universe(spark, data_dir), knocks)
     return launch.requested_doors(read_table(spark, data_dir, "list_requests"), index)
@@ -93,7 +94,7 @@ def nearest_unknocked_doors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @scratch_scope()
 def distribute_turfs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Hand the final turfs to nearby volunteers, within what each takes on, and store the result."""
+    """Hand the final turfs to nearby volunteers, within what each takes on, and store that."""
     turfs = materialize(turf_sizes(standard_cut(spark, data_dir).reassigned, FINAL))
     assignments = launch.hand_out_turfs(turfs, read_table(spark, data_dir, "volunteers"))
     return TableStore(spark, output).replace("turf_assignments", assignments)

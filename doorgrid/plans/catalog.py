@@ -20,7 +20,18 @@ from doorgrid.plans import (
     reporting,
 )
 
-JOB_MODULES = (intake, grid, cutting, repair, outreach, maintenance, reporting, canvass, live, learning)
+JOB_MODULES = (
+    intake,
+    grid,
+    cutting,
+    repair,
+    outreach,
+    maintenance,
+    reporting,
+    canvass,
+    live,
+    learning,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -29,5 +40,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         name: job
         for module in JOB_MODULES
         for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if inspect.isfunction(job)
+        and job.__module__ == module.__name__
+        and not name.startswith("_")
     }

@@ -26,6 +26,8 @@ from doorgrid.sources.store import TableStore
 # Thresholds per child zoom that split towns readily and the countryside reluctantly.
 GRADED_RULES = TurfRules(split_at={10: 80, 11: 50, 12: 30, 13: 20, 14: 10})
 
+_AS_INITIAL = (f"n AS {INITIAL_COUNT}", f"list_label AS {INITIAL_LIST}")
+
 
 def cut_turfs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cut the universe into turfs, dissolve the small ones and put everybody on a numbered list."""
@@ -99,14 +101,13 @@ def turf_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def number_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the initial turfs of each geo, largest first."""
     numbered = lists.number_turfs(materialize(read_initial_turfs(spark, data_dir)))
-    return numbered.selectExpr("geo", "turf", f"n AS {INITIAL_COUNT}", f"list_label AS {INITIAL_LIST}")
+    return numbered.selectExpr("geo", "turf", *_AS_INITIAL)
 
 
 def renumber_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the final turfs with their size and label after and before reassignment."""
     cut = standard_cut(spark, data_dir)
-    before = lists.number_turfs(lists.turf_sizes(cut.assigned)).selectExpr(
-        "geo", "turf", f"n AS {INITIAL_COUNT}", f"list_label AS {INITIAL_LIST}"
-    )
+    numbered = lists.number_turfs(lists.turf_sizes(cut.assigned))
+    before = numbered.selectExpr("geo", "turf", *_AS_INITIAL)
     after = ["geo", f"turf AS {FINAL}", f"n AS {FINAL_COUNT}", f"list_label AS {FINAL_LIST}"]
     return cut.turfs.join(before, ["geo", "turf"]).selectExpr(*after, INITIAL_COUNT, INITIAL_LIST)

@@ -42,13 +42,14 @@ def zoom_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def covering_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the smallest tile that covers each geo wholly, and the smallest that covers 90% of it."""
+    """Find the smallest tile that covers each geo, and the smallest that covers 90% of it."""
     return tiles.covering_tiles(read_points(spark, data_dir), DEFAULT_RULES.max_zoom)
 
 
 def approx_tile_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per state and zoom how full the occupied tiles are."""
-    points = read_unkeyed_universe(spark, data_dir).withColumn("quadkey", quadkey(LAT, LON, BLOCK_ZOOM))
+    universe = read_unkeyed_universe(spark, data_dir)
+    points = universe.withColumn("quadkey", quadkey(LAT, LON, BLOCK_ZOOM))
     return tiles.tile_count_quantiles(points, "state", DEFAULT_RULES.min_zoom, BLOCK_ZOOM)
 
 
@@ -58,7 +59,7 @@ def split_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capped_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split tiles until none holds more than six addresses, flagging stacks that cannot be split."""
+    """Split tiles until none holds more than six addresses; flag stacks that cannot be split."""
     universe = read_unkeyed_universe(spark, data_dir)
     points = materialize(universe.select("id", "geo", quadkey(LAT, LON).alias("quadkey")))
     return density.capped_turfs(points, ADDRESS_CAP)

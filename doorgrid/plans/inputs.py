@@ -29,7 +29,8 @@ def read_keyed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_unkeyed_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted targets with their county as ``geo``, for jobs that need no supplied keys."""
-    return read_clean_targets(spark, data_dir).where(DEFAULT_FILTER).selectExpr("*", "county AS geo")
+    wanted = read_clean_targets(spark, data_dir).where(DEFAULT_FILTER)
+    return wanted.selectExpr("*", "county AS geo")
 
 
 def read_points(spark: SparkSession, data_dir: str, *carry: str, geo: str = "county") -> DataFrame:

@@ -17,9 +17,10 @@ KEY_TABLE = "person_quadkeys"
 
 
 def build_universe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep the wanted targets with their name and tile key; quarantine ids with conflicting rows."""
+    """Keep the wanted targets with their name and tile key; quarantine conflicting ids."""
     targets = read_table(spark, data_dir, "targets")
-    screened = universe.resolve_targets(targets).where(f"conflicting OR ({universe.DEFAULT_FILTER})")
+    wanted_or_conflicting = f"conflicting OR ({universe.DEFAULT_FILTER})"
+    screened = universe.resolve_targets(targets).where(wanted_or_conflicting)
     keyed = universe.with_supplied_keys(screened, read_table(spark, data_dir, KEY_TABLE))
     shaped = universe.as_universe(keyed, carry=["conflicting"])
     return set_conflicts_aside(TableStore(spark, output), targets, shaped)
@@ -33,22 +34,28 @@ def with_quadkey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_form_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load uploaded CSV lines into a typed table, quarantine the broken ones, and report on each."""
-    accepted, rejected = load_forms(TableStore(spark, output), read_table(spark, data_dir, "form_lines"))
+    """Load uploaded CSV lines into a typed table, quarantine broken ones, and report on each."""
+    uploaded = read_table(spark, data_dir, "form_lines")
+    accepted, rejected = load_forms(TableStore(spark, output), uploaded)
     lines = accepted.unionByName(rejected, allowMissingColumns=True)
     return lines.select("line_id", "file_name", "verdict", *FORM_SCHEMA)
 
 
-def refresh_person_quadkeys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_person_quadkeys(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Repair a stored copy of the key table from the coordinates, and report what was done.
 
-    Unknown ids and repeated rows go too, so the merged table replaces the stored one.
+    Only the ids whose stored rows are wrong, repeated, missing or unknown are written.
     """
     store = TableStore(spark, output)
     if not store.exists(KEY_TABLE):
         store.replace(KEY_TABLE, read_table(spark, data_dir, KEY_TABLE))
-    report = materialize(quality.refresh_keys(read_clean_targets(spark, data_dir), store.read(KEY_TABLE)))
-    store.replace(KEY_TABLE, report.select("id", "quadkey").dropna())
+    stored = store.read(KEY_TABLE)
+    report = materialize(quality.refresh_keys(read_clean_targets(spark, data_dir), stored))
+    wanted = report.select("id", "quadkey").dropna()
+    outdated = materialize(quality.ids_that_differ(stored, wanted))
+    store.replace_keys(KEY_TABLE, outdated, wanted.join(outdated, "id", "left_semi"))
     return report
 
 
@@ -59,7 +66,7 @@ def supplied_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the targets whose coordinates are missing, impossible, swapped or outside their county."""
+    """Find targets whose coordinates are missing, impossible, swapped or outside their county."""
     counties = read_table(spark, data_dir, "counties")
     return quality.audit_geocodes(read_clean_targets(spark, data_dir), counties)
 

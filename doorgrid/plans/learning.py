@@ -13,18 +13,22 @@ from doorgrid.sources.store import TableStore
 from doorgrid.sources.tables import read_table
 
 # Knocks before this instant are learned from; later ones are held out.
-TRAINING_CUTOFF = datetime(2025, 10, 13, tzinfo=timezone.utc)
+CUTOFF = datetime(2025, 10, 13, tzinfo=timezone.utc)
 
 
 @scratch_scope()
 def contact_chance_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Learn who opens the door and when, and predict the knocks from the cutoff on."""
-    store, knocks = TableStore(spark, output), read_table(spark, data_dir, "door_knocks")
-    examples = materialize(scoring.knock_examples(read_clean_targets(spark, data_dir), knocks, cutoff))
-    model = scoring.fit_classifier(examples.where("before_cutoff"), scoring.KNOCK_FEATURES, "answered")
+    store = TableStore(spark, output)
+    clean, knocks = read_clean_targets(spark, data_dir), read_table(spark, data_dir, "door_knocks")
+    examples = materialize(scoring.knock_examples(clean, knocks, cutoff))
+
+    training = examples.where("before_cutoff")
+    model = scoring.fit_classifier(training, scoring.KNOCK_FEATURES, "answered")
     model.write().overwrite().save(store.path("contact_model"))
+
     later = scoring.with_chance(model, examples.where("NOT before_cutoff"))
     chances = store.replace("contact_chances", later.select("knock_id", "id", "answered", "chance"))
     store.replace("contact_model_quality", scoring.quality_report(chances, "answered"))
@@ -33,13 +37,17 @@ def contact_chance_model(
 
 @scratch_scope()
 def support_score_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = CUTOFF
 ) -> DataFrame:
     """Learn a support score from the answers given at the door, and store it for every target."""
-    store, knocks = TableStore(spark, output), read_table(spark, data_dir, "door_knocks")
-    people = materialize(scoring.supporter_examples(read_clean_targets(spark, data_dir), knocks, cutoff))
-    model = scoring.fit_classifier(people.where("subset = 'train'"), scoring.PERSON_FEATURES, "supporter")
+    store = TableStore(spark, output)
+    clean, knocks = read_clean_targets(spark, data_dir), read_table(spark, data_dir, "door_knocks")
+    people = materialize(scoring.supporter_examples(clean, knocks, cutoff))
+
+    training = people.where("subset = 'train'")
+    model = scoring.fit_classifier(training, scoring.PERSON_FEATURES, "supporter")
     model.write().overwrite().save(store.path("support_model"))
+
     scored = scoring.with_chance(model, people)
     scores = store.replace(
         "support_scores", scored.selectExpr("id", "subset", "supporter", "100 * chance AS score")

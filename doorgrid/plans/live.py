@@ -41,7 +41,9 @@ def stream_tile_counts(spark: SparkSession, data_dir: str, output: str | None =
 
 
 @scratch_scope()
-def stream_place_additions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_place_additions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Slot newly arriving addresses into the lists that are already in the field."""
     store = TableStore(spark, output)
     changes = _feed(store, data_dir, "target_changes")
@@ -50,7 +52,9 @@ def stream_place_additions(spark: SparkSession, data_dir: str, output: str | Non
 
 
 @scratch_scope()
-def stream_nearest_doors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_nearest_doors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Serve a stream of list requests, storing each volunteer's 40 nearest doors exactly once."""
     store = TableStore(spark, output)
     doors = door_index(read_unkeyed_universe(spark, data_dir))
@@ -59,10 +63,13 @@ def stream_nearest_doors(spark: SparkSession, data_dir: str, output: str | None
 
 
 @scratch_scope()
-def stream_turf_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_turf_progress(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep daily knock totals per list, from results that arrive late and more than once."""
     store = TableStore(spark, output)
-    catch_up(field.total_knocks(_feed(store, data_dir, "door_knocks"), store, _members(spark, data_dir)))
+    knocks = _feed(store, data_dir, "door_knocks")
+    catch_up(field.total_knocks(knocks, store, _members(spark, data_dir)))
     return store.read(field.DAILY_TOTALS)
 
 
@@ -79,6 +86,7 @@ def stream_ballot_chase(spark: SparkSession, data_dir: str, output: str | None =
 def stream_turf_visits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group streaming knocks into volunteers' visits, to learn how long lists of each size take."""
     store, cut = TableStore(spark, output), standard_cut(spark, data_dir)
-    members = materialize(cut.members.join(cut.turfs, ["geo", "turf"]).select("id", "geo", "turf", "n"))
+    sized = cut.members.join(cut.turfs, ["geo", "turf"])
+    members = materialize(sized.select("id", "geo", "turf", "n"))
     catch_up(field.track_visits(_feed(store, data_dir, "door_knocks"), store, members))
     return store.read(field.VISITS)

@@ -16,7 +16,8 @@ REJECTED_LINES = "rejected_form_lines"
 def set_conflicts_aside(store: TableStore, targets: DataFrame, screened: DataFrame) -> DataFrame:
     """Quarantine the raw rows of the ids marked ``conflicting``; return the others, stored."""
     screened = materialize(screened)
-    store.replace(CONFLICTING_TARGETS, targets.join(screened.where("conflicting"), "id", "left_semi"))
+    conflicts = targets.join(screened.where("conflicting"), "id", "left_semi")
+    store.replace(CONFLICTING_TARGETS, conflicts)
     return screened.where("NOT conflicting").drop("conflicting")
 
 

@@ -26,11 +26,11 @@ LABEL_REGISTER = "label_register"
 TURF_HISTORY = "turf_history"
 
 BY_RUN = TurfRules(cut_by=("run",))
-# Weekly runs that are cut together when a history has to catch up.
-RUNS_PER_PASS = 16
 
 
-def merge_target_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def merge_target_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Merge the change feed into the stored targets, writing only the rows that change."""
     store, feed = TableStore(spark, output), read_table(spark, data_dir, "target_changes")
     if not store.exists(MERGED_TARGETS):
@@ -44,13 +44,13 @@ def merge_target_changes(spark: SparkSession, data_dir: str, output: str | None
 
 
 def returf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the change feed and run the three stages again, so that turfs follow the new density."""
+    """Apply the change feed and rerun the three stages, so that turfs follow the new density."""
     inputs = CutInputs.in_folder(data_dir, changes=table_path(data_dir, "target_changes"))
     return run_stages(TableStore(spark, output), inputs).select("id", "geo", *CUT_COLUMNS)
 
 
 def returf_changed_geos(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Bring stored lists up to date, recutting and rewriting only the geos that the feed touches."""
+    """Bring stored lists up to date, recutting and rewriting only the geos that changed."""
     live = LiveLists(TableStore(spark, output))
     live.start(read_keyed_targets(spark, data_dir))
     live.apply(read_table(spark, data_dir, "target_changes"))
@@ -90,16 +90,18 @@ def stable_list_numbers(spark: SparkSession, data_dir: str, output: str | None =
         if not store.exists(LABEL_REGISTER):
             register = lineage.start_register(cut.turfs.where("run = 0"))
             _store_register(store, register, members.where("run = 0"), None)
-        recorded = store.read(_members_of(store.version(LABEL_REGISTER))).withColumn("run", F.lit(0))
+        recorded = store.read(_members_of(store.version(LABEL_REGISTER)))
+        recorded = recorded.withColumn("run", F.lit(0))
         overlaps = lineage.turf_overlaps(recorded.unionByName(members.where("run = 1")))
-        register = lineage.carry_labels(store.read(LABEL_REGISTER), cut.turfs.where("run = 1"), overlaps)
+        new_turfs = cut.turfs.where("run = 1")
+        register = lineage.carry_labels(store.read(LABEL_REGISTER), new_turfs, overlaps)
         _store_register(store, register, members.where("run = 1"), signature)
     in_use = store.read(LABEL_REGISTER).where("NOT retired")
     return in_use.select("geo", "turf", "n", "list_label", "inherited_from")
 
 
 def _members_of(version: int) -> str:
-    """Two tables take turns, so a stopped update never harms the members of the current register."""
+    """Two tables take turns, so a stopped update never harms the current register's members."""
     return f"{LABEL_REGISTER}_members_{version % 2}"
 
 
@@ -110,13 +112,16 @@ def _store_register(
     store.replace(LABEL_REGISTER, register, stamp)
 
 
-def turf_assignment_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def turf_assignment_history(
+    spark: SparkSession, data_dir: str, output: str | None = None, runs_per_pass: int = 16
+) -> DataFrame:
     """Keep a stored, versioned history of every target's turf over weekly re-turfs.
 
     Run 0 knows no changes; run k knows those received up to the k-th week that has any. A call cuts
     the runs that the history lacks, and its last one again, whose week may have been incomplete.
+    Up to ``runs_per_pass`` of them are cut together.
     """
-    store = TableStore(spark, output)
+    store, targets = TableStore(spark, output), read_keyed_targets(spark, data_dir)
     feed = read_table(spark, data_dir, "target_changes")
     feed = feed.withColumn("week", F.unix_date(utc_week("received_at")))
     weeks = feed.agg(F.expr("sort_array(collect_set(week))")).first()[0]
@@ -124,12 +129,13 @@ def turf_assignment_history(spark: SparkSession, data_dir: str, output: str | No
 
     recorded = zip(store.stamp(TURF_HISTORY) or [], weeks)
     resume_at = len(list(takewhile(lambda pair: pair[0] == pair[1], recorded)))
-    for first in range(resume_at, len(weeks) + 1, RUNS_PER_PASS):
-        last = min(first + RUNS_PER_PASS - 1, len(weeks))
+    for first in range(resume_at, len(weeks) + 1, runs_per_pass):
+        last = min(first + runs_per_pass - 1, len(weeks))
         with scratch_scope():
-            universes = changes.universes_by_run(read_keyed_targets(spark, data_dir), feed, first, last)
+            universes = changes.universes_by_run(targets, feed, first, last)
+            assignments = Cut(universes, BY_RUN).reassigned
             history = store.read(TURF_HISTORY) if first else None
-            history = lineage.extend_history(history, Cut(universes, BY_RUN).reassigned, first, last)
+            history = lineage.extend_history(history, assignments, first, last)
             store.replace(TURF_HISTORY, history, stamp=weeks[:last])
     return store.read(TURF_HISTORY)
 

@@ -93,7 +93,8 @@ TURF_ASSIGNMENT_HISTORY = query(
     FROM (SELECT DISTINCT {_WEEK} AS week FROM target_changes) UNION ALL SELECT NULL, 0)""",
     f"""applied AS (
     SELECT run, c.* FROM runs JOIN target_changes c ON {_WEEK} <= week WHERE {COUNTING_CHANGE}
-    QUALIFY row_number() OVER (PARTITION BY run, id ORDER BY changed_at DESC, change_id DESC) = 1)""",
+    QUALIFY row_number() OVER (
+        PARTITION BY run, id ORDER BY changed_at DESC, change_id DESC) = 1)""",
     f"""known AS (
     FROM (SELECT run, keyed.* FROM runs, keyed) ANTI JOIN applied USING (run, id)
     UNION ALL BY NAME

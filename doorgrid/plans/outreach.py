@@ -69,9 +69,11 @@ def business_turfs(spark: SparkSession, data_dir: str, output: str | None = None
     store, rules = TableStore(spark, output), programs.BUSINESS_RULES
     inspections = read_table(spark, data_dir, "inspections")
     businesses = materialize(programs.locate_businesses(inspections, rules.max_zoom))
-    store.replace("unplaced_businesses", businesses.where("geo IS NULL").selectExpr("id AS business_id"))
+    unplaced = businesses.where("geo IS NULL").selectExpr("id AS business_id")
+    store.replace("unplaced_businesses", unplaced)
+    position = [f"{LAT} AS latitude", f"{LON} AS longitude"]
     lists = Cut(businesses.where("geo IS NOT NULL"), rules).lists.selectExpr(
-        "id AS business_id", "geo", f"{LAT} AS latitude", f"{LON} AS longitude", "quadkey", *CUT_COLUMNS
+        "id AS business_id", "geo", *position, "quadkey", *CUT_COLUMNS
     )
     return store.replace("business_lists", lists)
 
@@ -92,7 +94,7 @@ def survey_universe_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @scratch_scope()
 def ballot_chase_turfs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store separate lists of voters whose ballot is still out and of those who must cure theirs."""
+    """Store separate lists of voters whose ballot is still out and whose ballot needs curing."""
     updates = read_table(spark, data_dir, "ballot_updates")
     efforts = programs.ballot_efforts(read_points(spark, data_dir), updates)
     lists = Cut(efforts, TurfRules(cut_by=("effort",))).lists
@@ -101,7 +103,9 @@ def ballot_chase_turfs(spark: SparkSession, data_dir: str, output: str | None =
 
 
 @scratch_scope()
-def form_follow_up_turfs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def form_follow_up_turfs(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Go from uploaded sign-up forms to stored follow-up lists."""
     store = TableStore(spark, output)
     accepted, _ = load_forms(store, read_table(spark, data_dir, "form_lines"))
@@ -111,7 +115,9 @@ def form_follow_up_turfs(spark: SparkSession, data_dir: str, output: str | None
 
 
 @scratch_scope()
-def returf_after_contacts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def returf_after_contacts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store fresh lists for the next pass, without the people whom canvassers are done with."""
     remaining = unfinished(read_points(spark, data_dir), read_table(spark, data_dir, "door_knocks"))
     lists = Cut(remaining).lists.select("id", "geo", "attempts", *CUT_COLUMNS)

@@ -67,7 +67,8 @@ DOOR_TURFS = query(
     SELECT *, trim(regexp_replace(
         translate(address, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         ' +', ' ', 'g'), ' ') AS street,
-        CASE WHEN geo IS NOT NULL AND zip IS NOT NULL AND street != '' THEN NULL ELSE id END AS alone
+        CASE WHEN geo IS NOT NULL AND zip IS NOT NULL AND street != ''
+             THEN NULL ELSE id END AS alone
     FROM universe)""",
     """residents AS (
     SELECT *, first(id) OVER (door ORDER BY quadkey IS NULL, id) AS door_id,
@@ -118,7 +119,8 @@ RETURF_AFTER_CONTACTS = query(
     """remaining AS (
     SELECT *, (SELECT count(DISTINCT knock_id) FROM door_knocks k WHERE k.id = u.id) AS attempts
     FROM universe u
-    WHERE id NOT IN (SELECT id FROM door_knocks WHERE outcome IN ('talked', 'refused', 'moved')))""",
+    WHERE id NOT IN (
+        SELECT id FROM door_knocks WHERE outcome IN ('talked', 'refused', 'moved')))""",
     cut("remaining"),
     f"SELECT id, geo, attempts, {CUT_COLUMNS} FROM lists",
 )

@@ -29,9 +29,11 @@ def reassign_small_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reassign_small_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each mover a neighbor at most a quarter farther than the nearest, with a smaller search."""
-    moves = reassign.find_moves(standard_cut(spark, data_dir).assigned, tolerance=NEIGHBOR_TOLERANCE)
-    return moves.selectExpr("id", "geo", "neighbor_id", f"secondary_quadkey AS {FINAL}", "distance_m")
+    """Find each mover a neighbor at most a quarter farther than the nearest, searching less."""
+    assigned = standard_cut(spark, data_dir).assigned
+    moves = reassign.find_moves(assigned, tolerance=NEIGHBOR_TOLERANCE)
+    moves = moves.withColumnRenamed("secondary_quadkey", FINAL)
+    return moves.select("id", "geo", "neighbor_id", FINAL, "distance_m")
 
 
 def turf_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,8 @@ def pool_small_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_oversized_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide final turfs that are too big for one canvasser into even packets of nearby doors."""
-    return regroup.split_into_packets(standard_cut(spark, data_dir).members, DEFAULT_RULES.target_max)
+    members = standard_cut(spark, data_dir).members
+    return regroup.split_into_packets(members, DEFAULT_RULES.target_max)
 
 
 def balance_contiguous_turfs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def unassigned_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def turf_size_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every initial turf, final turf and zip area as too small, workable or too big."""
     targets = standard_cut(spark, data_dir, "zip").reassigned
-    return reports.audit_sizes(reports.group_sizes(targets, {**_TURF_SCHEMES, "zip": "zip"}), *_BAND)
+    sizes = reports.group_sizes(targets, {**_TURF_SCHEMES, "zip": "zip"})
+    return reports.audit_sizes(sizes, *_BAND)
 
 
 def fixed_geography_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,8 @@ def fixed_geography_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def turf_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each list how much has been knocked and what is left."""
     cut = standard_cut(spark, data_dir)
-    return contacts.turf_progress(cut.members, cut.turfs, read_table(spark, data_dir, "door_knocks"))
+    knocks = read_table(spark, data_dir, "door_knocks")
+    return contacts.turf_progress(cut.members, cut.turfs, knocks)
 
 
 def turf_compactness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ reused and any other is rebuilt, so a stopped run is resumed by starting it agai
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, INITIAL_LIST
 from doorgrid.operators.changes import as_unchanged, latest_changes, overlay
@@ -22,6 +23,7 @@ from doorgrid.operators.cut import ship_lists, turf_alternatives
 from doorgrid.operators.density import assign_turfs
 from doorgrid.operators.universe import (
     DEFAULT_FILTER,
+    TARGET_COLUMNS,
     UNIVERSE_COLUMNS,
     as_universe,
     resolve_targets,
@@ -31,11 +33,18 @@ from doorgrid.plans.loading import set_conflicts_aside
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import scratch_scope
 from doorgrid.sources.store import TableStore
-from doorgrid.sources.tables import files_signature, read_path, require_columns, table_path
+from doorgrid.sources.tables import (
+    CATALOG_PREFIX,
+    files_signature,
+    read_source,
+    require_columns,
+    table_path,
+)
 
 FIRST_STAGE = "my_quadkey_universe"
 SECOND_STAGE = "alternative_quadkeys"
 THIRD_STAGE = "alternative_list_number"
+STAGES = (FIRST_STAGE, SECOND_STAGE, THIRD_STAGE)
 
 FIRST_STAGE_COLUMNS = (*UNIVERSE_COLUMNS, "size", INITIAL)
 SECOND_STAGE_COLUMNS = (
@@ -43,19 +52,22 @@ SECOND_STAGE_COLUMNS = (
     INITIAL_LIST,
     FINAL,
 )
+_CHANGE_COLUMNS = ("change_id", "id", "change_type", "changed_at", "new_row")
 
 
 @dataclass(frozen=True)
 class CutInputs:
-    """Who is to be visited.
+    """Who is to be visited. Tables are given as a Parquet path or as ``table:<catalog name>``.
 
     Attributes:
-        targets: Path of the targets table.
-        keys: Path of the supplied tile keys.
-        changes: Path of a feed of additions and removals to apply first, if any.
+        targets: The people, with their names, addresses and any columns to filter on.
+        keys: Their supplied tile keys.
+        changes: A feed of additions and removals to apply first, if any.
         where: SQL condition on the targets' columns that defines the universe.
         geo: The targets column whose boundaries turfs never cross.
         carry: Further targets columns to keep, for instance for a candidate filter.
+        snapshot: A name for the present content of the tables. Files need none, as their sizes
+            and times show when they change. Catalog tables without one are read anew each run.
     """
 
     targets: str
@@ -64,34 +76,51 @@ class CutInputs:
     where: str = DEFAULT_FILTER
     geo: str = "county"
     carry: tuple[str, ...] = ()
+    snapshot: str | None = None
 
     @classmethod
     def in_folder(cls, data_dir: str, **settings) -> CutInputs:
         """The targets and keys of a data folder."""
-        return cls(table_path(data_dir, "targets"), table_path(data_dir, "person_quadkeys"), **settings)
+        keys = table_path(data_dir, "person_quadkeys")
+        return cls(table_path(data_dir, "targets"), keys, **settings)
+
+    def content_signature(self, spark: SparkSession) -> str:
+        """A text that is the same for two runs only if they read the same rows."""
+        sources = [source for source in (self.targets, self.keys, self.changes) if source]
+        if self.snapshot or any(source.startswith(CATALOG_PREFIX) for source in sources):
+            return self.snapshot or uuid.uuid4().hex
+        return files_signature(spark, sources)
 
 
 def run_stages(store: TableStore, inputs: CutInputs, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """Bring all three tables up to date and return the last.
 
-    Missing columns and conditions that do not fit the targets raise ``ValueError`` before any write.
+    Missing columns and conditions that do not fit them raise ``ValueError`` before any write.
     """
     run_first_stage(store, inputs, rules)
     run_second_stage(store, rules)
     return run_third_stage(store, rules)
 
 
-def run_first_stage(store: TableStore, inputs: CutInputs, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
+def run_first_stage(
+    store: TableStore, inputs: CutInputs, rules: TurfRules = DEFAULT_RULES
+) -> DataFrame:
     """Store the universe with its initial turfs, and quarantine the rows of conflicting ids."""
-    targets = read_path(store.spark, inputs.targets, "targets")
-    screened = _screen(store, targets, inputs, rules)
-    paths = [path for path in (inputs.targets, inputs.keys, inputs.changes) if path]
+    carry = [*inputs.carry, *rules.barriers, *rules.cut_by, *rules.per_row]
+    needed = [*TARGET_COLUMNS, inputs.geo, *carry]
+    targets = read_source(store.spark, inputs.targets, "targets", needed)
+    try:
+        screened = as_universe(_screen(targets, inputs, rules), inputs.geo, [*carry, "conflicting"])
+        screened.selectExpr(rules.candidate_filter or "true")
+    except AnalysisException as error:
+        raise ValueError(f"the settings do not fit the tables: {error.getMessage()}") from error
     stamp = {
         "inputs": repr(inputs),
-        "files": files_signature(store.spark, paths),
+        "content": inputs.content_signature(store.spark),
+        "carry": carry,
+        "scope": rules.scope,
         "zooms": [rules.min_zoom, rules.max_zoom],
         "split_at": [rules.threshold(zoom) for zoom in rules.child_zooms],
-        "scope": rules.scope,
     }
 
     def build() -> DataFrame:
@@ -102,7 +131,7 @@ def run_first_stage(store: TableStore, inputs: CutInputs, rules: TurfRules = DEF
 
 
 def run_second_stage(store: TableStore, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
-    """From the stored first stage alone, store every target's turf before and after reassignment."""
+    """From the stored first stage alone, store each target's turf before and after reassignment."""
     first = store.read(FIRST_STAGE)
     require_columns(first, [*FIRST_STAGE_COLUMNS, *rules.scope, *rules.barriers], FIRST_STAGE)
     stamp = {"from": _origin(store, FIRST_STAGE), "rules": repr(rules)}
@@ -117,30 +146,25 @@ def run_third_stage(store: TableStore, rules: TurfRules = DEFAULT_RULES) -> Data
     return _refresh(store, THIRD_STAGE, stamp, lambda: ship_lists(second, rules))
 
 
-def _screen(store: TableStore, targets: DataFrame, inputs: CutInputs, rules: TurfRules) -> DataFrame:
-    """The plan for the universe plus the ``conflicting`` ids, so that one pass finds both."""
-    keys = read_path(store.spark, inputs.keys, "person_quadkeys")
+def _screen(targets: DataFrame, inputs: CutInputs, rules: TurfRules) -> DataFrame:
+    """The wanted targets with their keys, plus the ``conflicting`` ids, so one pass finds both."""
+    spark = targets.sparkSession
+    keys = read_source(spark, inputs.keys, "person_quadkeys", ["id", "quadkey"])
     current = with_supplied_keys(resolve_targets(targets), keys, rules.max_zoom)
     if inputs.changes:
-        changes = read_path(store.spark, inputs.changes, "target_changes")
+        changes = read_source(spark, inputs.changes, "target_changes", _CHANGE_COLUMNS)
         latest = latest_changes(changes, rules.max_zoom).selectExpr("*", "false AS conflicting")
         current = overlay(as_unchanged(current), latest).where("NOT removed")
-    carry = [*inputs.carry, *rules.barriers, *rules.cut_by, *rules.per_row]
-    require_columns(targets, [inputs.geo, *carry], "targets")
-    try:
-        wanted = current.where(f"conflicting OR ({inputs.where})")
-        screened = as_universe(wanted, inputs.geo, [*carry, "conflicting"])
-        screened.selectExpr(rules.candidate_filter or "true")
-    except AnalysisException as error:
-        raise ValueError(f"a condition does not fit the targets: {error.getMessage()}") from error
-    return screened
+    return current.where(f"conflicting OR ({inputs.where})")
 
 
 def _origin(store: TableStore, stage: str) -> dict:
     return {"table": stage, "version": store.version(stage), "stamp": store.stamp(stage)}
 
 
-def _refresh(store: TableStore, stage: str, stamp: dict, build: Callable[[], DataFrame]) -> DataFrame:
+def _refresh(
+    store: TableStore, stage: str, stamp: dict, build: Callable[[], DataFrame]
+) -> DataFrame:
     if store.stamp(stage) == stamp:
         return store.read(stage)
     with scratch_scope():

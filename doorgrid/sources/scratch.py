@@ -66,11 +66,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     name = folder.new_name("table")
     if (tables := _scoped_tables.get()) is not None:
         tables.append((folder, name))
-    rows.write.parquet(folder.child(name))
+    # Ids and coordinates hardly repeat, so building dictionaries would cost time and save nothing.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder.child(name))
     return spark.read.schema(rows.schema).parquet(folder.child(name))
 
 
 def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Row]:
     """Like :func:`materialize`, also returning one row of named SQL aggregates over the result."""
     stored = materialize(rows)
-    return stored, stored.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).first()
+    measures = [f"{sql} AS {name}" for name, sql in aggregates.items()]
+    return stored, stored.selectExpr(*measures).first()

@@ -20,9 +20,6 @@ from pyspark.sql.types import StructType
 from doorgrid.sources.files import Folder
 from doorgrid.sources.scratch import scratch_path
 
-# A table is rewritten as one folder once partial updates have piled up this high.
-MAX_LAYERS = 12
-
 
 @dataclass
 class _Manifest:
@@ -42,11 +39,18 @@ class TableStore:
 
     Each write can carry a *stamp*, any JSON value that says what the new version came from.
     Jobs read it back to decide whether a step is already done.
+
+    Args:
+        spark: The session that reads the tables.
+        location: Their folder. Without one, they go to a new scratch folder of this application.
+        max_layers: A table is rewritten as one folder when more updates than this have piled up.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None) -> None:
-        """Without a location, the tables go to a new scratch folder of this application."""
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, max_layers: int = 12
+    ) -> None:
         self.spark = spark
+        self._max_layers = max_layers
         self._folder = Folder(spark, location or scratch_path(spark, "output"))
 
     def path(self, name: str) -> str:
@@ -79,6 +83,11 @@ class TableStore:
             raise ValueError(f"{name} is not stored as a single folder")
         return self._folder.child(layers[0]["rows"])
 
+    def expose(self, name: str, view: str) -> None:
+        """Point a catalog view at the current version, so that SQL users can query it by name."""
+        files = self.data_folder(name).replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
+
     def replace(self, name: str, rows: DataFrame, stamp: Any = None) -> DataFrame:
         """Replace the whole table and return its stored rows."""
         earlier = self._manifest(name)
@@ -123,14 +132,15 @@ class TableStore:
         manifest = self._manifest(name)
         manifest.schema = manifest.schema or rows.schema.jsonValue()
         manifest.key = manifest.key or list(key)
-        stored_types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(manifest.schema)}
+        stored = StructType.fromJson(manifest.schema)
+        stored_types = {column.name: column.dataType.simpleString() for column in stored}
         if dict(rows.dtypes) != stored_types or (key and list(key) != manifest.key):
             raise ValueError(f"an update of {name} must keep its columns and its key")
         manifest.version += 1
         manifest.layers.append(layer)
         manifest.stamp = stamp
         self._publish(name, manifest)
-        if len(manifest.layers) > MAX_LAYERS:
+        if len(manifest.layers) > self._max_layers:
             self.replace(name, self._rows(manifest), stamp)
 
     def _rows(self, manifest: _Manifest) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+CATALOG_PREFIX = "table:"
 
 _PERSON = """
     first_name string, last_name string, state string, city string, county string, zip string,
@@ -72,6 +75,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(data_dir, name), name)
 
 
+def read_source(spark: SparkSession, source: str, name: str, required: Iterable[str]) -> DataFrame:
+    """Read a team's own version of an input table, from a Parquet path or ``table:<catalog name>``.
+
+    It needs only the ``required`` columns and may have any others. In files, the columns that the
+    input table ``name`` declares are read with their declared types.
+    """
+    if source.startswith(CATALOG_PREFIX):
+        rows = spark.table(source.removeprefix(CATALOG_PREFIX))
+    else:
+        declared = {field.name: field for field in StructType.fromDDL(SCHEMAS[name])}
+        fields = [declared.get(field.name, field) for field in spark.read.parquet(source).schema]
+        rows = spark.read.schema(StructType(fields)).parquet(source)
+    require_columns(rows, required, name)
+    return rows
+
+
 def files_signature(spark: SparkSession, paths: Iterable[str]) -> str:
     """A text that changes when a file under the paths is added, removed or rewritten."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,17 +13,15 @@ from doorgrid.operators.contacts import current_ballots
 from doorgrid.operators.launch import answer_requests
 from doorgrid.operators.nearest import PointIndex
 from doorgrid.operators.visits import VISITOR, as_visits, join_visits
+from doorgrid.sources.scratch import materialize
 from doorgrid.sources.store import TableStore
 from doorgrid.streaming.feeds import append_once, for_each_batch
 
 ANSWERS = "request_answers"
 DAILY_TOTALS = "daily_turf_totals"
-MEMBER_BALLOTS = "member_ballots"
 BALLOT_COUNTS = "turf_ballot_counts"
 VISITS = "turf_visits"
 
-_TURF = ["geo", "turf"]
-
 
 def serve_requests(requests: DataFrame, store: TableStore, doors: PointIndex) -> DataStreamWriter:
     """Append one answer per list request, from an index that is built once."""
@@ -31,46 +31,53 @@ def serve_requests(requests: DataFrame, store: TableStore, doors: PointIndex) ->
 def total_knocks(knocks: DataFrame, store: TableStore, members: DataFrame) -> DataStreamWriter:
     """Maintain knocks, different people and conversations per turf and UTC day.
 
-    A stream cannot count distinct values, so each knock states two facts, "this knock happened"
-    and "this person was visited that day", and the first statement of each fact is counted.
+    The stream's state holds the knocks seen so far and the totals of each person and day.
     """
-    day = [*_TURF, "knock_day"]
-    totals = (
-        knocks.join(members, "id")
-        .withColumn("knock_day", utc_day("knocked_at"))
-        .selectExpr(*day, "outcome", "stack(2, 'knock', knock_id, 'person', id) AS (fact, about)")
-        .dropDuplicates(["fact", "about", "knock_day"])
-        .groupBy(*day)
-        .agg(
-            F.expr("count_if(fact = 'knock') AS knocks"),
-            F.expr("count_if(fact = 'person') AS people"),
-            F.expr("count_if(fact = 'knock' AND outcome = 'talked') AS conversations"),
-        )
-    )
-    return for_each_batch(
-        totals, store, DAILY_TOTALS, lambda changed, _: store.upsert(DAILY_TOTALS, changed, day)
+    person_days = (
+        knocks.dropDuplicates(["knock_id"])
+        .groupBy("id", utc_day("knocked_at").alias("knock_day"))
+        .agg(F.expr("count(*) AS knocks"), F.expr("count_if(outcome = 'talked') AS talks"))
     )
+    totals = ["sum(knocks) AS knocks", "count(*) AS people", "sum(talks) AS conversations"]
+    return _roll_up_to_turfs(person_days, store, members, DAILY_TOTALS, totals, per=["knock_day"])
 
 
 def count_ballots(updates: DataFrame, store: TableStore, members: DataFrame) -> DataStreamWriter:
     """Maintain, per turf, how many members' ballots are requested, out, rejected and done.
 
-    The stream's state holds each member's current status. Turfs with a report are recounted.
+    The stream's state holds each person's current status.
+    """
+    counts = [
+        "count_if(ballot_status = 'requested') AS requested",
+        "count_if(ballot_status = 'mailed') AS to_chase",
+        "count_if(ballot_status = 'rejected') AS to_cure",
+        "count_if(ballot_status IN ('returned', 'cured')) AS done",
+    ]
+    return _roll_up_to_turfs(current_ballots(updates), store, members, BALLOT_COUNTS, counts)
+
+
+def _roll_up_to_turfs(
+    people: DataFrame,
+    store: TableStore,
+    members: DataFrame,
+    table: str,
+    aggregates: Sequence[str],
+    per: Sequence[str] = (),
+) -> DataStreamWriter:
+    """Store the per-person rows that a batch changes, and total their turfs again.
+
+    Both writes are upserts of absolute values, so a repeated batch changes nothing.
     """
+    details, group = f"{table}_by_person", ["geo", "turf", *per]
 
     def recount(changed: DataFrame, _: int) -> None:
-        store.upsert(MEMBER_BALLOTS, changed, ["id"])
-        touched = store.read(MEMBER_BALLOTS).join(changed.select(*_TURF).distinct(), _TURF, "left_semi")
-        counts = touched.groupBy(*_TURF).agg(
-            F.expr("count_if(ballot_status = 'requested') AS requested"),
-            F.expr("count_if(ballot_status = 'mailed') AS to_chase"),
-            F.expr("count_if(ballot_status = 'rejected') AS to_cure"),
-            F.expr("count_if(ballot_status IN ('returned', 'cured')) AS done"),
-        )
-        store.upsert(BALLOT_COUNTS, counts, _TURF)
+        placed = materialize(changed.join(members, "id"))
+        store.upsert(details, placed, ["id", *per])
+        totals = store.read(details).groupBy(*group).agg(*map(F.expr, aggregates))
+        touched = placed.select(*group).distinct()
+        store.upsert(table, totals.join(touched, group, "left_semi"), group)
 
-    ballots = current_ballots(updates.join(members, "id"), by=["id", *_TURF])
-    return for_each_batch(ballots, store, BALLOT_COUNTS, recount)
+    return for_each_batch(people, store, table, recount)
 
 
 def track_visits(knocks: DataFrame, store: TableStore, members: DataFrame) -> DataStreamWriter:
@@ -80,13 +87,16 @@ def track_visits(knocks: DataFrame, store: TableStore, members: DataFrame) -> Da
     new knocks are merged with the stored visits of the same volunteer and turf, which they replace.
     """
 
-    def merge(fresh: DataFrame, number: int) -> None:
+    def merge(new_knocks: DataFrame, number: int) -> None:
         if store.stamp(VISITS) == number:
             return
-        visitors = fresh.select(*VISITOR).distinct()
+        visits = materialize(as_visits(new_knocks.join(members, "id")))
+        visitors = visits.select(*VISITOR).distinct()
         if store.exists(VISITS):
-            fresh = fresh.unionByName(store.read(VISITS).join(visitors, list(VISITOR), "left_semi"))
-        store.replace_keys(VISITS, visitors, join_visits(fresh), stamp=number)
+            earlier = store.read(VISITS).join(visitors, list(VISITOR), "left_semi")
+            visits = visits.unionByName(earlier)
+        store.replace_keys(VISITS, visitors, join_visits(visits), stamp=number)
 
-    placed = knocks.select("knock_id", "id", "volunteer_id", "knocked_at").join(members, "id")
-    return for_each_batch(as_visits(placed.dropDuplicates(["knock_id"])), store, VISITS, merge)
+    needed = knocks.select("knock_id", "id", "volunteer_id", "knocked_at")
+    once = needed.dropDuplicates(["knock_id"])
+    return for_each_batch(once, store, VISITS, merge)

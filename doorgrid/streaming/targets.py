@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def count_tiles(
     geo: str = "county",
     where: str = DEFAULT_FILTER,
 ) -> DataStreamWriter:
-    """Maintain ``start_count`` and ``current_count`` per geo and tile by adding each batch's deltas."""
+    """Maintain ``start_count`` and ``current_count`` per geo and tile, from each batch's deltas."""
 
     def whereabouts(targets: DataFrame) -> DataFrame:
         counted_in = f"if(NOT removed AND ({where}), `{geo}`, NULL) AS geo"
@@ -101,9 +102,11 @@ def count_tiles(
 
     def update(batch: DataFrame, number: int) -> None:
         members = store.read(TILE_MEMBERS)
-        changed = materialize(newer_changes(members, whereabouts(latest_changes(batch, rules.max_zoom))))
+        latest = whereabouts(latest_changes(batch, rules.max_zoom))
+        changed = materialize(newer_changes(members, latest))
         if store.stamp(TILE_COUNTS) != number:
-            gone = leaf_counts(members.join(changed, "id", "left_semi")).withColumn("n", F.expr("-n"))
+            gone = leaf_counts(members.join(changed, "id", "left_semi"))
+            gone = gone.withColumn("n", F.expr("-n"))
             deltas = per_tile(leaf_counts(changed).union(gone)).where("n != 0")
             counts = deltas.join(store.read(TILE_COUNTS), ["geo", "tile", "zoom"], "left").fillna(0)
             counts = counts.withColumn("current_count", F.expr("current_count + n")).drop("n")
@@ -112,15 +115,19 @@ def count_tiles(
 
     if not store.exists(TILE_COUNTS):
         starting = store.replace(TILE_MEMBERS, whereabouts(as_unchanged(keyed_targets)))
-        tiles = per_tile(leaf_counts(starting))
-        store.replace(
-            TILE_COUNTS, tiles.selectExpr("geo", "tile", "zoom", "n AS start_count", "n AS current_count")
+        tiles = per_tile(leaf_counts(starting)).selectExpr(
+            "geo", "tile", "zoom", "n AS start_count", "n AS current_count"
         )
+        store.replace(TILE_COUNTS, tiles)
     return for_each_batch(changes, store, TILE_COUNTS, update)
 
 
 def place_additions(
-    changes: DataFrame, store: TableStore, cut: Cut, geo: str = "county", where: str = DEFAULT_FILTER
+    changes: DataFrame,
+    store: TableStore,
+    cut: Cut,
+    geo: str = "county",
+    where: str = DEFAULT_FILTER,
 ) -> DataStreamWriter:
     """Append one placement per wanted addition: the list of an unchanging cut that it joins."""
     additions = (
@@ -131,12 +138,15 @@ def place_additions(
         .selectExpr("change_id", "id", f"`{geo}` AS geo", "quadkey", *POSITION)
         .dropDuplicates(["change_id"])
     )
-    turfs, neighbors = cut.turfs, receiver_index(cut.assigned, cut.rules, k=2)
-    return append_once(additions, store, PLACEMENTS, lambda b: _place(b, turfs, neighbors, cut.rules))
+    neighbors = receiver_index(cut.assigned, cut.rules, k=2)
+    place = partial(_place, turfs=cut.turfs, neighbors=neighbors, rules=cut.rules)
+    return append_once(additions, store, PLACEMENTS, place)
 
 
-def _place(additions: DataFrame, turfs: DataFrame, neighbors: PointIndex, rules: TurfRules) -> DataFrame:
-    """The turf whose tile holds the addition's key, or else that of its nearest eligible neighbor."""
+def _place(
+    additions: DataFrame, turfs: DataFrame, neighbors: PointIndex, rules: TurfRules
+) -> DataFrame:
+    """The turf whose tile holds the addition's key, or that of its nearest eligible neighbor."""
     tiles = enclosing_tiles("quadkey", rules.min_zoom, rules.max_zoom)
     by_tile = (
         additions.select("change_id", "geo", tiles)
@@ -146,7 +156,7 @@ def _place(additions: DataFrame, turfs: DataFrame, neighbors: PointIndex, rules:
     )
     outside = additions.join(by_tile, "change_id", "left_anti")
     by_neighbor = neighbors.nearest(outside, ["change_id"], itself=ITSELF)
-    placed_by = "CASE WHEN tile IS NOT NULL THEN 'tile' WHEN turf IS NOT NULL THEN 'neighbor' ELSE 'none' END"
+    placed_by = "if(tile IS NOT NULL, 'tile', if(turf IS NOT NULL, 'neighbor', 'none'))"
     return (
         additions.join(by_tile, "change_id", "left")
         .join(by_neighbor.select("change_id", "secondary_quadkey"), "change_id", "left")

@@ -43,7 +43,7 @@ def components(nodes: Iterable[Hashable], edges: Iterable[tuple]) -> dict:
 
 
 def merged_groups(members: list[dict], small_below: int) -> dict:
-    """``turf -> group`` for one geo, after small groups have linked to their closest until none can."""
+    """``turf -> group`` for one geo, once no small group can link to its closest any more."""
     group = {member["turf"]: member["turf"] for member in members}
     located = [member for member in members if member["located"]]
     while True:

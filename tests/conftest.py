@@ -22,9 +22,17 @@ def pytest_configure(config: pytest.Config) -> None:
     config.addinivalue_line("markers", "job(name): the job whose rows the result fixture gives")
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Tests of the jobs' results come last, so that the jobs run while the other tests do."""
+    items.sort(key=lambda test: test.get_closest_marker("job") is not None)
+
+
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.default.parallelism": "2",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
@@ -70,7 +78,8 @@ def folders(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> di
     for name in SCHEMAS:
         write_table(empty, name, [])
     root = os.environ["TEST_DATA_DIR"]
-    return {"tiny": f"{root}/sf0.001", "sample": f"{root}/sf0.01", "odd": str(odd), "empty": str(empty)}
+    given = {"tiny": f"{root}/sf0.001", "sample": f"{root}/sf0.01"}
+    return {**given, "odd": str(odd), "empty": str(empty)}
 
 
 @pytest.fixture(params=DATA_SETS)
@@ -78,13 +87,13 @@ def data_dir(request: pytest.FixtureRequest, folders: dict[str, str]) -> str:
     return folders[request.param]
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def job_runs(
     request: pytest.FixtureRequest, spark: SparkSession, folders: dict[str, str]
 ) -> Iterator[dict[tuple[str, str], Future]]:
     """Start every job that a selected test needs. On small data one job leaves most cores idle."""
     jobs, runs = all_jobs(), {}
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool = ThreadPoolExecutor(max_workers=3)
     for test in request.session.items:
         if marker := test.get_closest_marker("job"):
             name, folder = marker.args[0], folders[test.callspec.params["data_dir"]]

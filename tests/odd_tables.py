@@ -34,10 +34,12 @@ BAD_POSITIONS = [
     *[(None, None), (None, 5.0), (NAN, NAN), (999.0, 999.0), (INF, 1.0), (91.0, 0.0)],
     *[(0.0, 0.0), (90.0, 0.0), (-90.0, 180.0), (51.8, -180.0), (-73.95, 40.7), (-40.7, 106.05)],
 ]
+SCORES = [88.0, 30.0, 100.0, 29.9, 999.0, NAN, None]
+HISTORIES = [[2020, 2022, 2024], [2020, None, 2024], [2022, 2022], [], None]
 TEXTS = [
     *[None, "", " ", "  1  MAIN st ", "1 Main St", "1 main st", "1 MÄIN ST", "1\tMain St"],
     *['"', '""', 'a "b", c', "a\nb", "a\r\nb", "a\rb", "\n", "end\r", "back\\", '\\"', "\\N"],
-    *["#hash", "null", "NaN", "007", "﻿bom", "nul\x00byte", "\x00", "東京 🚪", "x" * 5000],
+    *["#hash", "null", "NaN", "007", "\ufeffbom", "nul\x00byte", "\x00", "東京 🚪", "x" * 5000],
 ]
 FORM_LINES = [
     "form_ref,name,county,zip,address,latitude,longitude,quadkey",
@@ -64,7 +66,8 @@ def _county(rng: random.Random) -> str | None:
 
 def _person(rng: random.Random) -> dict:
     county = _county(rng)
-    county, (lat, lon) = ("Velm", STACK) if rng.random() < 0.33 else (county, _position(rng, county))
+    stacked = rng.random() < 0.33
+    county, (lat, lon) = ("Velm", STACK) if stacked else (county, _position(rng, county))
     return {
         "first_name": rng.choice(["Ann", "Bo", *TEXTS]),
         "last_name": rng.choice(["Lee", "", None]),
@@ -79,8 +82,8 @@ def _person(rng: random.Random) -> dict:
         "precinct": rng.choice(["P1", "P2", "", None]),
         "birth_year": rng.choice([1950, 1975, 2000, 1900, None, -INT_MAX - 1, INT_MAX]),
         "registration_status": rng.choices(["active", "Active", "pending", None], [30, 1, 1, 1])[0],
-        "support_score": rng.choices([88.0, 30.0, 100.0, 29.9, 999.0, NAN, None], [30, *[1] * 6])[0],
-        "vote_history": rng.choice([[2020, 2022, 2024], [2020, None, 2024], [2022, 2022], [], None]),
+        "support_score": rng.choices(SCORES, [30, *[1] * 6])[0],
+        "vote_history": rng.choice(HISTORIES),
     }
 
 
@@ -89,7 +92,8 @@ def _key(rng: random.Random, person: dict) -> str | None:
     own = encode(person["address_latitude"], person["address_longitude"], 23)
     if own is None or rng.random() < 0.05:
         own = encode(*_position(rng, person["county"]), 23) or "0" * 23
-    choices = [own, own[:18], own[:14], own + "0123", own[:13], own + "\n", " " + own, "4" * 14, "", None]
+    broken = [own[:13], own + "\n", " " + own, "4" * 14, "", None]
+    choices = [own, own[:18], own[:14], own + "0123", *broken]
     return rng.choices(choices, [70, 8, 8, *[1] * 7])[0]
 
 
@@ -126,14 +130,16 @@ def write_odd_tables(folder: Path, people: int = 1800, seed: int = 7) -> None:
             changes.append((number, who, kind, _instant(rng), _instant(rng), new_row))
 
     outcomes = ["talked", "refused", "not_home", "not_home", "moved", "no_access", "TALKED", None]
+    answers = [1, 3, 4, 5, 0, 99, None]
     knocks = [
         (number, rng.choice([3, *rng.sample(known_and_new, 3)]), rng.randrange(3))
-        + (_instant(rng), _instant(rng), rng.choice(outcomes), rng.choice([1, 3, 4, 5, 0, 99, None]))
+        + (_instant(rng), _instant(rng), rng.choice(outcomes), rng.choice(answers))
         for number in range(1200)
     ]
     steps = ["requested", "mailed", "mailed", "returned", "rejected", "cured", "spoiled", None]
     ballots = [
-        (number, rng.choice(known_and_new), rng.choice(steps), _instant(rng).replace(minute=0), START)
+        (number, rng.choice(known_and_new), rng.choice(steps))
+        + (_instant(rng).replace(minute=0), START)
         for number in range(2500)
     ]
 
@@ -145,7 +151,8 @@ def write_odd_tables(folder: Path, people: int = 1800, seed: int = 7) -> None:
     for _ in range(900):
         county, lat, lon = somewhere()
         day = rng.choice([None, _instant(rng).date()])
-        inspections.append((rng.randrange(600), "Diner", county, "1", "1 St", day, "A", "", lat, lon))
+        business = (rng.randrange(600), "Diner", county, "1", "1 St")
+        inspections.append((*business, day, "A", "", lat, lon))
     forms = [
         'R{},"Lee, Ann",{},00501,1 Elm St,{},{},'.format(rng.randrange(250), *somewhere())
         for _ in range(300)

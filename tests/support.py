@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from doorgrid.columns import LAT, LON
 from doorgrid.sources.tables import SCHEMAS, table_path
 
-POINT_SCHEMA = "id long, geo string, address_latitude double, address_longitude double, quadkey string"
+POINT_SCHEMA = f"id long, geo string, {LAT} double, {LON} double, quadkey string"
 
 
 def arrow_table(schema: str, records: Iterable[Sequence | dict]) -> pa.Table:
@@ -70,7 +71,8 @@ def sql_rows(data_dir: str, sql: str) -> list[dict]:
         for name in SCHEMAS:
             path = Path(table_path(data_dir, name))
             if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+                files = path / "*.parquet" if path.is_dir() else path
+                database.read_parquet(str(files)).to_view(name)
         return database.sql(sql).to_arrow_table().to_pylist()
 
 

@@ -7,7 +7,17 @@ from dataclasses import replace
 import pytest
 
 from doorgrid import Cut, TurfRules
-from doorgrid.columns import FINAL, FINAL_COUNT, FINAL_LIST, INITIAL, INITIAL_COUNT, INITIAL_LIST
+from doorgrid.columns import (
+    FINAL,
+    FINAL_COUNT,
+    FINAL_LIST,
+    INITIAL,
+    INITIAL_COUNT,
+    INITIAL_LIST,
+    LAT,
+    LON,
+)
+from doorgrid.functions.tiles import quadkey
 from doorgrid.operators import density, reassign
 from doorgrid.operators.cut import ship_lists, turf_alternatives
 from doorgrid.operators.lists import number_turfs
@@ -53,7 +63,8 @@ def final_turfs(reassigned, *ids):
 def turfs_of(spark, counts, rules):
     """The initial turfs and their sizes, given the number of targets under each key after ROOT."""
     keys = Counter(counts).elements()
-    universe = frame(spark, POINT_SCHEMA, [(i, "A", None, None, ROOT + k) for i, k in enumerate(keys)])
+    keyed = [(number, "A", None, None, ROOT + key) for number, key in enumerate(keys)]
+    universe = frame(spark, POINT_SCHEMA, keyed)
     assigned = rows(density.assign_turfs(universe, rules))
     sizes = Counter(row[INITIAL] for row in assigned)
     assert all(row[INITIAL_COUNT] == sizes[row[INITIAL]] for row in assigned)
@@ -101,13 +112,16 @@ def test_with_a_threshold_per_zoom_turfs_can_nest(spark):
 
 
 def test_equal_zooms_give_a_fixed_grid(spark):
-    assert turfs_of(spark, {"0": 50, "1": 1}, TurfRules(min_zoom=10, max_zoom=10)) == {"0": 50, "1": 1}
+    rules = TurfRules(min_zoom=10, max_zoom=10)
+    assert turfs_of(spark, {"0": 50, "1": 1}, rules) == {"0": 50, "1": 1}
 
 
 def test_members_of_one_small_turf_can_part(spark):
-    west, east = [(i, "A", 40.9, -74.37) for i in (1, 2, 3)], [(i, "A", 40.9, -74.17) for i in (4, 5, 6)]
+    west = [(number, "A", 40.9, -74.37) for number in (1, 2, 3)]
+    east = [(number, "A", 40.9, -74.17) for number in (4, 5, 6)]
     between = [(7, "A", 40.9, -74.34), (8, "A", 40.9, -74.19)]
-    cut = Cut(points(spark, west + east + between, 11), replace(SMALL_RULES, small_below=3, target_min=3))
+    rules = replace(SMALL_RULES, small_below=3, target_min=3)
+    cut = Cut(points(spark, west + east + between, 11), rules)
     assert final_turfs(cut.reassigned, 7, 8) == ["00", "10"]
 
 
@@ -119,9 +133,11 @@ def test_small_turfs_that_may_receive_swap_members(spark):
 
 def test_labels_follow_size_then_key_and_are_never_cut(cluster_like):
     rng = random.Random(1)
-    keys = {key_of(rng.randrange(400), rng.randrange(400), 14)[: rng.randint(9, 14)] for _ in range(300)}
-    turfs = sorted(((key, rng.randint(1, 4)) for key in keys), key=lambda turf: (-turf[1], turf[0]))
-    sizes = frame(cluster_like, "geo string, turf string, n long", [("A", *turf) for turf in turfs[::-1]])
+    leaves = (key_of(rng.randrange(400), rng.randrange(400), 14) for _ in range(300))
+    keys = {leaf[: rng.randint(9, 14)] for leaf in leaves}
+    turfs = sorted(((key, rng.randint(1, 4)) for key in sorted(keys)), key=lambda t: (-t[1], t[0]))
+    backwards = [("A", *turf) for turf in reversed(turfs)]
+    sizes = frame(cluster_like, "geo string, turf string, n long", backwards)
     labels = {row["turf"]: row["list_label"] for row in rows(number_turfs(sizes))}
     assert labels == {key: f"A - {rank:02d}" for rank, (key, _) in enumerate(turfs, 1)}
 
@@ -134,6 +150,32 @@ def test_row_order_partitioning_and_other_geos_do_not_matter(spark, cluster_like
     assert_same_rows(rows(together.where("geo = 'A'")), rows(alone))
 
 
+def test_known_totals_for_orders_scattered_over_nested_squares(spark, folders):
+    """Each order stands at a made-up position, hashed from its key."""
+    tables = {
+        name: spark.read.parquet(f"{folders['sample']}/{name}.parquet")
+        for name in ("orders", "customer", "nation", "region")
+    }
+    scattered = spark.sql(
+        """SELECT o_orderkey AS id, if(id < 3, 'REMOTE', r_name) AS geo,
+                  (id * 48271 + 1000003) % 2147483647 AS h0,
+                  (h0 * h0 + 12345) % 2147483647 AS h1, (h1 * h1 + 12345) % 2147483647 AS h2,
+                  20000 * shiftleft(1, int(id % 7)) AS spread,
+                  (40700000 + h1 % (2 * spread + 1) - spread) / 1e6 AS address_latitude,
+                  (-73950000 + h2 % (2 * spread + 1) - spread) / 1e6 AS address_longitude
+           FROM {orders} JOIN {customer} ON o_custkey = c_custkey
+           JOIN {nation} ON c_nationkey = n_nationkey JOIN {region} ON n_regionkey = r_regionkey""",
+        **tables,
+    )
+    cut = Cut(scattered.select("id", "geo", LAT, LON, quadkey(LAT, LON, 14).alias("quadkey")))
+    targets = rows(cut.reassigned)
+    at_zoom = Counter(int(target["size"]) for target in targets)
+    assert at_zoom == {9: 1480, 10: 1735, 11: 2150, 12: 1884, 13: 2492, 14: 5259}
+    assert len({(target["geo"], target[INITIAL]) for target in targets}) == 641
+    movers = [target[FINAL] for target in targets if target[INITIAL_COUNT] < 5]
+    assert (len(movers), movers.count(None), cut.turfs.count()) == (54, 3, 625)
+
+
 @pytest.mark.parametrize(
     "settings",
     [

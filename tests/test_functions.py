@@ -26,16 +26,19 @@ def values(spark, schema, records, column):
         ([(0.0, 0.0), (90.0, -180.0), (-90.0, 180.0)], 3, ["300", "000", "333"]),
         ([(40.7, -73.95)], 14, ["03201011031010"]),
         ([(-33.8688, 151.2093)], 10, ["3112301330"]),
-        ([(None, 1.0), (1.0, None), (NAN, 1.0), (1.0, NAN), (91.0, 1.0), (1.0, 181.0)], 9, [None] * 6),
+        ([(None, 1.0), (1.0, None), (NAN, 1.0), (1.0, NAN)], 9, [None] * 4),
+        ([(91.0, 1.0), (1.0, 181.0)], 9, [None, None]),
     ],
 )
 def test_known_keys(spark, positions, zoom, keys):
-    assert values(spark, "lat double, lon double", positions, tiles.quadkey("lat", "lon", zoom)) == keys
+    encoded = tiles.quadkey("lat", "lon", zoom)
+    assert values(spark, "lat double, lon double", positions, encoded) == keys
 
 
 def test_known_tile_geometry(spark):
     (tile,) = rows(with_geometry(frame(spark, "quadkey string", [("213",)])).drop("quadkey"))
-    assert list(tile.values()) == pytest.approx([3, 5, -45, 0, -40.979898, -66.51326, -55.776573, -22.5])
+    bounds, middle = [-45, 0, -40.979898, -66.51326], [-55.776573, -22.5]
+    assert list(tile.values()) == pytest.approx([3, 5, *bounds, *middle])
 
 
 @settings(max_examples=10, deadline=None, database=None)

@@ -1,6 +1,8 @@
 """The multi-pass operators, made to take the paths that only large data would take."""
 
 import random
+from collections import Counter
+from itertools import chain
 
 import numpy as np
 import pytest
@@ -27,18 +29,20 @@ def test_components_across_many_batches(cluster_like):
         "star": [(names[0], name) for name in names[1:300]],
         "sparse": [tuple(rng.sample(names, 2)) for _ in range(250)] + [(names[0], names[0])],
     }
-    edges = frame(cluster_like, "geo string, a string, b string", [(g, *e) for g in graphs for e in graphs[g]])
+    listed = [(geo, *edge) for geo, pairs in graphs.items() for edge in pairs]
+    edges = frame(cluster_like, "geo string, a string, b string", listed)
     expected = [
         {"geo": geo, "node": node, "component": lowest}
         for geo, pairs in graphs.items()
-        for node, lowest in brute_force.components({n for pair in pairs for n in pair}, pairs).items()
+        for node, lowest in brute_force.components(set(chain(*pairs)), pairs).items()
     ]
     assert_same_rows(rows(connected_components(edges, ["geo"])), expected)
 
 
 def test_dense_areas_wrap_around_the_antimeridian_but_not_over_the_poles(spark):
     last = 2**14 - 1
-    areas = [[(0, 9), (last, 10), (last - 1, 10)], [(5, 0)], [(5, last)], [(7, 7), (8, 6)], [(10, 6)]]
+    wrapping = [(0, 9), (last, 10), (last - 1, 10)]
+    areas = [wrapping, [(5, 0)], [(5, last)], [(7, 7), (8, 6)], [(10, 6)]]
     keys = [[key_of(x, y, 14) for x, y in area] for area in areas]
     universe = frame(spark, "quadkey string", [(key,) for area in keys for key in area])
     found = {row["tile"]: row["area"] for row in rows(dense_areas(universe, dense_at=1))}
@@ -51,10 +55,16 @@ def test_matching_is_the_same_whatever_the_shape_of_a_group(spark, task_rows):
 
     def somewhere(geo, **names):
         stacked = rng.random() < 0.15
-        lat, lon = (50.0, 179.99) if stacked else (rng.gauss(50, 0.1), rng.gauss(0, 0.1) % 360 - 180)
+        lat = 50.0 if stacked else rng.gauss(50, 0.1)
+        lon = 179.99 if stacked else rng.gauss(0, 0.1) % 360 - 180
         return {"geo": geo, "lat": lat, "lon": lon, **names}
 
-    shapes = {"large": (150, 40), "few seekers": (24, 200), "few places": (400, 12), "small": (9, 3)}
+    shapes = {
+        "large": (150, 40),
+        "few seekers": (24, 200),
+        "few places": (400, 12),
+        "small": (9, 3),
+    }
     seekers = [somewhere(geo, seeker=n) for geo, (count, _) in shapes.items() for n in range(count)]
     places = [
         somewhere(geo, place=f"p{n}", room=[0, 1, 2, 1, 12 if count < 99 else 1][n % 5])
@@ -62,16 +72,18 @@ def test_matching_is_the_same_whatever_the_shape_of_a_group(spark, task_rows):
         for n in range(count)
         for _ in range(1 + n % 3)
     ]
+    offered = grouped(places, "geo")
+    place_schema = "geo string, place string, room int, lat double, lon double"
     found = match_nearest_first(
         frame(spark, "geo string, seeker long, lat double, lon double", seekers),
-        frame(spark, "geo string, place string, room int, lat double, lon double", places).distinct(),
+        frame(spark, place_schema, places).distinct(),
         ["geo"],
         task_rows,
     )
     expected = [
         {"geo": geo, "seeker": seeker, "place": place, "distance_m": distance}
         for geo, of_geo in grouped(seekers, "geo").items()
-        for seeker, (place, distance) in brute_force.greedy_matching(of_geo, grouped(places, "geo")[geo]).items()
+        for seeker, (place, distance) in brute_force.greedy_matching(of_geo, offered[geo]).items()
     ]
     assert_same_rows(rows(found), expected)
 
@@ -90,7 +102,8 @@ def test_ranks_run_on_across_partitions(cluster_like):
     assert len(ranked) == len(records)
     for group in grouped(ranked, "g").values():
         in_order = sorted(group, key=lambda row: -row["v"])
-        assert [(r["rank"], r["group_size"]) for r in in_order] == [(n + 1, len(group)) for n in range(len(group))]
+        assert [row["rank"] for row in in_order] == list(range(1, len(group) + 1))
+        assert {row["group_size"] for row in group} == {len(group)}
 
 
 def test_the_hull_of_a_large_turf_is_assembled_from_chunks(spark):
@@ -124,7 +137,7 @@ def test_borders_are_the_best_that_keep_the_band(merits):
 def test_balancing_keeps_good_turfs_and_tops_up_a_short_one(spark):
     rng = random.Random(7)
     counts = {"0": 30, "1": 4, "2": 30, "3": 30}
-    spots = [centre("0320101103101" + digit) for digit, count in counts.items() for _ in range(count)]
+    spots = [centre("0320101103101" + digit) for digit in Counter(counts).elements()]
     located = [
         (n, "A", spot["lat"] + rng.uniform(-0.008, 0.008), spot["lon"] + rng.uniform(-0.01, 0.01))
         for n, spot in enumerate(spots)
@@ -136,7 +149,10 @@ def test_balancing_keeps_good_turfs_and_tops_up_a_short_one(spark):
 
 def test_balancing_a_geo_in_several_sections_loses_nobody(cluster_like):
     rng = random.Random(8)
-    located = [(n, "A", 40 + (n % 3 and rng.gauss(0, 0.3)), -74 + (n % 3 and rng.random())) for n in range(703)]
+    located = [
+        (n, "A", rng.gauss(40, 0.3), rng.uniform(-74, -73)) if n % 3 else (n, "A", 40.0, -74.0)
+        for n in range(703)
+    ]
     balanced = rows(balance_turfs(points(cluster_like, located), section_rows=100))
     assert sorted(row["id"] for row in balanced) == list(range(703))
     assert all(5 <= len(turf) <= 40 for turf in grouped(balanced, "turf").values())

@@ -3,7 +3,7 @@
 import json
 import math
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, product
 from statistics import fmean
 
 import pytest
@@ -38,7 +38,8 @@ def test_capacity_reassignment_takes_pairs_nearest_first(data_dir, result):
         )
         for mover in (member["id"] for member in members if member["small"]):
             turf, distance = matched.get(mover, (None, None))
-            expected.append({"id": mover, "geo": geo, "alternative_quadkey": turf, "distance_m": distance})
+            placement = {"alternative_quadkey": turf, "distance_m": distance}
+            expected.append({"id": mover, "geo": geo, **placement})
     assert_same_rows(result, expected)
 
 
@@ -46,7 +47,8 @@ def test_capacity_reassignment_takes_pairs_nearest_first(data_dir, result):
 def test_turfs_go_to_volunteers_nearest_first(data_dir, result):
     homes = """SELECT county, volunteer_id AS place, coalesce(max_turfs, 1) AS room,
                       home_latitude AS lat, home_longitude AS lon FROM volunteers"""
-    volunteers = grouped((v for v in sql_rows(data_dir, homes) if is_valid(v["lat"], v["lon"])), "county")
+    at_home = (home for home in sql_rows(data_dir, homes) if is_valid(home["lat"], home["lon"]))
+    volunteers = grouped(at_home, "county")
     expected = []
     for geo, turfs in grouped(from_cut(data_dir, "SELECT geo, turf FROM final"), "geo").items():
         seekers = [{"seeker": turf["turf"], **centre(turf["turf"])} for turf in turfs]
@@ -96,18 +98,21 @@ def test_approximate_neighbors_are_real_and_nearly_nearest(data_dir, result):
 
 @pytest.mark.job("approx_tile_count_quantiles")
 def test_tile_count_quantiles_are_within_a_percent_in_rank(data_dir, result):
-    universe = from_cut(data_dir, "SELECT state, lat, lon FROM sized WHERE located AND state IS NOT NULL")
+    placed = "SELECT state, lat, lon FROM sized WHERE located AND state IS NOT NULL"
+    universe = from_cut(data_dir, placed)
     keys = {
         state: [encode(target["lat"], target["lon"], 18) for target in targets]
         for state, targets in grouped(universe, "state").items()
     }
-    assert sorted(grouped(result, "state", "zoom")) == [(s, z) for s in sorted(keys) for z in range(9, 19)]
+    reported = sorted((row["state"], row["zoom"]) for row in result)
+    assert reported == sorted(product(keys, range(9, 19)))
     for row in result:
         counts = sorted(Counter(key[: row["zoom"]] for key in keys[row["state"]]).values())
         assert (row["tiles"], row["max_count"]) == (len(counts), counts[-1])
         for name, share in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
             places = [place for place, count in enumerate(counts, 1) if count == row[name]]
-            assert min(abs(place - share * len(counts)) for place in places) <= len(counts) / 100 + 1
+            error = min(abs(place - share * len(counts)) for place in places)
+            assert error <= len(counts) / 100 + 1
 
 
 @pytest.mark.job("approx_tile_reach")
@@ -116,9 +121,11 @@ def test_reach_estimates_are_close_to_the_exact_counts(data_dir, result):
         data_dir,
         """SELECT id, left(quadkey, zoom) AS tile,
                   date_trunc('week', make_timestamp(epoch_us(knocked_at)))::DATE AS week_start
-           FROM door_knocks JOIN universe USING (id), range(9, 15) z(zoom) WHERE tile IS NOT NULL""",
+           FROM door_knocks JOIN universe USING (id), range(9, 15) z(zoom)
+           WHERE tile IS NOT NULL""",
     )
-    assert sorted((r["tile"], r["week_start"]) for r in result) == sorted(grouped(knocked, "tile", "week_start"))
+    reported = sorted((row["tile"], row["week_start"]) for row in result)
+    assert reported == sorted(grouped(knocked, "tile", "week_start"))
     in_tile = grouped(knocked, "tile")
     rough = Counter()
     for row in result:
@@ -161,12 +168,14 @@ def test_outlines_are_the_convex_hulls(data_dir, result):
             if m["located"]
         }
         feature = json.loads(row["feature"])
-        assert feature["properties"] == {c: members[0][c] for c in ("geo", "turf", "list_label", "n")}
+        properties = {name: members[0][name] for name in ("geo", "turf", "list_label", "n")}
+        assert feature["properties"] == properties
         if not spots:
             assert feature["geometry"] is None and row["west"] is None and row["hull_area"] is None
             continue
         xs, ys = zip(*spots)
-        assert [row[c] for c in ("west", "east", "south", "north")] == [min(xs), max(xs), min(ys), max(ys)]
+        assert (row["west"], row["east"]) == (min(xs), max(xs))
+        assert (row["south"], row["north"]) == (min(ys), max(ys))
         kind, corners = feature["geometry"]["type"], feature["geometry"]["coordinates"]
         if kind != "Polygon":
             assert row["hull_area"] == 0 and (kind == "Point") == (len(spots) == 1)
@@ -194,7 +203,8 @@ def test_clusters_are_tighter_than_tile_turfs(data_dir, result):
         turfs = grouped(members, "turf").values()
         assert len(centres) <= len(turfs) and all(is_valid(**c) for c in centres.values())
         for member, row in zip(members, placed):
-            assert row["distance_m"] == pytest.approx(metres(member, centres[row["cluster"]]), abs=1e-6)
+            to_own_centre = metres(member, centres[row["cluster"]])
+            assert row["distance_m"] == pytest.approx(to_own_centre, abs=1e-6)
             assert row["distance_m"] <= min(metres(member, c) for c in centres.values()) + 1e-6
         baseline = 0.0
         for turf in turfs:
@@ -236,7 +246,8 @@ def test_contact_model_predicts_later_knocks(data_dir, result):
     assert_same_rows(examples, sql_rows(data_dir, query(CLEAN, later)))
     assert all(0 <= row["chance"] <= 1 for row in result)
     if len(result) >= 1000:
-        assert brute_force.area_under_roc([(row["chance"], row["answered"]) for row in result]) >= 0.7
+        held_out = [(row["chance"], row["answered"]) for row in result]
+        assert brute_force.area_under_roc(held_out) >= 0.7
         assert abs(fmean(row["chance"] - row["answered"] for row in result)) <= 0.04
 
 

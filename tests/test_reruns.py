@@ -37,13 +37,13 @@ class Instalments:
         self._waiting = self._waiting[count:]
 
 
-def die_after_next_write(monkeypatch, table):
-    """Make the job fail just after it has published the table, before it can record its progress."""
+def die_after_next_write(monkeypatch, table_folder):
+    """Make a job fail just after it has published a table, before it can record its progress."""
     publish = TableStore._publish
 
     def publish_and_die(store, name, manifest):
         publish(store, name, manifest)
-        if name == table:
+        if store.path(name) == table_folder:
             monkeypatch.setattr(TableStore, "_publish", publish)
             raise RuntimeError("power cut")
 
@@ -51,25 +51,25 @@ def die_after_next_write(monkeypatch, table):
 
 
 @pytest.mark.parametrize(
-    ("job", "sql", "feed", "table"),
+    ("name", "feed", "table"),
     [
-        (live.stream_returf, live_sql.STREAM_RETURF, "target_changes", targets.LIVE_LISTS),
-        (live.stream_tile_counts, live_sql.STREAM_TILE_COUNTS, "target_changes", targets.TILE_COUNTS),
-        (live.stream_place_additions, live_sql.STREAM_PLACE_ADDITIONS, "target_changes", targets.PLACEMENTS),
-        (live.stream_nearest_doors, live_sql.STREAM_NEAREST_DOORS, "list_requests", field.ANSWERS),
-        (live.stream_turf_progress, live_sql.STREAM_TURF_PROGRESS, "door_knocks", field.DAILY_TOTALS),
-        (live.stream_ballot_chase, live_sql.STREAM_BALLOT_CHASE, "ballot_updates", field.MEMBER_BALLOTS),
-        (live.stream_turf_visits, live_sql.STREAM_TURF_VISITS, "door_knocks", field.VISITS),
+        ("stream_returf", "target_changes", targets.LIVE_LISTS),
+        ("stream_tile_counts", "target_changes", targets.TILE_COUNTS),
+        ("stream_place_additions", "target_changes", targets.PLACEMENTS),
+        ("stream_nearest_doors", "list_requests", field.ANSWERS),
+        ("stream_turf_progress", "door_knocks", field.DAILY_TOTALS),
+        ("stream_ballot_chase", "ballot_updates", field.BALLOT_COUNTS),
+        ("stream_turf_visits", "door_knocks", field.VISITS),
     ],
-    ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_a_stream_that_dies_in_a_batch_resumes(spark, folders, tmp_path, monkeypatch, job, sql, feed, table):
+def test_a_stream_that_dies_resumes(spark, folders, tmp_path, monkeypatch, name, feed, table):
     """Rows arrive in no order, and copies of one row arrive in different batches."""
+    job, sql = getattr(live, name), getattr(live_sql, name.upper())
     site = Instalments(folders["odd"], tmp_path, feed, order="hash(row_number() OVER ())")
     site.deliver(0.5)
     job(spark, site.data_dir, site.output)
     site.deliver()
-    die_after_next_write(monkeypatch, table)
+    die_after_next_write(monkeypatch, f"{site.output}/{table}")
     with pytest.raises(Exception, match="power cut"):
         job(spark, site.data_dir, site.output)
     assert_same_rows(rows(job(spark, site.data_dir, site.output)), sql_rows(folders["odd"], sql))
@@ -101,12 +101,11 @@ def test_only_touched_geos_are_rewritten_and_emptied_ones_vanish(spark, folders,
     assert TableStore(spark, site.output).version(targets.LIVE_LISTS) == 2
 
 
-def test_history_grows_run_by_run(spark, folders, tmp_path, monkeypatch):
-    monkeypatch.setattr(maintenance, "RUNS_PER_PASS", 2)
+def test_history_grows_run_by_run(spark, folders, tmp_path):
     site = Instalments(folders["odd"], tmp_path, "target_changes", order="received_at")
     for share in (0.3, 1, 1):
         site.deliver(share)
-        history = rows(maintenance.turf_assignment_history(spark, site.data_dir, site.output))
+        history = rows(maintenance.turf_assignment_history(spark, site.data_dir, site.output, 2))
     assert_same_rows(history, sql_rows(folders["odd"], maintenance_sql.TURF_ASSIGNMENT_HISTORY))
 
 
@@ -122,10 +121,13 @@ def test_retired_labels_are_never_used_again(spark, folders, tmp_path):
     earlier, later = registers
     assert any(row["retired"] for row in earlier.values())
     for label, row in earlier.items():
-        assert later[label]["retired"] or not row["retired"] and later[label]["inherited_from"] == row["turf"]
+        if not later[label]["retired"]:
+            assert not row["retired"] and later[label]["inherited_from"] == row["turf"]
     in_one_go = sql_rows(folders["sample"], maintenance_sql.STABLE_LIST_NUMBERS)
-    assert grouped(in_use, "geo", "turf", "n").keys() == grouped(in_one_go, "geo", "turf", "n").keys()
-    assert_same_rows(rows(maintenance.stable_list_numbers(spark, site.data_dir, site.output)), in_use)
+    turf = ("geo", "turf", "n")
+    assert grouped(in_use, *turf).keys() == grouped(in_one_go, *turf).keys()
+    repeated = maintenance.stable_list_numbers(spark, site.data_dir, site.output)
+    assert_same_rows(rows(repeated), in_use)
 
 
 def test_rerunning_one_program_leaves_the_others(spark, folders, tmp_path):
@@ -149,13 +151,13 @@ def test_loading_form_files_again_adds_no_rows(spark, folders, tmp_path):
     assert_same_rows(report, sql_rows(folders["odd"], intake_sql.INGEST_FORM_FILES))
     rejected = rows(TableStore(spark, site.output).read(loading.REJECTED_LINES))
     verdicts = {row["line_text"]: row["verdict"] for row in rejected}
-    assert [verdicts[line] for line in ("", 'A,"x"y,,,,,,', ",,,,,,,", "I,,,,,1e3,1,")] == [
-        *("bad_shape", "bad_shape", "no_ref", "bad_number")
-    ]
+    assert verdicts[""] == verdicts['A,"x"y,,,,,,'] == "bad_shape"
+    assert (verdicts[",,,,,,,"], verdicts["I,,,,,1e3,1,"]) == ("no_ref", "bad_number")
 
 
 def test_a_second_key_refresh_changes_nothing(spark, folders, tmp_path):
-    first, second = (rows(intake.refresh_person_quadkeys(spark, folders["odd"], str(tmp_path))) for _ in "12")
+    first = rows(intake.refresh_person_quadkeys(spark, folders["odd"], str(tmp_path)))
+    second = rows(intake.refresh_person_quadkeys(spark, folders["odd"], str(tmp_path)))
     assert grouped(first, "action").keys() == {"missing", "inserted", "replaced", "kept"}
     assert grouped(second, "action").keys() == {"missing", "kept"}
     keyed = [{"id": row["id"], "quadkey": row["quadkey"]} for row in first if row["quadkey"]]
@@ -165,6 +167,7 @@ def test_a_second_key_refresh_changes_nothing(spark, folders, tmp_path):
 def test_a_map_export_replaces_the_earlier_one(spark, folders, tmp_path):
     reporting.export_turf_map(spark, folders["tiny"], str(tmp_path))
     outlines = rows(reporting.export_turf_map(spark, folders["odd"], str(tmp_path)))
-    lines = [line for part in Path(tmp_path, "turf_map").glob("part-*") for line in part.open(encoding="utf-8")]
-    assert sorted(line.rstrip("\n") for line in lines) == sorted(row["feature"] for row in outlines)
+    parts = Path(tmp_path, "turf_map").glob("part-*")
+    lines = [line for part in parts for line in part.read_text("utf-8").splitlines()]
+    assert sorted(lines) == sorted(row["feature"] for row in outlines)
     assert {json.loads(line)["type"] for line in lines} == {"Feature"}

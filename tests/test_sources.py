@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from doorgrid import TableStore
-from doorgrid.sources import exports, store
+from doorgrid.sources import exports
 from doorgrid.sources.scratch import materialize, scratch_scope, shared_folder
 from doorgrid.sources.tables import files_signature, read_table, table_path
 from tests.odd_tables import TEXTS
@@ -23,7 +23,7 @@ def pairs(spark, *records):
 
 
 def stored(tables):
-    return sorted(((row["k"], row["v"]) for row in rows(tables.read("t"))), key=lambda pair: pair[1])
+    return [(row["k"], row["v"]) for row in rows(tables.read("t").orderBy("v"))]
 
 
 def local_files(table):
@@ -31,17 +31,17 @@ def local_files(table):
 
 
 def test_partial_updates_leave_other_files_alone(spark, tables):
-    first_files = set(tables.replace("t", pairs(spark, ("a", 1), ("b", 2), (None, 3), ("c", 4))).inputFiles())
+    first = tables.replace("t", pairs(spark, ("a", 1), ("b", 2), (None, 3), ("c", 4)))
     tables.upsert("t", pairs(spark, ("a", 5), ("d", 6)), ["k"])
     tables.replace_keys("t", frame(spark, "k string", [("b",), (None,)]), pairs(spark, (None, 7)))
     tables.append("t", pairs(spark, ("b", 8)), stamp={"batch": 3})
     assert stored(tables) == [("c", 4), ("a", 5), ("d", 6), (None, 7), ("b", 8)]
-    assert first_files <= set(tables.read("t").inputFiles())
+    assert set(first.inputFiles()) <= set(tables.read("t").inputFiles())
     assert (tables.version("t"), tables.stamp("t")) == (4, {"batch": 3})
 
 
-def test_many_updates_are_compacted(spark, tables, monkeypatch):
-    monkeypatch.setattr(store, "MAX_LAYERS", 2)
+def test_many_updates_are_compacted(spark, tmp_path):
+    tables = TableStore(spark, str(tmp_path), max_layers=2)
     for number in range(7):
         tables.upsert("t", pairs(spark, ("ab"[number % 2], number)), ["k"], stamp=number)
     assert stored(tables) == [("b", 5), ("a", 6)] and tables.stamp("t") == 6
@@ -51,9 +51,10 @@ def test_many_updates_are_compacted(spark, tables, monkeypatch):
 def test_a_failed_write_leaves_the_earlier_table(spark, tables):
     tables.replace("t", pairs(spark, ("a", 1)), stamp="good")
     failing = spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), 'a') AS k", "id AS v")
-    for write in (lambda: tables.replace("t", failing, "bad"), lambda: tables.upsert("t", failing, ["k"])):
-        with pytest.raises(PySparkException, match="stopped"):
-            write()
+    with pytest.raises(PySparkException, match="stopped"):
+        tables.replace("t", failing, "bad")
+    with pytest.raises(PySparkException, match="stopped"):
+        tables.upsert("t", failing, ["k"])
     assert stored(tables) == [("a", 1)] and tables.stamp("t") == "good"
 
 
@@ -79,7 +80,8 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     outside = local_files(materialize(spark.range(3)))
     with scratch_scope():
         inside = local_files(materialize(spark.range(3)))
-        assert all(path.is_relative_to(shared_folder(spark).removeprefix("file:")) for path in inside)
+        shared = shared_folder(spark).removeprefix("file:")
+        assert all(path.is_relative_to(shared) for path in inside)
     assert all(path.exists() for path in outside) and not any(path.exists() for path in inside)
 
 
@@ -103,7 +105,7 @@ def test_walk_lists_stay_together_and_replace_the_earlier_export(cluster_like, t
 
     def export(geos):
         listed = [
-            (n, geo, f"{geo} - {n % 7 + 1:02d}", "012", text, text, text, text, float("nan"), 1e-300)
+            (n, geo, f"{geo} - {n % 7 + 1:02d}", "012", *[text] * 4, float("nan"), 1e-300)
             for geo in geos
             for n, text in enumerate(TEXTS)
         ]
@@ -116,7 +118,8 @@ def test_walk_lists_stay_together_and_replace_the_earlier_export(cluster_like, t
     written = export(geos)
     read_back = exports.read_walk_lists(cluster_like, str(tmp_path))
     assert_same_rows(rows(read_back), written)
-    files = rows(read_back.selectExpr("geo", "alternative_list_number", "_metadata.file_path AS file").distinct())
+    placed = read_back.selectExpr("geo", "alternative_list_number", "_metadata.file_path AS file")
+    files = rows(placed.distinct())
     assert len(files) == 7 * len(geos) and len(grouped(files, "file")) > len(geos)
     assert len({(row["geo"], Path(row["file"]).parent) for row in files}) == len(geos)
     assert len({path.name.lower() for path in tmp_path.iterdir() if path.is_dir()}) == len(geos)

@@ -4,7 +4,6 @@ import random
 
 import pytest
 
-from doorgrid.operators import nearest
 from doorgrid.operators.nearest import ExpiringPointIndex, PointIndex
 from doorgrid.operators.radius import pairs_within
 from tests.support import assert_same_rows, frame, grouped, is_valid, metres, rows
@@ -29,14 +28,14 @@ def scattered(name, count, seed):
         )
         geo = rng.choices(["hot", "warm", "rare", name, None], [80, 15, 0.3, 2, 2])[0]
         moment = rng.randrange(100)
-        records.append(
-            {"geo": geo, name: number, "lat": lat, "lon": lon, "open_until": moment, "asked_at": moment}
-        )
+        position = {"geo": geo, "lat": lat, "lon": lon}
+        records.append({name: number, **position, "open_until": moment, "asked_at": moment})
     return records
 
 
 CANDIDATES = scattered("point", 2500, seed=1)
-ASKED = [*scattered("query", 200, seed=2), {"geo": "rare", "query": -1, "lat": 0.0, "lon": 0.0, "asked_at": 0}]
+ASKED = scattered("query", 200, seed=2)
+ASKED.append({"geo": "rare", "query": -1, "lat": 0.0, "lon": 0.0, "asked_at": 0})
 
 
 def ranked_pairs(allowed=lambda query, point, distance: True):
@@ -49,46 +48,48 @@ def ranked_pairs(allowed=lambda query, point, distance: True):
             yield {"query": query["query"], "point": point, "distance_m": distance, "rank": rank}
 
 
+def deep_index(session, kind, k):
+    """An index with tiny nodes, so that the candidates need as many levels as millions would."""
+
+    class Deep(kind):
+        leaf_bits, fan_out_bits, top_fan_out_bits, broadcast_nodes = 2, 3, 2, 40
+
+    return Deep(frame(session, POINTS, CANDIDATES), ["geo"], ["point"], k)
+
+
 def search(session, kind=PointIndex, k=1, **options):
-    index = kind(frame(session, POINTS, CANDIDATES), ["geo"], ["point"], k)
+    index = deep_index(session, kind, k)
     found = index.nearest(frame(session, QUERIES, ASKED), ["query"], **options)
     return rows(found.select("query", "point", "distance_m", "rank"))
 
 
-@pytest.fixture
-def deep_tree(monkeypatch):
-    """Tiny nodes, so that a few thousand points need as many levels as millions would."""
-    monkeypatch.setattr(nearest, "LEAF_BITS", 2)
-    monkeypatch.setattr(nearest, "FAN_OUT_BITS", 3)
-    monkeypatch.setattr(nearest, "TOP_FAN_OUT_BITS", 2)
-
-
 @pytest.mark.parametrize("k", [1, 3, 40])
-def test_nearest_equals_brute_force(cluster_like, deep_tree, k):
-    assert_same_rows(search(cluster_like, k=k), [pair for pair in ranked_pairs() if pair["rank"] <= k])
+def test_nearest_equals_brute_force(cluster_like, k):
+    expected = [pair for pair in ranked_pairs() if pair["rank"] <= k]
+    assert_same_rows(search(cluster_like, k=k), expected)
 
 
-def test_a_distance_limit_leaves_out_farther_candidates(spark, deep_tree):
+def test_a_distance_limit_leaves_out_farther_candidates(spark):
     expected = [pair for pair in ranked_pairs() if pair["rank"] <= 2 and pair["distance_m"] <= 300]
     assert_same_rows(search(spark, k=2, max_distance_m=300), expected)
 
 
 @pytest.mark.parametrize("k", [1, 7])
-def test_expired_points_give_way_to_farther_ones(cluster_like, deep_tree, k):
+def test_expired_points_give_way_to_farther_ones(cluster_like, k):
     still_open = ranked_pairs(lambda query, point, _: point["open_until"] >= query["asked_at"])
     expected = [pair for pair in still_open if pair["rank"] <= k]
     assert_same_rows(search(cluster_like, ExpiringPointIndex, k), expected)
 
 
-def test_a_tolerance_loses_no_query_and_keeps_its_promise(spark, deep_tree):
+def test_a_tolerance_loses_no_query_and_keeps_its_promise(spark):
     best = {pair["query"]: pair["distance_m"] for pair in ranked_pairs() if pair["rank"] == 1}
     found = {row["query"]: row["distance_m"] for row in search(spark, tolerance=1.0)}
     assert found.keys() == best.keys()
     assert all(found[query] <= 2 * best[query] + 1e-3 for query in best)
 
 
-def test_farthest_equals_brute_force(cluster_like, deep_tree):
-    index = PointIndex(frame(cluster_like, POINTS, CANDIDATES), ["geo"], ["point"], k=2)
+def test_farthest_equals_brute_force(cluster_like):
+    index = deep_index(cluster_like, PointIndex, k=2)
     found = rows(index.farthest(frame(cluster_like, QUERIES, ASKED), ["query"]))
     expected = {pair["query"]: pair["distance_m"] for pair in ranked_pairs()}
     assert {row["query"]: row["distance_m"] for row in found} == pytest.approx(expected)
@@ -96,20 +97,22 @@ def test_farthest_equals_brute_force(cluster_like, deep_tree):
 
 @pytest.mark.parametrize("radius_m", [0, 800, 3_000_000])
 def test_pairs_within_a_radius_equal_brute_force(spark, radius_m):
-    pairs = pairs_within(frame(spark, QUERIES, ASKED), frame(spark, POINTS, CANDIDATES), ["geo"], radius_m)
+    centres, candidates = frame(spark, QUERIES, ASKED), frame(spark, POINTS, CANDIDATES)
+    pairs = pairs_within(centres, candidates, ["geo"], radius_m)
     expected = ranked_pairs(lambda query, point, distance: distance <= radius_m)
     found = rows(pairs.select("query", "point"))
-    assert sorted(tuple(r.values()) for r in found) == sorted((p["query"], p["point"]) for p in expected)
+    assert_same_rows(found, [{"query": pair["query"], "point": pair["point"]} for pair in expected])
 
 
 @pytest.mark.parametrize("kind", [PointIndex, ExpiringPointIndex])
 def test_work_per_query_stays_small_in_a_hot_geo(spark, kind):
-    """A third of 150,000 points share one spot; queries stand there, in town, and a continent away."""
+    """A third of the points share one spot; queries stand there, in town and a continent away."""
     compared = []
 
     class Counting(kind):
         def _open_leaves(self, leaves, *arguments):
-            compared.append(leaves.groupBy("query").count().agg({"count": "max"}).first()[0] << nearest.LEAF_BITS)
+            most_leaves = leaves.groupBy("query").count().agg({"count": "max"}).first()[0]
+            compared.append(most_leaves << self.leaf_bits)
             return super()._open_leaves(leaves, *arguments)
 
     def town(name, count):

@@ -1,9 +1,11 @@
 """The stored three-stage run: validation, quarantine, reuse and resumption."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from doorgrid import TableStore, TurfRules
 from doorgrid.cli import main
+from doorgrid.operators.universe import DEFAULT_FILTER, TARGET_COLUMNS, clean_targets
 from doorgrid.plans import cutting, cutting_sql, staged
 from doorgrid.plans.catalog import all_jobs
 from doorgrid.plans.common_sql import CLEAN, query
@@ -12,17 +14,23 @@ from doorgrid.plans.staged import FIRST_STAGE, SECOND_STAGE, THIRD_STAGE, CutInp
 from tests.support import assert_same_rows, rows, sql_rows, write_table
 
 
+class DiesInStageTwo(TableStore):
+    def replace(self, name, table, stamp=None):
+        if name == SECOND_STAGE:
+            table = table.where("id < 900 OR raise_error('power cut')")
+        return super().replace(name, table, stamp)
+
+
 def versions(store):
     return [store.version(stage) for stage in (FIRST_STAGE, SECOND_STAGE, THIRD_STAGE)]
 
 
-def test_a_run_that_dies_in_stage_two_is_resumed(spark, folders, tmp_path, monkeypatch):
+def test_a_run_that_dies_in_stage_two_is_resumed(spark, folders, tmp_path):
     store, inputs = TableStore(spark, str(tmp_path)), CutInputs.in_folder(folders["odd"])
     earlier = rows(run_stages(store, inputs, TurfRules(split_at=40)))
 
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
-        patch.setattr(staged, "turf_alternatives", lambda first, _: first.where("id < 900 OR raise_error('power cut')"))
-        run_stages(store, inputs)
+    with pytest.raises(PySparkException, match="power cut"):
+        run_stages(DiesInStageTwo(spark, str(tmp_path)), inputs)
     assert versions(store) == [2, 1, 1]
     assert_same_rows(rows(store.read(THIRD_STAGE)), earlier)
 
@@ -41,7 +49,8 @@ def test_a_run_that_dies_in_stage_two_is_resumed(spark, folders, tmp_path, monke
 def test_changed_input_files_outdate_the_first_stage(spark, tmp_path):
     write_table(tmp_path, "person_quadkeys", [])
     for number in (1, 2):
-        write_table(tmp_path, "targets", [{"id": number, "registration_status": "active", "support_score": 50}])
+        target = {"id": number, "registration_status": "active", "support_score": 50}
+        write_table(tmp_path, "targets", [target])
         assert cutting.assign_turfs(spark, str(tmp_path), str(tmp_path / "out")).count() == number
 
 
@@ -53,7 +62,8 @@ def test_later_stages_need_only_the_stored_one_before(spark, folders, tmp_path):
 
 def test_a_stored_stage_without_its_columns_is_refused(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    for stage, run_next in {FIRST_STAGE: staged.run_second_stage, SECOND_STAGE: staged.run_third_stage}.items():
+    followers = {FIRST_STAGE: staged.run_second_stage, SECOND_STAGE: staged.run_third_stage}
+    for stage, run_next in followers.items():
         store.replace(stage, spark.range(1))
         with pytest.raises(ValueError, match=f"{stage} lacks columns"):
             run_next(store)
@@ -70,15 +80,17 @@ def test_a_stored_stage_without_its_columns_is_refused(spark, tmp_path):
     ],
 )
 def test_unusable_settings_are_refused_before_any_write(spark, folders, tmp_path, settings, rules):
+    inputs = CutInputs.in_folder(folders["tiny"], **settings)
     with pytest.raises(ValueError):
-        run_stages(TableStore(spark, str(tmp_path)), CutInputs.in_folder(folders["tiny"], **settings), rules)
+        run_stages(TableStore(spark, str(tmp_path)), inputs, rules)
     assert not list(tmp_path.iterdir())
 
 
 def test_the_command_line_cuts_with_its_own_settings(spark, folders, tmp_path, capsys):
     inputs = CutInputs.in_folder(folders["tiny"])
     paths = ["--targets", inputs.targets, "--keys", inputs.keys, "--output", str(tmp_path)]
-    main(["cut", *paths, "--geo", "state", "--where", "true", "--min-zoom", "6", "--on-no-neighbor", "keep"])
+    settings = ["--geo", "state", "--where", "true", "--min-zoom", "6", "--on-no-neighbor", "keep"]
+    main(["cut", *paths, *settings])
     lists = rows(spark.read.parquet(capsys.readouterr().out.strip()))
     assert len(lists) == len(sql_rows(folders["tiny"], query(CLEAN, "FROM clean")))
     assert min(row["size"] for row in lists) == "06"
@@ -87,6 +99,20 @@ def test_the_command_line_cuts_with_its_own_settings(spark, folders, tmp_path, c
         assert (row["list_number"] is None) == (row["alternative_list_number"] is None)
 
 
+def test_catalog_tables_with_own_columns_go_in_and_views_come_out(spark, folders, tmp_path):
+    inputs, text_id = CutInputs.in_folder(folders["tiny"]), "concat('V', id) AS id"
+    clean = clean_targets(spark.read.parquet(inputs.targets))
+    voters = clean.selectExpr(text_id, *TARGET_COLUMNS[1:], f"{DEFAULT_FILTER} AS wanted")
+    voters.createOrReplaceTempView("voters")
+    spark.read.parquet(inputs.keys).selectExpr(text_id, "quadkey").createOrReplaceTempView("tiles")
+
+    tables = ["--targets", "table:voters", "--keys", "table:tiles", "--output", str(tmp_path)]
+    main(["cut", *tables, "--where", "wanted", "--schema", "default"])
+    expected = sql_rows(folders["tiny"], cutting_sql.CUT_TURFS)
+    lists = rows(spark.table(f"default.{THIRD_STAGE}"))
+    assert_same_rows(lists, [{**row, "id": f"V{row['id']}"} for row in expected])
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, folders, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
