@@ -74,5 +74,9 @@ def _cut(options: argparse.Namespace) -> None:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command. Those that compute something print the folder that holds the result."""
-    options = _parser().parse_args(arguments)
-    options.act(options)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        options.act(options)
+    except ValueError as refusal:
+        parser.error(str(refusal))

@@ -27,6 +27,8 @@ KNOCK_FEATURES = (*PERSON_FEATURES, "hour", "weekday")
 # near the average and fades as the data grows.
 PRIOR_STRENGTH = 8.0
 HASHED_FEATURES = 2**16
+# Passes over the examples. Further ones only refine the weights of the smallest towns.
+MAX_PASSES = 30
 
 
 def _person_features(year: int) -> dict[str, Column]:
@@ -86,7 +88,7 @@ def fit_classifier(training: DataFrame, features: Sequence[str], label: str) ->
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     )
     regression = LogisticRegression(
-        regParam=PRIOR_STRENGTH / examples.count(), standardization=False, tol=1e-4
+        regParam=PRIOR_STRENGTH / examples.count(), standardization=False, maxIter=MAX_PASSES
     )
     return Pipeline(stages=[hasher, regression]).fit(examples)
 

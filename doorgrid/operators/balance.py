@@ -8,6 +8,8 @@ therefore be placed in one pass, with no iteration that might fail to settle.
 
 from __future__ import annotations
 
+from statistics import mode
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,7 +26,7 @@ from doorgrid.sources.scratch import materialize
 # A geo's curve is balanced in sections of this many addresses; the last may be twice as long.
 SECTION_ROWS = 8192
 
-_BALANCED = "id bigint, geo string, tile_turf string, turf bigint, n bigint"
+_BALANCED = "id bigint, geo string, tile_turf string, turf bigint, n bigint, traded boolean"
 
 
 def balance_turfs(
@@ -33,8 +35,8 @@ def balance_turfs(
     """Give every target that has a geo and a place on the map a balanced ``turf`` of ``n`` members.
 
     Targets stand at their coordinates or, without a geocode, in the tile of their key.
-    ``tile_turf`` is the density-adjusted turf they start in. Only a geo with fewer than
-    ``target_min`` targets ends with a turf that is not ``in_band``.
+    ``tile_turf`` is the density-adjusted turf they start in, and ``traded`` tells whether they went
+    to a neighbor. Only a geo with fewer than ``target_min`` targets has a turf not ``in_band``.
     """
     low, high = max(rules.target_min, 1), rules.target_max
     if high < 2 * low - 1 or section_rows < low:
@@ -57,7 +59,8 @@ def balance_turfs(
         starts = best_borders(_border_merits(section), low, high)
         sizes = np.diff([*starts, len(section)])
         turf = np.repeat(section["rank"].to_numpy()[starts], sizes)
-        return section[["id", "geo", "tile_turf"]].assign(turf=turf, n=np.repeat(sizes, sizes))
+        balanced = section[["id", "geo", "tile_turf"]].assign(turf=turf, n=np.repeat(sizes, sizes))
+        return balanced.assign(traded=_traded(section["tile_turf"], starts))
 
     section = f"least((rank - 1) DIV {section_rows}, group_size DIV {section_rows} - 1)"
     ranked = rank_rows(materialize(on_curve), ["geo"], ["curve", "id"])
@@ -82,6 +85,12 @@ def _border_merits(section: pd.DataFrame) -> np.ndarray:
     return np.maximum(1 - traded, -3) / 2 + gaps / (gaps + tile_widths)
 
 
+def _traded(tile_turfs: pd.Series, starts: list[int]) -> np.ndarray:
+    """Whether each address comes from another tile than the one that gives its turf the most."""
+    turfs = np.split(pd.factorize(tile_turfs)[0], starts[1:])
+    return np.concatenate([tiles != mode(tiles.tolist()) for tiles in turfs])
+
+
 def best_borders(merits: np.ndarray, low: int, high: int) -> list[int]:
     """The starts of consecutive runs of ``low`` to ``high`` items with the highest total merit."""
     total = len(merits)

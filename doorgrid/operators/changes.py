@@ -61,11 +61,19 @@ def newer_changes(current: DataFrame, latest: DataFrame) -> DataFrame:
 def overlay(current: DataFrame, latest: DataFrame) -> DataFrame:
     """Put changed rows in place of the current ones.
 
-    Removed ids stay as marked rows, so that an older addition cannot bring them back later.
+    Rows marked ``removed`` are kept too, so that an older addition cannot bring them back later.
     """
     return current.join(latest, "id", "left_anti").unionByName(latest.select(*current.columns))
 
 
+def add_and_remove(targets: DataFrame, additions: DataFrame, removals: DataFrame) -> DataFrame:
+    """Apply plain tables of new rows and of ids to remove, for teams that keep no timed feed.
+
+    Removals come first, and an addition replaces a target with the same id.
+    """
+    return overlay(targets.join(removals, "id", "left_anti"), additions)
+
+
 def universes_by_run(
     keyed_targets: DataFrame,
     changes: DataFrame,

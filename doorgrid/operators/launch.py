@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorgrid.columns import POSITION
 from doorgrid.functions.sphere import valid_position
 from doorgrid.functions.tiles import tile_centre
-from doorgrid.operators.matching import TASK_ROWS, match_nearest_first
+from doorgrid.operators.matching import match_nearest_first
 from doorgrid.operators.nearest import ExpiringPointIndex, PointIndex
 from doorgrid.operators.radius import pairs_within
 from doorgrid.operators.ranking import first_rows
@@ -156,9 +156,7 @@ def answer_requests(requests: DataFrame, index: PointIndex) -> DataFrame:
     )
 
 
-def hand_out_turfs(
-    turfs: DataFrame, volunteers: DataFrame, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def hand_out_turfs(turfs: DataFrame, volunteers: DataFrame) -> DataFrame:
     """Give turfs to volunteers of their county, nearest pairs first. Null ``max_turfs`` is 1."""
     centres = turfs.selectExpr("geo", "turf AS seeker").withColumns(tile_centre("seeker"))
     homes = volunteers.selectExpr(
@@ -168,7 +166,7 @@ def hand_out_turfs(
         "home_latitude AS lat",
         "home_longitude AS lon",
     )
-    matches = match_nearest_first(centres, homes, ["geo"], task_rows)
+    matches = match_nearest_first(centres, homes, ["geo"])
     return centres.join(matches, ["geo", "seeker"], "left").selectExpr(
         "geo", "seeker AS turf", "place AS volunteer_id", "distance_m"
     )

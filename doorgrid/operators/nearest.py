@@ -24,6 +24,9 @@ from doorgrid.functions.tiles import z_order
 from doorgrid.operators.ranking import ROW_BITS, first_rows, with_slots
 from doorgrid.sources.scratch import materialize
 
+# A search gets one task for this many candidates, assuming about as many queries.
+POINTS_PER_TASK = 1_000_000
+
 # Margin for floating-point error in a chord, about 60 micrometres.
 MARGIN = "1e-11"
 
@@ -195,10 +198,11 @@ class PointIndex:
         """
         # A literal 0 would be folded away, leaving a search without groups with no join key.
         start = {"_parent": F.expr("floor(0 * lat)"), "_bound": F.expr(f"{bound}D")}
-        # Queries are few bytes but much work, so they are spread over all cores regardless of size.
+        # Queries are few bytes but much work, so even a small table is spread over all cores.
+        cores = queries.sparkSession.sparkContext.defaultParallelism
         frontier = (
             queries.where(valid_position())
-            .repartition(queries.sparkSession.sparkContext.defaultParallelism, *key)
+            .repartition(max(cores, self._size.points // POINTS_PER_TASK), *key)
             .sortWithinPartitions(*key)
             .withColumns({**start, **unit_vector(prefix="_q")})
         )

@@ -12,12 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, LAT, LON, POSITION
-from doorgrid.functions.sphere import valid_position
+from doorgrid.functions.sphere import geocoded, valid_position
+from doorgrid.functions.tiles import tile_latitude, tile_longitude
 from doorgrid.operators.lists import turf_members
 from doorgrid.operators.nearest import PointIndex
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize
 
+# Recognizes a query among the candidates of a receiver index.
 ITSELF = "neighbor_id = id"
 
 
@@ -120,14 +122,13 @@ def _steady_mean(degrees: str, name: str) -> Column:
 
 def reassign_by_centroid(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """Add the final turf when movers go to the workable turf with the nearest centroid."""
-    if rules.barriers or rules.candidate_filter:
-        raise ValueError("barriers and candidate filters apply to targets, not to centroids")
+    rules.require_free_moves("reassignment by centroid")
     within = _boundaries(rules)
     receivers = turf_centroids(assigned.where(rules.is_workable()), rules)
     centres = receivers.selectExpr(*within, "turf AS secondary_quadkey", "lat", "lon")
     movers = _positions(assigned.where(rules.is_small()), rules)
     index = PointIndex(centres, within, ["secondary_quadkey"])
-    moves = index.nearest(movers, ["id"], rules.max_move_m)
+    moves = index.nearest(movers, ["id", *rules.cut_by])
     return apply_moves(assigned, moves.select(*rules.cut_by, "id", "secondary_quadkey"), rules)
 
 
@@ -144,16 +145,38 @@ def reassign_whole_turfs(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES)
 
 def reassign_across_geos(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """Per located mover, its nearest neighbor in any geo, beside the distance within its own."""
-    key = [*rules.cut_by, "id"]
+    key = ["id", *rules.cut_by]
     movers = _positions(assigned.where(rules.is_small()), rules).where(valid_position())
     index = receiver_index(assigned, rules, k=2, within=rules.cut_by, carry=["geo AS neighbor_geo"])
-    anywhere = index.nearest(movers, key[::-1], itself=ITSELF).selectExpr(
+    anywhere = index.nearest(movers, key, itself=ITSELF).selectExpr(
         *key, "neighbor_id", "neighbor_geo", "secondary_quadkey AS neighbor_turf", "distance_m"
     )
     at_home = find_moves(assigned, rules).selectExpr(*key, "distance_m AS own_geo_distance_m")
     return movers.select(*key, "geo").join(anywhere, key, "left").join(at_home, key, "left")
 
 
+def rescue_unassigned(reassigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
+    """For each target with a geo but no final turf, the turf of the nearest target with one.
+
+    A target without a geocode is looked for at the centre of its key's tile; ``located_by`` says
+    which was used. With neither, or in a geo without a turf, the neighbor's columns are null.
+    """
+    within, key = _boundaries(rules), ["id", *rules.cut_by]
+    by_position = geocoded(LAT, LON)
+    left_out = reassigned.where(f"geo IS NOT NULL AND {FINAL} IS NULL").select(
+        "id",
+        *within,
+        F.when(by_position, "position").when(F.isnotnull("quadkey"), "key").alias("located_by"),
+        F.when(by_position, F.col(LAT)).otherwise(tile_latitude("quadkey")).alias("lat"),
+        F.when(by_position, F.col(LON)).otherwise(tile_longitude("quadkey")).alias("lon"),
+    )
+    members = turf_members(reassigned, FINAL, rules).where(by_position)
+    members = members.selectExpr(*within, "id AS neighbor_id", "turf", *POSITION)
+    found = PointIndex(members, within, ["neighbor_id"]).nearest(left_out, key, rules.max_move_m)
+    found = found.select(*key, "neighbor_id", "turf", "distance_m")
+    return left_out.join(found, key, "left").drop("lat", "lon")
+
+
 def reassignment_flows(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """Per small turf and receiver: how many move, how far, and whether the receiver overflows."""
     receiver = [*rules.cut_by, "geo", "to_turf"]
@@ -167,7 +190,8 @@ def reassignment_flows(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) ->
             F.expr("max(distance_m) AS max_distance_m"),
         )
     )
-    grown = flows.groupBy(*receiver).agg(F.expr("max(size_before) + sum(movers) AS size_after"))
+    staying = f"max(if({rules.is_small('size_before')}, 0, size_before))"
+    grown = flows.groupBy(*receiver).agg(F.expr(f"{staying} + sum(movers) AS size_after"))
     return flows.join(grown, receiver).selectExpr(
         *rules.cut_by,
         *("geo", "from_turf", "to_turf", "movers", "mean_distance_m", "max_distance_m"),

@@ -10,23 +10,22 @@ from doorgrid.functions.tiles import quadkey
 from doorgrid.operators.components import connected_components
 from doorgrid.operators.density import LEVELS_PER_SHUFFLE
 from doorgrid.operators.lists import turf_members, turf_sizes
-from doorgrid.operators.matching import TASK_ROWS, match_nearest_first
+from doorgrid.operators.matching import match_nearest_first
 from doorgrid.operators.nearest import PointIndex
 from doorgrid.operators.ranking import rank_rows
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize
 
 
-def reassign_with_capacity(
-    assigned: DataFrame, rules: TurfRules = DEFAULT_RULES, task_rows: int = TASK_ROWS
-) -> DataFrame:
+def reassign_with_capacity(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """Place the members of small turfs, nearest first, without overfilling any receiver."""
+    rules.require_free_moves("reassignment with capacity")
     movers = assigned.where(rules.is_small()).selectExpr(*rules.scope, "id AS seeker", *POSITION)
     room = f"{rules.setting('target_max')} - {INITIAL_COUNT}"
     receivers = assigned.where(f"{rules.is_workable()} AND NOT {rules.is_small()}").selectExpr(
         *rules.scope, f"{INITIAL} AS place", f"{room} AS room", *POSITION
     )
-    matches = match_nearest_first(movers, receivers.distinct(), rules.scope, task_rows)
+    matches = match_nearest_first(movers, receivers.distinct(), rules.scope)
     return movers.join(matches, [*rules.scope, "seeker"], "left").selectExpr(
         "seeker AS id", *rules.scope, f"place AS {FINAL}", "distance_m"
     )
@@ -39,6 +38,7 @@ def merge_small_turfs(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) ->
     always among its ``small_below`` nearest targets, and one search serves all passes. Every pass
     at least doubles the groups that stay small, so there are about ``log2(small_below)`` of them.
     """
+    rules.require_free_moves("merging")
     scope = rules.scope
     members = turf_members(assigned, INITIAL, rules)
     everyone = members.selectExpr(*scope, "id AS neighbor_id", "turf AS b", *POSITION)

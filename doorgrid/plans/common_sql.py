@@ -109,6 +109,7 @@ def cut(
     target_min: int | str = 5,
     target_max: int | str = 40,
     may_follow: str = "true",
+    stranded: str = "NULL",
 ) -> str:
     """The tables of a cut: ``assigned``, ``initial``, ``sized``, ``moves``, ``final``, ``lists``.
 
@@ -148,7 +149,7 @@ moves AS (
     QUALIFY row_number() OVER (PARTITION BY a.part, a.id ORDER BY distance_m, b.id) = 1),
 moved AS (
     SELECT s.* EXCLUDE (turf, n), neighbor_id, distance_m, s.turf AS quadkey_size_flexibility,
-           CASE WHEN small THEN to_turf ELSE s.turf END AS turf
+           CASE WHEN small THEN coalesce(to_turf, {stranded}) ELSE s.turf END AS turf
     FROM sized s LEFT JOIN moves USING (part, id)),
 final AS (
     SELECT part, geo, turf, count(*) AS n, {by_size} AS rank, {label(by_size)} AS list_label

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorgrid.columns import FINAL, INITIAL
+from doorgrid.columns import CUT_COLUMNS, FINAL, INITIAL
 from doorgrid.models import clustering
 from doorgrid.operators import reassign, regroup
 from doorgrid.operators.balance import balance_turfs
 from doorgrid.operators.cut import Cut
+from doorgrid.operators.density import assign_turfs
 from doorgrid.plans.inputs import read_initial_turfs, read_points, standard_cut
 from doorgrid.rules import DEFAULT_RULES, TurfRules
+from doorgrid.sources.scratch import materialize
 from doorgrid.sources.store import TableStore
 
 DISTRICT_RULES = TurfRules(barriers=("county",), max_move_m=10_000)
@@ -28,6 +30,17 @@ def reassign_small_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_cut(spark, data_dir).reassigned.select("id", "geo", INITIAL, FINAL)
 
 
+def keep_stranded_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut lists in which a mover with nobody to follow keeps its small turf instead of none."""
+    cut = Cut(read_points(spark, data_dir), TurfRules(on_no_neighbor="keep"))
+    return cut.lists.select("id", "geo", *CUT_COLUMNS)
+
+
+def rescue_unassigned_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a list for each target left off all lists, from its position or else its key."""
+    return reassign.rescue_unassigned(standard_cut(spark, data_dir).reassigned)
+
+
 def approx_reassign_small_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each mover a neighbor at most a quarter farther than the nearest, searching less."""
     assigned = standard_cut(spark, data_dir).assigned
@@ -38,7 +51,7 @@ def approx_reassign_small_turfs(spark: SparkSession, data_dir: str) -> DataFrame
 
 def turf_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each initial turf the mean position of its members."""
-    return reassign.turf_centroids(standard_cut(spark, data_dir).assigned)
+    return reassign.turf_centroids(assign_turfs(materialize(read_points(spark, data_dir))))
 
 
 def reassign_by_centroid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Plain SQL for the results of :mod:`doorgrid.plans.repair`."""
 
 from doorgrid.plans.common_sql import (
+    CUT_COLUMNS,
     KEYED,
     STANDARD_CUT,
+    UNIVERSE,
     cut,
     encode,
     metres,
     query,
+    tile_lat,
+    tile_lon,
     universe_of,
 )
 
@@ -28,6 +32,28 @@ REASSIGN_SMALL_TURFS = query(
     STANDARD_CUT, "SELECT id, geo, quadkey_size_flexibility, alternative_quadkey FROM lists"
 )
 
+KEEP_STRANDED_TARGETS = query(
+    UNIVERSE, cut(stranded="s.turf"), f"SELECT id, geo, {CUT_COLUMNS} FROM lists"
+)
+
+_GEOCODED = "located AND NOT (address_latitude = 0 AND address_longitude = 0)"
+
+RESCUE_UNASSIGNED_TARGETS = query(
+    STANDARD_CUT,
+    f"""left_out AS MATERIALIZED (
+    SELECT id, geo,
+           CASE WHEN {_GEOCODED} THEN 'position' WHEN quadkey IS NOT NULL THEN 'key' END
+               AS located_by,
+           if(located_by = 'position', address_latitude, {tile_lat("quadkey")}) AS lat,
+           if(located_by = 'position', address_longitude, {tile_lon("quadkey")}) AS lon
+    FROM lists WHERE geo IS NOT NULL AND turf IS NULL)""",
+    f"""found AS (
+    SELECT a.id, b.id AS neighbor_id, turf, {metres("a", "b")} AS distance_m
+    FROM left_out a JOIN members b USING (geo) WHERE located_by IS NOT NULL AND {_GEOCODED}
+    QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY {metres("a", "b")}, b.id) = 1)""",
+    "SELECT * EXCLUDE (lat, lon) FROM left_out LEFT JOIN found USING (id)",
+)
+
 TURF_CENTROIDS = query(STANDARD_CUT, _CENTROIDS, "FROM centroids")
 
 REASSIGN_BY_CENTROID = query(

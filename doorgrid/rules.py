@@ -81,6 +81,11 @@ class TurfRules:
         """With a threshold per zoom, a tile can split although its ancestor does not."""
         return isinstance(self.split_at, Mapping)
 
+    def require_free_moves(self, method: str) -> None:
+        """Refuse limits on moves for a repair method that would not honor them."""
+        if self.barriers or self.candidate_filter or self.max_move_m is not None:
+            raise ValueError(f"{method} supports no barriers, candidate filter or distance limit")
+
     def setting(self, name: str) -> str:
         """SQL for a numeric setting: its column or its value."""
         return name if name in self.per_row else str(getattr(self, name))

@@ -12,6 +12,10 @@ SETTINGS = {
     # Joins of targets to their tile or turf count on these to split a hot tile.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tables of tiles are few bytes but much work per row, so keep even small ones on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Spark renders the plan as text after every adaptive step; the short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # One cut compiles more classes than the default cache holds, and streams repeat the cut.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression slows planning noticeably.

@@ -1,4 +1,7 @@
-"""Files for people and tools outside Spark: CSV walk lists and a GeoJSON map."""
+"""Files for people and tools outside Spark: CSV walk lists and a GeoJSON map.
+
+Each export owns one subfolder of the output location and replaces nothing but that.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,9 @@ from pyspark.sql import functions as F
 
 from doorgrid.columns import FINAL, FINAL_LIST, LAT, LON
 
+WALK_LISTS = "walk_lists"
+TURF_MAP = "turf_map"
+
 WALK_LIST_SCHEMA = {
     "id": "bigint",
     "geo": "string",
@@ -21,7 +27,7 @@ WALK_LIST_SCHEMA = {
     LAT: "double",
     LON: "double",
 }
-LISTS_PER_FILE = 2000
+LISTS_PER_FILE = 500
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field, and empty text is "".
 _CSV_DIALECT = {
@@ -40,8 +46,8 @@ def _geo_folder() -> Column:
     return F.expr(f"concat({readable}, '-', left(sha2(geo, 256), 16))")
 
 
-def write_walk_lists(lists: DataFrame, path: str, lists_per_file: int = LISTS_PER_FILE) -> None:
-    """Replace the export at ``path`` with one folder of CSV files per geo.
+def write_walk_lists(lists: DataFrame, output: str, lists_per_file: int = LISTS_PER_FILE) -> None:
+    """Replace the exported lists with one folder of CSV files per geo.
 
     A large geo is spread over several files by list number; no list is ever divided.
     """
@@ -53,19 +59,19 @@ def write_walk_lists(lists: DataFrame, path: str, lists_per_file: int = LISTS_PE
         .sortWithinPartitions("geo_folder", F.expr(rank), "address", "id")
         .write.options(**_CSV_DIALECT, partitionOverwriteMode="static", maxRecordsPerFile=0)
         .partitionBy("geo_folder")
-        .csv(path, mode="overwrite")
+        .csv(f"{output}/{WALK_LISTS}", mode="overwrite")
     )
 
 
-def read_walk_lists(spark: SparkSession, path: str) -> DataFrame:
+def read_walk_lists(spark: SparkSession, output: str) -> DataFrame:
     """Read an export back with every value as it was written."""
     schema = ", ".join(f"{name} {kind}" for name, kind in WALK_LIST_SCHEMA.items())
     # With the default marker, "", quoted empty text would be read as null too.
     unused_marker = uuid.uuid4().hex
     reader = spark.read.schema(schema).options(**_CSV_DIALECT, recursiveFileLookup=True)
-    return reader.csv(path, multiLine=True, nullValue=unused_marker)
+    return reader.csv(f"{output}/{WALK_LISTS}", multiLine=True, nullValue=unused_marker)
 
 
-def write_features(outlines: DataFrame, path: str) -> None:
-    """Replace the export at ``path`` with text files of one GeoJSON ``feature`` per line."""
-    outlines.select("feature").write.mode("overwrite").text(path)
+def write_features(outlines: DataFrame, output: str) -> None:
+    """Replace the exported map with text files of one GeoJSON ``feature`` per line."""
+    outlines.select("feature").write.mode("overwrite").text(f"{output}/{TURF_MAP}")

@@ -33,13 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @lru_cache(maxsize=8)
-def _scratch(spark: SparkSession) -> Folder:
-    return Folder(spark, Folder(spark, shared_folder(spark)).temporary_child("doorgrid"))
+def _own_subfolder(spark: SparkSession, shared: str) -> Folder:
+    return Folder(spark, Folder(spark, shared).temporary_child("doorgrid"))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder that lasts until the application ends."""
-    folder = _scratch(spark)
+    folder = _own_subfolder(spark, shared_folder(spark))
     return folder.child(folder.new_name(purpose))
 
 
@@ -62,7 +62,7 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows now and return a scan of them, in their own session or in ``spark``."""
     spark = spark or rows.sparkSession
-    folder = _scratch(spark)
+    folder = _own_subfolder(spark, shared_folder(spark))
     name = folder.new_name("table")
     if (tables := _scoped_tables.get()) is not None:
         tables.append((folder, name))

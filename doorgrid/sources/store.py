@@ -52,9 +52,10 @@ class TableStore:
         self.spark = spark
         self._max_layers = max_layers
         self._folder = Folder(spark, location or scratch_path(spark, "output"))
+        self.location = self._folder.path
 
     def path(self, name: str) -> str:
-        """A place beside the tables, for exports, models and stream checkpoints."""
+        """A place beside the tables, for models and stream checkpoints."""
         return self._folder.child(name)
 
     def exists(self, name: str) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from doorgrid.sources.scratch import materialize, scratch_scope
 from doorgrid.sources.store import TableStore
-from doorgrid.sources.tables import SCHEMAS, read_path
+from doorgrid.sources.tables import SCHEMAS, files_signature, read_path
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
@@ -25,9 +25,11 @@ def read_feed(store: TableStore, path: str, name: str, batches: int = BATCHES) -
     table = read_path(store.spark, path, name)
     files = table.inputFiles()
     if len(files) == 1 and files[0].rsplit("/", 1)[-1] == path.rsplit("/", 1)[-1]:
-        deliveries = f"{name}_deliveries"
+        deliveries, signature = f"{name}_deliveries", files_signature(store.spark, [path])
         if not store.exists(deliveries):
-            store.replace(deliveries, table.repartitionByRange(batches, "received_at"))
+            store.replace(deliveries, table.repartitionByRange(batches, "received_at"), signature)
+        elif store.stamp(deliveries) != signature:
+            raise ValueError(f"{path} changed since it was replayed; a growing feed needs a folder")
         path = store.data_folder(deliveries)
     per_batch = min(max(1, len(files) // batches), MAX_FILES_PER_BATCH)
     reader = store.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)

@@ -19,6 +19,7 @@ from doorgrid.columns import (
 )
 from doorgrid.functions.tiles import quadkey
 from doorgrid.operators import density, reassign
+from doorgrid.operators.changes import add_and_remove
 from doorgrid.operators.cut import ship_lists, turf_alternatives
 from doorgrid.operators.lists import number_turfs
 from tests.support import POINT_SCHEMA, assert_same_rows, by_id, frame, key_of, points, rows
@@ -150,6 +151,15 @@ def test_row_order_partitioning_and_other_geos_do_not_matter(spark, cluster_like
     assert_same_rows(rows(together.where("geo = 'A'")), rows(alone))
 
 
+def test_turfs_follow_additions_and_removals(spark):
+    before = points(spark, [row[:4] for row in WORKED_EXAMPLE], zoom=11)
+    additions = points(spark, [(10, "A", 40.9, -74.16), (15, "A", 40.84, -74.15)], zoom=11)
+    after = add_and_remove(before, additions, frame(spark, "id long", [(1,), (2,), (10,), (99,)]))
+    zooms = by_id(density.assign_turfs(after.where("geo = 'A'"), SMALL_RULES), "size")
+    thinned, crowded = dict.fromkeys([3, 4, 5, 6, 7, 11], "10"), dict.fromkeys([8, 9, 10, 15], "11")
+    assert zooms == {**thinned, **crowded, 13: "09"}
+
+
 def test_known_totals_for_orders_scattered_over_nested_squares(spark, folders):
     """Each order stands at a made-up position, hashed from its key."""
     tables = {

@@ -145,6 +145,7 @@ def test_balancing_keeps_good_turfs_and_tops_up_a_short_one(spark):
     turfs = grouped(rows(balance_turfs(points(spark, located))), "turf").values()
     assert sorted(len(turf) for turf in turfs) == [5, 29, 30, 30]
     assert sorted(len(grouped(turf, "tile_turf")) for turf in turfs) == [1, 1, 1, 2]
+    assert [len(turf) for turf in turfs for member in turf if member["traded"]] == [5]
 
 
 def test_balancing_a_geo_in_several_sections_loses_nobody(cluster_like):

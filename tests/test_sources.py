@@ -122,4 +122,4 @@ def test_walk_lists_stay_together_and_replace_the_earlier_export(cluster_like, t
     files = rows(placed.distinct())
     assert len(files) == 7 * len(geos) and len(grouped(files, "file")) > len(geos)
     assert len({(row["geo"], Path(row["file"]).parent) for row in files}) == len(geos)
-    assert len({path.name.lower() for path in tmp_path.iterdir() if path.is_dir()}) == len(geos)
+    assert len({path.name.lower() for path in tmp_path.glob("walk_lists/*/")}) == len(geos)
