@@ -15,14 +15,14 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """Label each ``node`` of the edges ``a, b`` with its ``component``, the lowest node in it.
 
     Sorting by key puts neighboring tiles into the same Arrow batch, whose size Spark bounds. Each
-    batch is contracted on its own; nodes seen in several batches then link the batches' components
+    batch is collapsed on its own; nodes seen in several batches then link the batches' components
     into a far smaller graph, which is solved the same way. Long chains therefore need few passes,
     and no task ever holds a whole component.
     """
     ordered = edges.selectExpr(*scope, "least(a, b) AS node", "greatest(a, b) AS component")
     schema = ordered.withColumn("opens_batch", F.lit(False)).schema
     labels, measured = materialize_measured(
-        ordered.orderBy(*ordered.columns).mapInArrow(_contract_batches, schema),
+        ordered.orderBy(*ordered.columns).mapInArrow(_collapse_batches, schema),
         batches="count_if(opens_batch)",
     )
     labels = labels.drop("opens_batch")
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return materialize(joined.selectExpr(*node, "coalesce(component, a) AS component"))
 
 
-def _contract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find within each batch of ``(*scope, a, b)`` rows."""
     for batch in batches:
         parent: dict[tuple, tuple] = {}

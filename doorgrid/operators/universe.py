@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, IntegralType
+from pyspark.sql.types import AtomicType, IntegralType, StructField
 
 from doorgrid.columns import LAT, LON
 from doorgrid.functions.tiles import DEEPEST_ZOOM, is_malformed, usable_key
@@ -20,28 +20,26 @@ TARGET_COLUMNS = ("id", "first_name", "last_name", *ADDRESS_COLUMNS)
 UNIVERSE_COLUMNS = ("id", "name", "geo", *ADDRESS_COLUMNS, "quadkey")
 
 
-def _row_digest(rows: DataFrame) -> Column:
-    """A 64-bit digest of a whole row. The hash skips nulls, so they are spelled out for it."""
-    parts = []
-    for field in rows.schema:
-        name = f"`{field.name}`"
-        if isinstance(field.dataType, AtomicType):
-            parts += [f"isnull({name})", name]
-        elif isinstance(getattr(field.dataType, "elementType", None), IntegralType):
-            parts += [f"isnull({name})", f"string({name})"]
-        else:
-            parts += [f"isnull({name})", f"to_json({name})"]
-    return F.expr(f"xxhash64({', '.join(parts)})")
+def _hashable(field: StructField) -> str:
+    """SQL for what a hash must see of a column. It skips nulls at any depth unless spelled out."""
+    name = f"`{field.name}`"
+    if isinstance(field.dataType, AtomicType):
+        return f"isnull({name}), {name}"
+    # A list of integers reads unambiguously as plain text, which is cheaper than JSON.
+    of_integers = isinstance(getattr(field.dataType, "elementType", None), IntegralType)
+    return f"isnull({name}), {'string' if of_integers else 'to_json'}({name})"
 
 
 def resolve_targets(targets: DataFrame) -> DataFrame:
     """One row per id; ``conflicting`` marks the ids whose rows are not all equal.
 
     Comparing digests lets copies collapse before the shuffle, and keeps the columns that a job
-    does not use out of it.
+    does not use out of it. Only rows of one id are compared, so the chance to overlook a conflict
+    is 2 ** -64 however large the table is.
     """
     values = [F.expr(f"first(`{c}`) AS `{c}`") for c in targets.columns if c != "id"]
-    digested = targets.withColumn("_digest", _row_digest(targets))
+    digest = f"xxhash64({', '.join(map(_hashable, targets.schema))})"
+    digested = targets.selectExpr("*", f"{digest} AS _digest")
     conflicting = F.expr("min(_digest) != max(_digest) AS conflicting")
     return digested.groupBy("id").agg(*values, conflicting)
 

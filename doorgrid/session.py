@@ -12,6 +12,8 @@ SETTINGS = {
     # Joins of targets to their tile or turf count on these to split a hot tile.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A join whose smaller side is measured to fit in memory per task then skips both sorts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Tables of tiles are few bytes but much work per row, so keep even small ones on all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Spark renders the plan as text after every adaptive step; the short form is much cheaper.

@@ -24,18 +24,26 @@ def read_feed(store: TableStore, path: str, name: str, batches: int = BATCHES) -
     """
     table = read_path(store.spark, path, name)
     files = table.inputFiles()
-    if len(files) == 1 and files[0].rsplit("/", 1)[-1] == path.rsplit("/", 1)[-1]:
-        deliveries, signature = f"{name}_deliveries", files_signature(store.spark, [path])
-        if not store.exists(deliveries):
-            store.replace(deliveries, table.repartitionByRange(batches, "received_at"), signature)
-        elif store.stamp(deliveries) != signature:
-            raise ValueError(f"{path} changed since it was replayed; a growing feed needs a folder")
+    if [file.rsplit("/", 1)[-1] for file in files] == [path.rsplit("/", 1)[-1]]:
+        deliveries = f"{name}_deliveries"
+        files = _replay(store, deliveries, table, path, batches).inputFiles()
         path = store.data_folder(deliveries)
     per_batch = min(max(1, len(files) // batches), MAX_FILES_PER_BATCH)
     reader = store.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
 
 
+def _replay(store: TableStore, name: str, table: DataFrame, path: str, batches: int) -> DataFrame:
+    signature = files_signature(store.spark, [path])
+    if not store.exists(name):
+        files = batches * max(1, store.spark.sparkContext.defaultParallelism // batches)
+        by_arrival = table.repartitionByRange(files, "received_at", table.columns[0])
+        return store.replace(name, by_arrival, signature)
+    if store.stamp(name) != signature:
+        raise ValueError(f"{path} changed since it was replayed; a growing feed needs a folder")
+    return store.read(name)
+
+
 def for_each_batch(
     stream: DataFrame, store: TableStore, job: str, handle: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from itertools import chain
 from pathlib import Path
 
 import pytest
@@ -20,6 +21,7 @@ from doorgrid.plans import (
     reporting,
 )
 from doorgrid.streaming import field, targets
+from doorgrid.streaming.feeds import catch_up, for_each_batch, read_feed
 from tests.support import assert_same_rows, grouped, rows, sql_rows, write_table
 
 
@@ -75,6 +77,20 @@ def test_a_stream_that_dies_resumes(spark, folders, tmp_path, monkeypatch, name,
     assert_same_rows(rows(job(spark, site.data_dir, site.output)), sql_rows(folders["odd"], sql))
 
 
+def test_a_single_file_is_replayed_once_in_several_batches(spark, folders, tmp_path):
+    path = shutil.copyfile(f"{folders['tiny']}/door_knocks.parquet", tmp_path / "knocks.parquet")
+    store, batches = TableStore(spark, str(tmp_path / "output")), []
+    for _ in range(2):
+        feed = read_feed(store, str(path), "door_knocks")
+        catch_up(for_each_batch(feed, store, "copy", lambda batch, _: batches.append(rows(batch))))
+    assert len(batches) == 3 and all(batches)
+    assert_same_rows(chain(*batches), sql_rows(folders["tiny"], "FROM door_knocks"))
+
+    shutil.copyfile(f"{folders['sample']}/door_knocks.parquet", path)
+    with pytest.raises(ValueError, match="changed since it was replayed"):
+        read_feed(store, str(path), "door_knocks")
+
+
 def test_changes_merge_the_same_newest_first_and_twice(spark, folders, tmp_path):
     site = Instalments(folders["odd"], tmp_path, "target_changes", order="changed_at DESC")
     for share in (0.5, 1, 1):
