@@ -29,6 +29,8 @@ PRIOR_STRENGTH = 8.0
 HASHED_FEATURES = 2**16
 # Passes over the examples. Further ones only refine the weights of the smallest towns.
 MAX_PASSES = 30
+# Every pass starts its tasks anew, which costs more than the work if they are smaller than this.
+EXAMPLES_PER_TASK = 50_000
 
 
 def _person_features(year: int) -> dict[str, Column]:
@@ -84,13 +86,15 @@ def fit_classifier(training: DataFrame, features: Sequence[str], label: str) ->
     prior = training.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label")
     examples = training.selectExpr(*features, f"double({label}) AS label")
     examples = examples.unionByName(prior, allowMissingColumns=True)
+    count = examples.count()
     hasher = FeatureHasher(
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     )
     regression = LogisticRegression(
-        regParam=PRIOR_STRENGTH / examples.count(), standardization=False, maxIter=MAX_PASSES
+        regParam=PRIOR_STRENGTH / count, standardization=False, maxIter=MAX_PASSES
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    tasks = count // EXAMPLES_PER_TASK + 1
+    return Pipeline(stages=[hasher, regression]).fit(examples.coalesce(tasks))
 
 
 def with_chance(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -3,8 +3,11 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import permutations
 
 import pytest
+from hypothesis import Phase, given, settings
+from hypothesis import strategies as st
 
 from doorgrid import Cut, TurfRules
 from doorgrid.columns import (
@@ -22,7 +25,16 @@ from doorgrid.operators import density, reassign
 from doorgrid.operators.changes import add_and_remove
 from doorgrid.operators.cut import ship_lists, turf_alternatives
 from doorgrid.operators.lists import number_turfs
-from tests.support import POINT_SCHEMA, assert_same_rows, by_id, frame, key_of, points, rows
+from tests.support import (
+    POINT_SCHEMA,
+    assert_same_rows,
+    by_id,
+    frame,
+    grouped,
+    key_of,
+    points,
+    rows,
+)
 
 ROOT = "032010110"
 SMALL_RULES = TurfRules(max_zoom=11, split_at=3, small_below=2, target_min=2, target_max=3)
@@ -87,7 +99,7 @@ def test_centroids_can_send_a_mover_elsewhere(example):
 
 
 @pytest.mark.parametrize(
-    ("settings", "turfs"),
+    ("changed", "turfs"),
     [
         ({"on_no_neighbor": "keep"}, ["02", "1", ""]),
         ({"max_move_m": 11_403}, ["02", None, None]),
@@ -95,8 +107,8 @@ def test_centroids_can_send_a_mover_elsewhere(example):
         ({"candidate_filter": "id NOT IN (6, 7)"}, ["1", "1", None]),
     ],
 )
-def test_settings_of_the_repair(example, settings, turfs):
-    reassigned = reassign.reassign_small_turfs(example.assigned, replace(SMALL_RULES, **settings))
+def test_settings_of_the_repair(example, changed, turfs):
+    reassigned = reassign.reassign_small_turfs(example.assigned, replace(SMALL_RULES, **changed))
     assert final_turfs(reassigned, 5, 11, 12) == turfs
 
 
@@ -151,6 +163,31 @@ def test_row_order_partitioning_and_other_geos_do_not_matter(spark, cluster_like
     assert_same_rows(rows(together.where("geo = 'A'")), rows(alone))
 
 
+_TARGET = st.tuples(
+    st.sampled_from(["A", "A", "B", None]),
+    st.none() | st.floats(40.5, 40.9),
+    st.floats(-74.5, -73.9),
+)
+
+
+@settings(max_examples=4, deadline=None, database=None, phases=[Phase.generate])
+@given(st.lists(_TARGET, min_size=80, max_size=150), st.integers(2, 6))
+def test_laws_of_a_cut(spark, targets, split_at):
+    rules = TurfRules(split_at=split_at, small_below=2, target_min=2, target_max=8)
+    cut = Cut(points(spark, [(number, *target) for number, target in enumerate(targets)]), rules)
+    result = rows(cut.reassigned)
+    assert sorted(row["id"] for row in result) == list(range(len(targets)))
+    for members in grouped((r for r in result if r["geo"] and r["quadkey"]), "geo").values():
+        sizes = Counter(member[INITIAL] for member in members)
+        assert not any(a.startswith(b) for a, b in permutations(sizes, 2))
+        assert all(n <= 4 * (split_at - 1) for turf, n in sizes.items() if len(turf) < 14)
+        receivers = {turf for turf, n in sizes.items() if 2 <= n <= 8} or {None}
+        for member in members:
+            assert member["quadkey"].startswith(member[INITIAL])
+            stays = sizes[member[INITIAL]] >= 2
+            assert member[FINAL] in ({member[INITIAL]} if stays else receivers)
+
+
 def test_turfs_follow_additions_and_removals(spark):
     before = points(spark, [row[:4] for row in WORKED_EXAMPLE], zoom=11)
     additions = points(spark, [(10, "A", 40.9, -74.16), (15, "A", 40.84, -74.15)], zoom=11)
@@ -187,7 +224,7 @@ def test_known_totals_for_orders_scattered_over_nested_squares(spark, folders):
 
 
 @pytest.mark.parametrize(
-    "settings",
+    "faulty",
     [
         {"min_zoom": 0},
         {"min_zoom": 15},
@@ -201,6 +238,6 @@ def test_known_totals_for_orders_scattered_over_nested_squares(spark, folders):
         {"per_row": ("geo",)},
     ],
 )
-def test_inconsistent_settings_are_refused(settings):
+def test_inconsistent_settings_are_refused(faulty):
     with pytest.raises(ValueError):
-        TurfRules(**settings)
+        TurfRules(**faulty)

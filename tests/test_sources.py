@@ -1,6 +1,7 @@
 """The table store, scratch tables, input checks and exports."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -85,6 +86,14 @@ def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert all(path.exists() for path in outside) and not any(path.exists() for path in inside)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch"}, sparkContext=context)
+    assert shared_folder(named) == "hdfs:///scratch"
+
+
 def test_a_missing_input_column_is_refused(spark, tmp_path):
     spark.range(1).write.parquet(table_path(tmp_path, "person_quadkeys"))
     with pytest.raises(ValueError, match="person_quadkeys lacks columns: quadkey"):
