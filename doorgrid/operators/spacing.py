@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import count
 
@@ -16,7 +17,7 @@ from doorgrid.operators.ranking import rank_turfs
 from doorgrid.rules import DEFAULT_RULES
 from doorgrid.sources.scratch import materialize_measured
 
-# A block is 2 ** 8 finest tiles wide, so one task never settles more than 65,536 sites at once.
+# A block is 2 ** 8 finest tiles wide, so a task never remembers more than 65,536 sites.
 BLOCK_BITS = 8
 
 _SETTLED = pa.schema(
@@ -62,9 +63,13 @@ def spaced_sites(
 
     accepted = []
     for attempt in count():
-        blocks = pending.groupBy("geo", *_block_of_site(max_zoom, block_bits, attempt))
+        in_order = (
+            pending.withColumn("block", _block_of_site(max_zoom, block_bits, attempt))
+            .repartition("block")
+            .sortWithinPartitions("block", F.desc("density"), "turf")
+        )
         settled, measured = materialize_measured(
-            blocks.applyInArrow(_settle_block, from_arrow_schema(_SETTLED)),
+            in_order.mapInArrow(_settle_blocks, from_arrow_schema(_SETTLED)),
             waiting="count_if(accepted IS NULL)",
         )
         accepted.append(settled.where("accepted").select("geo", "turf", "density"))
@@ -75,25 +80,29 @@ def spaced_sites(
     return ranked.withColumnRenamed("rank", "pick")
 
 
-def _block_of_site(max_zoom: int, block_bits: int, attempt: int) -> list[Column]:
-    """Block column and row. Each attempt moves the block borders by about 3/8 of a block."""
+def _block_of_site(max_zoom: int, block_bits: int, attempt: int) -> Column:
+    """Geo, column and row of a block. Each attempt moves the borders by about 3/8 of a block."""
     corner = f"rpad(turf, {max_zoom}, '0')"
     shift = (attempt + 1) * (3 * 2**block_bits // 8 | 1)
-    return [F.shiftright(axis(corner) + shift, block_bits) for axis in (tile_x, tile_y)]
-
-
-def _settle_block(block: pa.Table) -> pa.Table:
-    """Decide a block's sites in order; ``accepted`` stays null while a rival is undecided."""
-    sites = block.sort_by([("density", "descending"), ("turf", "ascending")]).to_pylist()
-    decided: dict[str, bool] = {}
-    for site in sites:
-        undecided = [rival for rival in site["rivals"] if rival not in decided]
-        if site["blocked"] or any(decided.get(rival) for rival in site["rivals"]):
-            decided[site["turf"]], undecided = False, []
-        elif not undecided:
-            decided[site["turf"]] = True
-        site.update(rivals=undecided, accepted=decided.get(site["turf"]))
-    return pa.Table.from_pylist(sites, _SETTLED)
+    column, row = (F.shiftright(axis(corner) + shift, block_bits) for axis in (tile_x, tile_y))
+    return F.struct("geo", column, row)
+
+
+def _settle_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide each block's sites in order; ``accepted`` stays null while a rival is undecided."""
+    block, decided = None, {}
+    for batch in batches:
+        sites = batch.to_pylist()
+        for site in sites:
+            if site["block"] != block:
+                block, decided = site["block"], {}
+            undecided = [rival for rival in site["rivals"] if rival not in decided]
+            if site["blocked"] or any(decided.get(rival) for rival in site["rivals"]):
+                decided[site["turf"]], undecided = False, []
+            elif not undecided:
+                decided[site["turf"]] = True
+            site.update(rivals=undecided, accepted=decided.get(site["turf"]))
+        yield pa.RecordBatch.from_pylist(sites, _SETTLED)
 
 
 def _hear_from_other_blocks(settled: DataFrame) -> DataFrame:

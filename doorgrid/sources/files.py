@@ -20,6 +20,10 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and authority, valid from any working directory."""
+        return self._fs.makeQualified(self._to_path(path)).toString()
+
     def names(self, subfolder: str) -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         path = self._to_path(self.child(subfolder))

@@ -86,7 +86,7 @@ class TableStore:
 
     def expose(self, name: str, view: str) -> None:
         """Point a catalog view at the current version, so that SQL users can query it by name."""
-        files = self.data_folder(name).replace("`", "``")
+        files = self._folder.absolute(self.data_folder(name)).replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
 
     def replace(self, name: str, rows: DataFrame, stamp: Any = None) -> DataFrame:
