@@ -7,8 +7,8 @@ in any order leads to the same matching. Each pass finds them in the way that su
 a group:
 
 * large on both sides: two nearest-neighbor joins across the cluster, which settle the bulk;
-* few on one side: those few go to one task with their nearest counterparts, where the long queues
-  that would take the joins many passes are worked off;
+* few positions on one side: those go to one task with their nearest counterparts, which works off
+  the long queues and stacked addresses that would take the joins many passes;
 * small: all of it is finished in one task.
 """
 
@@ -30,8 +30,8 @@ from doorgrid.sources.scratch import materialize
 
 # About the most rows of a group that one task works on.
 TASK_ROWS = 30_000
-# How many counterparts each of the few is given to choose from in one pass, at least and at most.
-SHORTLIST_LENGTHS = (8, 512)
+# How many counterparts each of few positions may choose from in one pass, at least and at most.
+SHORTLIST_LENGTHS = (8, 8192)
 # How many seekers a place can take in one pass of joins. Others wait for the next pass.
 INTAKE_PER_PASS = 8
 
@@ -78,15 +78,18 @@ def match_nearest_first(
 def _open_groups(parties: DataFrame, within: list[str], task_rows: int) -> DataFrame:
     """The groups that still have both sides, with their ``shape`` and the shortlist they afford."""
     shortest, longest = SHORTLIST_LENGTHS
-    counts = parties.groupBy(*within).agg(
-        F.expr("count(seeker) AS seekers"), F.expr("count(place) AS points")
+    spots = parties.groupBy(*within, "lat", "lon", F.expr("isnull(place) AS seeking")).count()
+    counts = spots.groupBy(*within).agg(
+        F.expr("sum(count) AS parties"),
+        F.expr("count_if(seeking) AS seekers"),
+        F.expr("count_if(NOT seeking) AS places"),
     )
-    return counts.where("seekers > 0 AND points > 0").selectExpr(
+    return counts.where("seekers > 0 AND places > 0").selectExpr(
         *within,
-        f"least({task_rows} DIV least(seekers, points), {longest}) AS shortlist",
-        f"""CASE WHEN seekers + points <= {task_rows} THEN 'small'
+        f"least({task_rows} DIV least(seekers, places), {longest}) AS shortlist",
+        f"""CASE WHEN parties <= {task_rows} THEN 'small'
                  WHEN shortlist < {shortest} THEN 'large'
-                 WHEN seekers <= points THEN 'few_seekers'
+                 WHEN seekers <= places THEN 'few_seekers'
                  ELSE 'few_places' END AS shape""",
     )
 
@@ -97,9 +100,9 @@ def _certain_pairs(parties: DataFrame, within: list[str], shape: str, shortlist:
     if shape == "large":
         return _pair_by_joins(seekers, points, within)
     if shape == "few_seekers":
-        parties = _shortlist(seekers, points, "place", within, shortlist)
+        parties = _shortlist(seekers, "seeker", points, "place", within, shortlist)
     elif shape == "few_places":
-        parties = _shortlist(points, seekers, "seeker", within, shortlist)
+        parties = _shortlist(points, "place", seekers, "seeker", within, shortlist)
     return _pair_in_tasks(parties, within)
 
 
@@ -118,19 +121,30 @@ def _pair_by_joins(seekers: DataFrame, points: DataFrame, within: list[str]) ->
     return choices.join(front.where("rank <= room"), [*place, "seeker"], "left_semi")
 
 
-def _shortlist(few: DataFrame, many: DataFrame, name: str, within: list[str], k: int) -> DataFrame:
-    """All of the few, and those of the many that are among the ``k`` nearest of any of them.
+def _shortlist(
+    few: DataFrame, own: str, many: DataFrame, other: str, within: list[str], k: int
+) -> DataFrame:
+    """The first ``k`` parties on each of few positions, and the ``k`` nearest of the other side.
 
-    ``last_<name>`` ends a list that was cut short. While that one is open, nobody left out of the
-    list can be the best choice.
+    ``last_<other>`` ends a position's list. While that one is open, nobody left out of the list can
+    be the best choice. The k-th party of a stack ``waits``: it stands in for those behind it.
     """
-    offered = many.selectExpr(*within, f"{name} AS listed", "lat", "lon")
+    spot = ["lat", "lon", *within]
+    offered = many.selectExpr(*spot, f"{other} AS listed")
     index = PointIndex(offered, within, ["listed"], k)
-    lists = materialize(index.nearest(few, few.columns))
-    last = F.expr(f"max(if(rank = {k}, listed, NULL)) AS last_{name}")
-    ends = lists.groupBy(*few.columns).agg(last)
-    listed = many.join(lists.withColumnRenamed("listed", name), [*within, name], "left_semi")
-    return ends.unionByName(listed, allowMissingColumns=True)
+    lists = materialize(index.nearest(few.select(*spot).distinct(), spot))
+    ends = lists.where(f"rank = {k}").selectExpr(*spot, f"listed AS last_{other}")
+    listed = many.join(lists.withColumnRenamed("listed", other), [*within, other], "left_semi")
+
+    front = first_rows(few, spot, [own], k)
+    stand_ins = front.where(f"rank = {k}").selectExpr(*spot, f"{own} AS stand_in")
+    admitted = (
+        few.join(front, [*within, own], "left_semi")
+        .join(ends, spot, "left")
+        .join(stand_ins, spot, "left")
+        .withColumn("waits", F.expr(f"{own} >= stand_in"))
+    )
+    return admitted.unionByName(listed, allowMissingColumns=True)
 
 
 def _without(parties: DataFrame, matched: DataFrame, within: list[str]) -> DataFrame:
@@ -164,6 +178,9 @@ class _Side:
 
     def __init__(self, rows: pa.Table, others: pa.Table, other_name: str) -> None:
         self.vectors = np.array([rows[axis] for axis in "xyz"])
+        self.waits = np.zeros(len(rows), dtype=bool)
+        if "waits" in rows.column_names:
+            self.waits = np.array(rows["waits"].fill_null(False))
         self._list_ends = np.full(len(rows), -1)
         if f"last_{other_name}" in rows.column_names:
             ends = pc.index_in(rows[f"last_{other_name}"], others[other_name].combine_chunks())
@@ -175,6 +192,10 @@ class _Side:
         chords = ((x - a) ** 2 + (y - b) ** 2 + (z - c) ** 2 for a, b, c in origins.T)
         return int(reduce(np.minimum, chords).argmin())
 
+    def use_up(self, rows: slice) -> None:
+        """Take rows out of the search, except those that stand in for others."""
+        self.vectors[:, rows] = np.where(self.waits[rows], self.vectors[:, rows], np.inf)
+
     def sees_its_best(self, rows: slice, other: _Side) -> bool:
         """Whether the best choice of these rows is surely among the other side's rows here."""
         ends = self._list_ends[rows]
@@ -186,34 +207,34 @@ def _follow_chains(seeker_table: pa.Table, point_table: pa.Table) -> list[tuple[
 
     From any seeker, step to its nearest place, from there to that place's nearest seeker, and so
     on. Distances only fall, so the walk ends at two who choose each other. If either of them has
-    run out of its shortlist, the seekers of that walk are left for the next pass.
+    run out of its shortlist, or the walk meets one who waits, it is left for the next pass.
     """
     seekers = _Side(seeker_table, point_table, "place")
     points = _Side(point_table, seeker_table, "seeker")
     _, starts, place_of = np.unique(point_table["place"], return_index=True, return_inverse=True)
     spans = [slice(*ends) for ends in zip(starts, [*starts[1:], len(place_of)])]
     room = np.array(point_table["room"])[starts]
-    untried = np.ones(len(seeker_table), dtype=bool)
+    untried = ~seekers.waits
     chain, pairs = [], []
     while room.any() and untried.any():
         chain = chain or [int(untried.argmax())]
         seeker = slice(chain[-1], chain[-1] + 1)
         point = points.nearest_to(seekers.vectors[:, seeker])
         place = spans[place_of[point]]
-        favorite = seekers.nearest_to(points.vectors[:, place])
-        mutual = favorite == chain[-1]
-        if not mutual and untried[favorite]:
+        favorite = None if points.waits[point] else seekers.nearest_to(points.vectors[:, place])
+        if favorite not in (None, chain[-1]) and untried[favorite]:
             chain.append(favorite)
         elif (
-            mutual
+            favorite == chain[-1]
             and seekers.sees_its_best(seeker, points)
             and points.sees_its_best(place, seekers)
         ):
             pairs.append((chain.pop(), point))
-            untried[seeker], seekers.vectors[:, seeker] = False, np.inf
+            untried[seeker] = False
+            seekers.use_up(seeker)
             room[place_of[point]] -= 1
             if not room[place_of[point]]:
-                points.vectors[:, place] = np.inf
+                points.use_up(place)
         else:
             untried[chain], chain = False, []
     return pairs

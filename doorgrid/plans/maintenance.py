@@ -57,10 +57,11 @@ def returf_changed_geos(spark: SparkSession, data_dir: str, output: str | None =
     return live.lists().select("id", "geo", FINAL, FINAL_COUNT, FINAL_LIST, "rewritten")
 
 
-def _before_and_after(spark: SparkSession, data_dir: str) -> Cut:
+def _before_and_after(spark: SparkSession, data_dir: str, first_run: int = 0) -> Cut:
     """One cut of two universes: run 0 without the change feed and run 1 with it."""
+    targets = read_keyed_targets(spark, data_dir)
     feed = read_table(spark, data_dir, "target_changes").withColumn("run", F.lit(1))
-    return Cut(changes.universes_by_run(read_keyed_targets(spark, data_dir), feed, 0, 1), BY_RUN)
+    return Cut(changes.universes_by_run(targets, feed, first_run, last_run=1), BY_RUN)
 
 
 def returf_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +86,10 @@ def stable_list_numbers(spark: SparkSession, data_dir: str, output: str | None =
     store = TableStore(spark, output)
     signature = _signature(spark, data_dir, "targets", "person_quadkeys", "target_changes")
     if store.stamp(LABEL_REGISTER) != signature:
-        cut = _before_and_after(spark, data_dir)
+        started = store.exists(LABEL_REGISTER)
+        cut = _before_and_after(spark, data_dir, first_run=1 if started else 0)
         members = cut.members.select("run", "id", "geo", "turf")
-        if not store.exists(LABEL_REGISTER):
+        if not started:
             register = lineage.start_register(cut.turfs.where("run = 0"))
             _store_register(store, register, members.where("run = 0"), None)
         recorded = store.read(_members_of(store.version(LABEL_REGISTER)))

@@ -54,7 +54,8 @@ def test_matching_is_the_same_whatever_the_shape_of_a_group(spark, task_rows):
     rng = random.Random(4)
 
     def somewhere(geo, **names):
-        stacked = rng.random() < 0.15
+        side = "seekers" if "seeker" in names else "places"
+        stacked = rng.random() < (0.98 if geo == f"stacked {side}" else 0.15)
         lat = 50.0 if stacked else rng.gauss(50, 0.1)
         lon = 179.99 if stacked else rng.gauss(0, 0.1) % 360 - 180
         return {"geo": geo, "lat": lat, "lon": lon, **names}
@@ -63,6 +64,8 @@ def test_matching_is_the_same_whatever_the_shape_of_a_group(spark, task_rows):
         "large": (150, 40),
         "few seekers": (24, 200),
         "few places": (400, 12),
+        "stacked seekers": (260, 150),
+        "stacked places": (250, 300),
         "small": (9, 3),
     }
     seekers = [somewhere(geo, seeker=n) for geo, (count, _) in shapes.items() for n in range(count)]
