@@ -57,14 +57,15 @@ class QualityRules:
         max_repeat_percent: So does one with more of its words in repeated three-word windows.
         min_log_ratio: The least mean log-likelihood ratio per n-gram, in nats.
         buckets: How many buckets n-grams are hashed into. It fixes the size of the model.
-        prior: The trusted counts are smoothed towards the corpus with this many n-grams per bucket.
+        smoothing: Added to each bucket's trusted count, and to the count that the corpus would have
+            in as much text. Rare n-grams thus say little until there is enough trusted text.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.12
     buckets: int = 1 << 16
-    prior: float = 1.0
+    smoothing: float = 10.0
 
 
 def select_trusted(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -111,10 +112,9 @@ def apply_quality_rules(
 def bucket_log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Sequence[int]:
     """Per bucket, the log of its probability in trusted text over that in the whole corpus."""
     raw, target = (_bucket_counts(texts, rules) for texts in (docs, trusted))
-    raw_total, target_total = sum(raw.values()), sum(target.values())
-    prior, ratios = rules.prior * rules.buckets, [0] * rules.buckets
+    scale, ratios = sum(target.values()) / max(sum(raw.values()), 1), [0] * rules.buckets
     for bucket, count in raw.items():
-        ratio = (target.get(bucket, 0) * raw_total / count + prior) / (target_total + prior)
+        ratio = (target.get(bucket, 0) + rules.smoothing) / (count * scale + rules.smoothing)
         ratios[bucket] = round(math.log(ratio) * _UNITS_PER_NAT)
     return ratios
 
