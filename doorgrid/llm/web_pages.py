@@ -26,6 +26,7 @@ _UNSEEN = re.compile(
 )
 _TAG = re.compile(rf"<(/?)([A-Za-z][^\s/<>]*+)({_ATTRIBUTES})>")
 _TARGET = re.compile(r"""\s(?:href|src)\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]+)(?:;[^\n]*)?[ \r]*\n")
@@ -76,7 +77,7 @@ def read_page(response: Response) -> Page | None:
         text = body.decode(declared[1].decode() if declared else "utf-8", errors="replace")
     except (LookupError, UnicodeError):
         text = body.decode(errors="replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     return parse_html(text) if "html" in kind else Page(None, text, [])
 
 
@@ -96,7 +97,7 @@ def parse_html(markup: str) -> Page:
 
 
 def _plain(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    return " ".join(html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)).split())
 
 
 def _join_chunks(body: bytes) -> bytes:
