@@ -37,9 +37,9 @@ def create(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
 
 
 def open_stream(uri: str) -> pa.NativeFile:
-    """Open a file for reading, decompressing it if its name ends in ``.gz`` or ``.zst``."""
+    """Open a file to read its bytes as they are stored."""
     store, path = _locate(uri)
-    return store.open_input_stream(path)
+    return store.open_input_stream(path, compression=None, buffer_size=1 << 20)
 
 
 def publish_manifest(files: DataFrame, folder: str) -> None:

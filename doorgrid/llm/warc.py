@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import uuid
@@ -13,6 +14,7 @@ from itertools import chain
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -112,10 +114,7 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
                 yield Record(headers, block, "cut off" if len(block) < int(length) else None)
             else:
                 yield Record(headers, b"", "no valid Content-Length")
-    except OSError as error:
-        # Any other failure to read may pass, so the task must fail and be tried again.
-        if not any(sign in str(error).lower() for sign in ("zlib", "zstd", "truncated")):
-            raise
+    except (EOFError, gzip.BadGzipFile, zlib.error, zstandard.ZstdError):
         yield Record([], b"", "damaged compression")
 
 
@@ -131,7 +130,13 @@ def _read_up_to(stream: BinaryIO, size: int) -> bytes:
 def file_records(path: str) -> Iterator[Record]:
     """The records of a ``.warc``, ``.warc.gz`` or ``.warc.zst`` file."""
     with task_files.open_stream(path) as file:
-        yield from parse_records(io.BufferedReader(file, 1 << 16))
+        if path.endswith(".gz"):
+            yield from parse_records(gzip.GzipFile(fileobj=file, mode="rb"))
+        elif path.endswith(".zst"):
+            frames = zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True)
+            yield from parse_records(io.BufferedReader(frames))
+        else:
+            yield from parse_records(io.BufferedReader(file))
 
 
 class RecordWriter:
@@ -140,7 +145,7 @@ class RecordWriter:
     def __init__(self, folder: str, suffix: str) -> None:
         compressors: dict[str, Callable[[bytes], bytes]] = {
             "gz": partial(zlib.compress, level=1, wbits=31),
-            "zst": pa.Codec("zstd").compress,
+            "zst": zstandard.ZstdCompressor(level=1).compress,
         }
         self._compress = compressors.get(suffix.rpartition(".")[2], bytes)
         self.name, self._file = task_files.create(folder, suffix)
