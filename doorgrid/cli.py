@@ -6,10 +6,11 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from doorgrid.columns import LAT, LON
 from doorgrid.operators.universe import DEFAULT_FILTER
 from doorgrid.plans.catalog import all_jobs
-from doorgrid.plans.staged import STAGES, THIRD_STAGE, CutInputs, run_stages
-from doorgrid.rules import DEFAULT_RULES, NUMERIC_SETTINGS, TurfRules
+from doorgrid.plans.staged import STAGES, THIRD_STAGE, CutInputs, GeocodedInputs, Inputs, run_stages
+from doorgrid.rules import DEFAULT_RULES, NUMERIC_SETTINGS, REPAIR_METHODS, TurfRules
 from doorgrid.session import build_session
 from doorgrid.sources.store import TableStore
 
@@ -27,15 +28,20 @@ def _parser() -> argparse.ArgumentParser:
 
     cut = commands.add_parser("cut", help="run or resume the three stages of a cut")
     cut.add_argument("--targets", required=True, help="Parquet path, or table:<catalog name>")
-    cut.add_argument("--keys", required=True, help="their tile keys, given in the same way")
-    cut.add_argument("--changes", help="a feed of additions and removals to apply first")
+    cut.add_argument("--keys", help="their tile keys; without, any table is keyed by position")
+    cut.add_argument("--id", default="id", help="without --keys: the id column")
+    cut.add_argument("--latitude", default=LAT, help="without --keys: the latitude column")
+    cut.add_argument("--longitude", default=LON, help="without --keys: the longitude column")
+    cut.add_argument("--changes", help="with --keys: a feed of additions and removals to apply first")
     cut.add_argument("--output", required=True, help="folder for the stage tables")
     cut.add_argument("--schema", help="catalog schema in which to show the stage tables as views")
-    cut.add_argument("--where", default=DEFAULT_FILTER, help="SQL condition: who is to be visited")
+    cut.add_argument("--where", help="SQL condition: who is to be visited")
     cut.add_argument("--geo", default="county", help="column whose boundaries turfs never cross")
     for name in NUMERIC_SETTINGS:
         option, default = f"--{name.replace('_', '-')}", getattr(DEFAULT_RULES, name)
-        cut.add_argument(option, type=int, default=default, help="default: %(default)s")
+        kind = _thresholds if name == "split_at" else int
+        cut.add_argument(option, type=kind, default=default, help="default: %(default)s")
+    cut.add_argument("--repair", choices=REPAIR_METHODS, default=DEFAULT_RULES.repair)
     cut.add_argument("--barrier", action="append", default=[], help="column a move must not change")
     cut.add_argument("--max-move-m", type=float, help="longest distance to a followed neighbor")
     cut.add_argument("--on-no-neighbor", choices=["unassign", "keep"], default="unassign")
@@ -43,6 +49,23 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _thresholds(text: str) -> int | dict[int, int]:
+    """One threshold, ``20``, or one for each zoom, ``10=80,11=50``."""
+    if "=" not in text:
+        return int(text)
+    return dict(map(int, pair.split("=")) for pair in text.split(","))
+
+
+def _inputs(options: argparse.Namespace) -> Inputs:
+    if options.keys:
+        where = options.where or DEFAULT_FILTER
+        return CutInputs(options.targets, options.keys, options.changes, where, options.geo)
+    if options.changes:
+        raise ValueError("--changes needs --keys")
+    columns = options.id, options.geo, options.latitude, options.longitude
+    return GeocodedInputs(options.targets, *columns, where=options.where or "true")
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
         print(f"{name:29}{inspect.getdoc(job).splitlines()[0]}")
@@ -62,8 +85,9 @@ def _cut(options: argparse.Namespace) -> None:
         barriers=tuple(options.barrier),
         max_move_m=options.max_move_m,
         on_no_neighbor=options.on_no_neighbor,
+        repair=options.repair,
     )
-    inputs = CutInputs(options.targets, options.keys, options.changes, options.where, options.geo)
+    inputs = _inputs(options)
     store = TableStore(build_session(), options.output)
     run_stages(store, inputs, rules)
     if options.schema:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6371008.8
 
+_STEPS_PER_METRE = 10_000_000
+
 
 def valid_position(lat: str = "lat", lon: str = "lon") -> Column:
     """True for coordinates in range; false, never null, for the rest, null and NaN included."""
@@ -30,6 +33,19 @@ def distance_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     return F.expr(f"if({known}, {2 * EARTH_RADIUS_M}D * asin(sqrt(least(1D, {haversine}))), NULL)")
 
 
+def coarse_distance_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
+    """The distance to a tenth of a micrometre, at which Spark's and NumPy's sines agree."""
+    return F.rint(distance_m(lat1, lon1, lat2, lon2) * _STEPS_PER_METRE) / _STEPS_PER_METRE
+
+
+def coarse_distances_m(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """:func:`coarse_distance_m` for arrays whose first axis is latitude and longitude."""
+    north, east = np.sin(np.radians(ends - starts) / 2) ** 2
+    haversine = north + np.cos(np.radians(starts[0])) * np.cos(np.radians(ends[0])) * east
+    metres = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(1, haversine)))
+    return np.rint(metres * _STEPS_PER_METRE) / _STEPS_PER_METRE
+
+
 def unit_vector(lat: str = "lat", lon: str = "lon", prefix: str = "") -> dict[str, Column]:
     """The position as a point of the unit sphere, in columns ``x``, ``y``, ``z`` after a prefix.
 

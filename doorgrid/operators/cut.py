@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT
+from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, LAT, LON
 from doorgrid.operators.density import assign_turfs
 from doorgrid.operators.lists import turf_members, turf_register, with_lists
-from doorgrid.operators.reassign import reassign_small_turfs
+from doorgrid.operators.reassign import choose_moves, final_turf, reassign_small_turfs
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize
 
@@ -54,10 +56,30 @@ class Cut:
 
 
 def turf_alternatives(first_stage: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
-    """Stage two, from stored rows of stage one: add the initial list and the final turf."""
-    register = turf_register(first_stage, INITIAL, rules)
-    assigned = materialize(with_lists(first_stage, register, INITIAL, rules))
-    reassigned = reassign_small_turfs(assigned, rules).drop(INITIAL_COUNT, "neighbor_id")
+    """Stage two, from stored rows of stage one: add the initial list and the final turf.
+
+    The search sees only ids, positions and turfs. A small turf's few moves then travel with its
+    label, so the full rows are joined once and stored only as the result.
+    """
+    register, turf = turf_register(first_stage, INITIAL, rules), [*rules.cut_by, "geo", "turf"]
+    needed = ["id", *rules.scope, *rules.barriers, LAT, LON, INITIAL]
+    if rules.candidate_filter:
+        needed.append(f"({rules.candidate_filter}) AS _followable")
+        rules = replace(rules, candidate_filter="_followable")
+    points = with_lists(first_stage.selectExpr(*needed), register, INITIAL, rules)
+    points = materialize(points.where(f"{rules.is_small()} OR {rules.is_workable()}"))
+    moves = (
+        choose_moves(points, rules)
+        .withColumnRenamed(INITIAL, "turf")
+        .groupBy(*turf)
+        .agg(F.expr("map_from_entries(collect_list(struct(id, secondary_quadkey))) AS _moves"))
+    )
+    register = materialize(register.join(moves, turf, "left"))
+    reassigned = (
+        with_lists(first_stage, register, INITIAL, rules, carry=["_moves"])
+        .withColumn(FINAL, final_turf("try_element_at(_moves, id)", rules))
+        .drop(INITIAL_COUNT, "_moves")
+    )
     return reassigned.withColumnRenamed("quadkey", "max_zoom_level_quadkey")
 
 

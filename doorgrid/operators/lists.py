@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,11 +48,19 @@ def turf_register(
 
 
 def with_lists(
-    targets: DataFrame, register: DataFrame, turf: str = FINAL, rules: TurfRules = DEFAULT_RULES
+    targets: DataFrame,
+    register: DataFrame,
+    turf: str = FINAL,
+    rules: TurfRules = DEFAULT_RULES,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Give every target the size and label of its initial or final turf; null if it has none."""
+    """Give every target the size and label of its initial or final turf; null if it has none.
+
+    ``carry`` names further columns of the register to hand on.
+    """
     count, label = (FINAL_COUNT, FINAL_LIST) if turf == FINAL else (INITIAL_COUNT, INITIAL_LIST)
     lists = register.selectExpr(
-        *rules.scope, f"turf AS {turf}", f"n AS {count}", f"list_label AS {label}"
+        *rules.scope, f"turf AS {turf}", f"n AS {count}", f"list_label AS {label}", *carry
     )
-    return targets.join(lists, [*rules.scope, turf], "left").select(*targets.columns, count, label)
+    joined = targets.join(lists, [*rules.scope, turf], "left")
+    return joined.select(*targets.columns, count, label, *carry)

@@ -13,19 +13,27 @@ Bounds are chords of the unit sphere. The final order uses great-circle metres.
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from doorgrid.functions.sphere import chord, distance_m, unit_vector, valid_position
+from doorgrid.functions.sphere import (
+    chord,
+    coarse_distance_m,
+    distance_m,
+    unit_vector,
+    valid_position,
+)
 from doorgrid.functions.tiles import z_order
 from doorgrid.operators.ranking import ROW_BITS, first_rows, with_slots
 from doorgrid.sources.scratch import materialize
+from doorgrid.sources.sizing import pieces_for
 
-# A search gets one task for this many candidates, assuming about as many queries.
-POINTS_PER_TASK = 1_000_000
+# A search gets one task for this many bytes of the tables that its queries come from.
+QUERY_BYTES_PER_TASK = 32 << 20
 
 # Margin for floating-point error in a chord, about 60 micrometres.
 MARGIN = "1e-11"
@@ -57,6 +65,7 @@ class PointIndex:
         within: Columns that a query and its candidates share. Null matches nothing.
         tie_break: Columns that order candidates at the same distance.
         k: How many neighbors each query gets.
+        coarse: Round distances as :func:`doorgrid.functions.sphere.coarse_distance_m` does.
     """
 
     # A leaf holds 16 points, or more if k demands it; a node 16 children, and the top one up to 64.
@@ -71,11 +80,17 @@ class PointIndex:
     _core_counts = _node_counts = _point_counts = "true"
 
     def __init__(
-        self, points: DataFrame, within: Sequence[str], tie_break: Sequence[str], k: int = 1
+        self,
+        points: DataFrame,
+        within: Sequence[str],
+        tie_break: Sequence[str],
+        k: int = 1,
+        coarse: bool = False,
     ) -> None:
         if k < 1:
             raise ValueError("k must be positive")
         self.within, self.tie_break, self.k = list(within), list(tie_break), k
+        self._distance = coarse_distance_m if coarse else distance_m
         self._payload = [c for c in points.columns if c not in (*within, "lat", "lon")]
 
         located = self._thin_stacks(points.where(valid_position()).dropna(subset=self.within))
@@ -93,6 +108,17 @@ class PointIndex:
             self._shifts.append(self._shifts[-1] + self.fan_out_bits)
         self._nodes = materialize(self._summarize())
 
+    @property
+    def tables(self) -> tuple[DataFrame, DataFrame]:
+        """The points and the nodes of the index. Both have the ``within`` columns."""
+        return self._points, self._nodes
+
+    def over(self, points: DataFrame, nodes: DataFrame) -> PointIndex:
+        """The same index over parts of its :attr:`tables` that hold some groups completely."""
+        part = copy.copy(self)
+        part._points, part._nodes = points, nodes
+        return part
+
     def nearest(
         self,
         queries: DataFrame,
@@ -199,10 +225,9 @@ class PointIndex:
         # A literal 0 would be folded away, leaving a search without groups with no join key.
         start = {"_parent": F.expr("floor(0 * lat)"), "_bound": F.expr(f"{bound}D")}
         # Queries are few bytes but much work, so even a small table is spread over all cores.
-        cores = queries.sparkSession.sparkContext.defaultParallelism
         frontier = (
             queries.where(valid_position())
-            .repartition(max(cores, self._size.points // POINTS_PER_TASK), *key)
+            .repartition(pieces_for(queries, QUERY_BYTES_PER_TASK), *key)
             .sortWithinPartitions(*key)
             .withColumns({**start, **unit_vector(prefix="_q")})
         )
@@ -227,7 +252,7 @@ class PointIndex:
 
     def _open_leaves(self, leaves: DataFrame, measure: str, carried: Sequence[str]) -> DataFrame:
         points = self._points.selectExpr("*", f"shiftright(_slot, {self._shifts[0]}) AS _parent")
-        distance = distance_m("lat", "lon", "_lat", "_lon")
+        distance = self._distance("lat", "lon", "_lat", "_lon")
         return (
             leaves.join(points, ["_parent", *self.within])
             .where(f"{measure} <= _bound + {MARGIN} AND {self._point_counts}")

@@ -7,6 +7,7 @@ initial turf and its size. All sizes are those from before any move.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,33 +93,40 @@ def find_moves(
     return found.drop("lat", "lon", "rank")
 
 
-def apply_moves(assigned: DataFrame, moves: DataFrame, rules: TurfRules) -> DataFrame:
-    """Add the final turf: ``secondary_quadkey`` of ``moves`` for the members of small turfs.
+def choose_moves(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
+    """Each mover's new turf, ``secondary_quadkey``, by the repair method of the rules.
 
-    Only those members are joined; everybody else passes through without a shuffle. Further
-    columns of ``moves`` are kept, null for those who stay.
+    Following a neighbor also gives its ``neighbor_id``. A mover with nowhere to go has no row.
     """
+    mover = [*rules.cut_by, "id", "geo", INITIAL]
+    if rules.repair == "centroid":
+        return _centroid_moves(assigned, rules).select(*mover, "secondary_quadkey")
+    return find_moves(assigned, rules).select(*mover, "neighbor_id", "secondary_quadkey")
+
+
+def final_turf(new_turf: str, rules: TurfRules) -> Column:
+    """A target's final turf, given SQL for the turf it would move to, which may be null."""
     fallback = INITIAL if rules.on_no_neighbor == "keep" else "NULL"
+    return F.expr(f"if({rules.is_small()}, coalesce({new_turf}, {fallback}), {INITIAL})")
+
+
+def reassign_small_turfs(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
+    """Add every target's final turf and, for movers who follow one, the ``neighbor_id``.
+
+    There is one pass: members of one small turf may scatter, and a receiver may outgrow the band.
+    Only the movers are joined; everybody else passes through without a shuffle.
+    """
+    moves = choose_moves(assigned, rules).drop("geo", INITIAL)
     moved = (
         assigned.where(rules.is_small())
         .join(moves, [*rules.cut_by, "id"], "left")
-        .withColumn(FINAL, F.expr(f"coalesce(secondary_quadkey, {fallback})"))
+        .withColumn(FINAL, final_turf("secondary_quadkey", rules))
         .drop("secondary_quadkey")
     )
     staying = assigned.where(f"{rules.is_small()} IS NOT TRUE").withColumn(FINAL, F.expr(INITIAL))
     return staying.unionByName(materialize(moved), allowMissingColumns=True)
 
 
-def reassign_small_turfs(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
-    """Add every target's final turf and, for movers, the ``neighbor_id`` they follow.
-
-    There is one pass: members of one small turf may scatter, and a receiver may outgrow the band.
-    """
-    moves = find_moves(assigned, rules)
-    moves = moves.select(*rules.cut_by, "id", "neighbor_id", "secondary_quadkey")
-    return apply_moves(assigned, moves, rules)
-
-
 def turf_centroids(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """Per initial turf: ``n`` members, how many are ``located``, and their mean position."""
     members = turf_members(assigned, INITIAL, rules).withColumn("_valid", valid_position(LAT, LON))
@@ -137,14 +145,21 @@ def _steady_mean(degrees: str, name: str) -> Column:
 
 def reassign_by_centroid(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """Add the final turf when movers go to the workable turf with the nearest centroid."""
-    rules.require_free_moves("reassignment by centroid")
-    within = _boundaries(rules)
-    receivers = turf_centroids(assigned.where(rules.is_workable()), rules)
+    return reassign_small_turfs(assigned, replace(rules, repair="centroid"))
+
+
+def _centroid_moves(assigned: DataFrame, rules: TurfRules) -> DataFrame:
+    """A turf offers its one centroid on every side of the barriers where it has a member."""
+    within, workable = _boundaries(rules), assigned.where(rules.is_workable())
+    receivers = turf_centroids(workable, rules)
+    if rules.barriers or rules.candidate_filter:
+        followable = workable.where(rules.candidate_filter or "true")
+        sides = followable.selectExpr(*within, f"{INITIAL} AS turf").distinct()
+        receivers = receivers.join(sides, [*rules.cut_by, "geo", "turf"])
     centres = receivers.selectExpr(*within, "turf AS secondary_quadkey", "lat", "lon")
-    movers = _positions(assigned.where(rules.is_small()), rules)
+    movers = _positions(assigned.where(rules.is_small()), rules, INITIAL)
     index = PointIndex(centres, within, ["secondary_quadkey"])
-    moves = index.nearest(movers, ["id", *rules.cut_by])
-    return apply_moves(assigned, moves.select(*rules.cut_by, "id", "secondary_quadkey"), rules)
+    return index.nearest(movers, ["id", *rules.cut_by], rules.max_move_m)
 
 
 def reassign_whole_turfs(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
@@ -171,14 +186,15 @@ def reassign_across_geos(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES)
 
 
 def rescue_unassigned(reassigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
-    """For each target with a geo but no final turf, the turf of the nearest target with one.
+    """For each target on no list, the ``proposed_geo`` and ``turf`` of the nearest target on one.
 
-    A target without a geocode is looked for at the centre of its key's tile; ``located_by`` says
-    which was used. With neither, or in a geo without a turf, the neighbor's columns are null.
+    A target without a geo is looked for in all geos, and one without a geocode at the centre of
+    its key's tile; ``located_by`` says which was used. With neither a geocode nor a key, or in a
+    geo without a turf, the neighbor's columns are null.
     """
     within, key = _boundaries(rules), ["id", *rules.cut_by]
     by_position = geocoded(LAT, LON)
-    left_out = reassigned.where(f"geo IS NOT NULL AND {FINAL} IS NULL").select(
+    left_out = reassigned.where(f"geo IS NULL OR {FINAL} IS NULL").select(
         "id",
         *within,
         F.when(by_position, "position").when(F.isnotnull("quadkey"), "key").alias("located_by"),
@@ -186,9 +202,15 @@ def rescue_unassigned(reassigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -
         F.when(by_position, F.col(LON)).otherwise(tile_longitude("quadkey")).alias("lon"),
     )
     members = turf_members(reassigned, FINAL, rules).where(by_position)
-    members = members.selectExpr(*within, "id AS neighbor_id", "turf", *POSITION)
-    found = PointIndex(members, within, ["neighbor_id"]).nearest(left_out, key, rules.max_move_m)
-    found = found.select(*key, "neighbor_id", "turf", "distance_m")
+
+    def search(lost: DataFrame, bounds: list[str]) -> DataFrame:
+        offer = "id AS neighbor_id", "geo AS proposed_geo", "turf"
+        index = PointIndex(members.selectExpr(*bounds, *offer, *POSITION), bounds, ["neighbor_id"])
+        nearest = index.nearest(lost, key, rules.max_move_m)
+        return nearest.select(*key, "neighbor_id", "proposed_geo", "turf", "distance_m")
+
+    anywhere = search(left_out.where("geo IS NULL"), [c for c in within if c != "geo"])
+    found = search(left_out, within).union(anywhere)
     return left_out.join(found, key, "left").drop("lat", "lon")
 
 

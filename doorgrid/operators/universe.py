@@ -30,23 +30,34 @@ def _hashable(field: StructField) -> str:
     return f"isnull({name}), {'string' if of_integers else 'to_json'}({name})"
 
 
-def resolve_targets(targets: DataFrame) -> DataFrame:
-    """One row per id; ``conflicting`` marks the ids whose rows are not all equal.
+def resolve_targets(
+    targets: DataFrame, where: str | Column = "true", id_column: str = "id"
+) -> DataFrame:
+    """One row per id that passes the filter or is ``conflicting``: its rows are not all equal.
 
-    Comparing digests lets copies collapse before the shuffle, and keeps the columns that a job
-    does not use out of it. Only rows of one id are compared, so the chance to overlook a conflict
-    is 2 ** -64 however large the table is.
+    Comparing digests lets copies collapse before the shuffle, and keeps out of it both the columns
+    that a job does not use and the values of unwanted rows. Only rows of one id are compared, so
+    the chance to overlook a conflict is 2 ** -64 however large the table is.
     """
-    values = [F.expr(f"first(`{c}`) AS `{c}`") for c in targets.columns if c != "id"]
-    digest = f"xxhash64({', '.join(map(_hashable, targets.schema))})"
-    digested = targets.selectExpr("*", f"{digest} AS _digest")
-    conflicting = F.expr("min(_digest) != max(_digest) AS conflicting")
-    return digested.groupBy("id").agg(*values, conflicting)
+    wanted = F.expr(where) if isinstance(where, str) else where
+    names = [name for name in targets.columns if name != id_column]
+    digested = targets.select(
+        id_column,
+        *(F.when(wanted, F.col(f"`{name}`")).alias(name) for name in names),
+        wanted.alias("_wanted"),
+        F.expr(f"xxhash64({', '.join(map(_hashable, targets.schema))}) AS _digest"),
+    )
+    resolved = digested.groupBy(id_column).agg(
+        *(F.expr(f"first(`{name}`) AS `{name}`") for name in names),
+        F.expr("min(_digest) != max(_digest) AS conflicting"),
+        F.expr("bool_or(_wanted) AS _wanted"),
+    )
+    return resolved.where("conflicting OR _wanted").drop("_wanted")
 
 
-def clean_targets(targets: DataFrame) -> DataFrame:
-    """The targets once each, without the ids that have conflicting rows."""
-    return resolve_targets(targets).where("NOT conflicting").drop("conflicting")
+def clean_targets(targets: DataFrame, where: str | Column = "true") -> DataFrame:
+    """The targets that pass the filter, once each, without the ids that have conflicting rows."""
+    return resolve_targets(targets, where).where("NOT conflicting").drop("conflicting")
 
 
 def supplied_keys(keys: DataFrame, zoom: int = DEFAULT_RULES.max_zoom) -> DataFrame:
@@ -111,5 +122,5 @@ def build_universe(
 
     Targets without a usable key stay, with a null ``quadkey``.
     """
-    chosen = clean_targets(targets).where(where)
+    chosen = clean_targets(targets, where)
     return as_universe(with_supplied_keys(chosen, keys, max_zoom), geo, carry)

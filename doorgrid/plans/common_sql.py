@@ -110,6 +110,7 @@ def cut(
     target_max: int | str = 40,
     may_follow: str = "true",
     stranded: str = "NULL",
+    candidates: str = "FROM sized WHERE receives AND located",
 ) -> str:
     """The tables of a cut: ``assigned``, ``initial``, ``sized``, ``moves``, ``final``, ``lists``.
 
@@ -143,8 +144,8 @@ sized AS (
 moves AS (
     SELECT a.part, a.id, b.id AS neighbor_id, b.turf AS to_turf, {metres("a", "b")} AS distance_m
     FROM (FROM sized WHERE small AND located) a
-    JOIN (FROM sized WHERE receives AND located) b
-      ON a.part = b.part AND a.geo = b.geo AND a.id != b.id
+    JOIN ({candidates}) b
+      ON a.part = b.part AND a.geo = b.geo AND a.id::TEXT != b.id::TEXT
     WHERE {may_follow}
     QUALIFY row_number() OVER (PARTITION BY a.part, a.id ORDER BY distance_m, b.id) = 1),
 moved AS (

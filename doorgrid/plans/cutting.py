@@ -18,14 +18,18 @@ from doorgrid.columns import (
 from doorgrid.operators import density, lists
 from doorgrid.plans import staged
 from doorgrid.plans.inputs import read_initial_turfs, read_points, standard_cut
-from doorgrid.plans.staged import CutInputs
+from doorgrid.plans.staged import CutInputs, GeocodedInputs
 from doorgrid.rules import TurfRules
 from doorgrid.sources.scratch import materialize
 from doorgrid.sources.store import TableStore
+from doorgrid.sources.tables import table_path
 
 # Thresholds per child zoom that split towns readily and the countryside reluctantly.
 GRADED_RULES = TurfRules(split_at={10: 80, 11: 50, 12: 30, 13: 20, 14: 10})
 
+CENTROID_RULES = TurfRules(repair="centroid", barriers=("county",))
+
+_BOTH_LISTS = ("size", INITIAL, INITIAL_LIST, FINAL, FINAL_COUNT, FINAL_LIST)
 _AS_INITIAL = (f"n AS {INITIAL_COUNT}", f"list_label AS {INITIAL_LIST}")
 
 
@@ -34,6 +38,37 @@ def cut_turfs(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return staged.run_stages(TableStore(spark, output), CutInputs.in_folder(data_dir))
 
 
+def cut_geocoded_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Cut all targets and all volunteers, each table keyed from its own coordinates."""
+    location = TableStore(spark, output)
+
+    def cut(source: str, **columns: str) -> DataFrame:
+        inputs = GeocodedInputs(table_path(data_dir, source), **columns)
+        last_stage = staged.run_stages(TableStore(spark, location.path(source)), inputs)
+        key = "max_zoom_level_quadkey AS quadkey"
+        return last_stage.selectExpr(f"'{source}' AS source", "id", "geo", key, *_BOTH_LISTS)
+
+    homes = {"latitude": "home_latitude", "longitude": "home_longitude"}
+    return cut("targets").union(cut("volunteers", id_column="volunteer_id", **homes))
+
+
+def cut_turfs_by_centroid(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Cut lists by district, sending movers to the nearest centroid of a turf in their county."""
+    inputs = CutInputs.in_folder(data_dir, geo="house_district")
+    last_stage = staged.run_stages(TableStore(spark, output), inputs, CENTROID_RULES)
+    return last_stage.select("id", "geo", "county", *_BOTH_LISTS)
+
+
+def cut_turfs_zoom_thresholds(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Cut lists with a density threshold per zoom, so that turfs may lie inside each other."""
+    store, inputs = TableStore(spark, output), CutInputs.in_folder(data_dir)
+    return staged.run_stages(store, inputs, GRADED_RULES).select("id", "geo", *_BOTH_LISTS)
+
+
 def assign_turfs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stage one: store every wanted target with a tile whose size follows the density."""
     return staged.run_first_stage(TableStore(spark, output), CutInputs.in_folder(data_dir))
@@ -64,10 +99,13 @@ def cut_turfs_resume(spark: SparkSession, data_dir: str, output: str | None = No
     A complete run with a coarser threshold is followed by one with the usual settings that stops
     after its first stage; the earlier lists stay readable meanwhile. The restart reuses that stage
     and rebuilds the other two, whose stamps show that they came from the earlier run.
+
+    A location that already holds a stage is only brought up to date; its lists are not drilled on.
     """
     store, inputs = TableStore(spark, output), CutInputs.in_folder(data_dir)
-    staged.run_stages(store, inputs, TurfRules(split_at=40))
-    staged.run_first_stage(store, inputs)
+    if not any(map(store.exists, staged.STAGES)):
+        staged.run_stages(store, inputs, TurfRules(split_at=40))
+        staged.run_first_stage(store, inputs)
     return staged.run_stages(store, inputs).select("id", "geo", *CUT_COLUMNS)
 
 

@@ -2,11 +2,15 @@
 
 from doorgrid.plans.common_sql import (
     ADDRESS_COLUMNS,
+    CLEAN,
     CUT_COLUMNS,
+    KEYED,
     STANDARD_CUT,
     UNIVERSE,
     cut,
+    encode,
     query,
+    universe_of,
 )
 
 _SECOND_STAGE = f"""{ADDRESS_COLUMNS}, quadkey AS max_zoom_level_quadkey, size,
@@ -25,6 +29,35 @@ CUT_TURFS = query(
 
 SHIP_LISTS = CUT_TURFS
 
+CUT_GEOCODED_TABLE = query(
+    CLEAN,
+    f"""universe AS (
+    SELECT *, if(lat = 0 AND lon = 0, NULL, {encode("lat", "lon", 14)}) AS quadkey
+    FROM (SELECT 'targets', id, county, address_latitude, address_longitude FROM clean UNION ALL
+          SELECT 'volunteers', volunteer_id, county, home_latitude, home_longitude FROM volunteers
+         ) t(part, id, geo, lat, lon))""",
+    cut(),
+    f"SELECT part AS source, id, geo, quadkey, list_number, {CUT_COLUMNS} FROM lists",
+)
+
+_CENTROID_PER_COUNTY = """
+    SELECT DISTINCT part, geo, county, turf, turf AS id,
+           avg(lat) FILTER (located) OVER own AS lat, avg(lon) FILTER (located) OVER own AS lon
+    FROM sized WHERE receives WINDOW own AS (PARTITION BY geo, turf)"""
+
+CUT_TURFS_BY_CENTROID = query(
+    KEYED,
+    f"universe AS ({universe_of('keyed', geo='house_district')})",
+    cut(candidates=_CENTROID_PER_COUNTY, may_follow="a.county = b.county AND b.lat IS NOT NULL"),
+    f"SELECT id, geo, county, list_number, {CUT_COLUMNS} FROM lists",
+)
+
+_GRADED_CUT = cut(split_at="[80, 50, 30, 20, 10][zoom - 9]")
+
+CUT_TURFS_ZOOM_THRESHOLDS = query(
+    UNIVERSE, _GRADED_CUT, f"SELECT id, geo, list_number, {CUT_COLUMNS} FROM lists"
+)
+
 CUT_TURFS_RESUME = query(STANDARD_CUT, f"SELECT id, geo, {CUT_COLUMNS} FROM lists")
 
 TILE_CHILD_COUNTS = query(
@@ -38,11 +71,7 @@ MAX_CHILD_DENSITY = query(
     LEFT JOIN density USING (id, zoom)""",
 )
 
-SELECT_ZOOM = query(
-    UNIVERSE,
-    cut(split_at="[80, 50, 30, 20, 10][zoom - 9]"),
-    "SELECT id, geo, size, turf FROM assigned",
-)
+SELECT_ZOOM = query(UNIVERSE, _GRADED_CUT, "SELECT id, geo, size, turf FROM assigned")
 
 TURF_SIZES = query(STANDARD_CUT, "SELECT geo, turf, n AS turf_count_one FROM initial")
 

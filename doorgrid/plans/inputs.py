@@ -29,7 +29,7 @@ def read_keyed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_unkeyed_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wanted targets with their county as ``geo``, for jobs that need no supplied keys."""
-    wanted = read_clean_targets(spark, data_dir).where(DEFAULT_FILTER)
+    wanted = clean_targets(read_table(spark, data_dir, "targets"), DEFAULT_FILTER)
     return wanted.selectExpr("*", "county AS geo")
 
 

@@ -19,8 +19,7 @@ KEY_TABLE = "person_quadkeys"
 def build_universe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the wanted targets with their name and tile key; quarantine conflicting ids."""
     targets = read_table(spark, data_dir, "targets")
-    wanted_or_conflicting = f"conflicting OR ({universe.DEFAULT_FILTER})"
-    screened = universe.resolve_targets(targets).where(wanted_or_conflicting)
+    screened = universe.resolve_targets(targets, universe.DEFAULT_FILTER)
     keyed = universe.with_supplied_keys(screened, read_table(spark, data_dir, KEY_TABLE))
     shaped = universe.as_universe(keyed, carry=["conflicting"])
     return set_conflicts_aside(TableStore(spark, output), targets, shaped)

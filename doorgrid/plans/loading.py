@@ -13,10 +13,13 @@ ACCEPTED_FORMS = "accepted_forms"
 REJECTED_LINES = "rejected_form_lines"
 
 
-def set_conflicts_aside(store: TableStore, targets: DataFrame, screened: DataFrame) -> DataFrame:
+def set_conflicts_aside(
+    store: TableStore, targets: DataFrame, screened: DataFrame, id_column: str = "id"
+) -> DataFrame:
     """Quarantine the raw rows of the ids marked ``conflicting``; return the others, stored."""
     screened = materialize(screened)
-    conflicts = targets.join(screened.where("conflicting"), "id", "left_semi")
+    ids = screened.where("conflicting").select("id")
+    conflicts = targets.join(ids, targets[id_column].eqNullSafe(ids["id"]), "left_semi")
     store.replace(CONFLICTING_TARGETS, conflicts)
     return screened.where("NOT conflicting").drop("conflicting")
 

@@ -46,10 +46,11 @@ RESCUE_UNASSIGNED_TARGETS = query(
                AS located_by,
            if(located_by = 'position', address_latitude, {tile_lat("quadkey")}) AS lat,
            if(located_by = 'position', address_longitude, {tile_lon("quadkey")}) AS lon
-    FROM lists WHERE geo IS NOT NULL AND turf IS NULL)""",
+    FROM lists WHERE list_label IS NULL)""",
     f"""found AS (
-    SELECT a.id, b.id AS neighbor_id, turf, {metres("a", "b")} AS distance_m
-    FROM left_out a JOIN members b USING (geo) WHERE located_by IS NOT NULL AND {_GEOCODED}
+    SELECT a.id, b.id AS neighbor_id, b.geo AS proposed_geo, turf, {metres("a", "b")} AS distance_m
+    FROM left_out a JOIN members b ON b.geo = coalesce(a.geo, b.geo)
+    WHERE located_by IS NOT NULL AND {_GEOCODED}
     QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY {metres("a", "b")}, b.id) = 1)""",
     "SELECT * EXCLUDE (lat, lon) FROM left_out LEFT JOIN found USING (id)",
 )

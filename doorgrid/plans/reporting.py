@@ -66,15 +66,15 @@ def approx_tile_reach(spark: SparkSession, data_dir: str, output: str | None = N
 @scratch_scope()
 def export_walk_lists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the lists as CSV, one folder per geo, and return what reading them back gives."""
-    output = TableStore(spark, output).location
+    store = TableStore(spark, output)
     cut = standard_cut(spark, data_dir, "name", "address", "city", "zip")
-    exports.write_walk_lists(cut.lists, output)
-    return exports.read_walk_lists(spark, output)
+    exports.write_walk_lists(cut.lists, store)
+    return exports.read_walk_lists(store)
 
 
 def export_turf_map(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the outline of every final turf as GeoJSON, one feature per line."""
     cut = standard_cut(spark, data_dir)
     outlines = materialize(shapes.turf_outlines(cut.members, cut.turfs))
-    exports.write_features(outlines, TableStore(spark, output).location)
+    exports.write_features(outlines, TableStore(spark, output))
     return outlines

@@ -11,20 +11,22 @@ reused and any other is rebuilt, so a stopped run is resumed by starting it agai
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, INITIAL_LIST
+from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, INITIAL_LIST, LAT, LON, POINT_COLUMNS
+from doorgrid.functions.sphere import geocoded
+from doorgrid.functions.tiles import quadkey
 from doorgrid.operators.changes import as_unchanged, latest_changes, overlay
 from doorgrid.operators.cut import ship_lists, turf_alternatives
 from doorgrid.operators.density import assign_turfs
 from doorgrid.operators.universe import (
     DEFAULT_FILTER,
     TARGET_COLUMNS,
-    UNIVERSE_COLUMNS,
     as_universe,
     resolve_targets,
     with_supplied_keys,
@@ -46,7 +48,7 @@ SECOND_STAGE = "alternative_quadkeys"
 THIRD_STAGE = "alternative_list_number"
 STAGES = (FIRST_STAGE, SECOND_STAGE, THIRD_STAGE)
 
-FIRST_STAGE_COLUMNS = (*UNIVERSE_COLUMNS, "size", INITIAL)
+FIRST_STAGE_COLUMNS = (*POINT_COLUMNS, "size", INITIAL)
 SECOND_STAGE_COLUMNS = (
     *("max_zoom_level_quadkey" if c == "quadkey" else c for c in FIRST_STAGE_COLUMNS),
     INITIAL_LIST,
@@ -78,21 +80,82 @@ class CutInputs:
     carry: tuple[str, ...] = ()
     snapshot: str | None = None
 
+    id_column = "id"
+
     @classmethod
     def in_folder(cls, data_dir: str, **settings) -> CutInputs:
         """The targets and keys of a data folder."""
         keys = table_path(data_dir, "person_quadkeys")
         return cls(table_path(data_dir, "targets"), keys, **settings)
 
-    def content_signature(self, spark: SparkSession) -> str:
-        """A text that is the same for two runs only if they read the same rows."""
-        sources = [source for source in (self.targets, self.keys, self.changes) if source]
-        if self.snapshot or any(source.startswith(CATALOG_PREFIX) for source in sources):
-            return self.snapshot or uuid.uuid4().hex
-        return files_signature(spark, sources)
+    @property
+    def sources(self) -> list[str]:
+        """The tables that are read."""
+        return [source for source in (self.targets, self.keys, self.changes) if source]
+
+    def read(self, spark: SparkSession, carry: Sequence[str]) -> DataFrame:
+        """The raw rows of the targets."""
+        return read_source(spark, self.targets, [*TARGET_COLUMNS, self.geo, *carry], "targets")
+
+    def screen(self, targets: DataFrame, zoom: int, carry: Sequence[str]) -> DataFrame:
+        """The universe plus the ``conflicting`` ids, so that one pass finds both."""
+        spark = targets.sparkSession
+        keys = read_source(spark, self.keys, ["id", "quadkey"], "person_quadkeys")
+        current = with_supplied_keys(resolve_targets(targets, self.where), keys, zoom)
+        if self.changes:
+            changes = read_source(spark, self.changes, _CHANGE_COLUMNS, "target_changes")
+            latest = latest_changes(changes, zoom).selectExpr("*", "false AS conflicting")
+            wanted = f"NOT removed AND (conflicting OR ({self.where}))"
+            current = overlay(as_unchanged(current), latest).where(wanted)
+        return as_universe(current, self.geo, [*carry, "conflicting"])
+
+
+@dataclass(frozen=True)
+class GeocodedInputs:
+    """Any table with an id, a geography and coordinates, which give it its tile keys.
+
+    A row whose position is invalid or (0, 0) stays, without a key. ``table``, ``where``, ``carry``
+    and ``snapshot`` are given as in :class:`CutInputs`, and the rest are names of its columns.
+    """
+
+    table: str
+    id_column: str = "id"
+    geo: str = "county"
+    latitude: str = LAT
+    longitude: str = LON
+    where: str = "true"
+    carry: tuple[str, ...] = ()
+    snapshot: str | None = None
+
+    @property
+    def sources(self) -> list[str]:
+        """The tables that are read."""
+        return [self.table]
+
+    def read(self, spark: SparkSession, carry: Sequence[str]) -> DataFrame:
+        """The raw rows of the table."""
+        needed = [self.id_column, self.geo, self.latitude, self.longitude, *carry]
+        return read_source(spark, self.table, needed)
+
+    def screen(self, rows: DataFrame, zoom: int, carry: Sequence[str]) -> DataFrame:
+        """The universe plus the ``conflicting`` ids; rows without an id count among those."""
+        points = resolve_targets(rows, self.where, self.id_column).withColumns(
+            {
+                "id": F.col(self.id_column),
+                "geo": F.col(self.geo),
+                LAT: F.col(self.latitude).try_cast("double"),
+                LON: F.col(self.longitude).try_cast("double"),
+                "conflicting": F.col("conflicting") | F.isnull(self.id_column),
+            }
+        )
+        keyed = points.withColumn("quadkey", F.when(geocoded(LAT, LON), quadkey(LAT, LON, zoom)))
+        return keyed.select(*dict.fromkeys([*POINT_COLUMNS, *carry, "conflicting"]))
+
+
+Inputs = CutInputs | GeocodedInputs
 
 
-def run_stages(store: TableStore, inputs: CutInputs, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
+def run_stages(store: TableStore, inputs: Inputs, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """Bring all three tables up to date and return the last.
 
     Missing columns and conditions that do not fit them raise ``ValueError`` before any write.
@@ -103,20 +166,19 @@ def run_stages(store: TableStore, inputs: CutInputs, rules: TurfRules = DEFAULT_
 
 
 def run_first_stage(
-    store: TableStore, inputs: CutInputs, rules: TurfRules = DEFAULT_RULES
+    store: TableStore, inputs: Inputs, rules: TurfRules = DEFAULT_RULES
 ) -> DataFrame:
     """Store the universe with its initial turfs, and quarantine the rows of conflicting ids."""
     carry = [*inputs.carry, *rules.barriers, *rules.cut_by, *rules.per_row]
-    needed = [*TARGET_COLUMNS, inputs.geo, *carry]
-    targets = read_source(store.spark, inputs.targets, "targets", needed)
+    targets = inputs.read(store.spark, carry)
     try:
-        screened = as_universe(_screen(targets, inputs, rules), inputs.geo, [*carry, "conflicting"])
+        screened = inputs.screen(targets, rules.max_zoom, carry)
         screened.selectExpr(rules.candidate_filter or "true")
     except AnalysisException as error:
         raise ValueError(f"the settings do not fit the tables: {error.getMessage()}") from error
     stamp = {
         "inputs": repr(inputs),
-        "content": inputs.content_signature(store.spark),
+        "content": _content_signature(store.spark, inputs),
         "carry": carry,
         "scope": rules.scope,
         "zooms": [rules.min_zoom, rules.max_zoom],
@@ -124,7 +186,7 @@ def run_first_stage(
     }
 
     def build() -> DataFrame:
-        universe = set_conflicts_aside(store, targets, screened)
+        universe = set_conflicts_aside(store, targets, screened, inputs.id_column)
         return assign_turfs(universe, rules).drop(INITIAL_COUNT)
 
     return _refresh(store, FIRST_STAGE, stamp, build)
@@ -146,16 +208,11 @@ def run_third_stage(store: TableStore, rules: TurfRules = DEFAULT_RULES) -> Data
     return _refresh(store, THIRD_STAGE, stamp, lambda: ship_lists(second, rules))
 
 
-def _screen(targets: DataFrame, inputs: CutInputs, rules: TurfRules) -> DataFrame:
-    """The wanted targets with their keys, plus the ``conflicting`` ids, so one pass finds both."""
-    spark = targets.sparkSession
-    keys = read_source(spark, inputs.keys, "person_quadkeys", ["id", "quadkey"])
-    current = with_supplied_keys(resolve_targets(targets), keys, rules.max_zoom)
-    if inputs.changes:
-        changes = read_source(spark, inputs.changes, "target_changes", _CHANGE_COLUMNS)
-        latest = latest_changes(changes, rules.max_zoom).selectExpr("*", "false AS conflicting")
-        current = overlay(as_unchanged(current), latest).where("NOT removed")
-    return current.where(f"conflicting OR ({inputs.where})")
+def _content_signature(spark: SparkSession, inputs: Inputs) -> str:
+    """A text that is the same for two runs only if they read the same rows."""
+    if inputs.snapshot or any(source.startswith(CATALOG_PREFIX) for source in inputs.sources):
+        return inputs.snapshot or uuid.uuid4().hex
+    return files_signature(spark, inputs.sources)
 
 
 def _origin(store: TableStore, stage: str) -> dict:

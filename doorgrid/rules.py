@@ -9,6 +9,7 @@ from doorgrid.columns import INITIAL_COUNT
 from doorgrid.functions.tiles import DEEPEST_ZOOM
 
 NUMERIC_SETTINGS = ("min_zoom", "max_zoom", "split_at", "small_below", "target_min", "target_max")
+REPAIR_METHODS = ("neighbor", "centroid")
 
 
 @dataclass(frozen=True)
@@ -23,9 +24,11 @@ class TurfRules:
         small_below: Turfs with fewer members are dissolved.
         target_min: Fewest members of a turf that may receive them.
         target_max: Most members of a turf that may receive them.
+        repair: A mover follows its nearest "neighbor" in a receiving turf, or goes to the one with
+            the nearest "centroid" among those that have a member whom it may follow.
         barriers: Columns, such as the county, that a move must not change.
         candidate_filter: SQL condition that a target must meet to be followed.
-        max_move_m: Longest allowed distance to the target that is followed.
+        max_move_m: Longest allowed distance to the target or centroid that is followed.
         on_no_neighbor: A mover with nobody to follow loses its turf ("unassign") or stays
             in it ("keep").
         cut_by: Columns besides ``geo`` that tell independent cuts of one table apart.
@@ -45,6 +48,7 @@ class TurfRules:
     on_no_neighbor: str = "unassign"
     cut_by: tuple[str, ...] = ()
     per_row: tuple[str, ...] = ()
+    repair: str = "neighbor"
 
     def __post_init__(self) -> None:
         blank = [name for name in NUMERIC_SETTINGS if getattr(self, name) is None]
@@ -63,6 +67,8 @@ class TurfRules:
             raise ValueError("max_move_m must not be negative")
         if self.on_no_neighbor not in ("unassign", "keep"):
             raise ValueError("on_no_neighbor must be 'unassign' or 'keep'")
+        if self.repair not in REPAIR_METHODS:
+            raise ValueError("repair must be 'neighbor' or 'centroid'")
         if not set(self.per_row) <= set(NUMERIC_SETTINGS):
             raise ValueError(f"per_row may only name {', '.join(NUMERIC_SETTINGS)}")
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def using_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a SQL setting a value for the block, unless the session's owner has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

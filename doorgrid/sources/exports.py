@@ -1,16 +1,18 @@
 """Files for people and tools outside Spark: CSV walk lists and a GeoJSON map.
 
-Each export owns one subfolder of the output location and replaces nothing but that.
+An export goes to a new folder, which takes the place of the earlier one only when it is complete.
+``TableStore.data_folder`` names the current one.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.columns import FINAL, FINAL_LIST, LAT, LON
+from doorgrid.columns import FINAL, FINAL_COUNT, FINAL_LIST, LAT, LON
+from doorgrid.sources.store import TableStore
 
 WALK_LISTS = "walk_lists"
 TURF_MAP = "turf_map"
@@ -27,7 +29,7 @@ WALK_LIST_SCHEMA = {
     LAT: "double",
     LON: "double",
 }
-LISTS_PER_FILE = 500
+ROWS_PER_FILE = 20_000
 
 # RFC 4180 quoting with nothing trimmed. Null is an empty field, and empty text is "".
 _CSV_DIALECT = {
@@ -46,32 +48,35 @@ def _geo_folder() -> Column:
     return F.expr(f"concat({readable}, '-', left(sha2(geo, 256), 16))")
 
 
-def write_walk_lists(lists: DataFrame, output: str, lists_per_file: int = LISTS_PER_FILE) -> None:
-    """Replace the exported lists with one folder of CSV files per geo.
+def write_walk_lists(lists: DataFrame, store: TableStore, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Replace the exported lists with one folder of CSV files per geo; return where they lie.
 
-    A large geo is spread over several files by list number; no list is ever divided.
+    No list is ever divided. Lists of consecutive numbers and like size share a file, as many as
+    surely fit ``rows_per_file``; a list of more than half that many rows is dealt out alone.
     """
     rank = f"bigint(substring_index({FINAL_LIST}, ' ', -1))"
-    listed = lists.where(f"{FINAL_LIST} IS NOT NULL").select(*WALK_LIST_SCHEMA)
-    (
-        listed.withColumn("geo_folder", _geo_folder())
-        .repartition("geo", F.expr(f"({rank} - 1) DIV {lists_per_file}"))
+    at_most = f"shiftleft(1L, int(ceil(log2({FINAL_COUNT}))))"
+    bundle = F.expr(f"struct({at_most}, ({rank} - 1) DIV greatest({rows_per_file} DIV {at_most}, 1))")
+    writer = (
+        lists.where(f"{FINAL_LIST} IS NOT NULL")
+        .repartition("geo", bundle)
+        .select(*WALK_LIST_SCHEMA, _geo_folder().alias("geo_folder"))
         .sortWithinPartitions("geo_folder", F.expr(rank), "address", "id")
-        .write.options(**_CSV_DIALECT, partitionOverwriteMode="static", maxRecordsPerFile=0)
+        .write.options(**_CSV_DIALECT, maxRecordsPerFile=0)
         .partitionBy("geo_folder")
-        .csv(f"{output}/{WALK_LISTS}", mode="overwrite")
     )
+    return store.export(WALK_LISTS, writer.csv)
 
 
-def read_walk_lists(spark: SparkSession, output: str) -> DataFrame:
-    """Read an export back with every value as it was written."""
+def read_walk_lists(store: TableStore) -> DataFrame:
+    """Read the current export back with every value as it was written."""
     schema = ", ".join(f"{name} {kind}" for name, kind in WALK_LIST_SCHEMA.items())
     # With the default marker, "", quoted empty text would be read as null too.
     unused_marker = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT, recursiveFileLookup=True)
-    return reader.csv(f"{output}/{WALK_LISTS}", multiLine=True, nullValue=unused_marker)
+    reader = store.spark.read.schema(schema).options(**_CSV_DIALECT, recursiveFileLookup=True)
+    return reader.csv(store.data_folder(WALK_LISTS), multiLine=True, nullValue=unused_marker)
 
 
-def write_features(outlines: DataFrame, output: str) -> None:
+def write_features(outlines: DataFrame, store: TableStore) -> str:
     """Replace the exported map with text files of one GeoJSON ``feature`` per line."""
-    outlines.select("feature").write.mode("overwrite").text(f"{output}/{TURF_MAP}")
+    return store.export(TURF_MAP, outlines.select("feature").write.text)

@@ -1,38 +1,62 @@
-"""Named Parquet tables that change all at once or not at all.
+"""Named Parquet tables and exports that change all at once or not at all.
 
 Every write goes to a new folder, and then a small numbered manifest names the folders that make
 up the table. Readers follow the highest manifest, so a job that stops halfway leaves the earlier
 table readable, and a table can be rebuilt from its own rows. One writer per table is assumed.
+
+A table that is updated batch by batch is partitioned into *buckets* by a hash of some columns.
+A batch then reads and writes only the buckets that its rows fall into.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorgrid.sources.files import Folder
 from doorgrid.sources.scratch import scratch_path
+from doorgrid.sources.sizing import pieces_for
+
+# A new table gets a bucket for this many bytes, and at least one for each core.
+BUCKET_BYTES = 128 << 20
+
+_BUCKET, _WRITTEN = "store_bucket", "store_version"
 
 
 @dataclass
 class _Manifest:
-    """One version of a table. A layer has a folder of ``rows`` and may have one of ``keys``,
-    which hide the rows with those keys in the layers before it."""
+    """One version of a table: the bucket of each folder of ``rows`` and of ``keys``.
+
+    A stored key hides the rows with that key that earlier versions wrote.
+    """
 
     version: int = 0
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
-    layers: list[dict[str, str]] = field(default_factory=list)
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 1
+    rows: dict[str, int] = field(default_factory=dict)
+    keys: dict[str, int] = field(default_factory=dict)
     superseded: list[str] = field(default_factory=list)
     stamp: Any = None
 
+    def folders(self) -> set[str]:
+        """The folders, one per write, that this version reads from."""
+        return {part.partition(f"/{_BUCKET}=")[0] for part in (*self.rows, *self.keys)}
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        stored = StructType.fromJson(self.schema)
+        columns = [F.col(name).cast(stored[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(*columns), F.lit(self.buckets))
+
 
 class TableStore:
     """The tables under one output location.
@@ -43,7 +67,7 @@ class TableStore:
     Args:
         spark: The session that reads the tables.
         location: Their folder. Without one, they go to a new scratch folder of this application.
-        max_layers: A table is rewritten as one folder when more updates than this have piled up.
+        max_layers: A bucket is rewritten when more updates than this have replaced rows in it.
     """
 
     def __init__(
@@ -55,7 +79,7 @@ class TableStore:
         self.location = self._folder.path
 
     def path(self, name: str) -> str:
-        """A place beside the tables, for models and stream checkpoints."""
+        """A place beside the tables, for stream checkpoints."""
         return self._folder.child(name)
 
     def exists(self, name: str) -> bool:
@@ -70,98 +94,129 @@ class TableStore:
         """The stamp of the current version; ``None`` if there is none."""
         return self._manifest(name).stamp
 
-    def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
+    def read(self, name: str, around: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table, or only of the buckets that the rows of ``around`` fall in."""
         manifest = self._manifest(name)
         if not manifest.version:
             raise FileNotFoundError(f"no table {name} under {self._folder.path}")
-        return self._rows(manifest)
+        if around is None or not manifest.bucket_by:
+            return self._rows(manifest, range(manifest.buckets))
+        touched = around.select(manifest.bucket()).distinct().collect()
+        return self._rows(manifest, {bucket for (bucket,) in touched})
 
     def data_folder(self, name: str) -> str:
-        """The folder of plain Parquet files that holds a table last written by :meth:`replace`."""
-        layers = self._manifest(name).layers
-        if len(layers) != 1:
+        """The one folder that holds an export, or a table without buckets or updates."""
+        manifest = self._manifest(name)
+        if len(manifest.rows) != 1 or manifest.bucket_by:
             raise ValueError(f"{name} is not stored as a single folder")
-        return self._folder.child(layers[0]["rows"])
+        return self._folder.child(*manifest.rows)
+
+    def unused_folders(self, name: str) -> list[str]:
+        """What earlier runs left of a table. The store never removes those; their owner may."""
+        present = {f"{name}/{n}" for n in self._folder.names(name) if n.startswith("data-")}
+        return sorted(map(self._folder.child, present - self._manifest(name).folders()))
 
     def expose(self, name: str, view: str) -> None:
         """Point a catalog view at the current version, so that SQL users can query it by name."""
         files = self._folder.absolute(self.data_folder(name)).replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
 
-    def replace(self, name: str, rows: DataFrame, stamp: Any = None) -> DataFrame:
-        """Replace the whole table and return its stored rows."""
-        earlier = self._manifest(name)
-        manifest = _Manifest(
-            version=earlier.version + 1,
-            schema=rows.schema.jsonValue(),
-            layers=[{"rows": self._write(name, rows)}],
-            superseded=[folder for layer in earlier.layers for folder in layer.values()],
-            stamp=stamp,
-        )
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        stamp: Any = None,
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+    ) -> DataFrame:
+        """Replace the whole table and return its stored rows.
+
+        The columns ``bucket_by`` must be part of the key of any later update. The number of
+        ``buckets`` follows the size of the rows unless it is given.
+        """
+        manifest = _Manifest(self.version(name) + 1, rows.schema.jsonValue(), stamp=stamp)
+        if bucket_by:
+            manifest.bucket_by = list(bucket_by)
+            manifest.buckets = buckets or pieces_for(rows, BUCKET_BYTES)
+        manifest.rows = self._write(name, rows, manifest)
         self._publish(name, manifest)
-        # The version just replaced may still have readers; the one before it can go.
-        for folder in earlier.superseded:
-            self._folder.discard(folder)
-        return self._rows(manifest)
+        return self.read(name)
+
+    def export(self, name: str, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill a new folder, make that the current export, and return its path."""
+        folder = self._folder.new_name(f"{name}/data")
+        write(self._folder.child(folder))
+        self._publish(name, _Manifest(self.version(name) + 1, rows={folder: 0}))
+        return self._folder.child(folder)
 
     def append(self, name: str, rows: DataFrame, stamp: Any = None) -> None:
-        """Add rows to the table."""
-        self._add_layer(name, rows, {"rows": self._write(name, rows)}, [], stamp)
+        """Add rows to the table. Appending never rewrites stored rows."""
+        self._update(name, rows, [], stamp)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], stamp: Any = None) -> None:
         """Add rows, in place of the stored rows that have the same key."""
-        folder = self._write(name, rows)
-        self._add_layer(name, rows, {"rows": folder, "keys": folder}, key, stamp)
+        self._update(name, rows, list(key), stamp)
 
     def replace_keys(self, name: str, keys: DataFrame, rows: DataFrame, stamp: Any = None) -> None:
         """Delete the stored rows that match a row of ``keys``, and add ``rows``.
 
         Nulls match each other. The files that hold the other rows are not rewritten.
         """
-        layer = {"rows": self._write(name, rows), "keys": self._write(name, keys)}
-        self._add_layer(name, rows, layer, keys.columns, stamp)
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = self._folder.new_name(f"{name}/data")
-        rows.write.parquet(self._folder.child(folder))
-        return folder
+        self._update(name, rows, keys.columns, stamp, keys)
 
-    def _add_layer(
-        self, name: str, rows: DataFrame, layer: dict[str, str], key: Sequence[str], stamp: Any
+    def _update(
+        self, name: str, rows: DataFrame, key: list[str], stamp: Any, keys: DataFrame | None = None
     ) -> None:
         manifest = self._manifest(name)
         manifest.schema = manifest.schema or rows.schema.jsonValue()
-        manifest.key = manifest.key or list(key)
+        manifest.key = manifest.key or key
         stored = StructType.fromJson(manifest.schema)
         stored_types = {column.name: column.dataType.simpleString() for column in stored}
-        if dict(rows.dtypes) != stored_types or (key and list(key) != manifest.key):
+        key_fits = not key or key == manifest.key and set(manifest.bucket_by) <= set(key)
+        if dict(rows.dtypes) != stored_types or not key_fits:
             raise ValueError(f"an update of {name} must keep its columns and its key")
-        manifest.version += 1
-        manifest.layers.append(layer)
-        manifest.stamp = stamp
+        manifest.version, manifest.stamp = manifest.version + 1, stamp
+
+        def write(table: DataFrame) -> dict[str, int]:
+            return self._write(name, table.withColumn(_WRITTEN, F.lit(manifest.version)), manifest)
+
+        added = write(rows)
+        manifest.rows |= added
+        if key:
+            manifest.keys |= added if keys is None else write(keys)
+        layers = Counter(manifest.keys.values())
+        if crowded := {bucket for bucket, count in layers.items() if count > self._max_layers}:
+            compacted = write(self._rows(manifest, crowded))
+            manifest.rows = {p: b for p, b in manifest.rows.items() if b not in crowded} | compacted
+            manifest.keys = {p: b for p, b in manifest.keys.items() if b not in crowded}
         self._publish(name, manifest)
-        if len(manifest.layers) > self._max_layers:
-            self.replace(name, self._rows(manifest), stamp)
 
-    def _rows(self, manifest: _Manifest) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, manifest: _Manifest) -> dict[str, int]:
+        folder = self._folder.new_name(f"{name}/data")
+        if not manifest.bucket_by:
+            rows.write.parquet(self._folder.child(folder))
+            return {folder: 0}
+        # Rebalancing gives a bucket few files, and still spreads a hot one over many tasks.
+        dealt = rows.withColumn(_BUCKET, manifest.bucket()).hint("rebalance", _BUCKET)
+        dealt.write.partitionBy(_BUCKET).parquet(self._folder.child(folder))
+        parts = [part for part in self._folder.names(folder) if part.startswith(f"{_BUCKET}=")]
+        return {f"{folder}/{part}": int(part.partition("=")[2]) for part in parts}
+
+    def _rows(self, manifest: _Manifest, buckets: Collection[int]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema)
 
-        def scans(part: str, columns: StructType, start: int) -> list[DataFrame]:
-            reader = self.spark.read.schema(columns)
-            return [
-                reader.parquet(self._folder.child(layer[part])).withColumn("_layer", F.lit(number))
-                for number, layer in enumerate(manifest.layers)
-                if part in layer and number >= start
-            ]
-
-        rows = reduce(DataFrame.union, scans("rows", schema, 0))
-        hidden = scans("keys", StructType([schema[column] for column in manifest.key]), 1)
-        if hidden:
-            keys = reduce(DataFrame.union, hidden)
+        def scan(parts: dict[str, int], columns: Sequence[str]) -> DataFrame:
+            fields = StructType([schema[column] for column in columns]).add(_WRITTEN, "integer")
+            paths = [self._folder.child(part) for part in parts if parts[part] in buckets]
+            return self.spark.read.schema(fields).parquet(*paths)
+
+        rows = scan(manifest.rows, schema.names)
+        if any(bucket in buckets for bucket in manifest.keys.values()):
+            keys = scan(manifest.keys, manifest.key)
             same_key = [rows[column].eqNullSafe(keys[column]) for column in manifest.key]
-            rows = rows.join(keys, [*same_key, rows["_layer"] < keys["_layer"]], "left_anti")
-        return rows.drop("_layer")
+            earlier = F.coalesce(rows[_WRITTEN], F.lit(0)) < keys[_WRITTEN]
+            rows = rows.join(keys, [*same_key, earlier], "left_anti")
+        return rows.drop(_WRITTEN)
 
     def _manifest(self, name: str) -> _Manifest:
         published = [n for n in self._folder.names(f"{name}/_versions") if n.endswith(".json")]
@@ -170,5 +225,10 @@ class TableStore:
         return _Manifest(**json.loads(self._folder.read_text(f"{name}/_versions/{published[-1]}")))
 
     def _publish(self, name: str, manifest: _Manifest) -> None:
+        earlier = self._manifest(name)
+        manifest.superseded = sorted(earlier.folders() - manifest.folders())
         file_name = f"{name}/_versions/{manifest.version:010d}.json"
         self._folder.publish_text(file_name, json.dumps(asdict(manifest)))
+        # The version just replaced may still have readers; what only the one before it used can go.
+        for folder in earlier.superseded:
+            self._folder.discard(folder)

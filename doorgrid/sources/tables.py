@@ -75,24 +75,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(data_dir, name), name)
 
 
-def read_source(spark: SparkSession, source: str, name: str, required: Iterable[str]) -> DataFrame:
-    """Read a team's own version of an input table, from a Parquet path or ``table:<catalog name>``.
+def read_source(
+    spark: SparkSession, source: str, required: Iterable[str], name: str | None = None
+) -> DataFrame:
+    """Read a team's own table, from a Parquet path or ``table:<catalog name>``.
 
-    It needs only the ``required`` columns and may have any others. In files, the columns that the
-    input table ``name`` declares are read with their declared types.
+    It needs only the ``required`` columns and may have any others. If files stand for the input
+    table ``name``, the columns that it declares are read with their declared types.
     """
     if source.startswith(CATALOG_PREFIX):
         rows = spark.table(source.removeprefix(CATALOG_PREFIX))
+    elif name is None:
+        rows = spark.read.parquet(source)
     else:
         declared = {field.name: field for field in StructType.fromDDL(SCHEMAS[name])}
         fields = [declared.get(field.name, field) for field in spark.read.parquet(source).schema]
         rows = spark.read.schema(StructType(fields)).parquet(source)
-    require_columns(rows, required, name)
+    require_columns(rows, required, name or source)
     return rows
 
 
+def list_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """``path``, ``length`` and ``modificationTime`` of the data files under the paths."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    return files.drop("content")
+
+
 def files_signature(spark: SparkSession, paths: Iterable[str]) -> str:
     """A text that changes when a file under the paths is added, removed or rewritten."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
-    return "{}:{}".format(*summary.first())
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    return "{}:{}".format(*list_files(spark, paths).selectExpr("count(*)", digest).first())

@@ -3,45 +3,50 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from posixpath import basename
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from doorgrid.session import using_setting
 from doorgrid.sources.scratch import materialize, scratch_scope
 from doorgrid.sources.store import TableStore
-from doorgrid.sources.tables import SCHEMAS, files_signature, read_path
+from doorgrid.sources.tables import SCHEMAS, files_signature, list_files, read_path
 
 BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(store: TableStore, path: str, name: str, batches: int = BATCHES) -> DataFrame:
     """Stream the input table ``name`` with its declared schema.
 
-    A folder is read in place, a share of its files at a time, and files that land in it later are
-    picked up. A single file cannot be watched or divided, so it is replayed: once per store, its
-    rows are laid out as several deliveries by their time of arrival.
+    A folder, which may still be empty, is read in place, a share of its files at a time, and files
+    that land in it later are picked up. A single file cannot be watched or divided, so it is
+    replayed: once per store, its rows are laid out as several deliveries by their time of arrival.
     """
-    table = read_path(store.spark, path, name)
-    files = table.inputFiles()
-    if [file.rsplit("/", 1)[-1] for file in files] == [path.rsplit("/", 1)[-1]]:
-        deliveries = f"{name}_deliveries"
-        files = _replay(store, deliveries, table, path, batches).inputFiles()
-        path = store.data_folder(deliveries)
-    per_batch = min(max(1, len(files) // batches), MAX_FILES_PER_BATCH)
+    files, some_file = list_files(store.spark, [path]).selectExpr("count(*)", "max(path)").first()
+    if files:
+        table = read_path(store.spark, path, name)
+        if (files, basename(some_file)) == (1, basename(path)):
+            path = _replay(store, f"{name}_deliveries", table, path, batches)
+            files = list_files(store.spark, [path]).count()
+    per_batch = min(max(1, files // batches), MAX_FILES_PER_BATCH) if files else MAX_FILES_PER_BATCH
     reader = store.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", per_batch)
     return reader.parquet(path)
 
 
-def _replay(store: TableStore, name: str, table: DataFrame, path: str, batches: int) -> DataFrame:
+def _replay(store: TableStore, name: str, table: DataFrame, path: str, batches: int) -> str:
     signature = files_signature(store.spark, [path])
     if not store.exists(name):
         files = batches * max(1, store.spark.sparkContext.defaultParallelism // batches)
         by_arrival = table.repartitionByRange(files, "received_at", table.columns[0])
-        return store.replace(name, by_arrival, signature)
+        store.replace(name, by_arrival, signature)
     if store.stamp(name) != signature:
         raise ValueError(f"{path} changed since it was replayed; a growing feed needs a folder")
-    return store.read(name)
+    return store.data_folder(name)
 
 
 def for_each_batch(
@@ -61,6 +66,11 @@ def for_each_batch(
     return writer.option("checkpointLocation", store.path(f"{job}_checkpoint"))
 
 
+def no_rows(stream: DataFrame) -> DataFrame:
+    """An empty batch of the stream, from which a job's tables are made before anything arrives."""
+    return stream.sparkSession.read.schema(stream.schema).parquet()
+
+
 def append_once(
     stream: DataFrame, store: TableStore, table: str, transform: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
@@ -70,9 +80,20 @@ def append_once(
         if store.stamp(table) != number:
             store.append(table, transform(batch), stamp=number)
 
+    if not store.exists(table):
+        store.replace(table, transform(no_rows(stream)))
     return for_each_batch(stream, store, table, append)
 
 
+def start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state in RocksDB, unless the session names another state store.
+
+    No row is too late to count, so the ids seen so far never expire and must stay off the heap.
+    """
+    with using_setting(writer._spark, _STATE_STORE, _ROCKS_DB):
+        return writer.start()
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    start(writer.trigger(availableNow=True)).awaitTermination()

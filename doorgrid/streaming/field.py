@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,10 @@ from doorgrid.operators.launch import answer_requests
 from doorgrid.operators.nearest import PointIndex
 from doorgrid.operators.visits import VISITOR, as_visits, join_visits
 from doorgrid.sources.scratch import materialize
-from doorgrid.sources.store import TableStore
-from doorgrid.streaming.feeds import append_once, for_each_batch
+from doorgrid.sources.sizing import pieces_for
+from doorgrid.sources.store import BUCKET_BYTES, TableStore
+from doorgrid.streaming.feeds import append_once, for_each_batch, no_rows
+from doorgrid.streaming.lookups import index_lookup, table_lookup
 
 ANSWERS = "request_answers"
 DAILY_TOTALS = "daily_turf_totals"
@@ -25,27 +27,37 @@ VISITS = "turf_visits"
 
 def serve_requests(requests: DataFrame, store: TableStore, doors: PointIndex) -> DataStreamWriter:
     """Append one answer per list request, from an index that is built once."""
-    return append_once(requests, store, ANSWERS, lambda batch: answer_requests(batch, doors))
+    doors_of = index_lookup(doors)
+
+    def answer(batch: DataFrame) -> DataFrame:
+        return answer_requests(batch, doors_of(batch.selectExpr("county AS geo")))
+
+    return append_once(requests, store, ANSWERS, answer)
 
 
 def total_knocks(knocks: DataFrame, store: TableStore, members: DataFrame) -> DataStreamWriter:
     """Maintain knocks, different people and conversations per turf and UTC day.
 
-    The stream's state holds the knocks seen so far and the totals of each person and day.
+    The stream's state holds only the ids of the knocks seen so far.
     """
-    person_days = (
-        knocks.dropDuplicates(["knock_id"])
-        .groupBy("id", utc_day("knocked_at").alias("knock_day"))
-        .agg(F.expr("count(*) AS knocks"), F.expr("count_if(outcome = 'talked') AS talks"))
+    reports = knocks.dropDuplicates(["knock_id"]).select(
+        "id",
+        utc_day("knocked_at").alias("knock_day"),
+        F.expr("1L AS knocks"),
+        F.expr("bigint(outcome <=> 'talked') AS talks"),
     )
+
+    def add_up(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*by).agg(F.expr("sum(knocks) AS knocks"), F.expr("sum(talks) AS talks"))
+
     totals = ["sum(knocks) AS knocks", "count(*) AS people", "sum(talks) AS conversations"]
-    return _roll_up_to_turfs(person_days, store, members, DAILY_TOTALS, totals, per=["knock_day"])
+    return _roll_up_to_turfs(reports, add_up, store, members, DAILY_TOTALS, totals, ["knock_day"])
 
 
 def count_ballots(updates: DataFrame, store: TableStore, members: DataFrame) -> DataStreamWriter:
     """Maintain, per turf, how many members' ballots are requested, out, rejected and done.
 
-    The stream's state holds each person's current status.
+    The stream has no state; a stored table holds each person's current status.
     """
     counts = [
         "count_if(ballot_status = 'requested') AS requested",
@@ -53,31 +65,47 @@ def count_ballots(updates: DataFrame, store: TableStore, members: DataFrame) ->
         "count_if(ballot_status = 'rejected') AS to_cure",
         "count_if(ballot_status IN ('returned', 'cured')) AS done",
     ]
-    return _roll_up_to_turfs(current_ballots(updates), store, members, BALLOT_COUNTS, counts)
+    return _roll_up_to_turfs(updates, current_ballots, store, members, BALLOT_COUNTS, counts)
 
 
 def _roll_up_to_turfs(
-    people: DataFrame,
+    reports: DataFrame,
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame],
     store: TableStore,
     members: DataFrame,
     table: str,
     aggregates: Sequence[str],
     per: Sequence[str] = (),
 ) -> DataStreamWriter:
-    """Store the per-person rows that a batch changes, and total their turfs again.
-
-    Both writes are upserts of absolute values, so a repeated batch changes nothing.
-    """
+    """``combine`` a batch with the stored rows of its people, and total their turfs again."""
     details, group = f"{table}_by_person", ["geo", "turf", *per]
+    person, members_of = [*group, "id"], table_lookup(members, ["id"])
 
-    def recount(changed: DataFrame, _: int) -> None:
-        placed = materialize(changed.join(members, "id"))
-        store.upsert(details, placed, ["id", *per])
-        totals = store.read(details).groupBy(*group).agg(*map(F.expr, aggregates))
-        touched = placed.select(*group).distinct()
-        store.upsert(table, totals.join(touched, group, "left_semi"), group)
+    def placed(batch: DataFrame) -> DataFrame:
+        return combine(batch, ["id", *per]).join(members_of(batch), "id")
 
-    return for_each_batch(people, store, table, recount)
+    def totals(people: DataFrame) -> DataFrame:
+        return people.groupBy(*group).agg(*map(F.expr, aggregates))
+
+    def recount(batch: DataFrame, number: int) -> None:
+        news = materialize(placed(batch))
+        if store.stamp(details) != number:
+            known = store.read(details, news).join(news, person, "left_semi")
+            store.upsert(details, combine(news.unionByName(known), person), person, stamp=number)
+        touched = store.read(details, news).join(news.select(*group).distinct(), group, "left_semi")
+        store.upsert(table, totals(touched), group)
+
+    if not store.exists(table):
+        nobody = placed(no_rows(reports))
+        _create(store, details, nobody, members)
+        _create(store, table, totals(nobody), members)
+    return for_each_batch(reports, store, table, recount)
+
+
+def _create(store: TableStore, table: str, empty: DataFrame, members: DataFrame) -> None:
+    """Start a table in buckets of turfs, as many as the members will need."""
+    buckets = pieces_for(members, BUCKET_BYTES)
+    store.replace(table, empty, bucket_by=["geo", "turf"], buckets=buckets)
 
 
 def track_visits(knocks: DataFrame, store: TableStore, members: DataFrame) -> DataStreamWriter:
@@ -86,17 +114,20 @@ def track_visits(knocks: DataFrame, store: TableStore, members: DataFrame) -> Da
     A session window without a watermark would have to emit every visit in every batch. Instead,
     new knocks are merged with the stored visits of the same volunteer and turf, which they replace.
     """
+    members_of = table_lookup(members, ["id"])
+
+    def single_visits(batch: DataFrame) -> DataFrame:
+        return as_visits(batch.join(members_of(batch), "id"))
 
-    def merge(new_knocks: DataFrame, number: int) -> None:
+    def merge(batch: DataFrame, number: int) -> None:
         if store.stamp(VISITS) == number:
             return
-        visits = materialize(as_visits(new_knocks.join(members, "id")))
+        visits = materialize(single_visits(batch))
         visitors = visits.select(*VISITOR).distinct()
-        if store.exists(VISITS):
-            earlier = store.read(VISITS).join(visitors, list(VISITOR), "left_semi")
-            visits = visits.unionByName(earlier)
-        store.replace_keys(VISITS, visitors, join_visits(visits), stamp=number)
+        earlier = store.read(VISITS, visits).join(visitors, list(VISITOR), "left_semi")
+        store.replace_keys(VISITS, visitors, join_visits(visits.unionByName(earlier)), stamp=number)
 
     needed = knocks.select("knock_id", "id", "volunteer_id", "knocked_at")
-    once = needed.dropDuplicates(["knock_id"])
-    return for_each_batch(once, store, VISITS, merge)
+    if not store.exists(VISITS):
+        _create(store, VISITS, single_visits(no_rows(needed)), members)
+    return for_each_batch(needed.dropDuplicates(["knock_id"]), store, VISITS, merge)

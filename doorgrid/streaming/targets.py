@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from doorgrid.columns import CUT_COLUMNS, POINT_COLUMNS, POSITION
 from doorgrid.functions.tiles import enclosing_tiles, usable_key
-from doorgrid.operators.changes import as_unchanged, latest_changes, newer_changes, overlay
+from doorgrid.operators.changes import as_unchanged, latest_changes, newer_changes
 from doorgrid.operators.cut import Cut
 from doorgrid.operators.density import leaf_counts, tile_counts
 from doorgrid.operators.nearest import PointIndex
@@ -21,6 +20,7 @@ from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize, scratch_scope
 from doorgrid.sources.store import TableStore
 from doorgrid.streaming.feeds import append_once, for_each_batch
+from doorgrid.streaming.lookups import index_lookup, table_lookup
 
 LIVE_TARGETS = "live_targets"
 LIVE_LISTS = "live_lists"
@@ -31,21 +31,27 @@ PLACEMENTS = "placements"
 
 @dataclass(frozen=True)
 class LiveLists:
-    """Stored targets and their lists, updated by recutting only the geos that changes touch."""
+    """Stored targets and their lists, updated by recutting only the geos that changes touch.
+
+    The targets lie in buckets by id and the lists in buckets by geo, so a batch reads no others.
+    The number of ``buckets`` follows the size of the targets unless it is given.
+    """
 
     store: TableStore
     rules: TurfRules = DEFAULT_RULES
     geo: str = "county"
     where: str = DEFAULT_FILTER
+    buckets: int | None = None
 
     def start(self, keyed_targets: DataFrame) -> None:
         """Store the starting targets and their lists, unless they are there already."""
         if not self.store.exists(LIVE_TARGETS):
-            self.store.replace(LIVE_TARGETS, as_unchanged(keyed_targets))
+            targets = as_unchanged(keyed_targets)
+            self.store.replace(LIVE_TARGETS, targets, bucket_by=["id"], buckets=self.buckets)
         if not self.store.exists(LIVE_LISTS):
             with scratch_scope():
-                universe = self._universe(self.store.read(LIVE_TARGETS))
-                self.store.replace(LIVE_LISTS, self._cut(universe, rewritten=False))
+                lists = self._cut(self._universe(self.store.read(LIVE_TARGETS)), rewritten=False)
+                self.store.replace(LIVE_LISTS, lists, bucket_by=["geo"], buckets=self.buckets)
 
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes. Repeating it, after a failure or not, gives the same tables.
@@ -54,15 +60,17 @@ class LiveLists:
         so its geos are recut again.
         """
         with scratch_scope():
-            targets = self.store.read(LIVE_TARGETS)
+            targets = self.store.read(LIVE_TARGETS, changes)
             latest = latest_changes(changes, self.rules.max_zoom)
             changed = materialize(newer_changes(targets, latest))
             if changed.isEmpty():
                 return
-            left = self.lists().join(changed, "id", "left_semi").select("geo")
-            touched = materialize(left.union(self._universe(changed).select("geo")).distinct())
-            universe = self._universe(overlay(targets, changed))
-            affected = universe.join(touched, universe.geo.eqNullSafe(touched.geo), "left_semi")
+            left = self._universe(targets).join(changed, "id", "left_semi")
+            arrived = self._universe(changed)
+            touched = materialize(left.unionByName(arrived).select("geo").distinct())
+            stored = self.store.read(LIVE_LISTS, touched).select(*POINT_COLUMNS)
+            neighbors = stored.join(touched, stored.geo.eqNullSafe(touched.geo), "left_semi")
+            affected = neighbors.join(changed, "id", "left_anti").unionByName(arrived)
             self.store.replace_keys(LIVE_LISTS, touched, self._cut(affected, rewritten=True))
             self.store.upsert(LIVE_TARGETS, changed, ["id"])
 
@@ -72,7 +80,7 @@ class LiveLists:
 
     def lists(self) -> DataFrame:
         """The current lists; ``rewritten`` marks the geos that have been recut since the start."""
-        return self.store.read(LIVE_LISTS)
+        return self.store.read(LIVE_LISTS).select("id", "geo", *CUT_COLUMNS, "rewritten")
 
     def _universe(self, targets: DataFrame) -> DataFrame:
         wanted = targets.where("NOT removed").where(self.where)
@@ -80,7 +88,7 @@ class LiveLists:
 
     def _cut(self, universe: DataFrame, rewritten: bool) -> DataFrame:
         lists = Cut(universe, self.rules).lists
-        return lists.select("id", "geo", *CUT_COLUMNS, F.lit(rewritten).alias("rewritten"))
+        return lists.select(*POINT_COLUMNS, *CUT_COLUMNS, F.lit(rewritten).alias("rewritten"))
 
 
 def count_tiles(
@@ -101,24 +109,26 @@ def count_tiles(
         return tile_counts(leaves, ["geo"], rules.min_zoom, rules.max_zoom)
 
     def update(batch: DataFrame, number: int) -> None:
-        members = store.read(TILE_MEMBERS)
+        members = store.read(TILE_MEMBERS, batch)
         latest = whereabouts(latest_changes(batch, rules.max_zoom))
         changed = materialize(newer_changes(members, latest))
         if store.stamp(TILE_COUNTS) != number:
             gone = leaf_counts(members.join(changed, "id", "left_semi"))
             gone = gone.withColumn("n", F.expr("-n"))
-            deltas = per_tile(leaf_counts(changed).union(gone)).where("n != 0")
-            counts = deltas.join(store.read(TILE_COUNTS), ["geo", "tile", "zoom"], "left").fillna(0)
+            deltas = materialize(per_tile(leaf_counts(changed).union(gone)).where("n != 0"))
+            stored = store.read(TILE_COUNTS, deltas)
+            counts = deltas.join(stored, ["geo", "tile", "zoom"], "left").fillna(0)
             counts = counts.withColumn("current_count", F.expr("current_count + n")).drop("n")
             store.upsert(TILE_COUNTS, counts, ["geo", "tile"], stamp=number)
         store.upsert(TILE_MEMBERS, changed, ["id"])
 
     if not store.exists(TILE_COUNTS):
-        starting = store.replace(TILE_MEMBERS, whereabouts(as_unchanged(keyed_targets)))
+        starting = whereabouts(as_unchanged(keyed_targets))
+        starting = store.replace(TILE_MEMBERS, starting, bucket_by=["id"])
         tiles = per_tile(leaf_counts(starting)).selectExpr(
             "geo", "tile", "zoom", "n AS start_count", "n AS current_count"
         )
-        store.replace(TILE_COUNTS, tiles)
+        store.replace(TILE_COUNTS, tiles, bucket_by=["geo"])
     return for_each_batch(changes, store, TILE_COUNTS, update)
 
 
@@ -138,8 +148,12 @@ def place_additions(
         .selectExpr("change_id", "id", f"`{geo}` AS geo", "quadkey", *POSITION)
         .dropDuplicates(["change_id"])
     )
-    neighbors = receiver_index(cut.assigned, cut.rules, k=2)
-    place = partial(_place, turfs=cut.turfs, neighbors=neighbors, rules=cut.rules)
+    turfs_of = table_lookup(cut.turfs, ["geo"])
+    neighbors_of = index_lookup(receiver_index(cut.assigned, cut.rules, k=2))
+
+    def place(batch: DataFrame) -> DataFrame:
+        return _place(batch, turfs_of(batch), neighbors_of(batch), cut.rules)
+
     return append_once(additions, store, PLACEMENTS, place)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
@@ -47,6 +48,16 @@ def write_table(folder: Path | str, name: str, records: Sequence, files: int = 1
         pq.write_table(table, path / f"part-{existing + part}.parquet")
 
 
+def copy_tables(source: Path | str, folder: Path | str, without: str) -> None:
+    """Copy all input tables but one. Only contents are copied, since the source may be read-only."""
+    for name in SCHEMAS.keys() - {without}:
+        table = Path(table_path(source, name))
+        for file in table.iterdir() if table.is_dir() else [table]:
+            copy = Path(folder) / file.relative_to(source)
+            copy.parent.mkdir(parents=True, exist_ok=True)
+            shutil.copyfile(file, copy)
+
+
 def rows(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
@@ -135,3 +146,13 @@ def centre(key: str) -> dict:
     across, down = ((index + 0.5) / 2 ** len(key) for index in tile_of(key))
     lat = math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * down))))
     return {"lat": lat, "lon": across * 360 - 180}
+
+
+def share_an_edge(one: str, other: str) -> bool:
+    """Whether two tiles of any zooms touch along a side, perhaps across the antimeridian."""
+    zoom = max(len(one), len(other))
+    (ax, ay), (bx, by) = (tile_of(key.ljust(zoom, "0")) for key in (one, other))
+    a, b = (2 ** (zoom - len(key)) for key in (one, other))
+    down = min(ay + a, by + b) - max(ay, by)
+    across = max(min(ax + a, x + b) - max(ax, x) for x in (bx - 2**zoom, bx, bx + 2**zoom))
+    return min(down, across) == 0 < max(down, across)

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+import stat
 from itertools import chain
 from pathlib import Path
 
@@ -22,7 +23,7 @@ from doorgrid.plans import (
 )
 from doorgrid.streaming import field, targets
 from doorgrid.streaming.feeds import catch_up, for_each_batch, read_feed
-from tests.support import assert_same_rows, grouped, rows, sql_rows, write_table
+from tests.support import assert_same_rows, copy_tables, grouped, rows, sql_rows, write_table
 
 
 class Instalments:
@@ -30,7 +31,7 @@ class Instalments:
 
     def __init__(self, source, folder, feed, order="hash(feed)"):
         self.data_dir, self.output, self._feed = str(folder / "data"), str(folder / "output"), feed
-        shutil.copytree(source, self.data_dir, ignore=shutil.ignore_patterns(f"{feed}.parquet"))
+        copy_tables(source, self.data_dir, without=feed)
         self._waiting = sql_rows(source, f"FROM {feed} feed ORDER BY {order}")
 
     def deliver(self, share=1.0):
@@ -77,6 +78,20 @@ def test_a_stream_that_dies_resumes(spark, folders, tmp_path, monkeypatch, name,
     assert_same_rows(rows(job(spark, site.data_dir, site.output)), sql_rows(folders["odd"], sql))
 
 
+@pytest.mark.parametrize(
+    ("name", "feed"),
+    [("stream_nearest_doors", "list_requests"), ("stream_turf_progress", "door_knocks")],
+)
+def test_a_stream_starts_on_an_empty_folder(spark, folders, tmp_path, name, feed):
+    job, site = getattr(live, name), Instalments(folders["odd"], tmp_path, feed)
+    Path(site.data_dir, f"{feed}.parquet").mkdir()
+    assert rows(job(spark, site.data_dir, site.output)) == []
+    site.deliver()
+    expected = sql_rows(folders["odd"], getattr(live_sql, name.upper()))
+    assert_same_rows(rows(job(spark, site.data_dir, site.output)), expected)
+    assert "RocksDB" in next(Path(site.output).glob("*_checkpoint/offsets/0")).read_text()
+
+
 def test_a_single_file_is_replayed_once_in_several_batches(spark, folders, tmp_path):
     path = shutil.copyfile(f"{folders['tiny']}/door_knocks.parquet", tmp_path / "knocks.parquet")
     store, batches = TableStore(spark, str(tmp_path / "output")), []
@@ -127,6 +142,7 @@ def test_history_grows_run_by_run(spark, folders, tmp_path):
 
 def test_retired_labels_are_never_used_again(spark, folders, tmp_path):
     site = Instalments(folders["sample"], tmp_path, "target_changes", order="received_at")
+    assert Path(site.data_dir).stat().st_mode & stat.S_IWUSR
     registers = []
     for share in (0.5, 1):
         site.deliver(share)
@@ -148,7 +164,7 @@ def test_retired_labels_are_never_used_again(spark, folders, tmp_path):
 
 def test_rerunning_one_program_leaves_the_others(spark, folders, tmp_path):
     data_dir, output = str(tmp_path / "data"), str(tmp_path / "output")
-    shutil.copytree(folders["odd"], data_dir, ignore=shutil.ignore_patterns("programs.parquet"))
+    copy_tables(folders["odd"], data_dir, without="programs")
     write_table(data_dir, "programs", [("swaps", "county", 30, 9, 14, 20, 5, 5, 40)])
     before = rows(outreach.cut_turfs_per_program(spark, folders["odd"], output))
     refused = rows(TableStore(spark, output).read(outreach.REFUSED_PROGRAMS))
@@ -183,7 +199,7 @@ def test_a_second_key_refresh_changes_nothing(spark, folders, tmp_path):
 def test_a_map_export_replaces_the_earlier_one(spark, folders, tmp_path):
     reporting.export_turf_map(spark, folders["tiny"], str(tmp_path))
     outlines = rows(reporting.export_turf_map(spark, folders["odd"], str(tmp_path)))
-    parts = Path(tmp_path, "turf_map").glob("part-*")
+    parts = Path(TableStore(spark, str(tmp_path)).data_folder("turf_map")).glob("part-*")
     lines = [line for part in parts for line in part.read_text("utf-8").splitlines()]
     assert sorted(lines) == sorted(row["feature"] for row in outlines)
     assert {json.loads(line)["type"] for line in lines} == {"Feature"}

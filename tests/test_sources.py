@@ -5,8 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from doorgrid import TableStore
+from doorgrid.columns import FINAL_COUNT, FINAL_LIST
 from doorgrid.sources import exports
 from doorgrid.sources.scratch import materialize, scratch_scope, shared_folder
 from doorgrid.sources.tables import files_signature, read_table, table_path
@@ -49,6 +51,34 @@ def test_many_updates_are_compacted(spark, tmp_path):
     assert len(list(Path(tables.path("t")).glob("data-*"))) <= 4
 
 
+def test_thirty_batches_leave_other_buckets_and_appended_rows_in_place(spark, tables):
+    everyone = pairs(spark, *((f"k{number}", number) for number in range(100, 140)))
+    before = set(local_files(tables.replace("t", everyone, bucket_by=["k"], buckets=16)))
+    own = set(local_files(tables.read("t", pairs(spark, ("k100", 0)))))
+    appended = set()
+    for number in range(30):
+        batch = pairs(spark, ("k100", number))
+        tables.upsert("t", batch, ["k"])
+        if number < 15:
+            tables.append("log", batch)
+            appended |= set(local_files(tables.read("log")))
+    assert stored(tables) == [("k100", 29), *((f"k{n}", n) for n in range(101, 140))]
+    after = set(local_files(tables.read("t")))
+    assert len(own) == 1 and before - after == own and len(after - before) <= 13
+    assert set(local_files(tables.read("log"))) == appended
+    with pytest.raises(ValueError, match="key"):
+        tables.upsert("t", everyone, ["v"])
+
+
+def test_a_failed_export_leaves_the_earlier_one(spark, tables):
+    folder = exports.write_features(spark.range(1).selectExpr("'{}' AS feature"), tables)
+    failing = spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), '[]') AS feature")
+    with pytest.raises(PySparkException, match="stopped"):
+        exports.write_features(failing, tables)
+    assert tables.data_folder(exports.TURF_MAP) == folder
+    assert rows(spark.read.text(folder)) == [{"value": "{}"}]
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, tables):
     tables.replace("t", pairs(spark, ("a", 1)), stamp="good")
     failing = spark.range(9).selectExpr("if(id = 8, raise_error('stopped'), 'a') AS k", "id AS v")
@@ -65,6 +95,8 @@ def test_a_store_never_removes_what_it_did_not_write(spark, tables, tmp_path):
     for number in range(3):
         later.replace("t", pairs(spark, ("a", number)))
     assert all(path.exists() for path in earlier_run)
+    unused = later.unused_folders("t")
+    assert str(earlier_run[0].parent) in unused and later.data_folder("t") not in unused
 
 
 def test_an_update_must_fit_the_table(spark, tables):
@@ -111,6 +143,7 @@ def test_the_signature_follows_the_files(spark, tmp_path):
 
 def test_walk_lists_stay_together_and_replace_the_earlier_export(cluster_like, tmp_path):
     schema = ", ".join(f"{name} {kind}" for name, kind in exports.WALK_LIST_SCHEMA.items())
+    store = TableStore(cluster_like, str(tmp_path))
 
     def export(geos):
         listed = [
@@ -119,16 +152,27 @@ def test_walk_lists_stay_together_and_replace_the_earlier_export(cluster_like, t
             for n, text in enumerate(TEXTS)
         ]
         table = frame(cluster_like, schema, listed)
-        exports.write_walk_lists(table, str(tmp_path), lists_per_file=2)
+        exports.write_walk_lists(table.withColumn(FINAL_COUNT, F.lit(2)), store, rows_per_file=4)
         return rows(table)
 
     export(["Gone"])
     geos = ["Velm", "VELM", "Velm ", "", "../up", "é" * 300]
     written = export(geos)
-    read_back = exports.read_walk_lists(cluster_like, str(tmp_path))
+    read_back = exports.read_walk_lists(store)
     assert_same_rows(rows(read_back), written)
     placed = read_back.selectExpr("geo", "alternative_list_number", "_metadata.file_path AS file")
     files = rows(placed.distinct())
     assert len(files) == 7 * len(geos) and len(grouped(files, "file")) > len(geos)
     assert len({(row["geo"], Path(row["file"]).parent) for row in files}) == len(geos)
-    assert len({path.name.lower() for path in tmp_path.glob("walk_lists/*/")}) == len(geos)
+    folders = Path(store.data_folder(exports.WALK_LISTS)).glob("*/")
+    assert len({folder.name.lower() for folder in folders}) == len(geos)
+
+
+def test_the_large_lists_of_a_geo_are_written_by_different_tasks(configure, tmp_path):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    store = TableStore(configure(settings), str(tmp_path))
+    blank = {name: F.lit(None).cast(kind) for name, kind in exports.WALK_LIST_SCHEMA.items()}
+    listed = {"geo": F.lit("A"), FINAL_LIST: F.expr("'A - ' || (id % 20 + 1)"), FINAL_COUNT: F.lit(60)}
+    exports.write_walk_lists(store.spark.range(1200).withColumns(blank | listed), store, 100)
+    files = exports.read_walk_lists(store).groupBy("_metadata.file_path").count()
+    assert max(row["count"] for row in rows(files)) <= 3 * 60

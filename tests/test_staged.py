@@ -5,13 +5,15 @@ from pyspark.errors import PySparkException
 
 from doorgrid import TableStore, TurfRules
 from doorgrid.cli import main
+from doorgrid.columns import FINAL, FINAL_COUNT, FINAL_LIST, INITIAL, INITIAL_LIST
 from doorgrid.operators.universe import DEFAULT_FILTER, TARGET_COLUMNS, clean_targets
 from doorgrid.plans import cutting, cutting_sql, staged
 from doorgrid.plans.catalog import all_jobs
 from doorgrid.plans.common_sql import CLEAN, query
 from doorgrid.plans.loading import CONFLICTING_TARGETS
 from doorgrid.plans.staged import FIRST_STAGE, SECOND_STAGE, THIRD_STAGE, CutInputs, run_stages
-from tests.support import assert_same_rows, rows, sql_rows, write_table
+from tests.support import assert_same_rows, by_id, frame, rows, sql_rows, write_table
+from tests.test_cut import WORKED_EXAMPLE, after_root
 
 
 class DiesInStageTwo(TableStore):
@@ -99,6 +101,55 @@ def test_the_command_line_cuts_with_its_own_settings(spark, folders, tmp_path, c
         assert (row["list_number"] is None) == (row["alternative_list_number"] is None)
 
 
+@pytest.fixture
+def cut_shops(spark, tmp_path, capsys):
+    """Cut the worked example as a table of shops with no keys; give each id's turfs and lists."""
+    shops = [(*row[:4], "west" if row[0] <= 7 else "east", 0) for row in WORKED_EXAMPLE]
+    unusable = [(15, "A", 1.0, 1.0, "", 0), (15, "A", 1.0, 1.0, "", 1), (None, "A", 1.0, 1.0, "", 0)]
+    schema = "shop long, ward string, y double, x double, bank string, id int"
+    frame(spark, schema, shops + shops[:2] + unusable).write.parquet(str(tmp_path / "shops"))
+
+    def cut(settings):
+        paths = ["--targets", str(tmp_path / "shops"), "--output", str(tmp_path)]
+        columns = "--id shop --geo ward --latitude y --longitude x"
+        sizes = "--max-zoom 11 --small-below 2 --target-min 2 --target-max 3"
+        main(["cut", *paths, *f"{columns} {sizes} {settings}".split()])
+        shown = ["size", INITIAL, INITIAL_LIST, FINAL, FINAL_COUNT, FINAL_LIST]
+        lists = rows(spark.read.parquet(capsys.readouterr().out.strip()))
+        return {row["id"]: tuple(after_root(row[name]) for name in shown) for row in lists}
+
+    return cut
+
+
+def test_any_geocoded_table_is_cut_without_keys(spark, cut_shops, tmp_path):
+    assert cut_shops("--split-at 3") == {row[0]: row[4:] for row in WORKED_EXAMPLE}
+    refused = rows(TableStore(spark, str(tmp_path)).read(CONFLICTING_TARGETS).orderBy("shop"))
+    assert [row["shop"] for row in refused] == [None, 15, 15]
+
+
+def test_centroid_repair_reaches_the_lists_and_honors_barriers(cut_shops):
+    """Shop 5 is nearest to the centroid of turf 1, which lies wholly on the other bank."""
+    free = cut_shops("--split-at 3 --repair centroid")
+    assert free[5][3:] == free[11][3:] == ("1", 5, "A - 01")
+    barred = cut_shops("--split-at 3 --repair centroid --barrier bank")
+    assert (barred[5][3:], barred[11][3:]) == (("02", 3, "A - 03"), ("1", 4, "A - 02"))
+
+
+def test_nested_turfs_are_repaired_and_numbered(cut_shops):
+    """Zoom 10 fails its threshold, so shops 8 to 11 keep the root tile around the small turfs."""
+    lists = cut_shops("--split-at 10=8,11=3")
+    assert lists[8] == lists[11] == ("09", "", "A - 01", "", 4, "A - 01")
+    assert lists[1] == ("11", "00", "A - 02", "00", 4, "A - 02")
+    assert lists[5] == ("11", "01", "A - 04", "02", 3, "A - 03")
+
+
+def test_the_recovery_drill_leaves_a_finished_location_alone(spark, folders, tmp_path):
+    finished = by_id(cutting.cut_turfs(spark, folders["tiny"], str(tmp_path)), FINAL_LIST)
+    resumed = cutting.cut_turfs_resume(spark, folders["tiny"], str(tmp_path))
+    assert by_id(resumed, FINAL_LIST) == finished
+    assert versions(TableStore(spark, str(tmp_path))) == [1, 1, 1]
+
+
 def test_catalog_tables_with_own_columns_go_in_and_views_come_out(spark, folders, tmp_path):
     inputs, text_id = CutInputs.in_folder(folders["tiny"]), "concat('V', id) AS id"
     clean = clean_targets(spark.read.parquet(inputs.targets))
