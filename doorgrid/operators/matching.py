@@ -10,6 +10,8 @@ a group:
 * few positions on one side: those go to one task with their nearest counterparts, which works off
   the long queues and stacked addresses that would take the joins many passes;
 * small: all of it is finished in one task.
+
+All three compare the same rounded distance and break ties alike, so the way never shows.
 """
 
 from __future__ import annotations
@@ -23,15 +25,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.functions.sphere import distance_m, unit_vector, valid_position
-from doorgrid.operators.nearest import PointIndex
+from doorgrid.functions.sphere import (
+    coarse_distance_m,
+    coarse_distances_m,
+    unit_vector,
+    valid_position,
+)
+from doorgrid.operators.nearest import MARGIN, PointIndex
 from doorgrid.operators.ranking import first_rows
 from doorgrid.sources.scratch import materialize
 
 # About the most rows of a group that one task works on.
 TASK_ROWS = 30_000
 # How many counterparts each of few positions may choose from in one pass, at least and at most.
-SHORTLIST_LENGTHS = (8, 8192)
+# Up to 1,000 rows, Spark cuts a ranking short before the shuffle, which keeps stacks out of one task.
+SHORTLIST_LENGTHS = (8, 1000)
 # How many seekers a place can take in one pass of joins. Others wait for the next pass.
 INTAKE_PER_PASS = 8
 
@@ -109,10 +117,11 @@ def _certain_pairs(parties: DataFrame, within: list[str], shape: str, shortlist:
 def _pair_by_joins(seekers: DataFrame, points: DataFrame, within: list[str]) -> DataFrame:
     """The seekers whose nearest place has room for them and for everybody who is nearer to it."""
     place = ["place", *within]
-    choices = PointIndex(points, within, ["place"]).nearest(seekers, ["seeker", *within])
+    index = PointIndex(points, within, ["place"], coarse=True)
+    choices = index.nearest(seekers, ["seeker", *within])
     choices = materialize(choices.select(*place, "seeker", "distance_m"))
     queue = (
-        PointIndex(seekers, within, ["seeker"], INTAKE_PER_PASS)
+        PointIndex(seekers, within, ["seeker"], INTAKE_PER_PASS, coarse=True)
         .nearest(points.join(choices, place, "left_semi"), ["lat", "lon", *place])
         .groupBy(*place, "room", "seeker")
         .agg(F.expr("min(distance_m) AS distance_m"))
@@ -131,7 +140,7 @@ def _shortlist(
     """
     spot = ["lat", "lon", *within]
     offered = many.selectExpr(*spot, f"{other} AS listed")
-    index = PointIndex(offered, within, ["listed"], k)
+    index = PointIndex(offered, within, ["listed"], k, coarse=True)
     lists = materialize(index.nearest(few.select(*spot).distinct(), spot))
     ends = lists.where(f"rank = {k}").selectExpr(*spot, f"listed AS last_{other}")
     listed = many.join(lists.withColumnRenamed("listed", other), [*within, other], "left_semi")
@@ -169,7 +178,7 @@ def _pair_in_tasks(parties: DataFrame, within: list[str]) -> DataFrame:
         return pa.table([*placed.columns, *reached.columns], schema.names)
 
     pairs = parties.withColumns(unit_vector()).groupBy(*within).applyInArrow(pair_group, schema)
-    distance = distance_m("lat", "lon", "place_lat", "place_lon")
+    distance = coarse_distance_m("lat", "lon", "place_lat", "place_lon")
     return pairs.select(*within, "seeker", "place", distance.alias("distance_m"))
 
 
@@ -178,6 +187,7 @@ class _Side:
 
     def __init__(self, rows: pa.Table, others: pa.Table, other_name: str) -> None:
         self.vectors = np.array([rows[axis] for axis in "xyz"])
+        self.degrees = np.array([rows["lat"], rows["lon"]])
         self.waits = np.zeros(len(rows), dtype=bool)
         if "waits" in rows.column_names:
             self.waits = np.array(rows["waits"].fill_null(False))
@@ -186,11 +196,17 @@ class _Side:
             ends = pc.index_in(rows[f"last_{other_name}"], others[other_name].combine_chunks())
             self._list_ends = np.array(ends.fill_null(-1))
 
-    def nearest_to(self, origins: np.ndarray) -> int:
-        """The first open row at the smallest distance from any of some 3 x n vectors."""
+    def nearest_to(self, other: _Side, origins: slice) -> int:
+        """The first open row at the smallest distance from any of some rows of the other side.
+
+        Chords are cheap and find the contenders; the rounded distance decides between those.
+        """
         x, y, z = self.vectors
-        chords = ((x - a) ** 2 + (y - b) ** 2 + (z - c) ** 2 for a, b, c in origins.T)
-        return int(reduce(np.minimum, chords).argmin())
+        each = ((x - a) ** 2 + (y - b) ** 2 + (z - c) ** 2 for a, b, c in other.vectors.T[origins])
+        squares = reduce(np.minimum, each)
+        close = np.flatnonzero(squares <= (np.sqrt(squares.min()) + float(MARGIN)) ** 2)
+        metres = coarse_distances_m(other.degrees[:, origins, None], self.degrees[:, None, close])
+        return int(close[metres.min(axis=0).argmin()])
 
     def use_up(self, rows: slice) -> None:
         """Take rows out of the search, except those that stand in for others."""
@@ -219,9 +235,9 @@ def _follow_chains(seeker_table: pa.Table, point_table: pa.Table) -> list[tuple[
     while room.any() and untried.any():
         chain = chain or [int(untried.argmax())]
         seeker = slice(chain[-1], chain[-1] + 1)
-        point = points.nearest_to(seekers.vectors[:, seeker])
+        point = points.nearest_to(seekers, seeker)
         place = spans[place_of[point]]
-        favorite = None if points.waits[point] else seekers.nearest_to(points.vectors[:, place])
+        favorite = None if points.waits[point] else seekers.nearest_to(points, place)
         if favorite not in (None, chain[-1]) and untried[favorite]:
             chain.append(favorite)
         elif (

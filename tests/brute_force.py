@@ -9,11 +9,14 @@ from tests.support import metres
 
 
 def greedy_matching(seekers: list[dict], places: list[dict]) -> dict:
-    """``seeker -> (place, distance)``, taking all pairs by distance, then seeker, then place."""
+    """``seeker -> (place, distance)``, taking all pairs by distance, then seeker, then place.
+
+    Distances count to a tenth of a micrometre.
+    """
     room = {place["place"]: place["room"] for place in places}
     matched = {}
     for distance, seeker, place in sorted(
-        (metres(s, p), s["seeker"], p["place"]) for s in seekers for p in places
+        (round(metres(s, p), 7), s["seeker"], p["place"]) for s in seekers for p in places
     ):
         if seeker not in matched and room[place] > 0:
             matched[seeker] = place, distance
@@ -61,6 +64,24 @@ def merged_groups(members: list[dict], small_below: int) -> dict:
         group = {turf: merged[name] for turf, name in group.items()}
 
 
+def convex_hull(points: Iterable[tuple]) -> list[tuple]:
+    """The corners, counterclockwise from the lowest point, by the monotone chain algorithm."""
+
+    def chain(ordered: list[tuple]) -> list[tuple]:
+        corners: list[tuple] = []
+        for x, y in ordered:
+            while len(corners) > 1:
+                (x0, y0), (x1, y1) = corners[-2:]
+                if (x1 - x0) * (y - y0) > (y1 - y0) * (x - x0):
+                    break
+                corners.pop()
+            corners.append((x, y))
+        return corners[:-1]
+
+    distinct = sorted(set(points))
+    return distinct if len(distinct) < 3 else chain(distinct) + chain(distinct[::-1])
+
+
 def area_under_roc(scored: list[tuple[float, bool]]) -> float:
     """The share of pairs of a positive and a negative example that the scores put in order."""
     positives = [score for score, label in scored if label]

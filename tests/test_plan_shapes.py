@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from doorgrid import Cut
 from doorgrid.operators.density import assign_turfs
+from doorgrid.operators.matching import SHORTLIST_LENGTHS
+from doorgrid.operators.nearest import PointIndex
+from doorgrid.operators.ranking import first_rows
 from doorgrid.operators.shapes import turf_hulls
 from doorgrid.plans import canvass, cutting, intake
 from doorgrid.plans.inputs import read_points
@@ -70,8 +73,41 @@ def test_unused_columns_are_neither_read_nor_shuffled(spark, folders):
     keyed = plan_of(intake.with_quadkey(spark, folders["tiny"]))
     assert "ReadSchema: struct<business_id:bigint,latitude:double,longitude:double>" in keyed
     shuffled = re.findall(r"partial_first\((\w+)", plan_of(read_points(spark, folders["tiny"])))
-    position = {"county", "address_latitude", "address_longitude"}
-    assert set(shuffled) == position | {"registration_status", "support_score"}
+    assert set(shuffled) == {"county", "address_latitude", "address_longitude"}
+
+
+def test_unwanted_rows_are_blanked_before_the_shuffle(spark, folders):
+    below_shuffle = plan_of(read_points(spark, folders["tiny"])).partition("partial_first")[2]
+    assert re.search(r"CASE WHEN .* THEN county#\d+ END", below_shuffle)
+
+
+def test_the_second_stage_stores_full_rows_only_as_its_result(
+    configure, folders, tmp_path, monkeypatch
+):
+    session, written, write = configure({}), [], DataFrameWriter.parquet
+    cutting.assign_turfs(session, folders["tiny"], str(tmp_path))
+
+    def record_and_write(writer, path):
+        if writer._spark is session and "address" in writer._df.columns:
+            written.append(path)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    cutting.turf_alternatives(session, folders["tiny"], str(tmp_path))
+    assert len(written) == 1
+
+
+def test_many_queries_against_few_sites_get_many_tasks(spark):
+    sites = spark.range(30).selectExpr("id AS site", "id / 10 AS lat", "0D AS lon")
+    queries = spark.range(10**10).selectExpr("id", "id % 50 / 10 AS lat", "1D AS lon")
+    plan = plan_of(PointIndex(sites, [], ["site"]).nearest(queries, ["id"]))
+    assert int(re.search(r"hashpartitioning\(id#\d+L, (\d+)\), REPARTITION", plan)[1]) > 2000
+
+
+def test_the_longest_shortlist_of_a_stack_is_cut_before_the_shuffle(spark):
+    stack = spark.range(10).selectExpr("id", "id % 2 AS spot")
+    plan = plan_of(first_rows(stack, ["spot"], ["id"], max(SHORTLIST_LENGTHS)))
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
 def test_a_hot_tile_is_spread_over_several_tasks(skewed):
