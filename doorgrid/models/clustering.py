@@ -6,6 +6,8 @@ assignment step is therefore a nearest-neighbor join, and each update an aggrega
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from doorgrid.sources.scratch import materialize
 
 CENTRE_COLUMNS = ("geo", "cluster", "center_latitude", "center_longitude")
 
+# A geo is finished once a step lowers its cost by no more than this share.
+TOLERANCE = 0.01
+
 
 def _located_members(assigned: DataFrame) -> DataFrame:
     members = turf_members(assigned, INITIAL)
@@ -29,19 +34,30 @@ def _centre_index(centres: DataFrame) -> PointIndex:
     return PointIndex(points, ["geo"], ["cluster"])
 
 
-def learn_centres(assigned: DataFrame, steps: int = 3) -> DataFrame:
+def learn_centres(assigned: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """At most one centre per initial turf, moved towards the targets that are nearest to it.
 
-    No step can raise a geo's sum of squared distances, so the result is never worse than the
-    turf centroids that it starts from.
+    A geo's cost is its sum of squared distances. No step can raise it, so the result is never worse
+    than the turf centroids that it starts from. Each geo stops on its own, when a step gains no
+    more than ``tolerance`` of its cost, and later steps work only on the others.
     """
-    spots = materialize(_located_members(assigned).groupBy("geo", "lat", "lon").count())
+    if not tolerance > 0:
+        raise ValueError("tolerance must be positive")
+    spots = all_spots = materialize(_located_members(assigned).groupBy("geo", "lat", "lon").count())
     centroids = number_turfs(materialize(turf_centroids(assigned).where("located > 0")))
     centres = centroids.select("geo", "rank", "lat", "lon").toDF(*CENTRE_COLUMNS)
-    for _ in range(steps):
+    moving, finished = centres.selectExpr("geo", "double('inf') AS before").distinct(), []
+    while True:
         claimed = _centre_index(centres).nearest(spots, ["lat", "lon", "geo"])
-        centres = materialize(_recentre(claimed))
-    return centres
+        moved = materialize(_recentre(claimed))
+        costs = moved.groupBy("geo").agg(F.expr("sum(cost) AS cost")).join(moving, "geo")
+        gaining = costs.where(f"cost > 0 AND cost < {1 - tolerance}D * before")
+        moving = materialize(gaining.selectExpr("geo", "cost AS before"))
+        finished.append(moved.drop("cost").join(moving, "geo", "left_anti"))
+        if moving.isEmpty():
+            return reduce(DataFrame.union, finished)
+        centres = moved.drop("cost").join(moving, "geo", "left_semi")
+        spots = all_spots.join(moving, "geo", "left_semi")
 
 
 def _recentre(spots: DataFrame) -> DataFrame:
@@ -54,16 +70,20 @@ def _recentre(spots: DataFrame) -> DataFrame:
         spots.withColumns(unit_vector())
         .withColumns(unit_vector("center_latitude", "center_longitude", "c"))
         .groupBy("geo", "cluster", "cx", "cy", "cz")
-        .agg(*(F.expr(f"sum(count * {stretch} * {aside[a]}) / sum(count) AS d{a}") for a in "xyz"))
+        .agg(
+            *(F.expr(f"sum(count * {stretch} * {aside[a]}) / sum(count) AS d{a}") for a in "xyz"),
+            F.expr("sum(count * distance_m * distance_m) AS cost"),
+        )
         .withColumn("angle", F.expr("sqrt(dx * dx + dy * dy + dz * dz)"))
     )
     sideways = "if(angle > 0, sin(angle) / angle, 0)"
     walked = [f"c{a} * cos(angle) + d{a} * {sideways} AS {a}" for a in "xyz"]
-    return pulls.selectExpr("geo", "cluster", *walked).selectExpr(
+    return pulls.selectExpr("geo", "cluster", "cost", *walked).selectExpr(
         "geo",
         "cluster",
         "degrees(atan2(z, hypot(x, y))) AS center_latitude",
         "degrees(atan2(y, x)) AS center_longitude",
+        "cost",
     )
 
 

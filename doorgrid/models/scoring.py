@@ -27,8 +27,9 @@ KNOCK_FEATURES = (*PERSON_FEATURES, "hour", "weekday")
 # near the average and fades as the data grows.
 PRIOR_STRENGTH = 8.0
 HASHED_FEATURES = 2**16
-# Passes over the examples. Further ones only refine the weights of the smallest towns.
-MAX_PASSES = 30
+# The fit ends when an iteration lowers the loss by less than this share, and for no other reason.
+TOLERANCE = 1e-6
+_NO_LIMIT = 2**31 - 1
 # Every pass starts its tasks anew, which costs more than the work if they are smaller than this.
 EXAMPLES_PER_TASK = 50_000
 
@@ -91,7 +92,7 @@ def fit_classifier(training: DataFrame, features: Sequence[str], label: str) ->
         inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
     )
     regression = LogisticRegression(
-        regParam=PRIOR_STRENGTH / count, standardization=False, maxIter=MAX_PASSES
+        regParam=PRIOR_STRENGTH / count, standardization=False, tol=TOLERANCE, maxIter=_NO_LIMIT
     )
     tasks = count // EXAMPLES_PER_TASK + 1
     return Pipeline(stages=[hasher, regression]).fit(examples.coalesce(tasks))
@@ -103,10 +104,11 @@ def with_chance(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows).select(*rows.columns, chance.alias("chance"))
 
 
-def quality_report(held_out: DataFrame, label: str) -> DataFrame:
-    """One row on scored examples: count, calibration, Brier score and area under the ROC curve."""
+def quality_report(model: PipelineModel, held_out: DataFrame, label: str) -> DataFrame:
+    """One row on a fresh fit: its iterations, and its calibration, Brier score and ROC area."""
     scored = held_out.selectExpr("chance", f"double({label}) AS label")
     summary = scored.selectExpr(
+        f"{model.stages[-1].summary.totalIterations} AS iterations",
         "count(*) AS examples",
         "avg(label) AS observed_share",
         "avg(chance) AS mean_chance",

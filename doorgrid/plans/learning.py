@@ -27,11 +27,11 @@ def contact_chance_model(
 
     training = examples.where("before_cutoff")
     model = scoring.fit_classifier(training, scoring.KNOCK_FEATURES, "answered")
-    model.write().overwrite().save(store.path("contact_model"))
+    store.export("contact_model", model.save)
 
     later = scoring.with_chance(model, examples.where("NOT before_cutoff"))
     chances = store.replace("contact_chances", later.select("knock_id", "id", "answered", "chance"))
-    store.replace("contact_model_quality", scoring.quality_report(chances, "answered"))
+    store.replace("contact_model_quality", scoring.quality_report(model, chances, "answered"))
     return chances
 
 
@@ -46,12 +46,12 @@ def support_score_model(
 
     training = people.where("subset = 'train'")
     model = scoring.fit_classifier(training, scoring.PERSON_FEATURES, "supporter")
-    model.write().overwrite().save(store.path("support_model"))
+    store.export("support_model", model.save)
 
     scored = scoring.with_chance(model, people)
     scores = store.replace(
         "support_scores", scored.selectExpr("id", "subset", "supporter", "100 * chance AS score")
     )
     held_out = scores.where("subset = 'test'").selectExpr("supporter", "score / 100 AS chance")
-    store.replace("support_model_quality", scoring.quality_report(held_out, "supporter"))
+    store.replace("support_model_quality", scoring.quality_report(model, held_out, "supporter"))
     return scores

@@ -1,22 +1,22 @@
-"""What the scoring jobs store, and what they must not learn from."""
-
-import shutil
+"""What the learning jobs store, what they must not learn from, and when they stop."""
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from doorgrid import TableStore
-from doorgrid.models import scoring
+from doorgrid.columns import INITIAL
+from doorgrid.models import clustering, scoring
 from doorgrid.plans.inputs import read_clean_targets
 from doorgrid.plans.learning import CUTOFF, contact_chance_model, support_score_model
 from doorgrid.sources.tables import read_table
 from tests.brute_force import area_under_roc
-from tests.support import by_id, rows, sql_rows, write_table
+from tests.support import by_id, copy_tables, grouped, points, rows, sql_rows, write_table
 
 
 def test_later_outcomes_do_not_leak_into_their_chances(spark, folders, tmp_path):
     altered = tmp_path / "altered"
-    shutil.copytree(folders["odd"], altered, ignore=shutil.ignore_patterns("door_knocks.parquet"))
+    copy_tables(folders["odd"], altered, without="door_knocks")
     all_answered = f"""SELECT * REPLACE (
         if(knocked_at >= TIMESTAMPTZ '{CUTOFF}' AND outcome = 'not_home', 'talked', outcome)
         AS outcome) FROM door_knocks"""
@@ -33,7 +33,7 @@ def test_the_stored_model_and_report_match_the_scores(spark, folders, tmp_path):
     scores = rows(support_score_model(spark, data_dir, str(tmp_path)))
 
     clean, knocks = read_clean_targets(spark, data_dir), read_table(spark, data_dir, "door_knocks")
-    model = PipelineModel.load(store.path("support_model"))
+    model = PipelineModel.load(store.data_folder("support_model"))
     again = scoring.with_chance(model, scoring.supporter_examples(clean, knocks, CUTOFF))
     assert by_id(again, "chance") == pytest.approx({r["id"]: r["score"] / 100 for r in scores})
 
@@ -41,3 +41,20 @@ def test_the_stored_model_and_report_match_the_scores(spark, folders, tmp_path):
     (report,) = rows(store.read("support_model_quality"))
     assert report["examples"] == len(held_out)
     assert report["area_under_roc"] == pytest.approx(area_under_roc(held_out), abs=0.005)
+
+
+def test_the_fit_goes_on_until_it_has_converged(spark, folders, tmp_path):
+    contact_chance_model(spark, folders["sample"], str(tmp_path))
+    (report,) = rows(TableStore(spark, str(tmp_path)).read("contact_model_quality"))
+    assert 30 < report["iterations"] < 1000
+
+
+def test_each_geo_is_clustered_until_it_stops_gaining(spark):
+    """Three centres start at one end of a street and need many steps to spread along it."""
+    street = [(n, "street", 0.0, n / 1000) for n in range(90)]
+    hamlet = [(90 + n, "hamlet", 1.0, n / 1000) for n in range(3)]
+    assigned = points(spark, street + hamlet).withColumn(INITIAL, F.expr("string(least(id, 2))"))
+    centres = grouped(rows(clustering.learn_centres(assigned)), "geo")
+    assert [row["center_longitude"] for row in centres["hamlet"]] == pytest.approx([0.001])
+    spread = sorted(row["center_longitude"] for row in centres["street"])
+    assert spread == pytest.approx([0.0145, 0.0445, 0.0745], abs=0.003)
