@@ -14,15 +14,6 @@ from doorgrid.functions.sphere import valid_position
 DEEPEST_ZOOM = 23
 MERCATOR_LATITUDE_LIMIT = 85.05112878
 
-# The Hilbert curve crosses a tile in one of four orientations. For each orientation and each
-# child digit: when the child is visited, and the orientation of the curve inside it.
-_HILBERT_STEPS = (
-    ((0, 3), (3, 1), (1, 0), (2, 0)),
-    ((2, 1), (3, 0), (1, 1), (0, 2)),
-    ((2, 2), (1, 2), (3, 3), (0, 1)),
-    ((0, 0), (1, 3), (3, 2), (2, 3)),
-)
-
 
 def _interleaved(x: str, y: str) -> str:
     """Reading binary digits as base-4 digits spreads the bits out, ready to be interleaved."""
@@ -52,14 +43,6 @@ def z_order(lat: str = "lat", lon: str = "lon") -> Column:
     return F.expr(_interleaved(x, y))
 
 
-def hilbert_order(key: str) -> Column:
-    """A tile's place on a Hilbert curve, along which each tile of a zoom borders the next."""
-    steps = ", ".join(str(4 * visit + inner) for row in _HILBERT_STEPS for visit, inner in row)
-    # The walk keeps the place so far in its high bits and the orientation in the two lowest.
-    step = f"16 * (walk DIV 4) + array({steps})[4 * int(walk % 4) + int(substr({key}, i, 1))]"
-    return F.expr(f"aggregate(sequence(1, length({key})), 0L, (walk, i) -> {step}) DIV 4")
-
-
 def is_malformed(key: str) -> Column:
     """True if the text holds anything but the digits 0 to 3."""
     return F.expr(f"{key} RLIKE '[^0-3]'")

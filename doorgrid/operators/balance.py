@@ -1,109 +1,182 @@
-"""Turfs that are contiguous and inside the size band, by moving the borders between tile turfs.
+"""Turfs that are contiguous and inside the size band, by trading across the borders of tiles.
 
-A Hilbert curve passes through each tile in one piece and never jumps, so every stretch of it is a
-connected, compact region, and the tile turfs of a geo are consecutive stretches. Moving the border
-between two of them trades the addresses next to it and keeps both contiguous. All borders can
-therefore be placed in one pass, with no iteration that might fail to settle.
+1. A turf that is too small borrows what it lacks from a bordering tile that can spare it, and gets
+   the addresses nearest to their common edge. If no neighbor can, it merges with the smallest.
+   This repeats, on the table of tiles alone, until no small turf has a neighbor left to turn to.
+2. A turf that is too large is always one tile. It is sliced into rectangles of even counts.
+
+Addresses only ever cross an edge that two tiles share, so the tiles of a turf hang together.
 """
 
 from __future__ import annotations
 
-from statistics import mode
+from collections.abc import Callable
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.columns import INITIAL, LAT, LON
-from doorgrid.functions.sphere import geocoded
-from doorgrid.functions.tiles import DEEPEST_ZOOM, hilbert_order, quadkey, tile_x, tile_y
-from doorgrid.operators.density import assign_turfs
+from doorgrid.functions.tiles import quadkey, tile_latitude, tile_longitude
+from doorgrid.operators.lists import turf_members, turf_sizes
+from doorgrid.operators.matching import match_nearest_first
 from doorgrid.operators.ranking import rank_rows
+from doorgrid.operators.tiles import turf_adjacency
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize
 
-# A geo's curve is balanced in sections of this many addresses; the last may be twice as long.
-SECTION_ROWS = 8192
+_TILE, _TURF = ["geo", "tile"], ["geo", "turf"]
 
-_BALANCED = "id bigint, geo string, tile_turf string, turf bigint, n bigint, traded boolean"
+# The middle of each side of a tile, as shares of its width and height.
+_SIDE_MIDDLES = {"north": (0.5, 0), "south": (0.5, 1), "east": (1, 0.5), "west": (0, 0.5)}
 
 
-def balance_turfs(
-    universe: DataFrame, rules: TurfRules = DEFAULT_RULES, section_rows: int = SECTION_ROWS
-) -> DataFrame:
-    """Give every target that has a geo and a place on the map a balanced ``turf`` of ``n`` members.
+def balance_turfs(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
+    """Give each of the stored, assigned targets a balanced ``turf`` of ``n`` members.
 
-    Targets stand at their coordinates or, without a geocode, in the tile of their key.
-    ``tile_turf`` is the density-adjusted turf they start in, and ``traded`` tells whether they went
-    to a neighbor. Only a geo with fewer than ``target_min`` targets has a turf not ``in_band``.
+    ``tile_turf`` is its initial turf, and ``traded`` tells whether it went to a neighbor. Where a
+    target is not ``in_band``, ``problem`` says why: it has ``no_geo`` or ``no_key`` and so no turf,
+    or its turf is an ``island`` with no neighbor to borrow from or to join.
     """
+    rules.require_free_moves("balancing")
     low, high = max(rules.target_min, 1), rules.target_max
-    if high < 2 * low - 1 or section_rows < low:
-        raise ValueError("the size band is too narrow to divide every number of targets")
-    in_its_tile = F.rpad("quadkey", DEEPEST_ZOOM, "30")
-    spot = F.when(geocoded(LAT, LON), quadkey(LAT, LON)).otherwise(in_its_tile)
-    placed = universe.select("id", "geo", spot.alias("spot")).dropna()
-    placed = materialize(placed.withColumn("quadkey", F.expr(f"left(spot, {rules.max_zoom})")))
-    on_curve = assign_turfs(placed, rules).select(
+    if high < 2 * low - 1 or rules.turfs_may_nest or rules.scope != ["geo"]:
+        raise ValueError("balancing needs one cut, one threshold, and a band twice its lower end")
+
+    sizes = materialize(turf_sizes(assigned))
+    tiles, loans = _negotiate(sizes, materialize(_borders(sizes, low, rules)), low, high)
+    members = _placed_members(assigned, rules)
+    lent = _lent_addresses(members, loans).select("id", "borrower")
+    owners = tiles.join(_turf_counts(tiles), _TURF).selectExpr("geo", "tile AS owner", "turf", "n")
+    settled = materialize(
+        members.join(lent, "id", "left")
+        .withColumn("owner", F.coalesce("borrower", "tile"))
+        .join(materialize(owners), ["geo", "owner"])
+        .select("id", "geo", "tile", "turf", "n", "lat", "lon", F.expr("turf != tile AS traded"))
+    )
+    balanced = settled.where(f"n <= {high}").unionByName(_sliced(settled.where(f"n > {high}"), high))
+    left_out = assigned.where(f"geo IS NULL OR {INITIAL} IS NULL")
+    left_out = left_out.selectExpr("id", "geo", f"{INITIAL} AS tile", "false AS traded")
+    return balanced.unionByName(left_out, allowMissingColumns=True).selectExpr(
+        *("id", "geo", "tile AS tile_turf", "turf", "n", "traded"),
+        f"(n >= {low}) IS TRUE AS in_band",
+        f"""CASE WHEN geo IS NULL THEN 'no_geo' WHEN tile IS NULL THEN 'no_key'
+                 WHEN n < {low} THEN 'island' END AS problem""",
+    )
+
+
+def _placed_members(assigned: DataFrame, rules: TurfRules) -> DataFrame:
+    """Members stand at their coordinates or, if those lie outside their key's tile, at its centre."""
+    inside = quadkey(LAT, LON, rules.max_zoom) == F.col("quadkey")
+    return turf_members(assigned, INITIAL).select(
         "id",
         "geo",
-        F.col(INITIAL).alias("tile_turf"),
-        hilbert_order("spot").alias("curve"),
-        tile_x("spot").alias("x"),
-        tile_y("spot").alias("y"),
+        F.col("turf").alias("tile"),
+        F.when(inside, F.col(LAT)).otherwise(tile_latitude("quadkey")).alias("lat"),
+        F.when(inside, F.col(LON)).otherwise(tile_longitude("quadkey")).alias("lon"),
     )
 
-    def balance_section(section: pd.DataFrame) -> pd.DataFrame:
-        section = section.sort_values("rank")
-        starts = best_borders(_border_merits(section), low, high)
-        sizes = np.diff([*starts, len(section)])
-        turf = np.repeat(section["rank"].to_numpy()[starts], sizes)
-        balanced = section[["id", "geo", "tile_turf"]].assign(turf=turf, n=np.repeat(sizes, sizes))
-        return balanced.assign(traded=_traded(section["tile_turf"], starts))
 
-    section = f"least((rank - 1) DIV {section_rows}, group_size DIV {section_rows} - 1)"
-    ranked = rank_rows(materialize(on_curve), ["geo"], ["curve", "id"])
-    sections = ranked.groupBy("geo", F.expr(section))
-    balanced = sections.applyInPandas(balance_section, _BALANCED)
-    return balanced.withColumn("in_band", F.expr(rules.is_workable("n")))
+def _borders(sizes: DataFrame, low: int, rules: TurfRules) -> DataFrame:
+    """Each small ``tile`` with each tile ``beside`` it, and the middle of their common edge."""
+
+    def on_edge(coordinate: Callable[[str, float], Column], axis: int) -> Column:
+        a_is_smaller, by_side = F.expr("length(turf_a) >= length(turf_b)"), []
+        for side, shares in _SIDE_MIDDLES.items():
+            of_a, of_b = coordinate("turf_a", shares[axis]), coordinate("turf_b", 1 - shares[axis])
+            by_side.append(F.when(F.col("side") == side, F.when(a_is_smaller, of_a).otherwise(of_b)))
+        return F.coalesce(*by_side)
 
+    edges = turf_adjacency(sizes, rules.min_zoom).select(
+        "geo",
+        F.expr("stack(2, turf_a, turf_b, turf_b, turf_a) AS (tile, beside)"),
+        on_edge(tile_longitude, 0).alias("lon"),
+        on_edge(tile_latitude, 1).alias("lat"),
+    )
+    return edges.join(sizes.where(f"n < {low}").withColumnRenamed("turf", "tile"), _TILE, "semi")
+
+
+def _turf_counts(tiles: DataFrame) -> DataFrame:
+    return tiles.groupBy(*_TURF).agg(F.expr("sum(held) AS n"))
+
+
+def _negotiate(
+    sizes: DataFrame, borders: DataFrame, low: int, high: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each tile's ``turf`` and the addresses ``held`` for it, and the loans that led there."""
+    tiles, loans = sizes.selectExpr("geo", "turf AS tile", "turf", "n AS held"), []
+    while True:
+        wishes = materialize(_wishes(tiles, borders, low, high))
+        if wishes.isEmpty():
+            return tiles, reduce(DataFrame.unionByName, loans, wishes)
+        deals = materialize(_granted(wishes, low, high))
+        loans.append(deals.where("borrows"))
+        shifts = (
+            loans[-1]
+            .selectExpr("geo", "stack(2, tile, need, beside, -need) AS (tile, shift)")
+            .groupBy(*_TILE)
+            .agg(F.expr("sum(shift) AS shift"))
+        )
+        merges = deals.where("NOT borrows").select(*_TURF, "partner")
+        tiles = materialize(
+            tiles.join(shifts, _TILE, "left")
+            .join(merges, _TURF, "left")
+            .selectExpr(*_TILE, "nvl(partner, turf) AS turf", "held + nvl(shift, 0) AS held")
+        )
+
+
+def _wishes(tiles: DataFrame, borders: DataFrame, low: int, high: int) -> DataFrame:
+    """Per small turf: a loan from the richest tile beside it, or else the smallest ``partner``."""
+    counted = tiles.join(_turf_counts(tiles), _TURF)
+    own = counted.where(f"n < {low}").selectExpr(*_TILE, "turf", "n", f"{low} - n AS need")
+    others = counted.selectExpr(
+        "geo", "tile AS beside", "turf AS partner", "n AS partner_n", f"held - {low} AS spare"
+    )
+    options = (
+        borders.join(own, _TILE)
+        .join(others, ["geo", "beside"])
+        .withColumn("borrows", F.expr("spare >= need"))
+        .where(f"partner != turf AND (borrows OR n + partner_n <= {high})")
+    )
+    # Ties go by a hash, because in the order of keys a row of equal tiles would merge one by one.
+    rank = "struct(if(borrows, -spare, partner_n), hash(partner), partner, beside, tile)"
+    terms = F.struct(*(column for column in options.columns if column not in _TURF))
+    best = options.groupBy(*_TURF).agg(F.min_by(terms, F.expr(rank)).alias("best"))
+    return best.select(*_TURF, "best.*")
+
+
+def _granted(wishes: DataFrame, low: int, high: int) -> DataFrame:
+    """The wishes that can be met together. A turf that is moving away cannot be joined."""
+    merges = wishes.where("NOT borrows")
+    mirrored = merges.where("turf > partner").selectExpr("geo", "partner AS turf", "turf AS partner")
+    moving = merges.join(mirrored, [*_TURF, "partner"], "anti")
+    arriving = moving.join(moving.selectExpr("geo", "turf AS partner"), ["geo", "partner"], "anti")
+    queue = "OVER (PARTITION BY geo, borrows, if(borrows, beside, partner) ORDER BY need, turf)"
+    return (
+        wishes.where("borrows")
+        .unionByName(arriving)
+        .withColumn("asked", F.expr(f"sum(if(borrows, need, n)) {queue}"))
+        .where(f"asked <= if(borrows, spare, {high} - greatest(partner_n, {low}))")
+        .drop("asked")
+    )
 
-def _border_merits(section: pd.DataFrame) -> np.ndarray:
-    """How good it is to start a turf at each address.
 
-    A tile border is worth keeping, each address traded across it costs something, a border deep
-    inside a tile is drawn only when needed, and among equals the widest gap wins.
-    """
-    tiles = section["tile_turf"].to_numpy()
-    places = np.arange(len(tiles))
-    borders = np.flatnonzero(np.r_[True, tiles[1:] != tiles[:-1], True])
-    after = np.searchsorted(borders, places, side="right")
-    traded = np.minimum(places - borders[after - 1], borders[after] - places)
-    gaps = np.r_[0, np.hypot(np.diff(section["x"]), np.diff(section["y"]))]
-    tile_widths = 2.0 ** (DEEPEST_ZOOM - section["tile_turf"].str.len().to_numpy())
-    return np.maximum(1 - traded, -3) / 2 + gaps / (gaps + tile_widths)
-
-
-def _traded(tile_turfs: pd.Series, starts: list[int]) -> np.ndarray:
-    """Whether each address comes from another tile than the one that gives its turf the most."""
-    turfs = np.split(pd.factorize(tile_turfs)[0], starts[1:])
-    return np.concatenate([tiles != mode(tiles.tolist()) for tiles in turfs])
-
-
-def best_borders(merits: np.ndarray, low: int, high: int) -> list[int]:
-    """The starts of consecutive runs of ``low`` to ``high`` items with the highest total merit."""
-    total = len(merits)
-    if total < low:
-        return [0]
-    gains = np.r_[merits, 0.0]
-    best = np.r_[0.0, np.full(total, -np.inf)]
-    previous = np.zeros(total + 1, dtype=int)
-    for end in range(low, total + 1):
-        earliest = max(0, end - high)
-        previous[end] = earliest + best[earliest : end - low + 1].argmax()
-        best[end] = best[previous[end]] + gains[end]
-    starts = [int(previous[total])]
-    while starts[-1]:
-        starts.append(int(previous[starts[-1]]))
-    return starts[::-1]
+def _lent_addresses(members: DataFrame, loans: DataFrame) -> DataFrame:
+    """Which addresses of a lending tile go to which ``borrower``: the nearest to its edge first."""
+    edges = loans.groupBy("geo", "beside", "tile", "lat", "lon").agg(F.expr("sum(need) AS room"))
+    edges = edges.selectExpr("geo", "beside AS tile", "tile AS place", "room", "lat", "lon")
+    offered = members.join(edges, _TILE, "semi").withColumnRenamed("id", "seeker")
+    matches = match_nearest_first(offered, edges, _TILE)
+    return matches.withColumnsRenamed({"seeker": "id", "place": "borrower"})
+
+
+def _sliced(members: DataFrame, high: int) -> DataFrame:
+    """Cut turfs into strips from west to east, and each strip into parts from south to north."""
+    parts = f"((group_size + {high - 1}) DIV {high})"
+    part = f"CAST(rank - 1 AS decimal(18)) * {parts} DIV group_size"
+    strip = f"({part}) DIV ceil(sqrt({parts}))"
+    for axes, number in ((["lon", "lat"], strip), (["lat", "lon"], part)):
+        ranked = rank_rows(members.drop("rank", "group_size"), _TURF, [*axes, "id"])
+        members = ranked.withColumn("turf", F.expr(f"concat(turf, '-', {number} + 1)"))
+    members = materialize(members.drop("n", "rank", "group_size"))
+    return members.join(materialize(members.groupBy(*_TURF).agg(F.expr("count(*) AS n"))), _TURF)

@@ -113,12 +113,18 @@ def split_oversized_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_contiguous_turfs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trade border addresses between neighboring turfs so that all are contiguous and workable."""
-    return balance_turfs(read_points(spark, data_dir))
+    """Trade border addresses between neighboring turfs until they are workable; flag islands."""
+    return balance_turfs(standard_cut(spark, data_dir).assigned)
 
 
-def clustered_turfs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def clustered_turfs(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tolerance: float = clustering.TOLERANCE,
+) -> DataFrame:
     """Learn and store free-form turf centres, and give each located member the nearest one."""
     assigned = standard_cut(spark, data_dir).assigned
-    centres = TableStore(spark, output).replace("turf_centres", clustering.learn_centres(assigned))
+    learned = clustering.learn_centres(assigned, tolerance)
+    centres = TableStore(spark, output).replace("turf_centres", learned)
     return clustering.assign_clusters(assigned, centres)

@@ -1,7 +1,6 @@
 """Tile keys, distances and UTC calendar arithmetic."""
 
 from datetime import date, datetime, timezone
-from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -10,7 +9,7 @@ from hypothesis import strategies as st
 from doorgrid.functions import calendar, tiles
 from doorgrid.functions.sphere import distance_m, geocoded, valid_position
 from doorgrid.operators.tiles import with_geometry
-from tests.support import frame, rows, tile_of
+from tests.support import frame, rows
 
 NAN = float("nan")
 
@@ -55,14 +54,6 @@ def test_only_long_base_four_keys_are_usable(spark):
     assert usable == ["0123", "0123", *[None] * 8]
 
 
-def test_the_hilbert_curve_visits_every_tile_without_a_jump(spark):
-    keys = ["".join(digits) for digits in product("0123", repeat=5)]
-    places = values(spark, "key string", zip(keys), tiles.hilbert_order("key"))
-    assert sorted(places) == list(range(len(keys)))
-    walk = [tile_of(key) for _, key in sorted(zip(places, keys))]
-    assert all(abs(x - u) + abs(y - v) == 1 for (x, y), (u, v) in zip(walk, walk[1:]))
-
-
 def test_known_distances(spark):
     pairs = {
         (0.0, 0.0, 0.0, 1.0): 111_195.08,

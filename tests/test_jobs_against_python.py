@@ -3,15 +3,24 @@
 import json
 import math
 from collections import Counter
-from itertools import groupby, product
+from itertools import combinations, product
 from statistics import fmean
 
 import pytest
 
-from doorgrid.plans import common_sql
+from doorgrid.plans import reporting_sql
 from doorgrid.plans.common_sql import ANSWERS, CLEAN, STANDARD_CUT, query
 from tests import brute_force
-from tests.support import assert_same_rows, centre, encode, grouped, is_valid, metres, sql_rows
+from tests.support import (
+    assert_same_rows,
+    centre,
+    encode,
+    grouped,
+    is_valid,
+    metres,
+    share_an_edge,
+    sql_rows,
+)
 
 
 def from_cut(data_dir, select):
@@ -218,22 +227,31 @@ def test_clusters_are_tighter_than_tile_turfs(data_dir, result):
 
 
 @pytest.mark.job("balance_contiguous_turfs")
-def test_balanced_turfs_are_in_band_and_trade_only_with_neighbors(data_dir, result):
-    placeable = from_cut(
-        data_dir,
-        f"""SELECT id, geo FROM universe WHERE geo IS NOT NULL
-            AND (quadkey IS NOT NULL OR {common_sql.valid()} AND NOT (lat = 0 AND lon = 0))""",
-    )
-    assert_same_rows([{"id": row["id"], "geo": row["geo"]} for row in result], placeable)
-    for members in grouped(result, "geo").values():
-        turfs = grouped(members, "turf")
-        for turf in turfs.values():
-            assert {(m["n"], m["in_band"]) for m in turf} == {(len(turf), len(members) >= 5)}
-            assert min(5, len(members)) <= len(turf) <= 40
-        for tile in grouped(members, "tile_turf").values():
-            shared_with = {member["turf"] for member in tile}
-            stretches = [inside for inside, _ in groupby(sorted(turfs), shared_with.__contains__)]
-            assert stretches.count(True) == 1
+def test_balanced_turfs_hang_together_and_are_in_band_unless_islands(data_dir, result):
+    start = from_cut(data_dir, "SELECT id, geo, turf AS tile_turf FROM assigned")
+    assert_same_rows([{c: row[c] for c in ("id", "geo", "tile_turf")} for row in result], start)
+    for row in (row for row in result if None in (row["geo"], row["tile_turf"])):
+        reason = "no_geo" if row["geo"] is None else "no_key"
+        assert (row["turf"], row["in_band"], row["problem"]) == (None, False, reason)
+    placed = [row for row in result if None not in (row["geo"], row["tile_turf"])]
+    for members in grouped(placed, "geo").values():
+        occupied = set(grouped(members, "tile_turf"))
+        for turf in grouped(members, "turf").values():
+            tiles, in_band = set(grouped(turf, "tile_turf")), 5 <= len(turf) <= 40
+            verdict = (len(turf), in_band, None if in_band else "island")
+            assert {(m["n"], m["in_band"], m["problem"]) for m in turf} == {verdict}
+            edges = [pair for pair in combinations(tiles, 2) if share_an_edge(*pair)]
+            assert len(set(brute_force.components(tiles, edges).values())) == 1
+            assert len(tiles) <= 10
+            if not in_band:
+                assert not any(share_an_edge(*pair) for pair in product(tiles, occupied - tiles))
+
+
+@pytest.mark.job("rescue_unassigned_targets")
+def test_every_unassigned_target_gets_a_rescue_row(data_dir, result):
+    unassigned = sql_rows(data_dir, reporting_sql.UNASSIGNED_TARGETS)
+    assert sorted(row["id"] for row in result) == sorted(row["id"] for row in unassigned)
+    assert all(row["turf"] for row in result if row["geo"] is None and row["located_by"])
 
 
 @pytest.mark.job("contact_chance_model")
