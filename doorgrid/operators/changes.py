@@ -14,6 +14,7 @@ from doorgrid.columns import LAT, LON
 from doorgrid.functions.tiles import usable_key
 from doorgrid.operators.universe import DEFAULT_FILTER
 from doorgrid.rules import DEFAULT_RULES
+from doorgrid.sources.scratch import materialize
 
 _COUNTS = "(change_type = 'remove' OR change_type = 'add' AND new_row IS NOT NULL)"
 _VERSION = "struct(last_changed_at, last_change_id)"
@@ -74,7 +75,7 @@ def add_and_remove(targets: DataFrame, additions: DataFrame, removals: DataFrame
     return overlay(targets.join(removals, "id", "left_anti"), additions)
 
 
-def universes_by_run(
+def standing_spans(
     keyed_targets: DataFrame,
     changes: DataFrame,
     first_run: int,
@@ -83,10 +84,10 @@ def universes_by_run(
     where: str = DEFAULT_FILTER,
     zoom: int = DEFAULT_RULES.max_zoom,
 ) -> DataFrame:
-    """The universe as it stood at each of several runs, in one table with a ``run`` column.
+    """Each id's ``point`` in the universe, from run ``since`` to run ``until``.
 
     Run 0 sees the targets alone. The ``run`` column of ``changes`` says from which run on a
-    change is known. All runs can then be cut in one pass.
+    change is known.
     """
     latest = latest_changes(changes.where(f"run <= {last_run}"), zoom, per=["run"])
     versions = as_unchanged(keyed_targets).withColumn("run", F.lit(0)).unionByName(latest)
@@ -99,6 +100,25 @@ def universes_by_run(
         f"greatest(run, {first_run}) AS since",
         f"coalesce(lead(run) {in_order} - 1, {last_run}) AS until",
     )
-    return spans.where("point IS NOT NULL AND since <= until").selectExpr(
-        "explode(sequence(since, until)) AS run", "id", "point.*"
+    return spans.where("point IS NOT NULL AND since <= until")
+
+
+def universes_by_run(spans: DataFrame) -> DataFrame:
+    """The whole universe of each run, in one table with a ``run`` column, to be cut in one pass."""
+    return spans.selectExpr("explode(sequence(since, until)) AS run", "id", "point.*")
+
+
+def changed_universes(spans: DataFrame) -> DataFrame:
+    """Like :func:`universes_by_run`, but a geo appears only in the runs in which it changes.
+
+    Its rows then hold for all runs up to ``to_run``. The spans are read twice, so pass stored rows.
+    """
+    turning_points = (
+        spans.selectExpr("point.geo AS _geo", "explode(array(since, until + 1)) AS run")
+        .groupBy("_geo")
+        .agg(F.expr("sort_array(collect_set(run)) AS runs"))
     )
+    periods = "transform(runs, (run, i) -> struct(run, get(runs, i + 1) - 1 AS to_run))"
+    own = f"inline(filter({periods}, period -> period.run BETWEEN since AND until))"
+    joined = spans.join(materialize(turning_points), F.expr("point.geo <=> _geo"))
+    return joined.selectExpr(own, "id", "point.*")

@@ -110,10 +110,11 @@ def extend_history(
 ) -> DataFrame:
     """Add the assignments of consecutive runs to a history of stretches without a change of turf.
 
+    An assignment holds from its ``run`` to its ``to_run``.
     What the history says from ``first_run`` on is replaced, so repeating a run adds nothing.
     A stretch that reaches ``last_run`` is open: its ``to_run`` is null.
     """
-    pieces = assignments.selectExpr("id", "run AS from_run", "run AS to_run", "geo", FINAL)
+    pieces = assignments.selectExpr("id", "run AS from_run", "to_run", "geo", FINAL)
     if history is None:
         return _join_stretches(pieces, last_run)
     earlier = history.where(f"from_run < {first_run}")

@@ -15,7 +15,7 @@ from doorgrid.operators.lists import turf_sizes
 from doorgrid.plans.inputs import read_keyed_targets
 from doorgrid.plans.staged import CutInputs, run_stages
 from doorgrid.rules import TurfRules
-from doorgrid.sources.scratch import scratch_scope
+from doorgrid.sources.scratch import materialize, scratch_scope
 from doorgrid.sources.store import TableStore
 from doorgrid.sources.tables import files_signature, read_table, table_path
 from doorgrid.streaming.targets import LiveLists
@@ -61,7 +61,8 @@ def _before_and_after(spark: SparkSession, data_dir: str, first_run: int = 0) ->
     """One cut of two universes: run 0 without the change feed and run 1 with it."""
     targets = read_keyed_targets(spark, data_dir)
     feed = read_table(spark, data_dir, "target_changes").withColumn("run", F.lit(1))
-    return Cut(changes.universes_by_run(targets, feed, first_run, last_run=1), BY_RUN)
+    spans = changes.standing_spans(targets, feed, first_run, last_run=1)
+    return Cut(changes.universes_by_run(spans), BY_RUN)
 
 
 def returf_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +122,7 @@ def turf_assignment_history(
 
     Run 0 knows no changes; run k knows those received up to the k-th week that has any. A call cuts
     the runs that the history lacks, and its last one again, whose week may have been incomplete.
-    Up to ``runs_per_pass`` of them are cut together.
+    Up to ``runs_per_pass`` of them are cut together, each geo only in the weeks that change it.
     """
     store, targets = TableStore(spark, output), read_keyed_targets(spark, data_dir)
     feed = read_table(spark, data_dir, "target_changes")
@@ -134,8 +135,8 @@ def turf_assignment_history(
     for first in range(resume_at, len(weeks) + 1, runs_per_pass):
         last = min(first + runs_per_pass - 1, len(weeks))
         with scratch_scope():
-            universes = changes.universes_by_run(targets, feed, first, last)
-            assignments = Cut(universes, BY_RUN).reassigned
+            spans = materialize(changes.standing_spans(targets, feed, first, last))
+            assignments = Cut(changes.changed_universes(spans), BY_RUN).reassigned
             history = store.read(TURF_HISTORY) if first else None
             history = lineage.extend_history(history, assignments, first, last)
             store.replace(TURF_HISTORY, history, stamp=weeks[:last])
