@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,22 +43,31 @@ def turf_compactness(members: DataFrame) -> DataFrame:
     )
 
 
-def convex_hull(points: Iterable[Iterable[float]]) -> list[tuple[float, float]]:
-    """The corners of the convex hull, counterclockwise, by the monotone chain algorithm."""
-
-    def chain(ordered: list[tuple[float, float]]) -> list[tuple[float, float]]:
-        corners: list[tuple[float, float]] = []
-        for x, y in ordered:
-            while len(corners) > 1:
-                (x0, y0), (x1, y1) = corners[-2:]
-                if (x1 - x0) * (y - y0) > (y1 - y0) * (x - x0):
-                    break
-                corners.pop()
-            corners.append((x, y))
-        return corners[:-1]
+def convex_hulls(clouds: pa.Array) -> pa.Array:
+    """For each list of ``[x, y]`` points, the corners of its convex hull, counterclockwise.
 
-    distinct = sorted({(float(x), float(y)) for x, y in points})
-    return distinct if len(distinct) < 3 else chain(distinct) + chain(distinct[::-1])
+    The monotone chain algorithm runs on all lists at once.
+    """
+    cloud = np.repeat(np.arange(len(clouds)), clouds.value_lengths())
+    points = np.c_[cloud, np.asarray(clouds.flatten().flatten(), float).reshape(-1, 2)]
+    points = points[np.lexsort(points.T[::-1])]
+    points = points[np.diff(points, axis=0, prepend=-1).any(axis=1)]
+    lower, upper = _left_turns(points), _left_turns(points[::-1])
+    corners = np.r_[lower, upper[1:-1][upper[:-2, 0] == upper[2:, 0]]]
+    corners = corners[np.argsort(corners[:, 0], kind="stable")]
+    pairs = pa.ListArray.from_arrays(2 * np.arange(len(corners) + 1), corners[:, 1:].ravel())
+    return pa.ListArray.from_arrays(corners[:, 0].searchsorted(np.arange(len(clouds) + 1)), pairs)
+
+
+def _left_turns(chains: np.ndarray) -> np.ndarray:
+    """From sorted rows of cloud, x and y, drop the points where a chain does not turn left."""
+    while True:
+        before, here, after = chains[:-2], chains[1:-1], chains[2:]
+        (_, x1, y1), (other_cloud, x2, y2) = (here - before).T, (after - before).T
+        dents = np.flatnonzero((other_cloud == 0) & (x1 * y2 <= y1 * x2))
+        if not len(dents):
+            return chains
+        chains = np.delete(chains, dents + 1, axis=0)
 
 
 def turf_hulls(members: DataFrame, turfs: DataFrame, chunk: int = HULL_CHUNK) -> DataFrame:
@@ -68,11 +76,7 @@ def turf_hulls(members: DataFrame, turfs: DataFrame, chunk: int = HULL_CHUNK) ->
     The hull of partial hulls is the whole hull, so a large turf is salted into chunks whose hulls
     are combined in a tree. Longitudes are unwrapped around the turf's tile.
     """
-
-    @F.pandas_udf("array<array<double>>")
-    def hull_of(clouds: pd.Series) -> pd.Series:
-        return clouds.map(convex_hull)
-
+    hull_of = F.arrow_udf(convex_hulls, "array<array<double>>")
     turn = F.col(LON) - tile_longitude("turf")
     unwrapped = F.col(LON) + F.when(turn > 180, -360).when(turn < -180, 360).otherwise(0)
     salt = F.expr(f"pmod(xxhash64(id), (n - 1) DIV {chunk} + 1)")
@@ -85,7 +89,7 @@ def turf_hulls(members: DataFrame, turfs: DataFrame, chunk: int = HULL_CHUNK) ->
     )
     highest_salt = (turfs.agg(F.expr("coalesce(max(n), 1)")).first()[0] - 1) // chunk
     while True:
-        clouds = hulls.groupBy(*_TURF, "salt").agg(F.expr("flatten(collect_list(hull)) AS cloud"))
+        clouds = hulls.groupBy(*_TURF, "salt").agg(F.expr("flatten(collect_set(hull)) AS cloud"))
         hulls = clouds.select(
             *_TURF, F.expr(f"salt DIV {HULL_FAN_IN} AS salt"), hull_of("cloud").alias("hull")
         )
