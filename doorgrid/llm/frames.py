@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorgrid.llm.arrays import balanced_slices
+from doorgrid.session import using_setting
 from doorgrid.sources.scratch import materialize
 
 # A task works on this much text at a time, or on one text if that is longer.
@@ -76,10 +77,5 @@ def annotate(
 
 def settle(rows: DataFrame) -> DataFrame:
     """Store the rows in the shared folder and let Spark free the shuffles that led to them."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with using_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows.select("*"))
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)

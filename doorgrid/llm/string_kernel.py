@@ -8,6 +8,7 @@ character weakens a match without breaking it.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,13 +40,23 @@ class LandmarkKernel:
         codes, self._sharers = np.unique(code, return_counts=True)
         self._codes, self._first = pd.Index(codes), offsets_of(self._sharers)
         spectrum, axes = np.linalg.eigh(self.values(self.landmarks))
-        stable = spectrum > 1e-6
+        stable = spectrum > 1e-4
         self.whitening = axes[:, stable] / np.sqrt(spectrum[stable])
 
     def values(self, words: Sequence[str]) -> np.ndarray:
         """The kernel between each word and each landmark."""
         return np.vstack([np.empty((0, len(self.landmarks))), *self.slabs(words)])
 
+    def large_values(self, words: Sequence[str], least: float) -> tuple[np.ndarray, ...]:
+        """The word, the landmark and the value of each entry of :meth:`values` above ``least``."""
+        cells, found, before = [], [], 0
+        for values in self.slabs(words):
+            large = np.flatnonzero(values > least)
+            cells.append(before + large)
+            found.append(values.ravel()[large])
+            before += values.size
+        return *np.divmod(np.concatenate(cells), len(self.landmarks)), np.concatenate(found)
+
     def slabs(self, words: Sequence[str]) -> Iterator[np.ndarray]:
         """The rows of :meth:`values`, a bounded number at a time."""
         for slab in balanced_slices(np.fromiter(map(len, words), int) + 2, _SLAB_CHARACTERS):
@@ -53,14 +64,12 @@ class LandmarkKernel:
             found = self._codes.get_indexer(code)
             shared = np.flatnonzero(found >= 0)
             sharers = self._sharers[found[shared]]
-            own, theirs = np.repeat(shared, sharers), ranges(self._first[found[shared]], sharers)
+            theirs = ranges(self._first[found[shared]], sharers)
             shape = (slab.stop - slab.start, len(self.landmarks))
-            cells = word[own] * shape[1] + self._landmark[theirs]
-            cosines = np.bincount(cells, weight[own] * self._weight[theirs], shape[0] * shape[1])
-            powers = cosines.copy()
-            for _ in range(DEGREE - 1):
-                powers *= cosines
-            yield powers.reshape(shape)
+            cells = np.repeat(word[shared] * shape[1], sharers) + self._landmark[theirs]
+            products = np.repeat(weight[shared], sharers) * self._weight[theirs]
+            cosines = np.bincount(cells, products, shape[0] * shape[1]).astype(np.float32)
+            yield reduce(np.multiply, [cosines] * DEGREE).reshape(shape)
 
 
 def _subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

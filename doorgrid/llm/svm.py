@@ -60,7 +60,7 @@ def fit_hinge(
     positive: np.ndarray,
     dimension: int,
     cost: float,
-    tolerance: float = 0.05,
+    tolerance: float = 0.1,
 ) -> tuple[np.ndarray, float]:
     """The weights and bias of a linear SVM, by dual coordinate descent (Hsieh et al., 2008).
 

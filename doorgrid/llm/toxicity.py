@@ -2,13 +2,16 @@
 
 The kernel between two sentences is the sum of the subsequence kernel over their pairs of words.
 A sentence's margin is therefore a sum of one number per word, which a task works out only once
-for each distinct word. A text is as toxic as its worst sentence.
+for each distinct word.
+
+A text is as toxic as its worst sentence. Only if the labels show that clean texts too have the odd
+doubtful sentence is a small share of those overlooked; a blatant one never is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -27,11 +30,16 @@ SENTENCE_WORDS = 12
 
 # Words are suspected by their substrings of this length, so inflected forms share their evidence.
 _STEM_LENGTH = 5
-# The share of an insult's uses that are expected in texts labelled clean.
-_INNOCENT_USE = 0.02
+# How likely a use of an insult is to be in a clean text, compared with a use of a neutral word.
+_INNOCENT_USE = 0.1
 _SUSPECTS_PER_TEXT = 3
 # Each step of the fit takes on at most this many more sentences of each class.
-_SENTENCES_PER_STEP = 1500
+_SENTENCES_PER_STEP = 1000
+# Smaller kernel values are left out when looking for the sentences that the fit should take on.
+_NEGLIGIBLE = 0.002
+# The shares of a text's sentences that may be overlooked, and the margin beyond which none is.
+_ALLOWANCES = (0.0, 0.005, 0.01, 0.02, 0.03, 0.05)
+_BLATANT = 2.5
 
 
 class _Sentences:
@@ -53,6 +61,7 @@ class _Sentences:
         lengths = np.diff(np.flatnonzero(np.append(opens[fresh], True)))
         starts = np.flatnonzero(ranges(0, lengths) % SENTENCE_WORDS == 0)
 
+        self._n_texts = len(texts)
         self.tokens = tokens.filter(fresh)
         self.text_of_token = words.text_of[opens_token][fresh]
         self.bounds = np.append(starts, len(self.tokens))
@@ -62,6 +71,14 @@ class _Sentences:
         """Add up a number per token within each sentence."""
         return np.add.reduceat(per_token, self.bounds[:-1])
 
+    def text_margins(self, margins: np.ndarray, allowance: float) -> np.ndarray:
+        """Per text, the worst of its sentences' margins that the allowance does not cover."""
+        counts = np.bincount(self.text_of, minlength=self._n_texts)
+        first, filled = offsets_of(counts)[:-1], counts > 0
+        falling = np.append(margins[np.lexsort((-margins, self.text_of))], 0)
+        uncovered = falling[first + (allowance * counts).astype(int)]
+        return np.where(filled, np.maximum(uncovered, falling[first] - _BLATANT), -np.inf)
+
 
 def _spelling(tokens: pa.Array) -> pa.Array:
     """Tokens in lower case, without the signs around or inside them."""
@@ -71,11 +88,15 @@ def _spelling(tokens: pa.Array) -> pa.Array:
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """A word adds its ``kernel`` values times the ``coefficients`` to a sentence's ``bias``."""
+    """A word adds its ``kernel`` values times the ``coefficients`` to a sentence's ``bias``.
+
+    ``allowance`` is the share of a text's sentences that may be doubtful without condemning it.
+    """
 
     kernel: LandmarkKernel
     coefficients: np.ndarray
     bias: float
+    allowance: float = 0.0
 
     @classmethod
     def fit(
@@ -96,20 +117,15 @@ class ToxicityClassifier:
         Null, contradictory and unmatched labels are ignored, and repeated rows count once. If no
         word sets toxic texts apart, as when a class is missing, every text is judged clean.
         """
-        texts, toxic = labelled_sample(docs, labels, bound)
-        sentences = _Sentences(texts)
-        coded = Memo(_spelling)(sentences.tokens).dictionary_encode()
-        vocabulary, word_of = np.asarray(coded.dictionary), np.asarray(coded.indices)
-        suspects, clean_uses = _suspects(vocabulary, word_of, sentences.text_of_token, toxic)
+        sample = _Sample(*labelled_sample(docs, labels, bound))
+        suspects, proven = sample.suspects()
         if not len(suspects):
             return cls(LandmarkKernel([]), np.zeros(0), -1.0)
-
-        insults = vocabulary[suspects[: landmarks // 2]]
-        look_alikes = _look_alikes(insults, vocabulary, clean_uses, landmarks - len(insults))
-        accused = sentences.sums(np.isin(word_of, suspects).astype(np.int32)) > 0
-        signs = np.where(toxic[sentences.text_of], accused, -1)
-        kernel = LandmarkKernel([*insults, *look_alikes])
-        return _fit_sentences(kernel, sentences, signs, vocabulary, word_of, insults, cost)
+        insults = sample.vocabulary[suspects[: landmarks // 2]]
+        kernel = LandmarkKernel([*insults, *sample.look_alikes(insults, landmarks - len(insults))])
+        disguised = _disguises(insults[proven[: len(insults)]])
+        model, margins = _fit_sentences(kernel, sample, sample.signs(suspects), disguised, cost)
+        return replace(model, allowance=sample.best_allowance(margins))
 
     def word_terms(self, words: Sequence[str]) -> np.ndarray:
         """What each word adds to the margin of a sentence."""
@@ -117,15 +133,14 @@ class ToxicityClassifier:
         return np.concatenate([np.empty(0), *terms])
 
     def judge(self) -> Callable[[Sequence[bytes]], np.ndarray]:
-        """A function that gives the margin of each text's worst sentence, and remembers words."""
+        """A function that gives each text's margin, and remembers words."""
         by_word = Memo(lambda words: pa.array(self.word_terms(np.asarray(words))))
         by_token = Memo(lambda tokens: by_word(_spelling(tokens)))
 
         def margins(texts: Sequence[bytes]) -> np.ndarray:
-            sentences, worst = _Sentences(texts), np.full(len(texts), -np.inf)
+            sentences = _Sentences(texts)
             sums = sentences.sums(np.asarray(by_token(sentences.tokens)))
-            np.maximum.at(worst, sentences.text_of, sums + self.bias)
-            return worst
+            return sentences.text_margins(sums + self.bias, self.allowance)
 
         return margins
 
@@ -145,42 +160,72 @@ class ToxicityClassifier:
         return annotate(docs, "score double", make_worker)
 
 
-def _suspects(
-    vocabulary: np.ndarray, word_of: np.ndarray, text_of: np.ndarray, toxic: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The words that best explain the toxic labels, commonest first, and every word's clean uses.
+class _Sample:
+    """Labelled texts as sentences of numbered words, and in how many of each class a word is used."""
 
-    Each toxic text names only its few most telling words. So a text with many near copies cannot
-    bring its whole vocabulary under suspicion.
-    """
-    uses = np.sort(text_of << 32 | word_of)
-    uses = uses[opens_run(uses)]
-    text, word = uses >> 32, uses & 0xFFFFFFFF
-    in_toxic = toxic[text]
-    toxic_uses = np.bincount(word[in_toxic], minlength=len(vocabulary))
-    clean_uses = np.bincount(word[~in_toxic], minlength=len(vocabulary))
-    if not (toxic_uses.any() and clean_uses.any()):
-        return np.empty(0, int), clean_uses
-
-    evidence = _evidence(vocabulary, toxic_uses, clean_uses)
-    # Chance alone gives some word the first; a small sample may give no word more.
-    needed = max(min(np.log(len(vocabulary)), evidence.max() / 2), 0)
-    telling = np.flatnonzero(in_toxic & (evidence[word] > needed))
-    telling = telling[np.lexsort((-evidence[word[telling]], text[telling]))]
-    place = ranges(0, np.bincount(text[telling]))
-    suspects = np.unique(word[telling[place < _SUSPECTS_PER_TEXT]])
-    return suspects[np.argsort(-toxic_uses[suspects], kind="stable")], clean_uses
-
-
-def _evidence(vocabulary: np.ndarray, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
-    """For each word, the best log-likelihood ratio of a stem being an insult against being neutral.
-
-    A word whose own uses speak against that has its own ratio instead.
-    """
-    neutral = toxic_uses.sum() / (toxic_uses.sum() + clean_uses.sum())
-    per_toxic, per_clean = np.log([(1 - _INNOCENT_USE) / neutral, _INNOCENT_USE / (1 - neutral)])
-    own = toxic_uses * per_toxic + clean_uses * per_clean
+    def __init__(self, texts: Sequence[bytes], toxic: np.ndarray) -> None:
+        self.sentences, self._toxic = _Sentences(texts), toxic
+        coded = Memo(_spelling)(self.sentences.tokens).dictionary_encode()
+        self.vocabulary, self.word_of = np.asarray(coded.dictionary), np.asarray(coded.indices)
+        uses = np.sort(self.sentences.text_of_token << 32 | self.word_of)
+        text, word = np.divmod(uses[opens_run(uses)], 1 << 32)
+        self._toxic_pairs = text[toxic[text]], word[toxic[text]]
+        self._toxic_uses = np.bincount(word[toxic[text]], minlength=len(self.vocabulary))
+        self._clean_uses = np.bincount(word[~toxic[text]], minlength=len(self.vocabulary))
+
+    def suspects(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words that best explain the toxic labels, commonest first.
 
+        Each toxic text names only its few most telling words, so one with many near copies cannot
+        bring its whole vocabulary under suspicion. Also returns which of the suspects are proven by
+        their own uses, and not only by their stem's.
+        """
+        if not (self._toxic_uses.any() and self._clean_uses.any()):
+            return np.empty(0, int), np.empty(0, bool)
+        # The log-likelihood ratio of a word being an insult against its being neutral.
+        neutral = self._toxic_uses.sum() / (self._toxic_uses + self._clean_uses).sum()
+        own = self._toxic_uses * np.log((1 - _INNOCENT_USE * (1 - neutral)) / neutral)
+        own += self._clean_uses * np.log(_INNOCENT_USE)
+        evidence = np.where(own > 0, _best_stem_sums(self.vocabulary, own), own)
+        # Chance alone gives some word the first; a small sample may give no word more.
+        needed = max(min(np.log(len(self.vocabulary)), evidence.max() / 2), 0)
+
+        text, word = self._toxic_pairs
+        telling = np.flatnonzero(evidence[word] > needed)
+        telling = telling[np.lexsort((-evidence[word[telling]], text[telling]))]
+        place = ranges(0, np.bincount(text[telling]))
+        suspects = np.unique(word[telling[place < _SUSPECTS_PER_TEXT]])
+        suspects = suspects[np.argsort(-self._toxic_uses[suspects], kind="stable")]
+        return suspects, (own[suspects] > needed) & (self._clean_uses[suspects] == 0)
+
+    def signs(self, suspects: np.ndarray) -> np.ndarray:
+        """The sentences' labels: 1 for toxic, -1 for clean, and 0 for unknown."""
+        accused = self.sentences.sums(np.isin(self.word_of, suspects).astype(np.int32)) > 0
+        return np.where(self._toxic[self.sentences.text_of], accused, -1)
+
+    def look_alikes(self, insults: np.ndarray, count: int) -> np.ndarray:
+        """The clean words that are most easily, and most often, mistaken for an insult."""
+        clean = np.flatnonzero(self._clean_uses)
+        slabs = LandmarkKernel(insults).slabs(self.vocabulary[clean])
+        likeness = np.concatenate([values.max(axis=1) for values in slabs])
+        order = np.argsort(-likeness * np.log1p(self._clean_uses[clean]), kind="stable")
+        return self.vocabulary[clean[order[:count]]]
+
+    def features(self, kernel: LandmarkKernel, chosen: np.ndarray) -> np.ndarray:
+        """The Nyström features of some sentences."""
+        starts, ends = self.sentences.bounds[chosen], self.sentences.bounds[chosen + 1]
+        values = kernel.values(self.vocabulary[self.word_of[ranges(starts, ends - starts)]])
+        return np.add.reduceat(values, offsets_of(ends - starts)[:-1]) @ kernel.whitening
+
+    def best_allowance(self, margins: np.ndarray) -> float:
+        """The least allowance that misjudges no more texts than the best, but for one in 1,000."""
+        verdicts = (self.sentences.text_margins(margins, share) >= 0 for share in _ALLOWANCES)
+        errors = np.array([np.mean(verdict != self._toxic) for verdict in verdicts])
+        return _ALLOWANCES[np.argmax(errors <= errors.min() + 0.001)]
+
+
+def _best_stem_sums(vocabulary: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Sum the words' values by stem, and give each word the highest sum among its stems."""
     marked = [f"^{word}$".ljust(_STEM_LENGTH) for word in vocabulary]
     sizes = np.fromiter(map(len, marked), int)
     characters = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4")
@@ -190,36 +235,24 @@ def _evidence(vocabulary: np.ndarray, toxic_uses: np.ndarray, clean_uses: np.nda
     for step in range(_STEM_LENGTH):
         hashes = hashes * GOLDEN + characters[step:][at]
     stem, _ = pd.factorize(hashes)
-    by_stem = np.bincount(stem, np.repeat(own, counts))
-    return np.where(own > 0, np.maximum.reduceat(by_stem[stem], offsets_of(counts)[:-1]), own)
+    by_stem = np.bincount(stem, np.repeat(values, counts))
+    return np.maximum.reduceat(by_stem[stem], offsets_of(counts)[:-1])
 
 
-def _look_alikes(
-    insults: np.ndarray, vocabulary: np.ndarray, clean_uses: np.ndarray, count: int
-) -> np.ndarray:
-    """The clean words that are most easily, and most often, mistaken for an insult."""
-    clean = np.flatnonzero(clean_uses)
-    slabs = LandmarkKernel(insults).slabs(vocabulary[clean])
-    likeness = np.concatenate([values.max(axis=1) for values in slabs])
-    order = np.argsort(-likeness * np.log1p(clean_uses[clean]), kind="stable")
-    return vocabulary[clean[order[:count]]]
+def _disguises(insults: np.ndarray) -> list[str]:
+    """Each insult with a stray character put in at each place."""
+    return [f"{word[:at]}*{word[at:]}" for word in insults for at in range(1, min(len(word), 40))]
 
 
 def _fit_sentences(
-    kernel: LandmarkKernel,
-    sentences: _Sentences,
-    signs: np.ndarray,
-    vocabulary: np.ndarray,
-    word_of: np.ndarray,
-    insults: np.ndarray,
-    cost: float,
-) -> ToxicityClassifier:
-    """Fit the SVM on the sentences whose sign is 1 (toxic) or -1 (clean).
-
-    It starts from a few sentences and takes on those that it judges worst, until none outside is
-    well inside the margin. Each insult also counts as a sentence with a stray character put in.
+    kernel: LandmarkKernel, sample: _Sample, signs: np.ndarray, disguised: list[str], cost: float
+) -> tuple[ToxicityClassifier, np.ndarray]:
+    """Fit the SVM on the labelled sentences and the ``disguised`` insults; also give all margins.
+
+    It starts from a few sentences and takes on those that it judges worst, until none of the others
+    is far inside the margin.
     """
-    disguised = [f"{word[:at]}*{word[at:]}" for word in insults for at in range(1, len(word))]
+    word, landmark, value = kernel.large_values(sample.vocabulary, _NEGLIGIBLE)
     features = list(kernel.values(disguised) @ kernel.whitening)
     positive = [True] * len(features)
     waiting, slack = signs != 0, np.random.default_rng(0).random(len(signs)) + 1
@@ -228,14 +261,12 @@ def _fit_sentences(
         for sign in (1, -1):
             taken = unmet[signs[unmet] == sign][:_SENTENCES_PER_STEP]
             waiting[taken] = False
+            features.extend(sample.features(kernel, taken))
             positive += [sign > 0] * len(taken)
-            for some in np.array_split(taken, len(taken) // 200 + 1):
-                lengths = sentences.bounds[some + 1] - sentences.bounds[some]
-                values = kernel.values(vocabulary[word_of[ranges(sentences.bounds[some], lengths)]])
-                sums = np.add.reduceat(values, offsets_of(lengths)[:-1])
-                features.extend(sums @ kernel.whitening)
         examples = [(slice(None), row) for row in features]
         weights, bias = fit_hinge(examples, np.array(positive), kernel.whitening.shape[1], cost)
-        model = ToxicityClassifier(kernel, kernel.whitening @ weights, bias)
-        slack = 1 - signs * (sentences.sums(model.word_terms(vocabulary)[word_of]) + bias)
-    return model
+        coefficients = kernel.whitening @ weights
+        terms = np.bincount(word, value * coefficients[landmark], len(sample.vocabulary))
+        margins = sample.sentences.sums(terms[sample.word_of]) + bias
+        slack = 1 - signs * margins
+    return ToxicityClassifier(kernel, coefficients, bias), margins
