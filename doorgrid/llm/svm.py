@@ -20,7 +20,7 @@ class SampleBound:
     """The most rows and bytes of text, of each of the two classes, that a classifier is fit on."""
 
     rows: int = 3000
-    text_bytes: int = 8 << 20
+    text_bytes: int = 4 << 20
 
 
 def labelled_sample(
