@@ -123,7 +123,7 @@ def place_pieces(
 
     streams = max(math.ceil(n_documents / (2 * open_bins)), 1)
     stream = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(streams))
-    content = [name for name in ("length", "ids", "ids_crc32") if name in pieces.columns]
+    content = [f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]
     # Until they are filled in, the two results hold the stream and a last tie-breaker.
     dealt = pieces.drop("sequence_id", "offset").withColumns(
         {"sequence_id": stream, "offset": F.xxhash64(*content)}

@@ -7,10 +7,11 @@ must then be not much less likely in trusted text than in the raw corpus (Xie et
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.llm.frames import unused_name
@@ -45,7 +46,7 @@ _MEASURES = {
     "n_repeat_words": """aggregate(
         transform({starts}, (at, i) -> least(at - get({starts}, i - 1), 3)), 0L, (n, m) -> n + m)""",
 }
-_BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -90,8 +91,7 @@ def apply_quality_rules(
     alike. Without trusted text every ratio is 0, and an empty table stays empty. Other columns pass
     through, nulls included, except that those named like the results are replaced.
     """
-    ratios = ",".join(map(str, bucket_log_ratios(docs, trusted, rules)))
-    table = F.split(F.lit(ratios), ",").cast("array<int>")
+    table = _array_literal(docs.sparkSession, bucket_log_ratios(docs, trusted, rules))
     prefix = unused_name()
     measured = _with_steps(docs, _MEASURES, prefix)
     step = {name: F.col(prefix + name) for name in _MEASURES}
@@ -100,7 +100,7 @@ def apply_quality_rules(
     total = F.aggregate(buckets, F.lit(0).cast("long"), lambda sum_, at: sum_ + table[at])
     log_ratio = total / (_UNITS_PER_NAT * F.greatest(2 * step["n_words"], F.lit(1)))
     too_repetitive = 100 * step["n_repeat_words"] > rules.max_repeat_percent * step["n_words"]
-    results = {name: step[name] for name in _BASE_COLUMNS} | {
+    results = {name: step[name] for name in BASE_MEASURES} | {
         "base_failed": (step["n_words"] < rules.min_words) | too_repetitive,
         "log_ratio": log_ratio,
     }
@@ -149,3 +149,12 @@ def _with_steps(rows: DataFrame, steps: Mapping[str, str], prefix: str) -> DataF
     for name, sql in steps.items():
         rows = rows.withColumn(names[name], F.expr(sql.format(**names)))
     return rows
+
+
+def _array_literal(spark: SparkSession, values: Sequence[int]) -> Column:
+    """One constant, sent in one piece. ``lit`` would build an expression for every element."""
+    context = spark.sparkContext
+    array = context._gateway.new_array(context._jvm.int, len(values))
+    packed = context._jvm.java.nio.ByteBuffer.wrap(struct.pack(f">{len(values)}i", *values))
+    packed.asIntBuffer().get(array)
+    return F.lit(array)

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorgrid.llm.decontamination import decontaminate
 from doorgrid.llm.near_duplicates import group_near_duplicates
 from doorgrid.llm.packing import cut_pieces, place_pieces
 from doorgrid.llm.quality_classifier import QualityClassifier
-from doorgrid.llm.quality_rules import apply_quality_rules, select_trusted
+from doorgrid.llm.quality_rules import BASE_MEASURES, apply_quality_rules, select_trusted
 from doorgrid.llm.repeated_passages import remove_repeated_passages
 from doorgrid.llm.token_counts import count_tokens
 from doorgrid.llm.token_files import read_token_files, write_token_files
@@ -77,7 +77,7 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove passages repeated from earlier documents; report what each document keeps."""
     cleaned = remove_repeated_passages(_texts(spark, data_dir))
     kept_words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
-    digest = _sha256(kept_words).alias("kept_sha256")
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
@@ -102,7 +102,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words",
         "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
-        _sha256(F.array_join("item_ids", ",")).alias("items_sha256"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
 
@@ -111,7 +111,8 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the quality rules, trusting those labelled as good."""
     docs = _texts(spark, data_dir)
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1")
-    return apply_quality_rules(docs, select_trusted(docs, good)).drop("text")
+    judged = apply_quality_rules(docs, select_trusted(docs, good))
+    return judged.select("doc_id", *BASE_MEASURES, "base_failed", "kept", "log_ratio")
 
 
 def packed_pieces(
@@ -139,7 +140,3 @@ def _predictions(scored: DataFrame, held_out: str) -> DataFrame:
 
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-
-
-def _sha256(text: Column) -> Column:
-    return F.sha2(text, 256)

@@ -62,7 +62,7 @@ def write_token_files(
 
     shards = max(math.ceil(corpus_bytes(docs) / shard_bytes), spark.sparkContext.defaultParallelism)
     rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
-    # Range boundaries are sampled to the driver, so they hold only the start of a text.
+    # Spark collects a sample of the range keys, so they hold only the start of a text.
     in_order = rows.repartitionByRange(shards, "doc_id", F.substring("text", 1, 16))
     files = in_order.sortWithinPartitions("doc_id", "text").mapInArrow(
         write_shard, "shard long, name string, n_documents long, n_ids long"
