@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -24,15 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.llm.arrays import offsets_of, opens_run, scramble, stands_alone
-from doorgrid.llm.frames import (
-    CHUNK_BYTES,
-    annotate,
-    corpus_bytes,
-    settle,
-    text_bytes,
-    text_chunks,
-    unused_name,
-)
+from doorgrid.llm.frames import annotate, corpus_bytes, settle, text_bytes, text_chunks, unused_name
+from doorgrid.llm.records import PACKED, pack, unpack
 from doorgrid.llm.words import SPANS, Words
 
 # A record is a column of three numbers. Its place is twice the window's position in the document,
@@ -78,7 +70,9 @@ def _recurring_windows(texts: DataFrame, window: int, bucket_bytes: int) -> Data
     """``doc_id, place, witness_id, witness_start`` for each distinct window seen earlier."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil(corpus_bytes(texts) / bucket_bytes), partitions)
-    dealt = texts.mapInArrow(partial(_deal_records, window, buckets), "bucket long, records binary")
+    # A task that is run again must form the same chunks, in whatever order its rows arrive.
+    in_order = texts.sortWithinPartitions("doc_id", "text")
+    dealt = in_order.mapInArrow(partial(_deal_records, window, buckets), PACKED)
     return dealt.groupBy("bucket").applyInArrow(
         _find_witnesses, "doc_id long, place long, witness_id long, witness_start long"
     )
@@ -93,7 +87,7 @@ def _deal_records(
     documents meet a copy of that record in a bucket salted by the chunk. So a passage in a third
     of the corpus makes no bucket hot.
     """
-    for chunk in (b[part] for b in batches for part in text_chunks(b["text"], CHUNK_BYTES)):
+    for chunk in (batch[part] for batch in batches for part in text_chunks(batch["text"])):
         words, doc_ids = Words(chunk["text"].to_pylist()), chunk["doc_id"].to_numpy()
         starts, hashes = words.windows(words.hashes(), window)
         text_of = words.text_of[starts]
@@ -108,14 +102,8 @@ def _deal_records(
         home, local = np.flatnonzero(at_home), tied[opens_doc]
         local = local[~stands_alone(opens_run(hashes[local]))]
         salted = scramble(hashes[local] + doc_ids[:1].view(np.uint64))
-
-        bucket = (np.append(hashes[home], salted) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        bucket, records = bucket[order], records.take(np.append(home, local)[order], axis=1)
-        bounds = np.flatnonzero(np.append(opens_run(bucket), True))
-        packed = [_pack(records[:, start:end]) for start, end in pairwise(bounds)]
-        columns = [pa.array(bucket[bounds[:-1]], pa.int64()), pa.array(packed, pa.binary())]
-        yield pa.record_batch(columns, names=["bucket", "records"])
+        sent = records.take(np.append(home, local), axis=1)
+        yield pack(sent, np.append(hashes[home], salted), buckets)
 
 
 def _tied_records(records: np.ndarray) -> np.ndarray:
@@ -125,19 +113,9 @@ def _tied_records(records: np.ndarray) -> np.ndarray:
     return tied[np.lexsort(records[::-1, tied])]
 
 
-def _pack(records: np.ndarray) -> bytes:
-    """Lay out the records byte plane by byte plane, so that the shuffle compresses their zeros."""
-    return records.view(np.uint8).reshape(len(_FIELDS), -1, 8).transpose(0, 2, 1).tobytes()
-
-
-def _unpack(packed: list[bytes]) -> np.ndarray:
-    planes = [np.frombuffer(part, np.uint8).reshape(len(_FIELDS), 8, -1) for part in packed]
-    return np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.int64)[..., 0]
-
-
 def _find_witnesses(bucket: pa.Table) -> pa.Table:
     """The witness is the next earlier document, not the first, so that none is asked by many."""
-    records = _unpack(bucket["records"].to_pylist())
+    records = unpack(bucket, len(_FIELDS))
     tied = records[:, _tied_records(records)]
     later = np.flatnonzero(~opens_run(tied[_FINGERPRINT]))
     opens_doc = opens_run(tied[_FINGERPRINT], tied[_DOC])
