@@ -1,58 +1,76 @@
-"""Connected components of a graph whose nodes are named by tile keys."""
+"""Connected components of a graph of any size."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.sources.scratch import materialize, materialize_measured
 
+# About the most edges that a task holds at a time.
+BATCH_EDGES = 250_000
 
-def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+
+def connected_components(
+    edges: DataFrame, scope: Sequence[str] = (), batch_edges: int = BATCH_EDGES
+) -> DataFrame:
     """Label each ``node`` of the edges ``a, b`` with its ``component``, the lowest node in it.
 
-    Sorting by key puts neighboring tiles into the same Arrow batch, whose size Spark bounds. Each
+    Sorting puts the edges of a node, and of neighboring tile keys, into one bounded batch. Each
     batch is collapsed on its own; nodes seen in several batches then link the batches' components
-    into a far smaller graph, which is solved the same way. Long chains therefore need few passes,
-    and no task ever holds a whole component.
+    into a smaller graph, which is solved the same way. Long chains therefore need few passes, and
+    no task has to hold a whole component.
     """
     ordered = edges.selectExpr(*scope, "least(a, b) AS node", "greatest(a, b) AS component")
-    schema = ordered.withColumn("opens_batch", F.lit(False)).schema
-    labels, measured = materialize_measured(
-        ordered.orderBy(*ordered.columns).mapInArrow(_collapse_batches, schema),
-        batches="count_if(opens_batch)",
-    )
-    labels = labels.drop("opens_batch")
-    if measured["batches"] <= 1:
-        return labels
+    ordered, measured = materialize_measured(ordered, edges="count(*)")
+    batches = math.ceil(measured["edges"] / batch_edges)
+    collapse = partial(_collapse_batches, batch_edges)
+    if batches <= 1:
+        return materialize(ordered.coalesce(1).mapInArrow(collapse, ordered.schema))
 
+    dealt = ordered.repartitionByRange(batches, *ordered.columns)
+    in_order = dealt.sortWithinPartitions(*ordered.columns)
+    labels = materialize(in_order.mapInArrow(collapse, ordered.schema))
     node = [*scope, "node"]
     lowest = labels.groupBy(*node).agg(F.expr("min(component) AS a"))
     bridges = labels.join(lowest, node).where("component != a")
-    bridges = materialize(bridges.selectExpr(*scope, "a", "component AS b").distinct())
-    merged = connected_components(bridges, scope).withColumnRenamed("node", "a")
+    bridges = bridges.selectExpr(*scope, "a", "component AS b").distinct()
+    merged = connected_components(bridges, scope, batch_edges).withColumnRenamed("node", "a")
     joined = lowest.join(merged, [*scope, "a"], "left")
     return materialize(joined.selectExpr(*node, "coalesce(component, a) AS component"))
 
 
-def _collapse_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find within each batch of ``(*scope, a, b)`` rows."""
-    for batch in batches:
-        parent: dict[tuple, tuple] = {}
-        for *scope, a, b in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted((_root(parent, (*scope, a)), _root(parent, (*scope, b))))
-            parent[high] = low
-        rows = [(*node, _root(parent, node)[-1], not i) for i, node in enumerate(list(parent))]
-        if rows:
-            schema = batch.schema.append(pa.field("opens_batch", pa.bool_(), nullable=False))
-            yield pa.record_batch([list(column) for column in zip(*rows)], schema=schema)
-
-
-def _root(parent: dict[tuple, tuple], node: tuple) -> tuple:
-    while parent.setdefault(node, node) != node:
-        parent[node] = parent[parent[node]]
-        node = parent[node]
-    return node
+def _collapse_batches(
+    batch_edges: int, parts: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    gathered: list[pa.RecordBatch] = []
+    for part in parts:
+        if sum(map(len, gathered)) >= batch_edges:
+            yield _collapse(pa.concat_batches(gathered))
+            gathered = []
+        gathered.append(part)
+    if gathered:
+        yield _collapse(pa.concat_batches(gathered))
+
+
+def _collapse(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Turn rows of ``(*scope, a, b)`` into rows of ``(*scope, node, lowest node linked to it)``."""
+    *names, other_end = edges.schema.names
+    far_ends = edges.select([*names[:-1], other_end]).rename_columns(names)
+    ends = pa.concat_batches([edges.select(names), far_ends])
+    numbers = ends.to_pandas().groupby(names, dropna=False).ngroup().to_numpy()
+    nodes = ends.take(np.unique(numbers, return_index=True)[1])
+
+    # Hang each root under the lowest root that an edge leads to, and flatten the trees again.
+    root, pairs = np.arange(len(nodes)), numbers.reshape(2, -1)
+    while (pairs := root[pairs[:, root[pairs[0]] != root[pairs[1]]]]).size:
+        np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return pa.record_batch([*nodes.columns, nodes[names[-1]].take(root)], schema=edges.schema)

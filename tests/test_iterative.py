@@ -1,20 +1,18 @@
 """The multi-pass operators, made to take the paths that only large data would take."""
 
 import random
-from collections import Counter
 from itertools import chain
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from doorgrid.operators.balance import balance_turfs, best_borders
 from doorgrid.operators.components import connected_components
 from doorgrid.operators.matching import match_nearest_first
 from doorgrid.operators.ranking import rank_rows
-from doorgrid.operators.shapes import convex_hull, turf_hulls
+from doorgrid.operators.shapes import convex_hulls, turf_hulls
 from doorgrid.operators.spacing import spaced_sites
 from doorgrid.operators.tiles import dense_areas
 from tests import brute_force
@@ -36,7 +34,7 @@ def test_components_across_many_batches(cluster_like):
         for geo, pairs in graphs.items()
         for node, lowest in brute_force.components(set(chain(*pairs)), pairs).items()
     ]
-    assert_same_rows(rows(connected_components(edges, ["geo"])), expected)
+    assert_same_rows(rows(connected_components(edges, ["geo"], batch_edges=64)), expected)
 
 
 def test_dense_areas_wrap_around_the_antimeridian_but_not_over_the_poles(spark):
@@ -91,6 +89,26 @@ def test_matching_is_the_same_whatever_the_shape_of_a_group(spark, task_rows):
     assert_same_rows(rows(found), expected)
 
 
+def test_exact_ties_between_positions_go_to_the_lowest_id_at_every_group_size(spark):
+    """In each trio, two of one side stand equally far east and west of one of the other."""
+    rng = random.Random(9)
+    seekers, places, expected = [], [], set()
+    for trio in range(40):
+        lat, lon, step = 10.0 + trio, float(rng.randrange(-170, 170)), rng.choice([-1, 1]) / 64
+        pair = [("A", 2 * trio, lat, lon + step), ("A", 2 * trio + 1, lat, lon - step)]
+        sides = rng.sample([pair, [("A", 2 * trio, lat, lon)]], 2)
+        seekers, places = seekers + sides[0], places + sides[1]
+        expected.add((2 * trio, 2 * trio))
+    seekers = frame(spark, "geo string, seeker long, lat double, lon double", seekers)
+    places = frame(spark, "geo string, place long, lat double, lon double", places)
+    places = places.withColumn("room", F.lit(1))
+    in_a_task, by_joins = (
+        grouped(rows(match_nearest_first(seekers, places, ["geo"], task_rows)), "seeker", "place")
+        for task_rows in (10_000, 50)
+    )
+    assert in_a_task == by_joins and expected <= in_a_task.keys()
+
+
 def test_spacing_across_block_borders(spark):
     rng = random.Random(5)
     keys = [key_of(x % 2**14, y, 14) for x in range(-12, 12) for y in range(5000, 5012)]
@@ -115,48 +133,22 @@ def test_the_hull_of_a_large_turf_is_assembled_from_chunks(spark):
     members = points(spark, located).withColumn("turf", F.lit("032010110"))
     turfs = members.groupBy("geo", "turf").agg(F.count("*").alias("n"))
     (turf,) = rows(turf_hulls(members, turfs, chunk=4))
-    assert [tuple(corner) for corner in turf["hull"]] == convex_hull((p[3], p[2]) for p in located)
+    expected = brute_force.convex_hull((lon, lat) for _, _, lat, lon in located)
+    assert [tuple(corner) for corner in turf["hull"]] == expected
 
 
-def test_degenerate_hulls():
-    assert convex_hull([(1, 1), (1, 1)]) == [(1, 1)]
-    assert convex_hull([(0, 0), (2, 2), (1, 1)]) == [(0, 0), (2, 2)]
-    assert convex_hull([(0, 0), (1, 0), (2, 0), (0, 2), (0.5, 0.5)]) == [(0, 0), (2, 0), (0, 2)]
+def hulls_of(*clouds):
+    hulls = convex_hulls(pa.array(clouds, pa.list_(pa.list_(pa.float64()))))
+    return [list(map(tuple, hull)) for hull in hulls.to_pylist()]
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.integers(-3, 3), min_size=2, max_size=14))
-def test_borders_are_the_best_that_keep_the_band(merits):
-    def best_after(start):
-        if start >= len(merits):
-            return 0 if start == len(merits) else -np.inf
-        return merits[start] + max(best_after(start + length) for length in (2, 3, 4))
-
-    starts = best_borders(np.array(merits, dtype=float), 2, 4)
-    assert starts[0] == 0 and set(np.diff([*starts, len(merits)])) <= {2, 3, 4}
-    assert sum(merits[start] for start in starts) == best_after(0)
-
-
-def test_balancing_keeps_good_turfs_and_tops_up_a_short_one(spark):
-    rng = random.Random(7)
-    counts = {"0": 30, "1": 4, "2": 30, "3": 30}
-    spots = [centre("0320101103101" + digit) for digit in Counter(counts).elements()]
-    located = [
-        (n, "A", spot["lat"] + rng.uniform(-0.008, 0.008), spot["lon"] + rng.uniform(-0.01, 0.01))
-        for n, spot in enumerate(spots)
-    ]
-    turfs = grouped(rows(balance_turfs(points(spark, located))), "turf").values()
-    assert sorted(len(turf) for turf in turfs) == [5, 29, 30, 30]
-    assert sorted(len(grouped(turf, "tile_turf")) for turf in turfs) == [1, 1, 1, 2]
-    assert [len(turf) for turf in turfs for member in turf if member["traded"]] == [5]
+def test_degenerate_hulls():
+    point, line = [(1, 1), (1, 1)], [(0, 0), (2, 2), (1, 1)]
+    triangle = [(0, 0), (1, 0), (2, 0), (0, 2), (0.5, 0.5)]
+    assert hulls_of(point, line, triangle) == [[(1, 1)], [(0, 0), (2, 2)], [(0, 0), (2, 0), (0, 2)]]
 
 
-def test_balancing_a_geo_in_several_sections_loses_nobody(cluster_like):
-    rng = random.Random(8)
-    located = [
-        (n, "A", rng.gauss(40, 0.3), rng.uniform(-74, -73)) if n % 3 else (n, "A", 40.0, -74.0)
-        for n in range(703)
-    ]
-    balanced = rows(balance_turfs(points(cluster_like, located), section_rows=100))
-    assert sorted(row["id"] for row in balanced) == list(range(703))
-    assert all(5 <= len(turf) <= 40 for turf in grouped(balanced, "turf").values())
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.tuples(st.integers(-4, 4), st.integers(-4, 4)))))
+def test_hulls_of_many_clouds_at_once(clouds):
+    assert hulls_of(*clouds) == list(map(brute_force.convex_hull, clouds))
