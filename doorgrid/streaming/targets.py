@@ -24,6 +24,7 @@ from doorgrid.streaming.lookups import index_lookup, table_lookup
 
 LIVE_TARGETS = "live_targets"
 LIVE_LISTS = "live_lists"
+LAST_CHANGES = "live_last_changes"
 TILE_MEMBERS = "live_tile_members"
 TILE_COUNTS = "live_tile_counts"
 PLACEMENTS = "placements"
@@ -56,23 +57,14 @@ class LiveLists:
     def apply(self, changes: DataFrame) -> None:
         """Merge a batch of changes. Repeating it, after a failure or not, gives the same tables.
 
-        The lists are written before the targets: until the targets hold a change it counts as new,
-        so its geos are recut again.
+        The new changes are stored first. Until the targets have moved past the version that they
+        are stamped with, any call finishes them before it takes on others.
         """
-        with scratch_scope():
-            targets = self.store.read(LIVE_TARGETS, changes)
-            latest = latest_changes(changes, self.rules.max_zoom)
-            changed = materialize(newer_changes(targets, latest))
-            if changed.isEmpty():
-                return
-            left = self._universe(targets).join(changed, "id", "left_semi")
-            arrived = self._universe(changed)
-            touched = materialize(left.unionByName(arrived).select("geo").distinct())
-            stored = self.store.read(LIVE_LISTS, touched).select(*POINT_COLUMNS)
-            neighbors = stored.join(touched, stored.geo.eqNullSafe(touched.geo), "left_semi")
-            affected = neighbors.join(changed, "id", "left_anti").unionByName(arrived)
-            self.store.replace_keys(LIVE_LISTS, touched, self._cut(affected, rewritten=True))
-            self.store.upsert(LIVE_TARGETS, changed, ["id"])
+        self._finish_stored_changes()
+        latest = latest_changes(changes, self.rules.max_zoom)
+        changed = newer_changes(self.store.read(LIVE_TARGETS, changes), latest)
+        self.store.replace(LAST_CHANGES, changed, stamp=self.store.version(LIVE_TARGETS))
+        self._finish_stored_changes()
 
     def follow(self, changes: DataFrame) -> DataStreamWriter:
         """Apply a stream of changes batch by batch."""
@@ -82,6 +74,22 @@ class LiveLists:
         """The current lists; ``rewritten`` marks the geos that have been recut since the start."""
         return self.store.read(LIVE_LISTS).select("id", "geo", *CUT_COLUMNS, "rewritten")
 
+    @scratch_scope()
+    def _finish_stored_changes(self) -> None:
+        if self.store.stamp(LAST_CHANGES) != self.store.version(LIVE_TARGETS):
+            return
+        changed = self.store.read(LAST_CHANGES)
+        if changed.isEmpty():
+            return
+        before = self.store.read(LIVE_TARGETS, changed).join(changed, "id", "left_semi")
+        left, arrived = self._universe(before), self._universe(changed)
+        touched = materialize(left.unionByName(arrived).select("geo").distinct())
+        stored = self.store.read(LIVE_LISTS, touched).select(*POINT_COLUMNS)
+        neighbors = stored.join(touched, stored.geo.eqNullSafe(touched.geo), "left_semi")
+        affected = neighbors.join(changed, "id", "left_anti").unionByName(arrived)
+        self.store.replace_keys(LIVE_LISTS, touched, self._cut(affected, rewritten=True))
+        self.store.upsert(LIVE_TARGETS, changed, ["id"])
+
     def _universe(self, targets: DataFrame) -> DataFrame:
         wanted = targets.where("NOT removed").where(self.where)
         return as_universe(wanted, self.geo).select(*POINT_COLUMNS)

@@ -3,12 +3,15 @@
 import json
 import shutil
 import stat
+from collections import Counter
+from datetime import datetime
 from itertools import chain
 from pathlib import Path
 
 import pytest
 
 from doorgrid import TableStore
+from doorgrid.operators.changes import changed_universes
 from doorgrid.plans import (
     intake,
     intake_sql,
@@ -21,9 +24,11 @@ from doorgrid.plans import (
     outreach_sql,
     reporting,
 )
+from doorgrid.plans.inputs import read_keyed_targets
+from doorgrid.sources.tables import SCHEMAS
 from doorgrid.streaming import field, targets
 from doorgrid.streaming.feeds import catch_up, for_each_batch, read_feed
-from tests.support import assert_same_rows, copy_tables, grouped, rows, sql_rows, write_table
+from tests.support import assert_same_rows, copy_tables, frame, grouped, rows, sql_rows, write_table
 
 
 class Instalments:
@@ -132,6 +137,34 @@ def test_only_touched_geos_are_rewritten_and_emptied_ones_vanish(spark, folders,
     assert TableStore(spark, site.output).version(targets.LIVE_LISTS) == 2
 
 
+def test_a_batch_for_one_geo_reads_only_its_buckets(spark, folders, tmp_path):
+    scanned = []
+
+    class Watched(TableStore):
+        def read(self, name, around=None):
+            table = super().read(name, around)
+            scanned.extend((name, Path(file).parent.name) for file in table.inputFiles())
+            return table
+
+    lists = targets.LiveLists(Watched(spark, str(tmp_path / "output")), buckets=16)
+    lists.start(read_keyed_targets(spark, folders["odd"]))
+    assert len(set(scanned)) > 20
+    leaver = lists.lists().where("geo = 'Dateline'").first()["id"]
+    removal = {"change_id": 1, "id": leaver, "change_type": "remove", "changed_at": datetime.now()}
+    scanned.clear()
+    lists.apply(frame(spark, SCHEMAS["target_changes"], [removal]))
+    buckets_read = Counter(name for name, _ in set(scanned))
+    assert buckets_read[targets.LIVE_LISTS] == buckets_read[targets.LIVE_TARGETS] == 1
+    assert grouped(rows(lists.lists().where("rewritten")), "geo").keys() == {"Dateline"}
+
+
+def test_a_geo_is_recut_only_in_the_runs_that_change_it(spark):
+    spans = [(1, ("quiet",), 0, 9), (2, ("busy",), 0, 9), (3, ("busy",), 0, 3), (3, (None,), 4, 9)]
+    table = frame(spark, "id long, point struct<geo: string>, since int, until int", spans)
+    found = [(row["id"], row["run"], row["to_run"]) for row in rows(changed_universes(table))]
+    assert sorted(found) == [(1, 0, 9), (2, 0, 3), (2, 4, 9), (3, 0, 3), (3, 4, 9)]
+
+
 def test_history_grows_run_by_run(spark, folders, tmp_path):
     site = Instalments(folders["odd"], tmp_path, "target_changes", order="received_at")
     for share in (0.3, 1, 1):
