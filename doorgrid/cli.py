@@ -32,7 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     cut.add_argument("--id", default="id", help="without --keys: the id column")
     cut.add_argument("--latitude", default=LAT, help="without --keys: the latitude column")
     cut.add_argument("--longitude", default=LON, help="without --keys: the longitude column")
-    cut.add_argument("--changes", help="with --keys: a feed of additions and removals to apply first")
+    cut.add_argument("--changes", help="with --keys: additions and removals to apply first")
     cut.add_argument("--output", required=True, help="folder for the stage tables")
     cut.add_argument("--schema", help="catalog schema in which to show the stage tables as views")
     cut.add_argument("--where", help="SQL condition: who is to be visited")

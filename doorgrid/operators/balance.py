@@ -54,7 +54,8 @@ def balance_turfs(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> Data
         .join(materialize(owners), ["geo", "owner"])
         .select("id", "geo", "tile", "turf", "n", "lat", "lon", F.expr("turf != tile AS traded"))
     )
-    balanced = settled.where(f"n <= {high}").unionByName(_sliced(settled.where(f"n > {high}"), high))
+    slices = _sliced(settled.where(f"n > {high}"), high)
+    balanced = settled.where(f"n <= {high}").unionByName(slices)
     left_out = assigned.where(f"geo IS NULL OR {INITIAL} IS NULL")
     left_out = left_out.selectExpr("id", "geo", f"{INITIAL} AS tile", "false AS traded")
     return balanced.unionByName(left_out, allowMissingColumns=True).selectExpr(
@@ -66,7 +67,7 @@ def balance_turfs(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> Data
 
 
 def _placed_members(assigned: DataFrame, rules: TurfRules) -> DataFrame:
-    """Members stand at their coordinates or, if those lie outside their key's tile, at its centre."""
+    """Members stand at their coordinates if those lie in their key's tile, else at its centre."""
     inside = quadkey(LAT, LON, rules.max_zoom) == F.col("quadkey")
     return turf_members(assigned, INITIAL).select(
         "id",
@@ -84,7 +85,8 @@ def _borders(sizes: DataFrame, low: int, rules: TurfRules) -> DataFrame:
         a_is_smaller, by_side = F.expr("length(turf_a) >= length(turf_b)"), []
         for side, shares in _SIDE_MIDDLES.items():
             of_a, of_b = coordinate("turf_a", shares[axis]), coordinate("turf_b", 1 - shares[axis])
-            by_side.append(F.when(F.col("side") == side, F.when(a_is_smaller, of_a).otherwise(of_b)))
+            of_smaller = F.when(a_is_smaller, of_a).otherwise(of_b)
+            by_side.append(F.when(F.col("side") == side, of_smaller))
         return F.coalesce(*by_side)
 
     edges = turf_adjacency(sizes, rules.min_zoom).select(
@@ -148,8 +150,9 @@ def _wishes(tiles: DataFrame, borders: DataFrame, low: int, high: int) -> DataFr
 def _granted(wishes: DataFrame, low: int, high: int) -> DataFrame:
     """The wishes that can be met together. A turf that is moving away cannot be joined."""
     merges = wishes.where("NOT borrows")
-    mirrored = merges.where("turf > partner").selectExpr("geo", "partner AS turf", "turf AS partner")
-    moving = merges.join(mirrored, [*_TURF, "partner"], "anti")
+    # Of two turfs that choose each other, the one with the lower key stays where it is.
+    mirrored = merges.selectExpr("geo", "partner AS turf", "turf AS partner")
+    moving = merges.join(mirrored.where("turf < partner"), [*_TURF, "partner"], "anti")
     arriving = moving.join(moving.selectExpr("geo", "turf AS partner"), ["geo", "partner"], "anti")
     queue = "OVER (PARTITION BY geo, borrows, if(borrows, beside, partner) ORDER BY need, turf)"
     return (

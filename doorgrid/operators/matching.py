@@ -38,7 +38,7 @@ from doorgrid.sources.scratch import materialize
 # About the most rows of a group that one task works on.
 TASK_ROWS = 30_000
 # How many counterparts each of few positions may choose from in one pass, at least and at most.
-# Up to 1,000 rows, Spark cuts a ranking short before the shuffle, which keeps stacks out of one task.
+# Up to 1,000 rows, Spark cuts a ranking short before the shuffle, so no task gets a whole stack.
 SHORTLIST_LENGTHS = (8, 1000)
 # How many seekers a place can take in one pass of joins. Others wait for the next pass.
 INTAKE_PER_PASS = 8

@@ -48,7 +48,9 @@ def _geo_folder() -> Column:
     return F.expr(f"concat({readable}, '-', left(sha2(geo, 256), 16))")
 
 
-def write_walk_lists(lists: DataFrame, store: TableStore, rows_per_file: int = ROWS_PER_FILE) -> str:
+def write_walk_lists(
+    lists: DataFrame, store: TableStore, rows_per_file: int = ROWS_PER_FILE
+) -> str:
     """Replace the exported lists with one folder of CSV files per geo; return where they lie.
 
     No list is ever divided. Lists of consecutive numbers and like size share a file, as many as
@@ -56,10 +58,10 @@ def write_walk_lists(lists: DataFrame, store: TableStore, rows_per_file: int = R
     """
     rank = f"bigint(substring_index({FINAL_LIST}, ' ', -1))"
     at_most = f"shiftleft(1L, int(ceil(log2({FINAL_COUNT}))))"
-    bundle = F.expr(f"struct({at_most}, ({rank} - 1) DIV greatest({rows_per_file} DIV {at_most}, 1))")
+    bundle = f"({rank} - 1) DIV greatest({rows_per_file} DIV {at_most}, 1)"
     writer = (
         lists.where(f"{FINAL_LIST} IS NOT NULL")
-        .repartition("geo", bundle)
+        .repartition("geo", F.expr(at_most), F.expr(bundle))
         .select(*WALK_LIST_SCHEMA, _geo_folder().alias("geo_folder"))
         .sortWithinPartitions("geo_folder", F.expr(rank), "address", "id")
         .write.options(**_CSV_DIALECT, maxRecordsPerFile=0)

@@ -95,7 +95,7 @@ class TableStore:
         return self._manifest(name).stamp
 
     def read(self, name: str, around: DataFrame | None = None) -> DataFrame:
-        """The current rows of a table, or only of the buckets that the rows of ``around`` fall in."""
+        """The current rows of a table, or of just the buckets that the rows ``around`` fall in."""
         manifest = self._manifest(name)
         if not manifest.version:
             raise FileNotFoundError(f"no table {name} under {self._folder.path}")

@@ -49,7 +49,7 @@ def write_table(folder: Path | str, name: str, records: Sequence, files: int = 1
 
 
 def copy_tables(source: Path | str, folder: Path | str, without: str) -> None:
-    """Copy all input tables but one. Only contents are copied, since the source may be read-only."""
+    """Copy all input tables but one. Modes are not copied, since the source may be read-only."""
     for name in SCHEMAS.keys() - {without}:
         table = Path(table_path(source, name))
         for file in table.iterdir() if table.is_dir() else [table]:

@@ -105,7 +105,7 @@ def test_many_queries_against_few_sites_get_many_tasks(spark):
 
 
 def test_the_longest_shortlist_of_a_stack_is_cut_before_the_shuffle(spark):
-    stack = spark.range(10).selectExpr("id", "id % 2 AS spot")
+    stack = spark.range(10**6).selectExpr("id", "id % 2 AS spot")
     plan = plan_of(first_rows(stack, ["spot"], ["id"], max(SHORTLIST_LENGTHS)))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 

@@ -172,7 +172,8 @@ def test_the_large_lists_of_a_geo_are_written_by_different_tasks(configure, tmp_
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
     store = TableStore(configure(settings), str(tmp_path))
     blank = {name: F.lit(None).cast(kind) for name, kind in exports.WALK_LIST_SCHEMA.items()}
-    listed = {"geo": F.lit("A"), FINAL_LIST: F.expr("'A - ' || (id % 20 + 1)"), FINAL_COUNT: F.lit(60)}
+    label = F.expr("'A - ' || (id % 20 + 1)")
+    listed = {"geo": F.lit("A"), FINAL_LIST: label, FINAL_COUNT: F.lit(60)}
     exports.write_walk_lists(store.spark.range(1200).withColumns(blank | listed), store, 100)
     files = exports.read_walk_lists(store).groupBy("_metadata.file_path").count()
     assert max(row["count"] for row in rows(files)) <= 3 * 60

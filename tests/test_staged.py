@@ -105,7 +105,7 @@ def test_the_command_line_cuts_with_its_own_settings(spark, folders, tmp_path, c
 def cut_shops(spark, tmp_path, capsys):
     """Cut the worked example as a table of shops with no keys; give each id's turfs and lists."""
     shops = [(*row[:4], "west" if row[0] <= 7 else "east", 0) for row in WORKED_EXAMPLE]
-    unusable = [(15, "A", 1.0, 1.0, "", 0), (15, "A", 1.0, 1.0, "", 1), (None, "A", 1.0, 1.0, "", 0)]
+    unusable = [(shop, "A", 1.0, 1.0, "", row) for row, shop in enumerate([15, 15, None])]
     schema = "shop long, ward string, y double, x double, bank string, id int"
     frame(spark, schema, shops + shops[:2] + unusable).write.parquet(str(tmp_path / "shops"))
 
