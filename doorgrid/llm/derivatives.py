@@ -21,7 +21,7 @@ def build_derivatives(archives: DataFrame, folder: str, compression: str = ".gz"
     Every response gets a ``metadata`` record. Its JSON keeps the source's WARC and HTTP headers
     and digests, tells whether those hold, and lists title and links. A successful HTML or text
     response also gets a ``conversion`` record with the page's text. Both refer to the response, and
-    to each other. One task streams each archive, so nothing is shuffled and memory holds one record.
+    to each other. One task streams each archive, a record at a time, and no content is shuffled.
 
     The manifest has ``source``, ``kind``, ``name``, ``n_records``, ``n_problems`` and ``path``.
     ``compression`` is ``".gz"``, ``".zst"`` or ``""``.

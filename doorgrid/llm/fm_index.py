@@ -1,4 +1,4 @@
-"""An FM-index over integer symbols (Ferragina and Manzini, 2000) that answers many queries at once."""
+"""An FM-index over integer symbols (Ferragina and Manzini, 2000), for many queries at once."""
 
 from __future__ import annotations
 

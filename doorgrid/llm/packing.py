@@ -22,7 +22,7 @@ class OpenBins:
     """Online best fit with at most ``limit`` open bins; the fullest closes to make way.
 
     Bit ``r`` of a bitset tells whether some open bin has exactly ``r`` free places. The tightest
-    bin for an item is then the lowest set bit from its length on, and the fullest the lowest of all.
+    bin for an item is the lowest set bit from its length on, and the fullest the lowest of all.
     """
 
     def __init__(self, capacity: int, limit: int) -> None:

@@ -44,7 +44,8 @@ _MEASURES = {
     "starts": """sort_array(flatten(
         transform({ties}, i -> array({windows}[i - 1].at, {windows}[i].at))))""",
     "n_repeat_words": """aggregate(
-        transform({starts}, (at, i) -> least(at - get({starts}, i - 1), 3)), 0L, (n, m) -> n + m)""",
+        transform({starts}, (at, i) -> least(at - get({starts}, i - 1), 3)),
+        0L, (n, m) -> n + m)""",
 }
 BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 

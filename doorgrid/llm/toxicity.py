@@ -161,7 +161,7 @@ class ToxicityClassifier:
 
 
 class _Sample:
-    """Labelled texts as sentences of numbered words, and in how many of each class a word is used."""
+    """Labelled texts as sentences of numbered words, and how many of each class use a word."""
 
     def __init__(self, texts: Sequence[bytes], toxic: np.ndarray) -> None:
         self.sentences, self._toxic = _Sentences(texts), toxic

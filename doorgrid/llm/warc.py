@@ -189,4 +189,5 @@ def read_records(files: DataFrame) -> DataFrame:
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    return task_files.one_per_task(files.select("path").dropna().distinct()).mapInArrow(read, schema)
+    paths = files.select("path").dropna().distinct()
+    return task_files.one_per_task(paths).mapInArrow(read, schema)

@@ -60,7 +60,8 @@ def test_derivatives_link_to_their_source_and_keep_its_headers(spark, tmp_path,
     (metadata,), (conversion,) = derived["metadata"], derived["conversion"]
     assert conversion["block"].decode() == PAGE_TEXT and len(derived["warcinfo"]) == 2
     for record, sibling in ((metadata, conversion), (conversion, metadata)):
-        assert (record["refers_to"], record["concurrent_to"]) == ("<urn:page>", sibling["record_id"])
+        assert record["refers_to"] == "<urn:page>"
+        assert record["concurrent_to"] == sibling["record_id"]
         assert (record["target_uri"], record["date"][:10]) == ("http://example.org/", "2024-05-06")
         assert record["block_digest"] == sha1(record["block"])
     facts = json.loads(metadata["block"])
@@ -102,7 +103,8 @@ def test_every_kind_of_response_has_a_defined_result(spark, tmp_path):
 
 
 def test_reading_goes_on_after_damage(tmp_path):
-    good, unmeasured = raw_record("good", b"content"), b"WARC/1.0\r\nContent-Length: x\r\n\r\nlost\n"
+    good = raw_record("good", b"content")
+    unmeasured = b"WARC/1.0\r\nContent-Length: x\r\n\r\nlost\n"
     stream = io.BytesIO(good + b"noise\nmore\n" + unmeasured + good + good[:-8])
     problems = [record.problem for record in warc.parse_records(stream)]
     stray, no_length = "stray bytes between records", "no valid Content-Length"

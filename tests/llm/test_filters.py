@@ -75,7 +75,8 @@ def test_the_kernel_sums_over_shared_gapped_subsequences():
     def raw(one, other):
         return sum(a * b for s, a in occurrences(one) for t, b in occurrences(other) if s == t)
 
-    landmarks, words = ["nitwit", "banana", "a", "twit"], ["nixtwit", "ananas", "a", "über", "nitwit"]
+    landmarks = ["nitwit", "banana", "a", "twit"]
+    words = ["nixtwit", "ananas", "a", "über", "nitwit"]
     cosines = [[raw(w, m) / (raw(w, w) * raw(m, m)) ** 0.5 for m in landmarks] for w in words]
     kernel = LandmarkKernel(landmarks)
     assert kernel.values(words) == pytest.approx(np.array(cosines) ** string_kernel.DEGREE)

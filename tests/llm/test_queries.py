@@ -37,9 +37,10 @@ def checksum(ids):
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
-        pytest.param(queries.repeated_passage_report, queries_sql.REPEATED_PASSAGE_REPORT, id="own"),
-        pytest.param(queries.contamination_report, queries_sql.CONTAMINATION_REPORT, id="benchmark"),
+        (queries.repeated_passage_report, queries_sql.REPEATED_PASSAGE_REPORT),
+        (queries.contamination_report, queries_sql.CONTAMINATION_REPORT),
     ],
+    ids=["repeated", "benchmark"],
 )
 def test_passage_reports_equal_their_sql(spark, folders, job, statement):
     assert_same_rows(rows(job(spark, folders["sample"])), sql(folders["sample"], statement))
@@ -60,7 +61,7 @@ def test_classifiers_are_right_on_held_out_documents(spark, folders, job, label,
         assert fmean(row["predicted"] == value for row in tested) >= 0.9
 
 
-def test_stored_ids_are_the_tokenizer_s(spark, folders):
+def test_stored_ids_equal_those_of_the_library(spark, folders):
     encoded = {key: [*support.byte_ids(text), 0] for key, text in texts(folders["tiny"]).items()}
     starts = accumulate(map(len, encoded.values()), initial=0)
     expected = [
@@ -70,7 +71,7 @@ def test_stored_ids_are_the_tokenizer_s(spark, folders):
     assert_same_rows(rows(queries.stored_token_ids(spark, folders["tiny"])), expected)
 
 
-def test_token_counts_are_the_tokenizer_s(spark, folders):
+def test_token_counts_equal_those_of_the_library(spark, folders):
     counts = {key: len(support.piece_ids(text)) for key, text in texts(folders["tiny"]).items()}
     report = rows(queries.token_count_report(spark, folders["tiny"]))
     assert {row["doc_id"]: row["n_tokens"] for row in report} == counts

@@ -163,7 +163,7 @@ def test_packed_sequences_give_every_document_back(spark, cluster_like):
         ids = (*byte_ids(text), 2)
         for piece, end in enumerate(range((len(ids) - 1) % 64 + 1, len(ids) + 1, 64)):
             expected[doc_id, piece, max(end - 64, 0), ids[max(end - 64, 0) : end]] += 1
-    found = Counter((p["doc_id"], p["piece"], p["start"], tuple(unpacked(p["ids"]))) for p in placed)
-    assert found == expected
+    found = [(p["doc_id"], p["piece"], p["start"], tuple(unpacked(p["ids"]))) for p in placed]
+    assert Counter(found) == expected
     short = [piece for piece in placed if piece["length"] < 64]
     assert len(grouped(short, "sequence_id")) <= 1.08 * sum(p["length"] for p in short) / 64
