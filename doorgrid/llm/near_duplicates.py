@@ -4,29 +4,35 @@ Documents that agree on a whole band of their signatures share a *bucket*. The c
 that verifying every pair of every bucket would give, but no such pairs are listed:
 
 1. Exact copies follow their lowest id and take no further part.
-2. Each member of a bucket is verified against the bucket's lowest id. That is linear, and settles
-   a bucket of near copies however large it is.
-3. Buckets that still hold several classes are cut into blocks. Each pair of blocks is searched
+2. A text cannot be more similar to another than the share of its weight that lies on shingles
+   which some other text has too. Those below the threshold leave their buckets. That empties the
+   buckets that a common passage fills with otherwise different documents.
+3. Each member of a bucket is verified against its *pivot*, the member with the highest such share.
+   That settles a bucket of near copies, however large, in linear time.
+4. Buckets that still hold several classes are cut into blocks. Each pair of blocks is searched
    exactly by one task, except for pairs inside the bucket's largest class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorgrid.llm.arrays import GOLDEN, scramble
-from doorgrid.llm.frames import annotate, settle, text_bytes, unused_name
+from doorgrid.llm.arrays import GOLDEN, opens_run, scramble, stands_alone
+from doorgrid.llm.frames import annotate, corpus_bytes, settle, text_bytes, text_chunks, unused_name
 from doorgrid.llm.probminhash import Shingles
+from doorgrid.llm.records import PACKED, pack, unpack
 from doorgrid.operators.components import connected_components
 
 _CHUNK_BYTES = 256 << 10
+# The shingles of this much text are counted by one task.
+_COUNTED_BYTES = 8 << 20
 # In a block, a document counts as at least this many shingles, which bounds the block's rows.
 _LEAST_LOAD = 256
 
@@ -49,7 +55,7 @@ class NearDuplicateRules:
     band_registers: int = 6
     block_shingles: int = 1 << 17
 
-    def links(self, similarity: float | np.ndarray) -> bool | np.ndarray:
+    def links(self, similarity: float | np.ndarray | Column) -> bool | np.ndarray | Column:
         """Whether the similarity reaches the threshold, allowing for rounding."""
         return similarity >= self.threshold - 1e-9
 
@@ -81,12 +87,13 @@ def group_near_duplicates(
         .where("a != b")
     )
 
-    members = _bucket_members(sketches.join(originals, ["digest", "doc_id"], "left_semi"))
-    compared = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    colliding = _colliding(sketches.join(originals, ["digest", "doc_id"], "left_semi"))
+    compared = texts.join(colliding.select("doc_id").distinct(), "doc_id", "left_semi")
     compared = settle(compared.distinct())
-    links = settle(_links_to_lowest(members, compared, rules))
+    members = _with_pivots(colliding.join(_shared_weights(compared, rules), "doc_id"))
+    links = settle(_links_to_pivots(members, compared, rules))
     further = settle(_links_in_blocks(_with_class(members, links), compared, rules))
-    return _with_class(docs, settle(copies.union(links).union(further)))
+    return _with_class(docs, copies.union(links).union(further))
 
 
 def drop_near_duplicates(
@@ -118,37 +125,68 @@ def _sketch(rules: NearDuplicateRules, texts: list[bytes]) -> Sequence:
     return shingles.digests(), loads, buckets
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``bucket, doc_id, load, lowest`` for the buckets that hold several documents."""
+def _colliding(sketches: DataFrame) -> DataFrame:
+    """``bucket, doc_id, load`` for the buckets that hold several documents."""
     entries = sketches.select("doc_id", "load", F.explode("buckets").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"))
-        .where("lowest < highest")
-    )
-    # Stored first, so that Spark can split a hot bucket in the join.
-    return settle(entries.join(settle(shared.drop("highest")), "bucket"))
-
-
-def _links_to_lowest(members: DataFrame, texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+    # Here and below, the small side is stored first, so that Spark can split a hot bucket.
+    shared = settle(entries.groupBy("bucket").count().where("count > 1").drop("count"))
+    return settle(entries.join(shared, "bucket"))
+
+
+def _shared_weights(texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
+    """``doc_id`` and ``shared`` of the texts that share enough weight to have a near duplicate."""
+    counters = corpus_bytes(texts) // _COUNTED_BYTES + 1
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch[part] for batch in batches for part in text_chunks(batch["text"])):
+            shingles = Shingles(chunk["text"].to_pylist(), rules.shingle_words)
+            # A chunk sends each shingle once, and without a weight if it is seen to be shared.
+            hashes, at, holders = np.unique(shingles.hashes, return_index=True, return_counts=True)
+            shares = shingles.shares()[at] * (holders == 1)
+            doc_ids = chunk["doc_id"].to_numpy()[shingles.text_of[at]]
+            fields = [field.view(np.int64) for field in (hashes, doc_ids, shares)]
+            yield pack(np.stack(fields), hashes, counters)
+
+    def deduct_unshared(counter: pa.Table) -> pa.Table:
+        hashes, doc_ids, shares = unpack(counter, 3)
+        order = np.argsort(hashes)
+        alone = order[stands_alone(opens_run(hashes[order]))]
+        lost = pa.table({"doc_id": doc_ids[alone], "change": -shares[alone].view(float)})
+        return lost.group_by("doc_id", use_threads=False).aggregate([("change", "sum")])
+
+    deductions = texts.mapInArrow(deal, PACKED).groupBy("bucket")
+    deductions = deductions.applyInArrow(deduct_unshared, "doc_id long, change_sum double")
+    weights = deductions.union(texts.selectExpr("doc_id", "1D")).groupBy("doc_id")
+    return weights.agg(F.sum("change_sum").alias("shared")).where(rules.links(F.col("shared")))
+
+
+def _with_pivots(members: DataFrame) -> DataFrame:
+    """Give each member its bucket's ``pivot``, and leave out the pivots themselves."""
+    members = settle(members)
+    pivot = F.expr("min_by(doc_id, struct(-round(shared, 6), doc_id)) AS pivot")
+    with_pivot = members.join(settle(members.groupBy("bucket").agg(pivot)), "bucket")
+    return with_pivot.where("doc_id != pivot").drop("shared")
+
+
+def _links_to_pivots(members: DataFrame, texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
     def verify(ones: list[bytes], others: list[bytes]) -> Sequence:
         number = {text: at for at, text in enumerate({*ones, *others})}
         shingles = Shingles(list(number), rules.shingle_words)
         pairs = zip(map(number.get, ones), map(number.get, others))
         return [[rules.links(shingles.similarity(*pair)) for pair in pairs]]
 
-    pairs = members.where("doc_id != lowest").select("doc_id", "lowest").distinct()
-    lowest = texts.selectExpr("doc_id AS lowest", "text AS lowest_text")
-    paired = pairs.join(texts, "doc_id").join(lowest, "lowest")
+    pivots = texts.selectExpr("doc_id AS pivot", "text AS pivot_text")
+    pairs = members.select("doc_id", "pivot").distinct()
+    paired = pairs.join(texts, "doc_id").join(pivots, "pivot")
     verified = annotate(
-        paired, "linked boolean", lambda: verify, F.col("lowest_text"), chunk_bytes=_CHUNK_BYTES
+        paired, "linked boolean", lambda: verify, F.col("pivot_text"), chunk_bytes=_CHUNK_BYTES
     )
-    return verified.where("linked").selectExpr("lowest AS a", "doc_id AS b")
+    return verified.where("linked").selectExpr("pivot AS a", "doc_id AS b")
 
 
 def _links_in_blocks(members: DataFrame, texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """Links that join further classes within a bucket; the lowest id has met everyone already."""
-    members = settle(members.where("doc_id != lowest"))
+    """Links that join further classes within a bucket, whose pivot has met everyone already."""
+    members = settle(members)
     roster = "xxhash64(sum(hash(doc_id)), bit_xor(xxhash64(doc_id))) AS roster"
     mixed = (
         members.groupBy("bucket", "class_id")

@@ -49,6 +49,10 @@ class Shingles:
         own = slice(self._first[text], self._first[text + 1])
         return self.hashes[own], self.weights[own]
 
+    def shares(self) -> np.ndarray:
+        """Each shingle's share of the weight of its text."""
+        return self.weights / np.bincount(self.text_of, self.weights)[self.text_of]
+
     def digests(self) -> list[bytes]:
         """A 128-bit digest per text; texts with equal digests have the same weighted shingles."""
         return [xxhash.xxh3_128_digest(b"".join(self.of(text))) for text in range(len(self))]
@@ -103,7 +107,7 @@ class Shingles:
         _, column, holders = np.unique(self.hashes, return_inverse=True, return_counts=True)
         shared = np.flatnonzero(holders[column] > 1)
         column, text_of = (np.cumsum(holders > 1) - 1)[column[shared]], self.text_of[shared]
-        shares = self.weights[shared] / np.bincount(self.text_of, self.weights)[text_of]
+        shares = self.shares()[shared]
         slab, column = np.divmod(column, _COLUMNS_PER_PRODUCT)
 
         # The share of the row's weight that lies on shingles of the column's text.

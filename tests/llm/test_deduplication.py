@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from doorgrid.llm import repeated_passages
+from doorgrid.llm import near_duplicates, repeated_passages
 from doorgrid.llm.arrays import ranges
 from doorgrid.llm.decontamination import decontaminate
 from doorgrid.llm.fm_index import FMIndex, suffix_array
@@ -90,6 +90,21 @@ def test_classes_equal_those_of_all_pairs(cluster_like, block_shingles):
     assert {row["doc_id"]: row["class_id"] for row in found} == expected
 
 
+def test_a_common_passage_and_a_crowd_of_near_copies_need_no_block_search(spark, monkeypatch):
+    rng = random.Random(10)
+    passage, original = prose(rng, 100), prose(rng, 100)
+    texts = [passage + prose(rng, 30) for _ in range(100)]
+    texts += [edited(rng, original, 2) for _ in range(100)] + [original]
+
+    def block_search(members, *_):
+        assert {row["class_id"] for row in rows(members)} == {100}
+        return frame(spark, "a long, b long", [])
+
+    monkeypatch.setattr(near_duplicates, "_links_in_blocks", block_search)
+    found = rows(group_near_duplicates(corpus(spark, enumerate(map(" ".join, texts)))))
+    assert all(row["class_id"] == min(row["doc_id"], 100) for row in found)
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     words = [f"w{number}" for number in range(14)]
     at_threshold, below = " ".join(words[:12]), " ".join(words[3:])
@@ -111,7 +126,8 @@ def test_removed_words_are_those_of_earlier_windows(cluster_like, window, vocabu
     def document():
         words = fresh(rng.randrange(20))
         for passage in rng.choices(passages, k=rng.randrange(4)):
-            words += passage[rng.choice([0, rng.randrange(len(passage))]) :] + fresh(rng.randrange(3))
+            start = rng.choice([0, rng.randrange(len(passage))])
+            words += passage[start:] + fresh(rng.randrange(3))
         return "".join(word + rng.choice([" ", " ", "\n", " \t"]) for word in words)
 
     records = odd_records() + [(n, document()) for n in rng.sample(range(30, 900), 300)]
@@ -160,7 +176,8 @@ def test_hits_are_the_occurrences_of_item_windows(cluster_like, block_bytes):
     rng = random.Random(4)
     long, exact = prose(rng, 30), prose(rng, 10)
     items = [(10, " ".join(long)), (9, " ".join(long[5:20])), (2, " ".join(exact)), (3, "Ünï ÇÖDÉ")]
-    items += [(4, "AGAIN, again"), (4, "ONE"), (5, None), (6, "?!"), (None, "tied"), (7, "Ünï çödé")]
+    items += [(4, "AGAIN, again"), (4, "ONE"), (5, None), (6, "?!")]
+    items += [(None, "tied"), (7, "Ünï çödé")]
     records = odd_records() + [(30, " ".join(exact[:5])), (31, " ".join(exact[5:]))]
     for doc_id in range(40, 120):
         leak = long[rng.randrange(20) :][: rng.randint(8, 14)] + exact * rng.randrange(3)
