@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from doorgrid.llm.arrays import ranges
 from doorgrid.llm.fm_index import FMIndex
-from doorgrid.llm.frames import Worker, annotate, corpus_bytes, settle, text_bytes
+from doorgrid.llm.frames import annotate, corpus_bytes, settle, text_bytes
 from doorgrid.llm.words import SPANS, Words
 
 # All of ASCII but letters and digits separates words.
@@ -88,13 +89,9 @@ def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Ph
 
 
 def _search_block(docs: DataFrame, phrases: _Phrases, shard_bytes: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(phrases)
-
-    def make_worker() -> Worker:
-        return lambda *shard: _search_shard(shared.value, *shard)
-
+    work = partial(_search_shard, phrases)
     earlier = F.col("spans"), F.col("item_ids")
-    return annotate(docs, _RESULTS, make_worker, *earlier, chunk_bytes=shard_bytes)
+    return annotate(docs, _RESULTS, lambda: work, *earlier, chunk_bytes=shard_bytes)
 
 
 def _search_shard(

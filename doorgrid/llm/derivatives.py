@@ -11,7 +11,8 @@ from itertools import chain
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from doorgrid.llm import task_files, warc
+from doorgrid.llm import warc
+from doorgrid.llm.task_files import one_per_task, publish_manifest, qualified, read_manifest
 from doorgrid.llm.web_pages import parse_response, read_page
 
 
@@ -32,18 +33,18 @@ def build_derivatives(archives: DataFrame, folder: str, compression: str = ".gz"
     read once; no paths give an empty manifest. Other columns are ignored.
     """
     spark = archives.sparkSession
-    location = task_files.qualified(spark, folder)
+    location = qualified(spark, folder)
     today = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             yield pa.RecordBatch.from_pylist(_convert_archive(path, location, compression, today))
 
-    written = task_files.one_per_task(archives.select("path").dropna().distinct()).mapInArrow(
+    written = one_per_task(archives.select("path").dropna().distinct()).mapInArrow(
         convert, "source string, kind string, name string, n_records long, n_problems long"
     )
-    task_files.publish_manifest(written, folder)
-    return task_files.read_manifest(spark, folder)
+    publish_manifest(written, folder)
+    return read_manifest(spark, folder)
 
 
 def _convert_archive(path: str, folder: str, compression: str, today: str) -> list[dict]:

@@ -56,6 +56,9 @@ def annotate(
     Each task calls ``make_worker`` once. The worker gets a chunk of texts as a list of bytes and
     a list for each of the other ``inputs``, and returns one array or list per column. No other
     column leaves the JVM.
+
+    Whatever ``make_worker`` refers to travels with the job, as a broadcast if it is large. Unlike
+    an explicit broadcast, that needs no installed copy of this library on the executors.
     """
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_schema(schema))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from doorgrid.llm.arrays import GOLDEN, balanced_slices, opens_run, scramble
-from doorgrid.llm.frames import Worker, annotate
+from doorgrid.llm.frames import annotate
 from doorgrid.llm.svm import SampleBound, fit_hinge, labelled_sample, squash
 from doorgrid.llm.words import Words
 
@@ -63,12 +64,6 @@ class QualityClassifier:
         weights, bias = fit_hinge(examples, positive, FEATURES, cost)
         return cls(ratios, weights.astype(np.float32), bias)
 
-    def margins(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The SVM's value for each text; above zero, label 1 is likelier."""
-        text_of, features = _indicators(texts)
-        terms = _scaled(self.ratios, text_of, features) * self.weights[features]
-        return np.bincount(text_of, terms, len(texts)) + self.bias
-
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, for each whole text, in one pass without a shuffle.
 
@@ -76,12 +71,14 @@ class QualityClassifier:
         scores, whatever their ids, and an empty table stays empty. Other columns pass through,
         nulls included, except that one named ``score`` is replaced.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        work = partial(_scores, self.ratios, self.weights, self.bias)
+        return annotate(docs, "score double", lambda: work, chunk_bytes=_CHUNK_BYTES)
 
-        def make_worker() -> Worker:
-            return lambda texts: [squash(model.value.margins(texts))]
 
-        return annotate(docs, "score double", make_worker, chunk_bytes=_CHUNK_BYTES)
+def _scores(ratios: np.ndarray, weights: np.ndarray, bias: float, texts: list[bytes]) -> Sequence:
+    text_of, features = _indicators(texts)
+    terms = _scaled(ratios, text_of, features) * weights[features]
+    return [squash(np.bincount(text_of, terms, len(texts)) + bias)]
 
 
 def _shapes(words: Words, hashes: np.ndarray) -> np.ndarray:

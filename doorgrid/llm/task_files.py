@@ -28,7 +28,7 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return Folder(spark, folder).absolute(str(folder))
 
 
-def create(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
+def create_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """Open a new file for the running task; return its name and the stream."""
     name = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
     store, path = _locate(f"{folder}/{name}")

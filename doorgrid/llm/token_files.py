@@ -18,9 +18,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorgrid.llm import simple8b, task_files
+from doorgrid.llm import simple8b
 from doorgrid.llm.arrays import byte_strings, offsets_of
 from doorgrid.llm.frames import corpus_bytes, settle, text_bytes, text_chunks
+from doorgrid.llm.task_files import (
+    create_file,
+    one_per_task,
+    open_stream,
+    publish_manifest,
+    qualified,
+    read_manifest,
+)
 from doorgrid.llm.tokenizing import encoder_factory
 
 MAGIC = b"S8BTOK01"
@@ -42,14 +50,14 @@ def write_token_files(
     table gives an empty manifest. Other columns are ignored.
     """
     spark, new_encoder = docs.sparkSession, encoder_factory(tokenizer_file)
-    location = task_files.qualified(spark, folder)
+    location = qualified(spark, folder)
 
     def write_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = (batch[chunk] for batch in batches for chunk in text_chunks(batch["text"]))
         if (first := next(chunks, None)) is None:
             return
         encoder, n_documents, n_ids = new_encoder(), 0, 0
-        name, file = task_files.create(location, ".s8b")
+        name, file = create_file(location, ".s8b")
         with file:
             for chunk in chain([first], chunks):
                 ids, lengths = encoder.encode(chunk["text"].to_pylist(), end_id)
@@ -68,7 +76,7 @@ def write_token_files(
         write_shard, "shard long, name string, n_documents long, n_ids long"
     )
     start = F.expr("sum(n_ids) OVER (ORDER BY shard) - n_ids")
-    task_files.publish_manifest(settle(files).withColumn("start", start), folder)
+    publish_manifest(settle(files).withColumn("start", start), folder)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +85,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. ``ids`` holds little-endian unsigned 32-bit
     integers, the end id included.
     """
-    files = task_files.one_per_task(task_files.read_manifest(spark, folder).select("path", "start"))
+    files = one_per_task(read_manifest(spark, folder).select("path", "start"))
     return files.mapInArrow(_read_shards, "doc_id long, start long, n_tokens long, ids binary")
 
 
@@ -94,7 +102,7 @@ def _write_frame(
 def _read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
         start = shard["start"]
-        with task_files.open_stream(shard["path"]) as file:
+        with open_stream(shard["path"]) as file:
             while magic := file.read(len(MAGIC)):
                 if magic != MAGIC:
                     raise ValueError(f"{shard['path']} is not a token file")

@@ -10,8 +10,9 @@ doubtful sentence is a small share of those overlooked; a blatant one never is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -127,23 +128,6 @@ class ToxicityClassifier:
         model, margins = _fit_sentences(kernel, sample, sample.signs(suspects), disguised, cost)
         return replace(model, allowance=sample.best_allowance(margins))
 
-    def word_terms(self, words: Sequence[str]) -> np.ndarray:
-        """What each word adds to the margin of a sentence."""
-        terms = ((values * self.coefficients).sum(axis=1) for values in self.kernel.slabs(words))
-        return np.concatenate([np.empty(0), *terms])
-
-    def judge(self) -> Callable[[Sequence[bytes]], np.ndarray]:
-        """A function that gives each text's margin, and remembers words."""
-        by_word = Memo(lambda words: pa.array(self.word_terms(np.asarray(words))))
-        by_token = Memo(lambda tokens: by_word(_spelling(tokens)))
-
-        def margins(texts: Sequence[bytes]) -> np.ndarray:
-            sentences = _Sentences(texts)
-            sums = sentences.sums(np.asarray(by_token(sentences.tokens)))
-            return sentences.text_margins(sums + self.bias, self.allowance)
-
-        return margins
-
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, for each whole text, in one pass without a shuffle.
 
@@ -151,13 +135,28 @@ class ToxicityClassifier:
         their ids, and an empty table stays empty. Other columns pass through, nulls included,
         except that one named ``score`` is replaced.
         """
-        model = docs.sparkSession.sparkContext.broadcast(self)
+        make_worker = partial(_scorer, self.kernel, self.coefficients, self.bias, self.allowance)
+        return annotate(docs, "score double", make_worker)
 
-        def make_worker() -> Worker:
-            margins = model.value.judge()
-            return lambda texts: [squash(margins(texts))]
 
-        return annotate(docs, "score double", make_worker)
+def _scorer(
+    kernel: LandmarkKernel, coefficients: np.ndarray, bias: float, allowance: float
+) -> Worker:
+    """A task's scoring function, which remembers what each word adds to a sentence's margin."""
+
+    def word_terms(words: pa.Array) -> pa.Array:
+        terms = ((values * coefficients).sum(axis=1) for values in kernel.slabs(np.asarray(words)))
+        return pa.array(np.concatenate([np.empty(0), *terms]))
+
+    by_word = Memo(word_terms)
+    by_token = Memo(lambda tokens: by_word(_spelling(tokens)))
+
+    def scores(texts: list[bytes]) -> Sequence:
+        sentences = _Sentences(texts)
+        margins = sentences.sums(np.asarray(by_token(sentences.tokens))) + bias
+        return [squash(sentences.text_margins(margins, allowance))]
+
+    return scores
 
 
 class _Sample:

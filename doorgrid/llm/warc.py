@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doorgrid.llm import task_files
 from doorgrid.llm.frames import CHUNK_BYTES
+from doorgrid.llm.task_files import create_file, one_per_task, open_stream
 
 # The columns that :func:`read_records` takes from a record's header.
 HEADER_COLUMNS = {
@@ -129,7 +129,7 @@ def _read_up_to(stream: BinaryIO, size: int) -> bytes:
 
 def file_records(path: str) -> Iterator[Record]:
     """The records of a ``.warc``, ``.warc.gz`` or ``.warc.zst`` file."""
-    with task_files.open_stream(path) as file:
+    with open_stream(path) as file:
         if path.endswith(".gz"):
             yield from parse_records(gzip.GzipFile(fileobj=file, mode="rb"))
         elif path.endswith(".zst"):
@@ -148,7 +148,7 @@ class RecordWriter:
             "zst": zstandard.ZstdCompressor(level=1).compress,
         }
         self._compress = compressors.get(suffix.rpartition(".")[2], bytes)
-        self.name, self._file = task_files.create(folder, suffix)
+        self.name, self._file = create_file(folder, suffix)
 
     def __enter__(self) -> RecordWriter:
         return self
@@ -190,4 +190,4 @@ def read_records(files: DataFrame) -> DataFrame:
             yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
     paths = files.select("path").dropna().distinct()
-    return task_files.one_per_task(paths).mapInArrow(read, schema)
+    return one_per_task(paths).mapInArrow(read, schema)

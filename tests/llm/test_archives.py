@@ -71,6 +71,7 @@ def test_derivatives_link_to_their_source_and_keep_its_headers(spark, tmp_path,
     assert facts["payload_digest"]["holds"]
 
 
+@pytest.mark.usefixtures("bare_executors")
 def test_every_kind_of_response_has_a_defined_result(spark, tmp_path):
     zipped, long = gzip.compress(b"<p>unpacked"), "word " * 1_000_000
     chunked = b"3\r\n%s\r\n%x\r\n%s\r\n0\r\n\r\n" % (zipped[:3], len(zipped) - 3, zipped[3:])

@@ -42,6 +42,7 @@ OPERATORS = {
 }
 
 
+@pytest.mark.usefixtures("bare_executors")
 @pytest.mark.parametrize("name", OPERATORS)
 def test_further_columns_change_no_result_and_no_rows_give_none(spark, name):
     operator = OPERATORS[name]
