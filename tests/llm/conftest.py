@@ -6,7 +6,7 @@ import sys
 from collections.abc import Iterator
 
 import pytest
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.serializers import CloudPickleSerializer
 
 _LOAD_ALL = """
@@ -23,7 +23,10 @@ def bare_executors(monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     shipped, dumps, broadcast = [], CloudPickleSerializer.dumps, SparkContext.broadcast
 
     def record_function(serializer: CloudPickleSerializer, value: object) -> bytes:
-        shipped.append(pickled := dumps(serializer, value))
+        pickled = dumps(serializer, value)
+        # A large function is followed by the handle of its broadcast, which only a task can load.
+        if not isinstance(value, Broadcast):
+            shipped.append(pickled)
         return pickled
 
     def record_broadcast(context: SparkContext, value: object) -> object:
