@@ -87,7 +87,8 @@ def test_a_stream_that_dies_resumes(spark, folders, tmp_path, monkeypatch, name,
     ("name", "feed"),
     [("stream_nearest_doors", "list_requests"), ("stream_turf_progress", "door_knocks")],
 )
-def test_a_stream_starts_on_an_empty_folder(spark, folders, tmp_path, name, feed):
+def test_a_stream_starts_on_an_empty_folder(configure, folders, tmp_path, name, feed):
+    spark = configure({})
     job, site = getattr(live, name), Instalments(folders["odd"], tmp_path, feed)
     Path(site.data_dir, f"{feed}.parquet").mkdir()
     assert rows(job(spark, site.data_dir, site.output)) == []
