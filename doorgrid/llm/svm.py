@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorgrid.llm.frames import text_bytes
+from doorgrid.llm.frames import settle, text_bytes
 
 # An example's feature numbers, or ``slice(None)`` if it is dense, and their values.
 Example = tuple[np.ndarray | slice, np.ndarray]
@@ -40,15 +40,16 @@ def labelled_sample(
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
     )
-    usable = agreed.join(sizes.where(F.col("size") <= bound.text_bytes), "doc_id")
-    turn = F.expr("row_number() OVER (PARTITION BY label ORDER BY xxhash64(doc_id), doc_id)")
-    drawn = usable.withColumn("turn", turn).where(F.col("turn") <= bound.rows).collect()
-
-    room, label_of = [bound.text_bytes, bound.text_bytes], {}
-    for row in sorted(drawn, key=lambda row: row["turn"]):
-        if row["size"] <= room[row["label"]]:
-            room[row["label"]] -= row["size"]
-            label_of[row["doc_id"]] = row["label"]
+    usable = settle(agreed.join(sizes.where(F.col("size") <= bound.text_bytes), "doc_id"))
+
+    label_of = {}
+    for label in (0, 1):
+        # With a limit, each task sends only its own first rows, however many are labelled.
+        drawn = usable.where(f"label = {label}").orderBy(F.xxhash64("doc_id")).limit(bound.rows)
+        room = bound.text_bytes
+        for row in drawn.collect():
+            if row["size"] <= room:
+                room, label_of[row["doc_id"]] = room - row["size"], label
     wanted = texts.where(f"doc_id IN ({', '.join(map(str, label_of)) or 'NULL'})")
     fetched = wanted.groupBy("doc_id").agg(F.max("text")).collect()
     sample = sorted({(bytes(text), label_of[doc_id]) for doc_id, text in fetched})
