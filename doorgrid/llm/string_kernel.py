@@ -39,13 +39,13 @@ class LandmarkKernel:
         self._landmark, self._weight = landmark[order], weight[order]
         codes, self._sharers = np.unique(code, return_counts=True)
         self._codes, self._first = pd.Index(codes), offsets_of(self._sharers)
-        spectrum, axes = np.linalg.eigh(self.values(self.landmarks))
+        spectrum, axes = np.linalg.eigh(self.values(self.landmarks).astype(float))
         stable = spectrum > 1e-4
         self.whitening = axes[:, stable] / np.sqrt(spectrum[stable])
 
     def values(self, words: Sequence[str]) -> np.ndarray:
         """The kernel between each word and each landmark."""
-        return np.vstack([np.empty((0, len(self.landmarks))), *self.slabs(words)])
+        return np.vstack([np.empty((0, len(self.landmarks)), np.float32), *self.slabs(words)])
 
     def large_values(self, words: Sequence[str], least: float) -> tuple[np.ndarray, ...]:
         """The word, the landmark and the value of each entry of :meth:`values` above ``least``."""
