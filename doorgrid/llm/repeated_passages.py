@@ -145,18 +145,26 @@ def _covering_windows(recurring: DataFrame, texts: DataFrame, window: int) -> Da
 
 
 def _witnessed_phrases(wanted: DataFrame, texts: DataFrame, window: int) -> DataFrame:
-    """Per ``doc_id``, the ``phrases`` to look for, one per line, with the id of their witness."""
-
-    def cut(witnesses: list[bytes], starts: list[list[int]]) -> Sequence:
-        lines = []
-        for text, own in zip(witnesses, starts):
-            words = text.split()
-            whole = (words[at : at + window] for at in own if at + window <= len(words))
-            lines.append(b"\n".join(map(b" ".join, whole)))
-        return [lines]
-
-    asked = wanted.join(texts.withColumnRenamed("doc_id", "witness_id"), "witness_id")
-    answered = annotate(asked, "lines binary", lambda: cut, F.col("starts"))
+    """Per ``doc_id``, the ``phrases`` to look for, one per line, with the id of their witness.
+
+    A witness is read once for all who ask it. They are at most two for each of its windows.
+    """
+
+    def answer(text: bytes, requests: list[dict]) -> Iterator[tuple[int, bytes]]:
+        words = text.split()
+        for request in requests:
+            starts = (at for at in request["starts"] if at + window <= len(words))
+            yield request["doc_id"], b"\n".join(b" ".join(words[at : at + window]) for at in starts)
+
+    def cut(witnesses: list[bytes], requests: list[list[dict]]) -> Sequence:
+        return [[list(answer(*asked)) for asked in zip(witnesses, requests)]]
+
+    requests = F.collect_list(F.struct("doc_id", "starts")).alias("requests")
+    asked = wanted.groupBy("witness_id").agg(requests)
+    asked = asked.join(texts.withColumnRenamed("doc_id", "witness_id"), "witness_id")
+    answers = "answers array<struct<doc_id: long, lines: binary>>"
+    answered = annotate(asked, answers, lambda: cut, F.col("requests"))
+    answered = answered.select("witness_id", F.inline("answers"))
     phrases = F.collect_set(F.struct("witness_id", "lines")).alias("phrases")
     return answered.groupBy("doc_id").agg(phrases)
 
