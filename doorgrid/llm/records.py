@@ -1,17 +1,19 @@
-"""Shuffling one small record per word of a corpus, without one Spark row for each.
+"""Shuffling one small record per word of a corpus, in as few Spark rows as its buckets allow.
 
 Records are the columns of a matrix of 64-bit integers, whose first row is a hash. Those that a
-chunk of documents sends to one bucket travel as a single binary value.
+chunk of documents sends to one bucket travel as a single binary value. The larger the corpus, the
+more buckets it has and the fewer records a value holds, so nothing here loops over the values.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from doorgrid.llm.arrays import opens_run
+from doorgrid.llm.arrays import byte_strings, offsets_of, opens_run, ranges
 
 PACKED = "bucket long, records binary"
 
@@ -22,15 +24,33 @@ def pack(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatc
     order = np.argsort(bucket, kind="stable")
     bucket, records = bucket[order], records.take(order, axis=1)
     bounds = np.flatnonzero(np.append(opens_run(bucket), True))
-    # Laid out byte plane by byte plane, the zeros and repeats of the fields compress well.
-    planes = records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
-    packed = [planes[..., start:end].tobytes() for start, end in pairwise(bounds)]
-    columns = [pa.array(bucket[bounds[:-1]], pa.int64()), pa.array(packed, pa.binary())]
-    return pa.record_batch(columns, names=["bucket", "records"])
+    packed = np.empty(records.nbytes, np.uint8)
+    for plane, places in _planes(records, bounds):
+        packed[places] = plane
+    values = byte_strings(packed, 8 * len(records) * bounds).cast(pa.binary())
+    return pa.record_batch({"bucket": pa.array(bucket[bounds[:-1]], pa.int64()), "records": values})
 
 
 def unpack(bucket: pa.Table, fields: int) -> np.ndarray:
     """All the records that reached a bucket."""
-    packed = bucket["records"].to_pylist()
-    planes = [np.frombuffer(part, np.uint8).reshape(fields, 8, -1) for part in packed]
-    return np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.int64)[..., 0]
+    values = pa.concat_arrays(bucket["records"].chunks)
+    bounds = offsets_of(pc.binary_length(values).to_numpy()) // (8 * fields)
+    packed = np.frombuffer(values.buffers()[-1], np.uint8)
+    records = np.empty((fields, bounds[-1]), np.int64)
+    for plane, places in _planes(records, bounds):
+        plane[:] = packed[places]
+    return records
+
+
+def _planes(records: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A view of each byte of each field of the records, and its places in the packed values.
+
+    A value holds the records between two ``bounds``: all their first bytes, then all their second
+    bytes, and so on. Laid out like that, the zeros and repeats of the fields compress well.
+    """
+    sizes = np.diff(bounds)
+    places, step = ranges(8 * len(records) * bounds[:-1], sizes), np.repeat(sizes, sizes)
+    for field in records:
+        for byte in range(8):
+            yield field.view(np.uint8)[byte::8], places
+            places += step

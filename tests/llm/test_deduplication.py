@@ -19,6 +19,7 @@ from doorgrid.llm.near_duplicates import (
     group_near_duplicates,
 )
 from doorgrid.llm.probminhash import Shingles
+from doorgrid.llm.records import pack, unpack
 from doorgrid.llm.repeated_passages import remove_repeated_passages
 from doorgrid.llm.words import Words
 from tests.llm import support
@@ -26,6 +27,7 @@ from tests.llm.support import corpus, odd_records, plain_words, prose, words_of
 from tests.support import frame, rows
 
 FEW_WORDS = st.lists(st.sampled_from(["a", "B", "b", "c"]), max_size=30).map(" ".join)
+LONGS = st.integers(-(2**63), 2**63 - 1)
 
 
 def edited(rng, words, edits):
@@ -45,6 +47,23 @@ def test_words_hash_alike_only_if_they_are_alike(texts):
     assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(LONGS, LONGS, LONGS)), st.sampled_from([1, 5, 10**7]))
+def test_each_bucket_gets_its_own_records_back(records, buckets):
+    matrix = np.array(records, np.int64).reshape(-1, 3).T
+    chunks = np.array_split(matrix, 2, axis=1)
+    sent = pa.Table.from_batches(pack(part, part[0].view(np.uint64), buckets) for part in chunks)
+    by_bucket = {}
+    for at, bucket in enumerate(sent["bucket"].to_pylist()):
+        by_bucket.setdefault(bucket, []).append(sent.slice(at, 1))
+    received = [
+        (bucket, tuple(record))
+        for bucket, values in by_bucket.items()
+        for record in unpack(pa.concat_tables(values), 3).T.tolist()
+    ]
+    assert sorted(received) == sorted((record[0] % 2**64 % buckets, record) for record in records)
+
+
 @settings(deadline=None, database=None)
 @given(FEW_WORDS, FEW_WORDS)
 def test_similarity_follows_its_definition_and_stays_below_its_bound(one, other):
