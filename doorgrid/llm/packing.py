@@ -97,7 +97,8 @@ def place_pieces(
 
     The pieces are dealt by a hash into streams of about two documents per open bin. Each stream
     passes once through :class:`OpenBins`, longest piece first: about half its short pieces then
-    open a bin, and the others arrive in time to fill them. A task holds only the open bins.
+    open a bin, and the others arrive in time to fill them. A task holds only the open bins. The
+    hash covers the whole row, so that many texts under one id, or under none, are spread as well.
 
     Equal lengths go by ``doc_id`` and ``piece``, so the result depends neither on partitioning nor
     on retries. Null ids and repeated rows are placed like any others, and an empty table stays
@@ -122,16 +123,18 @@ def place_pieces(
             yield pa.record_batch([*batch.columns[:-2], *placed], schema=batch.schema)
 
     streams = max(math.ceil(n_documents / (2 * open_bins)), 1)
-    stream = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(streams))
-    content = [f"`{name}`" for name, kind in pieces.dtypes if "map<" not in kind]
+    pieces = pieces.drop("sequence_id", "offset")
+    hashable = (name.replace("`", "``") for name, kind in pieces.dtypes if "map<" not in kind)
+    digest = F.xxhash64(*(f"`{name}`" for name in hashable))
     # Until they are filled in, the two results hold the stream and a last tie-breaker.
-    dealt = pieces.drop("sequence_id", "offset").withColumns(
-        {"sequence_id": stream, "offset": F.xxhash64(*content)}
-    )
+    dealt = pieces.withColumns({"sequence_id": F.pmod(digest, F.lit(streams)), "offset": digest})
     arriving = dealt.repartition("sequence_id").sortWithinPartitions(
         "sequence_id", F.desc("length"), "doc_id", "piece", "offset"
     )
-    return arriving.mapInArrow(place, dealt.schema)
+    # Inside a struct, the caller's columns may have names that ``mapInArrow`` cannot resolve.
+    own = F.struct("*").dropFields("sequence_id", "offset").alias("own")
+    wrapped = arriving.select(own, "length", "sequence_id", "offset")
+    return wrapped.mapInArrow(place, wrapped.schema).select("own.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from doorgrid.llm import simple8b
+from doorgrid.llm import packing, simple8b
 from doorgrid.llm.arrays import Memo
 from doorgrid.llm.packing import OpenBins, assemble_sequences, cut_pieces, place_pieces
 from doorgrid.llm.token_counts import count_tokens
@@ -30,7 +31,7 @@ from tests.llm.support import (
     prose,
     unpacked,
 )
-from tests.support import grouped, rows
+from tests.support import assert_same_rows, grouped, rows
 
 TRICKY = [*" \n\t\r'.,!_09aZé日▁ \u0085 　\x1c", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.text(max_size=2), max_size=25).map("".join))
@@ -167,3 +168,22 @@ def test_packed_sequences_give_every_document_back(spark, cluster_like):
     assert Counter(found) == expected
     short = [piece for piece in placed if piece["length"] < 64]
     assert len(grouped(short, "sequence_id")) <= 1.08 * sum(p["length"] for p in short) / 64
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_under_one_id_are_spread_over_the_streams(spark, doc_id):
+    pieces = spark.range(1000).select(
+        F.lit(doc_id).cast("long").alias("doc_id"),
+        F.lit(0).alias("piece"),
+        F.lit(8).alias("length"),
+        F.encode(F.hex("id"), "utf-8").alias("ids"),
+    )
+    placed = rows(place_pieces(pieces, 1000, 8, open_bins=50))
+    streams = Counter(piece["sequence_id"] >> packing._SEQUENCE_BITS for piece in placed)
+    assert streams.total() == 1000 and max(streams.values()) < 150
+
+
+def test_placed_pieces_can_be_placed_again(spark):
+    pieces = cut_pieces(corpus(spark, [(1, "a b c d e"), (2, "f")]), BYTE_FILE, 2, 4)
+    placed = place_pieces(pieces.withColumn("odd`name", F.lit("mine")), 2, 4)
+    assert_same_rows(rows(place_pieces(placed, 2, 4)), rows(placed))
