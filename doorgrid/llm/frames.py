@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,7 +79,12 @@ def annotate(
     return annotated.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark frees the shuffles of each write as soon as it is done."""
+    return using_setting(spark, _SHUFFLE_CLEANUP, "true")
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Store the rows in the shared folder and let Spark free the shuffles that led to them."""
-    with using_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows.select("*"))

@@ -1,12 +1,14 @@
-"""A check on what the corpus operators send to executors."""
+"""Stand-ins for a cluster: executors without the library, and tasks that are lost halfway."""
 
 import pickle
 import subprocess
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
+from types import ModuleType
 
 import pytest
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast, SparkContext, TaskContext
 from pyspark.serializers import CloudPickleSerializer
 
 _LOAD_ALL = """
@@ -37,3 +39,25 @@ def bare_executors(monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     monkeypatch.setattr(SparkContext, "broadcast", record_broadcast)
     yield
     subprocess.run([sys.executable, "-c", _LOAD_ALL], input=pickle.dumps(shipped), check=True)
+
+
+@pytest.fixture
+def lose_tasks(
+    monkeypatch: pytest.MonkeyPatch, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[[ModuleType, str], Path]:
+    """End every task's first attempt where it calls a function; each loss leaves a file."""
+    losses = tmp_path_factory.mktemp("losses")
+
+    def at_function(module: ModuleType, name: str) -> Path:
+        original = getattr(module, name)
+
+        def failing_once(*arguments: object) -> object:
+            if (task := TaskContext.get()) and task.attemptNumber() == 0:
+                (losses / str(task.taskAttemptId())).touch()
+                raise RuntimeError("made-up loss of a task")
+            return original(*arguments)
+
+        monkeypatch.setattr(module, name, failing_once)
+        return losses
+
+    return at_function

@@ -8,7 +8,7 @@ import json
 
 import pytest
 
-from doorgrid.llm import warc
+from doorgrid.llm import derivatives, warc
 from doorgrid.llm.derivatives import build_derivatives
 from doorgrid.llm.web_pages import parse_html
 from tests.support import frame, grouped, rows
@@ -129,3 +129,13 @@ def test_null_repeated_and_missing_paths(spark, tmp_path):
     archives = frame(spark, "path string, name string", paths)
     assert [row["n_records"] for row in rows(build_derivatives(archives, str(tmp_path)))] == [0, 0]
     assert rows(warc.read_records(build_derivatives(archives.limit(0), str(tmp_path)))) == []
+
+
+def test_the_half_written_files_of_a_lost_task_stay_out_of_the_result(spark, tmp_path, lose_tasks):
+    records = [raw_record("refused", b"no response"), raw_record("page", http(PAGE.encode()))]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    lose_tasks(derivatives, "read_page")
+    manifest, derived = derive(spark, tmp_path)
+    assert len(manifest) == 2 and len(list((tmp_path / "derived").glob("shard-*"))) == 4
+    assert [record["refers_to"] for record in derived["conversion"]] == ["<urn:page>"]
+    assert len(derived["metadata"]) == 2

@@ -1,8 +1,9 @@
-"""What every operator does with an empty table, and with columns named like its own."""
+"""What every operator does with an empty table, columns named like its own, and lost tasks."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from doorgrid.llm import frames, packing, simple8b
 from doorgrid.llm.decontamination import decontaminate
 from doorgrid.llm.near_duplicates import group_near_duplicates
 from doorgrid.llm.packing import cut_pieces, place_pieces
@@ -56,3 +57,18 @@ def test_further_columns_change_no_result_and_no_rows_give_none(spark, name):
 
     empty = operator(corpus(spark, []))
     assert rows(empty) == [] and empty.dtypes == plain.dtypes
+
+
+# Where tasks are lost, unless it is where they take up a chunk of texts.
+FAILING_STEPS = {"token_files": (simple8b, "encode"), "packing": (packing, "OpenBins")}
+
+
+@pytest.mark.parametrize("name", sorted(OPERATORS.keys() - {"rules"}))
+def test_lost_python_tasks_change_no_result(spark, lose_tasks, name):
+    words = [f"word{number}" for number in range(40)]
+    texts = [words, words, words[:-1], words[20:] + ["own"] * 20, ["own"], []]
+    docs = corpus(spark, enumerate(map(" ".join, texts)))
+    undisturbed = rows(OPERATORS[name](docs))
+    losses = lose_tasks(*FAILING_STEPS.get(name, (frames, "balanced_slices")))
+    assert_same_rows(rows(OPERATORS[name](docs)), undisturbed)
+    assert any(losses.iterdir())
