@@ -9,6 +9,7 @@ stays empty, and further columns may have any name and hold nulls.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +17,14 @@ from pyspark.sql import functions as F
 
 from doorgrid.llm import queries
 from doorgrid.llm.decontamination import decontaminate
-from doorgrid.llm.frames import settle
+from doorgrid.llm.frames import freeing_shuffles
 from doorgrid.llm.near_duplicates import drop_near_duplicates
 from doorgrid.llm.packing import cut_pieces, place_pieces
 from doorgrid.llm.repeated_passages import remove_repeated_passages
+from doorgrid.session import build_session
+from doorgrid.sources.scratch import scratch_scope
+from doorgrid.sources.store import TableStore
+from doorgrid.sources.tables import files_signature, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,14 +80,40 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    The results lie under ``output``, by default a scratch folder, stamped with what they came from.
+    A stage whose stamp is current is reused, so a stopped run is resumed by starting it again. A
+    stage's intermediate tables are removed as soon as its result is stored.
+    """
+    store = TableStore(spark, output)
+    inputs = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    stamp = {
+        "inputs": files_signature(spark, inputs),
+        "tokenizer": queries.tokenizer_path(queries.BYTE_TOKENIZER),
+    }
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if store.stamp(name) != stamp:
+            with scratch_scope(), freeing_shuffles(spark):
+                store.replace(name, stage(spark, docs, sf_dir), stamp)
+        docs, stamp = store.read(name), stamp | {name: store.version(name)}
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line or under ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for the stages' results; name it again to resume")
+    arguments, spark = parser.parse_args(), build_session()
+    run(spark, arguments.data, arguments.output)
+    store = TableStore(spark, arguments.output)
+    for name, _ in STAGES:
+        print(f"{name}: {store.read(name).count()} rows in {store.data_folder(name)}")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Fold all but the text into one struct, where no operator's results can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
@@ -101,3 +132,7 @@ def _with_cuts(docs: DataFrame, searched: DataFrame, n_cut: str) -> DataFrame:
     n_chars = F.when(untouched, F.col("others.n_chars")).otherwise(F.length("kept_text"))
     left = searched.where(untouched | (F.col(n_cut) < F.col("n_words")))
     return left.select(_own_columns(docs, text=text, n_chars=n_chars))
+
+
+if __name__ == "__main__":
+    main()
