@@ -1,6 +1,7 @@
 """The corpus pipeline on a made-up corpus with one planted case for each stage."""
 
 import random
+import shutil
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -50,6 +51,35 @@ def test_only_clean_text_reaches_the_sequences(spark, folder):
     assert packed == {doc_id: [*byte_ids(text), 2] for doc_id, text in expected.items()}
 
 
+def test_a_stopped_run_resumes_and_changed_inputs_start_it_anew(
+    spark, folder, tmp_path, monkeypatch
+):
+    data, output = shutil.copytree(folder, str(tmp_path / "data")), str(tmp_path / "output")
+    started = []
+
+    def without(doc_id):
+        def stage(_spark, docs, _folder):
+            started.append(doc_id)
+            if len(started) == 2:
+                return docs.withColumn("text", F.expr("string(raise_error('made-up failure'))"))
+            return docs.where(F.col("doc_id") != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def kept_ids():
+        return {row["doc_id"] for row in rows(corpus_pipeline.run(spark, data, output))}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(100), without(101)])
+    with pytest.raises(Exception, match="made-up failure"):
+        kept_ids()
+    assert kept_ids() == kept_ids() == (CLEAN | TOXIC | PLANTED).keys() - {100, 101}
+    assert started == [100, 101, 101]
+
+    documents = f"{data}/documents.parquet"
+    pq.write_table(pq.read_table(documents)[:3], documents)
+    assert kept_ids() == {102} and started[3:] == [100, 101]
+
+
 def test_cuts_update_the_length_and_drop_emptied_documents(spark, folder):
     records = [(1, ITEM), (2, PLANTED[303]), (3, " untouched ")]
     docs = corpus(spark, records).withColumn("n_chars", F.lit(-1).cast("long"))
