@@ -25,12 +25,17 @@ def geocoded(lat: str = "lat", lon: str = "lon") -> Column:
 
 def distance_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Great-circle metres between two valid positions, by the haversine formula."""
+    return F.expr(distance_sql(lat1, lon1, lat2, lon2))
+
+
+def distance_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """:func:`distance_m` as SQL, for use inside a lambda."""
     haversine = f"""
         pow(sin(radians(({lat2}) - ({lat1})) / 2), 2)
         + cos(radians({lat1})) * cos(radians({lat2}))
           * pow(sin(radians(({lon2}) - ({lon1})) / 2), 2)"""
     known = f"({lat1}) + ({lon1}) + ({lat2}) + ({lon2}) IS NOT NULL"
-    return F.expr(f"if({known}, {2 * EARTH_RADIUS_M}D * asin(sqrt(least(1D, {haversine}))), NULL)")
+    return f"if({known}, {2 * EARTH_RADIUS_M}D * asin(sqrt(least(1D, {haversine}))), NULL)"
 
 
 def coarse_distance_m(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from doorgrid.columns import INITIAL, POSITION
 from doorgrid.functions.sphere import EARTH_RADIUS_M, unit_vector, valid_position
+from doorgrid.operators.bulk_nearest import BulkIndex
 from doorgrid.operators.lists import number_turfs, turf_members
-from doorgrid.operators.nearest import PointIndex
 from doorgrid.operators.reassign import turf_centroids
 from doorgrid.sources.scratch import materialize
 
@@ -29,9 +29,9 @@ def _located_members(assigned: DataFrame) -> DataFrame:
     return members.selectExpr("id", "geo", *POSITION).where(valid_position())
 
 
-def _centre_index(centres: DataFrame) -> PointIndex:
+def _centre_index(centres: DataFrame) -> BulkIndex:
     points = centres.selectExpr("*", "center_latitude AS lat", "center_longitude AS lon")
-    return PointIndex(points, ["geo"], ["cluster"])
+    return BulkIndex(points, ["geo"], ["cluster"])
 
 
 def learn_centres(assigned: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -45,7 +45,7 @@ def learn_centres(assigned: DataFrame, tolerance: float = TOLERANCE) -> DataFram
         raise ValueError("tolerance must be positive")
     spots = all_spots = materialize(_located_members(assigned).groupBy("geo", "lat", "lon").count())
     centroids = number_turfs(materialize(turf_centroids(assigned).where("located > 0")))
-    centres = centroids.select("geo", "rank", "lat", "lon").toDF(*CENTRE_COLUMNS)
+    centres = materialize(centroids.select("geo", "rank", "lat", "lon").toDF(*CENTRE_COLUMNS))
     moving, finished = centres.selectExpr("geo", "double('inf') AS before").distinct(), []
     while True:
         claimed = _centre_index(centres).nearest(spots, ["lat", "lon", "geo"])
