@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from doorgrid.columns import INITIAL, INITIAL_COUNT
 from doorgrid.functions.tiles import DEEPEST_ZOOM, enclosing_tiles
+from doorgrid.operators.lookup import look_up
 from doorgrid.rules import DEFAULT_RULES, TurfRules
+from doorgrid.sources.scratch import materialize
 
 # Zoom levels handled after one shuffle. No window then holds more than 4 ** 7 tiles.
 LEVELS_PER_SHUFFLE = 7
@@ -46,6 +48,8 @@ def with_level_counts(
         return counted
     top = max(min_zoom, max_zoom - LEVELS_PER_SHUFFLE)
     path = {f"_tile_{z}": F.expr(f"left(quadkey, {z})") for z in range(top, max_zoom)}
+    # A tile that cannot be null gives both uses of the leaves one plan, so they are counted once.
+    top_tile = path[f"_tile_{top}"] = F.expr(f"coalesce(left(quadkey, {top}), '')")
     block = [*scope, f"_tile_{top}"]
     counted = counted.withColumns(path).repartition(*block)
     for zoom in reversed(range(top, max_zoom)):
@@ -56,7 +60,7 @@ def with_level_counts(
             f"max(n_{zoom + 1}) OVER (PARTITION BY {tile}) AS fullest_{zoom + 1}",
         )
     if top > min_zoom:
-        rolled_up = leaves.groupBy(*scope, F.expr(f"left(quadkey, {top}) AS quadkey"))
+        rolled_up = leaves.groupBy(*scope, top_tile.alias("quadkey"))
         coarse = with_level_counts(rolled_up.agg(F.expr("sum(n) AS n")), scope, min_zoom, top)
         coarse = coarse.drop("n", f"n_{top}").withColumnRenamed("quadkey", f"_tile_{top}")
         counted = counted.join(coarse, block)
@@ -104,7 +108,7 @@ def assign_turfs(universe: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataF
     """Add each target's zoom (``size``), its initial turf and that turf's number of members.
 
     A target without a geo gets the coarsest tile and no count; one without a key gets no tile.
-    The universe is read twice, so pass stored rows.
+    The universe is read more than once, so pass stored rows.
     """
     leaves = choose_turfs(leaf_levels(universe, rules), rules)
     if rules.turfs_may_nest:
@@ -112,10 +116,10 @@ def assign_turfs(universe: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataF
         members = leaves.groupBy(*rules.scope, "turf").agg(F.expr("sum(n) AS tile_count"))
         leaves = leaves.drop("tile_count").join(members, [*rules.scope, "turf"])
     leaves = leaves.selectExpr(
-        *rules.scope, "quadkey", "length(turf) AS _zoom", f"tile_count AS {INITIAL_COUNT}"
+        *rules.scope, "quadkey", "length(turf) AS _zoom", f"tile_count AS {INITIAL_COUNT}", "n AS _n"
     )
     zoom = f"coalesce(_zoom, {rules.setting('min_zoom')})"
-    return universe.join(leaves, [*rules.scope, "quadkey"], "left").select(
+    return _with_leaves(universe, leaves, rules).select(
         *universe.columns,
         F.expr(f"lpad(string({zoom}), 2, '0') AS size"),
         F.expr(f"left(quadkey, {zoom}) AS {INITIAL}"),
@@ -123,6 +127,11 @@ def assign_turfs(universe: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataF
     )
 
 
+def _with_leaves(universe: DataFrame, leaves: DataFrame, rules: TurfRules) -> DataFrame:
+    """Give each target the zoom and the count that were chosen for its leaf of ``_n`` targets."""
+    return look_up(universe, materialize(leaves), [*rules.scope, "quadkey"], "_n")
+
+
 def tile_child_counts(universe: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
     """``ct`` targets in every occupied child (``small``) of every parent tile (``big``)."""
     leaves = leaf_counts(universe, rules.scope)

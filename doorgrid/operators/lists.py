@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorgrid.columns import FINAL, FINAL_COUNT, FINAL_LIST, INITIAL, INITIAL_COUNT, INITIAL_LIST
+from doorgrid.operators.lookup import look_up
 from doorgrid.operators.ranking import rank_turfs
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize
@@ -56,11 +57,11 @@ def with_lists(
 ) -> DataFrame:
     """Give every target the size and label of its initial or final turf; null if it has none.
 
-    ``carry`` names further columns of the register to hand on.
+    ``carry`` names further columns of the register to hand on. Pass stored rows on both sides.
     """
     count, label = (FINAL_COUNT, FINAL_LIST) if turf == FINAL else (INITIAL_COUNT, INITIAL_LIST)
     lists = register.selectExpr(
         *rules.scope, f"turf AS {turf}", f"n AS {count}", f"list_label AS {label}", *carry
     )
-    joined = targets.join(lists, [*rules.scope, turf], "left")
+    joined = look_up(targets, lists, [*rules.scope, turf], count)
     return joined.select(*targets.columns, count, label, *carry)

@@ -40,7 +40,12 @@ def check_programs(programs: DataFrame) -> DataFrame:
 def program_universes(clean: DataFrame, keys: DataFrame, programs: DataFrame) -> DataFrame:
     """The universes of all the given valid programs, each row with its program's settings."""
     geographies = ", ".join(f"'{column}', {column}" for column in GEO_COLUMNS)
-    offered = with_key_ranges(clean.where(ACTIVE), keys).selectExpr(
+    # Sorted by place once, before they are multiplied, the targets are counted in few tasks per
+    # tile and take far less room in every later table and shuffle.
+    active = with_key_ranges(clean.where(ACTIVE), keys)
+    active = active.withColumn("_key", F.array_min("key_ranges"))
+    in_order = active.repartitionByRange("_key", "id").sortWithinPartitions("_key", "id")
+    offered = in_order.selectExpr(
         "*", f"stack({len(GEO_COLUMNS)}, {geographies}) AS (geo_column, geo)"
     )
     wanted = offered.join(programs, "geo_column").where("support_score BETWEEN min_score AND 100")

@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, LAT, LON, POSITION
 from doorgrid.functions.sphere import geocoded, valid_position
 from doorgrid.functions.tiles import tile_latitude, tile_longitude
+from doorgrid.operators.bulk_nearest import BulkIndex
 from doorgrid.operators.lists import turf_members
 from doorgrid.operators.nearest import PointIndex
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize
 
 # Recognizes a query among the candidates of a receiver index.
-ITSELF = "neighbor_id = id"
+_SAME_TARGET = ("neighbor_id", "id")
+ITSELF = " = ".join(_SAME_TARGET)
 
 
 def _boundaries(rules: TurfRules) -> list[str]:
@@ -45,11 +47,23 @@ def receiver_index(
     ``carry`` lists more SQL expressions to return about a neighbor.
     """
     within = _boundaries(rules) if within is None else within
+    return PointIndex(_receivers(assigned, rules, within, carry), within, ["neighbor_id"], k)
+
+
+def _bulk_receiver_index(
+    assigned: DataFrame, rules: TurfRules, k: int, carry: Sequence[str] = ()
+) -> BulkIndex:
+    within = _boundaries(rules)
+    return BulkIndex(_receivers(assigned, rules, within, carry), within, ["neighbor_id"], k)
+
+
+def _receivers(
+    assigned: DataFrame, rules: TurfRules, within: Sequence[str], carry: Sequence[str]
+) -> DataFrame:
     members = assigned.where(rules.is_workable()).where(rules.candidate_filter or "true")
-    points = members.selectExpr(
+    return members.selectExpr(
         *within, "id AS neighbor_id", f"{INITIAL} AS secondary_quadkey", *carry, *POSITION
     )
-    return PointIndex(points, within, ["neighbor_id"], k)
 
 
 def nearest_eligible_neighbor(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
@@ -86,10 +100,16 @@ def find_moves(
     """
     band_varies = {"small_below", "target_min"} & set(rules.per_row)
     movers_may_receive = band_varies or rules.target_min < rules.small_below
-    index = receiver_index(assigned, rules, k=2 if movers_may_receive else 1, carry=carry)
+    k, key = 2 if movers_may_receive else 1, ["id", *rules.cut_by]
     movers = _positions(assigned.where(rules.is_small()), rules, INITIAL)
-    itself = ITSELF if movers_may_receive else None
-    found = index.nearest(movers, ["id", *rules.cut_by], rules.max_move_m, tolerance, itself)
+    if rules.bulk_search:
+        index = _bulk_receiver_index(assigned, rules, k, carry)
+        itself = _SAME_TARGET if movers_may_receive else None
+        found = index.nearest(movers, key, rules.max_move_m, itself)
+    else:
+        index = receiver_index(assigned, rules, k, carry=carry)
+        itself = ITSELF if movers_may_receive else None
+        found = index.nearest(movers, key, rules.max_move_m, tolerance, itself)
     return found.drop("lat", "lon", "rank")
 
 

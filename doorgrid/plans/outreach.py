@@ -42,7 +42,7 @@ def cut_turfs_per_program(
     valid = checked.where("refusal IS NULL")
 
     zooms = valid.selectExpr("coalesce(min(min_zoom), 1)", "coalesce(max(max_zoom), 1)").first()
-    rules = TurfRules(*zooms, cut_by=("program_name",), per_row=NUMERIC_SETTINGS)
+    rules = TurfRules(*zooms, cut_by=("program_name",), per_row=NUMERIC_SETTINGS, bulk_search=True)
     keys = read_table(spark, data_dir, "person_quadkeys")
     universes = programs.program_universes(read_clean_targets(spark, data_dir), keys, valid)
     lists = Cut(universes, rules).lists.select("program_name", "id", "geo", *CUT_COLUMNS)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from doorgrid.columns import INITIAL_COUNT
 from doorgrid.functions.tiles import DEEPEST_ZOOM
@@ -34,6 +34,8 @@ class TurfRules:
         cut_by: Columns besides ``geo`` that tell independent cuts of one table apart.
         per_row: Numeric settings that are read from non-null columns of the same name, constant
             within a geo. ``min_zoom`` and ``max_zoom`` are then the outer limits of those columns.
+        bulk_search: Find the movers' neighbors with one shuffle and NumPy in the tasks, instead of
+            with joins alone. The moves are the same; it pays when there are very many of them.
     """
 
     min_zoom: int = 9
@@ -49,6 +51,7 @@ class TurfRules:
     cut_by: tuple[str, ...] = ()
     per_row: tuple[str, ...] = ()
     repair: str = "neighbor"
+    bulk_search: bool = field(default=False, repr=False)
 
     def __post_init__(self) -> None:
         blank = [name for name in NUMERIC_SETTINGS if getattr(self, name) is None]

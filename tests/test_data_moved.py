@@ -2,10 +2,13 @@
 
 import uuid
 
+from doorgrid import Cut, TurfRules
 from doorgrid.columns import INITIAL, INITIAL_COUNT, LAT, LON
 from doorgrid.functions.tiles import quadkey
 from doorgrid.models import clustering
+from doorgrid.operators import lookup
 from doorgrid.sources.scratch import materialize
+from tests.support import assert_same_rows, rows
 
 TARGETS = 20_000
 
@@ -46,3 +49,19 @@ def test_a_target_is_shuffled_once_to_find_its_centre(cluster_like):
     centres = centres.toDF(*clustering.CENTRE_COLUMNS)
     moved = shuffles_per_target(cluster_like, lambda: clustering.assign_clusters(assigned, centres))
     assert 1 <= moved < 1.2
+
+
+def test_a_cut_with_many_movers_shuffles_a_target_about_twice(cluster_like):
+    universe = town(cluster_like).selectExpr("*", "'petition' AS program", "25 AS small_below")
+    rules = TurfRules(cut_by=("program",), per_row=("small_below",), bulk_search=True)
+    assert shuffles_per_target(cluster_like, lambda: Cut(universe, rules).lists) < 3
+
+
+def test_a_lookup_too_large_to_broadcast_loses_no_row(spark, monkeypatch):
+    targets = spark.range(400).selectExpr("id", "nullif(floor(sqrt(id)), 3) AS tile")
+    tiles = materialize(targets.where("tile != 5").groupBy("tile").count())
+    with monkeypatch.context() as patch:
+        patch.setattr(lookup, "BROADCAST_ENTRIES", 6)
+        found = lookup.look_up(targets, tiles, ["tile"], "count")
+    assert "Union" in found._jdf.queryExecution().analyzed().toString()
+    assert_same_rows(rows(found), rows(targets.join(tiles, "tile", "left")))
