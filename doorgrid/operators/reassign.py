@@ -67,25 +67,10 @@ def _receivers(
 
 
 def nearest_eligible_neighbor(assigned: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:
-    """For every located target, the closest other target of its geo in a workable turf.
-
-    Households and stacks search once per position, for two neighbors: the second serves whoever
-    turns out to be the first.
-    """
-    targets, spot = _positions(assigned, rules), ["lat", "lon", *_boundaries(rules)]
-    index = receiver_index(assigned, rules, k=2)
-    found = index.nearest(targets.select(*spot).distinct(), spot, rules.max_move_m)
-    neighbor = "struct(rank, neighbor_id, secondary_quadkey, distance_m)"
-    choices = found.groupBy(*spot).agg(
-        F.expr(f"min({neighbor}) AS _first"), F.expr(f"max({neighbor}) AS _second")
-    )
-    return (
-        targets.join(materialize(choices), spot)
-        .withColumn("_chosen", F.expr("if(_first.neighbor_id = id, _second, _first)"))
-        .select("id", *_boundaries(rules), "_chosen.*")
-        .where(f"NOT ({ITSELF})")
-        .drop("rank")
-    )
+    """For every located target, the closest other target of its geo in a workable turf."""
+    index, targets = _bulk_receiver_index(assigned, rules, k=2), _positions(assigned, rules)
+    found = index.nearest(targets, ["id", *rules.cut_by], rules.max_move_m, _SAME_TARGET)
+    return found.select("id", *_boundaries(rules), "neighbor_id", "secondary_quadkey", "distance_m")
 
 
 def find_moves(

@@ -6,7 +6,7 @@ from doorgrid import Cut, TurfRules
 from doorgrid.columns import INITIAL, INITIAL_COUNT, LAT, LON
 from doorgrid.functions.tiles import quadkey
 from doorgrid.models import clustering
-from doorgrid.operators import lookup
+from doorgrid.operators import lookup, reassign
 from doorgrid.sources.scratch import materialize
 from tests.support import assert_same_rows, rows
 
@@ -65,3 +65,9 @@ def test_a_lookup_too_large_to_broadcast_loses_no_row(spark, monkeypatch):
         found = lookup.look_up(targets, tiles, ["tile"], "count")
     assert "Union" in found._jdf.queryExecution().analyzed().toString()
     assert_same_rows(rows(found), rows(targets.join(tiles, "tile", "left")))
+
+
+def test_neighbors_are_found_with_one_shuffle_of_each_side(cluster_like):
+    assigned = tiled_town(cluster_like)
+    moved = shuffles_per_target(cluster_like, lambda: reassign.nearest_eligible_neighbor(assigned))
+    assert moved < 2.1
