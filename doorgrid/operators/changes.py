@@ -103,6 +103,12 @@ def standing_spans(
     return spans.where("point IS NOT NULL AND since <= until")
 
 
+def in_tile_order(spans: DataFrame) -> DataFrame:
+    """Sort spans by place, so that a tile's targets are counted in few tasks for all the runs."""
+    order = ["point.geo", "point.quadkey", f"point.{LAT}", "id"]
+    return spans.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def universes_by_run(spans: DataFrame) -> DataFrame:
     """The whole universe of each run, in one table with a ``run`` column, to be cut in one pass."""
     return spans.selectExpr("explode(sequence(since, until)) AS run", "id", "point.*")

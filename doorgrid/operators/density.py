@@ -128,8 +128,21 @@ def assign_turfs(universe: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataF
 
 
 def _with_leaves(universe: DataFrame, leaves: DataFrame, rules: TurfRules) -> DataFrame:
-    """Give each target the zoom and the count that were chosen for its leaf of ``_n`` targets."""
-    return look_up(universe, materialize(leaves), [*rules.scope, "quadkey"], "_n")
+    """Give each target the zoom and the count that were chosen for its leaf of ``_n`` targets.
+
+    Cuts with the same settings have the same leaves, so one row holds a leaf's choices for all of
+    them. A target's rows in those cuts then stay side by side, where they compress very well.
+    """
+    if rules.per_row or not rules.cut_by:
+        return look_up(universe, materialize(leaves), [*rules.scope, "quadkey"], "_n")
+    cut = f"struct({', '.join(rules.cut_by)})"
+    choices = f"map_from_entries(collect_list(struct({cut}, struct(_zoom, {INITIAL_COUNT}))))"
+    shared = leaves.groupBy("geo", "quadkey").agg(
+        F.expr(f"{choices} AS _choices"), F.expr("max(_n) AS _n")
+    )
+    found = look_up(universe, materialize(shared), ["geo", "quadkey"], "_n")
+    found = found.withColumn("_choice", F.expr(f"try_element_at(_choices, {cut})"))
+    return found.select(*universe.columns, "_choice.*")
 
 
 def tile_child_counts(universe: DataFrame, rules: TurfRules = DEFAULT_RULES) -> DataFrame:

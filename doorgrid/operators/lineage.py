@@ -114,7 +114,7 @@ def extend_history(
     What the history says from ``first_run`` on is replaced, so repeating a run adds nothing.
     A stretch that reaches ``last_run`` is open: its ``to_run`` is null.
     """
-    pieces = assignments.selectExpr("id", "run AS from_run", "to_run", "geo", FINAL)
+    pieces = _condense(assignments)
     if history is None:
         return _join_stretches(pieces, last_run)
     earlier = history.where(f"from_run < {first_run}")
@@ -124,6 +124,29 @@ def extend_history(
     return closed.unionByName(_join_stretches(pieces.unionByName(still_open), last_run))
 
 
+def _condense(assignments: DataFrame) -> DataFrame:
+    """Turn assignments into pieces from ``from_run`` to ``to_run``, in blocks of 32 runs.
+
+    The runs that an id spends in a turf are the bits of one number. Tasks combine those before the
+    shuffle, so a target that never moves is shuffled once and not once per run.
+    """
+    low, high = "greatest(run - _base, 0)", "least(to_run - _base, 31)"
+    blocks = (
+        assignments.withColumn("_block", F.expr("explode(sequence(run DIV 32, to_run DIV 32))"))
+        .withColumn("_base", F.expr("int(_block * 32)"))
+        .groupBy("id", "geo", FINAL, "_base")
+        .agg(F.expr(f"bit_or(shiftleft(2L, {high}) - shiftleft(1L, {low})) AS _runs"))
+    )
+    # Adding 1 to a row of ones flips them and the zero after them.
+    length = "bit_count(shiftright(_runs, _bit) ^ (shiftright(_runs, _bit) + 1)) - 1"
+    return (
+        blocks.withColumn("_bit", F.expr("explode(sequence(0, 31))"))
+        .where("getbit(_runs & ~shiftleft(_runs, 1), _bit) = 1")
+        .withColumn("from_run", F.expr("_base + _bit"))
+        .selectExpr("id", "from_run", f"from_run + ({length}) - 1 AS to_run", "geo", FINAL)
+    )
+
+
 def _join_stretches(pieces: DataFrame, last_run: int) -> DataFrame:
     """Pieces of one id and turf belong together if equally many runs are missing before them."""
     covered = f"sum(to_run - from_run + 1) OVER (PARTITION BY id, geo, {FINAL} ORDER BY from_run)"

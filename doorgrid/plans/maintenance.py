@@ -25,7 +25,7 @@ IGNORED_CHANGES = "ignored_changes"
 LABEL_REGISTER = "label_register"
 TURF_HISTORY = "turf_history"
 
-BY_RUN = TurfRules(cut_by=("run",))
+BY_RUN = TurfRules(cut_by=("run",), bulk_search=True)
 
 
 def merge_target_changes(
@@ -135,7 +135,8 @@ def turf_assignment_history(
     for first in range(resume_at, len(weeks) + 1, runs_per_pass):
         last = min(first + runs_per_pass - 1, len(weeks))
         with scratch_scope():
-            spans = materialize(changes.standing_spans(targets, feed, first, last))
+            spans = changes.standing_spans(targets, feed, first, last)
+            spans = materialize(changes.in_tile_order(spans))
             assignments = Cut(changes.changed_universes(spans), BY_RUN).reassigned
             history = store.read(TURF_HISTORY) if first else None
             history = lineage.extend_history(history, assignments, first, last)

@@ -3,10 +3,10 @@
 import uuid
 
 from doorgrid import Cut, TurfRules
-from doorgrid.columns import INITIAL, INITIAL_COUNT, LAT, LON
+from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, LAT, LON
 from doorgrid.functions.tiles import quadkey
 from doorgrid.models import clustering
-from doorgrid.operators import lookup, reassign
+from doorgrid.operators import lineage, lookup, reassign
 from doorgrid.sources.scratch import materialize
 from tests.support import assert_same_rows, rows
 
@@ -71,3 +71,14 @@ def test_neighbors_are_found_with_one_shuffle_of_each_side(cluster_like):
     assigned = tiled_town(cluster_like)
     moved = shuffles_per_target(cluster_like, lambda: reassign.nearest_eligible_neighbor(assigned))
     assert moved < 2.1
+
+
+def test_history_shuffles_stretches_and_not_runs(cluster_like):
+    """Everybody spends 40 runs in one turf, except that id 0 is away in run 35."""
+    weekly = town(cluster_like).selectExpr("*", "explode(sequence(0, 39)) AS run")
+    weekly = weekly.where("id > 0 OR run != 35")
+    assignments = weekly.selectExpr("id", "run", "run AS to_run", "geo", f"quadkey AS {FINAL}")
+    history = lineage.extend_history(None, assignments, 0, 39)
+    assert shuffles_per_target(cluster_like, lambda: history) < 5
+    stretches = history.where("id < 2").select("id", "from_run", "to_run").collect()
+    assert sorted(map(tuple, stretches)) == [(0, 0, 34), (0, 36, None), (1, 0, None)]
