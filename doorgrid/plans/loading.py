@@ -14,13 +14,17 @@ REJECTED_LINES = "rejected_form_lines"
 
 
 def set_conflicts_aside(
-    store: TableStore, targets: DataFrame, screened: DataFrame, id_column: str = "id"
+    store: TableStore,
+    targets: DataFrame,
+    screened: DataFrame,
+    id_column: str = "id",
+    stamp: dict | None = None,
 ) -> DataFrame:
     """Quarantine the raw rows of the ids marked ``conflicting``; return the others, stored."""
     screened = materialize(screened)
     ids = screened.where("conflicting").select("id")
     conflicts = targets.join(ids, targets[id_column].eqNullSafe(ids["id"]), "left_semi")
-    store.replace(CONFLICTING_TARGETS, conflicts)
+    store.replace(CONFLICTING_TARGETS, conflicts, stamp)
     return screened.where("NOT conflicting").drop("conflicting")
 
 

@@ -31,7 +31,7 @@ from doorgrid.operators.universe import (
     resolve_targets,
     with_supplied_keys,
 )
-from doorgrid.plans.loading import set_conflicts_aside
+from doorgrid.plans.loading import CONFLICTING_TARGETS, set_conflicts_aside
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import scratch_scope
 from doorgrid.sources.store import TableStore
@@ -168,7 +168,10 @@ def run_stages(store: TableStore, inputs: Inputs, rules: TurfRules = DEFAULT_RUL
 def run_first_stage(
     store: TableStore, inputs: Inputs, rules: TurfRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store the universe with its initial turfs, and quarantine the rows of conflicting ids."""
+    """Store the universe with its initial turfs, and quarantine the rows of conflicting ids.
+
+    If only the thresholds or the coarsest zoom have changed, the stored universe is tiled anew.
+    """
     carry = [*inputs.carry, *rules.barriers, *rules.cut_by, *rules.per_row]
     targets = inputs.read(store.spark, carry)
     try:
@@ -176,17 +179,25 @@ def run_first_stage(
         screened.selectExpr(rules.candidate_filter or "true")
     except AnalysisException as error:
         raise ValueError(f"the settings do not fit the tables: {error.getMessage()}") from error
-    stamp = {
+    screening = {
         "inputs": repr(inputs),
         "content": _content_signature(store.spark, inputs),
         "carry": carry,
+        "key_length": rules.max_zoom,
+    }
+    stamp = {
+        **screening,
         "scope": rules.scope,
         "zooms": [rules.min_zoom, rules.max_zoom],
         "split_at": [rules.threshold(zoom) for zoom in rules.child_zooms],
     }
 
     def build() -> DataFrame:
-        universe = set_conflicts_aside(store, targets, screened, inputs.id_column)
+        stored = (store.stamp(table) or {} for table in (FIRST_STAGE, CONFLICTING_TARGETS))
+        if all(screening.items() <= earlier.items() for earlier in stored):
+            universe = store.read(FIRST_STAGE).drop("size", INITIAL)
+        else:
+            universe = set_conflicts_aside(store, targets, screened, inputs.id_column, screening)
         return assign_turfs(universe, rules).drop(INITIAL_COUNT)
 
     return _refresh(store, FIRST_STAGE, stamp, build)

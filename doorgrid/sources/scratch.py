@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from doorgrid.sources.files import Folder
 
+# Keys, labels and addresses use few distinct characters, which Snappy cannot take advantage of.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _scoped_tables: ContextVar[list[tuple[Folder, str]] | None] = ContextVar("tables", default=None)
 
 
@@ -66,7 +69,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     if (tables := _scoped_tables.get()) is not None:
         tables.append((folder, name))
     # Ids and coordinates hardly repeat, so building dictionaries would cost time and save nothing.
-    rows.write.option("parquet.enable.dictionary", False).parquet(folder.child(name))
+    writer = rows.write.options(**COMPRESSION).option("parquet.enable.dictionary", False)
+    writer.parquet(folder.child(name))
     return spark.read.schema(rows.schema).parquet(folder.child(name))
 
 

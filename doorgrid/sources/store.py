@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorgrid.sources.files import Folder
-from doorgrid.sources.scratch import scratch_path
+from doorgrid.sources.scratch import COMPRESSION, scratch_path
 from doorgrid.sources.sizing import pieces_for
 
 # A new table gets a bucket for this many bytes, and at least one for each core.
@@ -194,11 +194,11 @@ class TableStore:
     def _write(self, name: str, rows: DataFrame, manifest: _Manifest) -> dict[str, int]:
         folder = self._folder.new_name(f"{name}/data")
         if not manifest.bucket_by:
-            rows.write.parquet(self._folder.child(folder))
+            rows.write.options(**COMPRESSION).parquet(self._folder.child(folder))
             return {folder: 0}
         # Rebalancing gives a bucket few files, and still spreads a hot one over many tasks.
         dealt = rows.withColumn(_BUCKET, manifest.bucket()).hint("rebalance", _BUCKET)
-        dealt.write.partitionBy(_BUCKET).parquet(self._folder.child(folder))
+        dealt.write.options(**COMPRESSION).partitionBy(_BUCKET).parquet(self._folder.child(folder))
         parts = [part for part in self._folder.names(folder) if part.startswith(f"{_BUCKET}=")]
         return {f"{folder}/{part}": int(part.partition("=")[2]) for part in parts}
 

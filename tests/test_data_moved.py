@@ -2,11 +2,12 @@
 
 import uuid
 
-from doorgrid import Cut, TurfRules
+from doorgrid import Cut, TableStore, TurfRules
 from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, LAT, LON
 from doorgrid.functions.tiles import quadkey
 from doorgrid.models import clustering
 from doorgrid.operators import lineage, lookup, reassign
+from doorgrid.plans import staged
 from doorgrid.sources.scratch import materialize
 from tests.support import assert_same_rows, rows
 
@@ -82,3 +83,13 @@ def test_history_shuffles_stretches_and_not_runs(cluster_like):
     assert shuffles_per_target(cluster_like, lambda: history) < 5
     stretches = history.where("id < 2").select("id", "from_run", "to_run").collect()
     assert sorted(map(tuple, stretches)) == [(0, 0, 34), (0, 36, None), (1, 0, None)]
+
+
+def test_a_new_threshold_tiles_the_stored_universe_without_a_shuffle(cluster_like, tmp_path):
+    town(cluster_like).write.parquet(str(tmp_path / "people"))
+    inputs = staged.GeocodedInputs(str(tmp_path / "people"), geo="geo")
+    store, fresh = (TableStore(cluster_like, str(tmp_path / name)) for name in ("used", "fresh"))
+    staged.run_first_stage(store, inputs, TurfRules(split_at=400))
+    assert shuffles_per_target(cluster_like, lambda: staged.run_first_stage(store, inputs)) < 0.5
+    expected = staged.run_first_stage(fresh, inputs)
+    assert sorted(store.read(staged.FIRST_STAGE).collect()) == sorted(expected.collect())
