@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from doorgrid.columns import LAT, LON, POSITION
 from doorgrid.functions.sphere import valid_position
 from doorgrid.functions.tiles import tile_longitude
-from doorgrid.operators.nearest import PointIndex
+from doorgrid.operators.bulk_nearest import BulkIndex
 from doorgrid.sources.scratch import materialize
 
 _TURF = ["turf", "geo"]
@@ -27,7 +27,7 @@ def turf_compactness(members: DataFrame) -> DataFrame:
     spots = members.selectExpr(*_TURF, *POSITION).groupBy(*_TURF, "lat", "lon").count()
     spots = materialize(spots.selectExpr("*", "monotonically_increasing_id() AS spot"))
     others = spots.selectExpr(*_TURF, "spot AS other", "lat", "lon")
-    index = PointIndex(others, _TURF, ["other"], k=2)
+    index = BulkIndex(others, _TURF, ["other"], k=2)
     # A spot's nearest is itself and the second the gap; members who share a spot have no gap.
     gaps = index.nearest(spots.where("count = 1"), ["spot"])
     gaps = gaps.groupBy(*_TURF).agg(F.expr("max(distance_m) AS gap"))

@@ -6,7 +6,7 @@ from doorgrid import Cut, TableStore, TurfRules
 from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, LAT, LON
 from doorgrid.functions.tiles import quadkey
 from doorgrid.models import clustering
-from doorgrid.operators import lineage, lookup, reassign
+from doorgrid.operators import lineage, lookup, reassign, shapes
 from doorgrid.plans import staged
 from doorgrid.sources.scratch import materialize
 from tests.support import assert_same_rows, rows
@@ -93,3 +93,8 @@ def test_a_new_threshold_tiles_the_stored_universe_without_a_shuffle(cluster_lik
     assert shuffles_per_target(cluster_like, lambda: staged.run_first_stage(store, inputs)) < 0.5
     expected = staged.run_first_stage(fresh, inputs)
     assert sorted(store.read(staged.FIRST_STAGE).collect()) == sorted(expected.collect())
+
+
+def test_measuring_turfs_shuffles_each_side_of_its_two_searches_once(cluster_like):
+    members = town(cluster_like).withColumnRenamed("quadkey", "turf")
+    assert shuffles_per_target(cluster_like, lambda: shapes.turf_compactness(members)) < 6
