@@ -16,10 +16,15 @@ from doorgrid.functions.tiles import DEEPEST_ZOOM, enclosing_tiles
 from doorgrid.operators.lookup import look_up
 from doorgrid.rules import DEFAULT_RULES, TurfRules
 from doorgrid.sources.scratch import materialize
+from doorgrid.sources.sizing import pieces_for
 
 # Zoom levels handled after one shuffle. No window then holds more than 4 ** 7 tiles.
 LEVELS_PER_SHUFFLE = 7
 
+# Leaves are sorted in one task for this many bytes of the tables that they come from. Their rows
+# are wide but compress so well that Spark, going by shuffled bytes, would give a task too many.
+LEAF_BYTES_PER_TASK = 2 << 20
+
 
 def leaf_counts(universe: DataFrame, scope: Sequence[str] = ("geo",)) -> DataFrame:
     """``n`` targets per scope and ``quadkey``; targets with a null in those count nowhere."""
@@ -47,13 +52,17 @@ def with_level_counts(
     if min_zoom == max_zoom:
         return counted
     top = max(min_zoom, max_zoom - LEVELS_PER_SHUFFLE)
-    path = {f"_tile_{z}": F.expr(f"left(quadkey, {z})") for z in range(top, max_zoom)}
     # A tile that cannot be null gives both uses of the leaves one plan, so they are counted once.
-    top_tile = path[f"_tile_{top}"] = F.expr(f"coalesce(left(quadkey, {top}), '')")
-    block = [*scope, f"_tile_{top}"]
-    counted = counted.withColumns(path).repartition(*block)
+    top_tile, block = F.expr(f"coalesce(left(quadkey, {top}), '')"), [*scope, f"_tile_{top}"]
+    # Below the top tile, one more digit tells a tile from its siblings.
+    digits = range(top + 1, max_zoom)
+    path = {f"_digit_{z}": F.expr(f"ascii(substr(quadkey, {z}, 1))") for z in digits}
+    tasks = pieces_for(leaves, LEAF_BYTES_PER_TASK)
+    counted = counted.withColumn(block[-1], top_tile).repartition(tasks, *block).withColumns(path)
+    # Spark may reorder the windows, coarsest first, and would then sort once more for each.
+    counted = counted.sortWithinPartitions(*block, *path)
     for zoom in reversed(range(top, max_zoom)):
-        tile = ", ".join([*scope, *list(path)[: zoom - top + 1]])
+        tile = ", ".join([*block, *list(path)[: zoom - top]])
         counted = counted.selectExpr(
             "*",
             f"sum(n) OVER (PARTITION BY {tile}) AS n_{zoom}",
@@ -63,8 +72,8 @@ def with_level_counts(
         rolled_up = leaves.groupBy(*scope, top_tile.alias("quadkey"))
         coarse = with_level_counts(rolled_up.agg(F.expr("sum(n) AS n")), scope, min_zoom, top)
         coarse = coarse.drop("n", f"n_{top}").withColumnRenamed("quadkey", f"_tile_{top}")
-        counted = counted.join(coarse, block)
-    return counted.drop(*path)
+        counted = counted.join(coarse.hint("shuffle_hash"), block)
+    return counted.drop(block[-1], *path)
 
 
 def _cut_at_deepest(levels: DataFrame, reached: dict[int, str]) -> DataFrame:

@@ -1,12 +1,13 @@
 """How many rows the jobs shuffle and store once Spark no longer finds their tables small."""
 
+import re
 import uuid
 
 from doorgrid import Cut, TableStore, TurfRules
 from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, LAT, LON
 from doorgrid.functions.tiles import quadkey
 from doorgrid.models import clustering
-from doorgrid.operators import lineage, lookup, reassign, shapes
+from doorgrid.operators import density, lineage, lookup, reassign, shapes
 from doorgrid.plans import staged
 from doorgrid.sources.scratch import materialize
 from tests.support import assert_same_rows, rows
@@ -98,3 +99,16 @@ def test_a_new_threshold_tiles_the_stored_universe_without_a_shuffle(cluster_lik
 def test_measuring_turfs_shuffles_each_side_of_its_two_searches_once(cluster_like):
     members = town(cluster_like).withColumnRenamed("quadkey", "turf")
     assert shuffles_per_target(cluster_like, lambda: shapes.turf_compactness(members)) < 6
+
+
+def test_more_addresses_are_capped_in_more_tasks_that_each_sort_once(spark):
+    def plan(addresses):
+        key = "lpad(conv(id, 10, 4), 23, '0') AS quadkey"
+        points = spark.range(addresses).selectExpr("id", "string(id % 7) AS geo", key)
+        return density.capped_turfs(points, 6)._jdf.queryExecution().executedPlan().toString()
+
+    def tasks(addresses):
+        return min(map(int, re.findall(r"(\d+)\), REPARTITION", plan(addresses))))
+
+    assert tasks(10**9) >= 10 * tasks(10**8)
+    assert len(re.findall(r"Sort \[.*_tile_", plan(10**8))) == 2
