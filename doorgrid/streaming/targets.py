@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,7 +95,8 @@ class LiveLists:
         return as_universe(wanted, self.geo).select(*POINT_COLUMNS)
 
     def _cut(self, universe: DataFrame, rewritten: bool) -> DataFrame:
-        lists = Cut(universe, self.rules).lists
+        # A stored index of the receivers would be built for every batch and searched only once.
+        lists = Cut(universe, replace(self.rules, bulk_search=True)).lists
         return lists.select(*POINT_COLUMNS, *CUT_COLUMNS, F.lit(rewritten).alias("rewritten"))
 
 

@@ -10,6 +10,7 @@ from doorgrid.models import clustering
 from doorgrid.operators import density, lineage, lookup, reassign, shapes
 from doorgrid.plans import staged
 from doorgrid.sources.scratch import materialize
+from doorgrid.streaming.targets import LiveLists
 from tests.support import assert_same_rows, rows
 
 TARGETS = 20_000
@@ -112,3 +113,8 @@ def test_more_addresses_are_capped_in_more_tasks_that_each_sort_once(spark):
 
     assert tasks(10**9) >= 10 * tasks(10**8)
     assert len(re.findall(r"Sort \[.*_tile_", plan(10**8))) == 2
+
+
+def test_recutting_live_lists_shuffles_a_target_less_than_twice(cluster_like, tmp_path):
+    live, universe = LiveLists(TableStore(cluster_like, str(tmp_path))), town(cluster_like)
+    assert shuffles_per_target(cluster_like, lambda: live._cut(universe, rewritten=True)) < 2
