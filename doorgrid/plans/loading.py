@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doorgrid.operators.forms import parse_form_lines
 from doorgrid.sources.scratch import materialize, scratch_scope
@@ -12,6 +13,9 @@ CONFLICTING_TARGETS = "conflicting_targets"
 ACCEPTED_FORMS = "accepted_forms"
 REJECTED_LINES = "rejected_form_lines"
 
+# The most conflicting ids that are broadcast, some 80 MB in memory.
+BROADCAST_IDS = 2_000_000
+
 
 def set_conflicts_aside(
     store: TableStore,
@@ -23,6 +27,8 @@ def set_conflicts_aside(
     """Quarantine the raw rows of the ids marked ``conflicting``; return the others, stored."""
     screened = materialize(screened)
     ids = screened.where("conflicting").select("id")
+    # Spark cannot tell that conflicts are rare, and would shuffle every raw row to find theirs.
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
     conflicts = targets.join(ids, targets[id_column].eqNullSafe(ids["id"]), "left_semi")
     store.replace(CONFLICTING_TARGETS, conflicts, stamp)
     return screened.where("NOT conflicting").drop("conflicting")

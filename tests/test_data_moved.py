@@ -8,7 +8,7 @@ from doorgrid.columns import FINAL, INITIAL, INITIAL_COUNT, LAT, LON
 from doorgrid.functions.tiles import quadkey
 from doorgrid.models import clustering
 from doorgrid.operators import density, lineage, lookup, reassign, shapes
-from doorgrid.plans import staged
+from doorgrid.plans import loading, staged
 from doorgrid.sources.scratch import materialize
 from doorgrid.streaming.targets import LiveLists
 from tests.support import assert_same_rows, rows
@@ -118,3 +118,13 @@ def test_more_addresses_are_capped_in_more_tasks_that_each_sort_once(spark):
 def test_recutting_live_lists_shuffles_a_target_less_than_twice(cluster_like, tmp_path):
     live, universe = LiveLists(TableStore(cluster_like, str(tmp_path))), town(cluster_like)
     assert shuffles_per_target(cluster_like, lambda: live._cut(universe, rewritten=True)) < 2
+
+
+def test_rare_conflicts_are_quarantined_without_shuffling_the_targets(cluster_like, tmp_path):
+    store, targets = TableStore(cluster_like, str(tmp_path)), town(cluster_like)
+    screened = targets.selectExpr("*", "id < 3 AS conflicting")
+    moved = shuffles_per_target(
+        cluster_like, lambda: loading.set_conflicts_aside(store, targets, screened)
+    )
+    assert moved < 0.1
+    assert sorted(row["id"] for row in rows(store.read(loading.CONFLICTING_TARGETS))) == [0, 1, 2]
