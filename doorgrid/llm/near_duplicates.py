@@ -11,6 +11,8 @@ that verifying every pair of every bucket would give, but no such pairs are list
    That settles a bucket of near copies, however large, in linear time.
 4. Buckets that still hold several classes are cut into blocks. Each pair of blocks is searched
    exactly by one task, except for pairs inside the bucket's largest class.
+
+Most texts share no bucket. Of those, only the digest and the band keys need to be shuffled, once.
 """
 
 from __future__ import annotations
@@ -28,11 +30,14 @@ from doorgrid.llm.arrays import GOLDEN, opens_run, scramble, stands_alone
 from doorgrid.llm.frames import annotate, corpus_bytes, settle, text_bytes, text_chunks, unused_name
 from doorgrid.llm.probminhash import Shingles
 from doorgrid.llm.records import PACKED, pack, unpack
+from doorgrid.llm.sparse_joins import likely_matches, sparse_anti_join, sparse_join
 from doorgrid.operators.components import connected_components
 
 _CHUNK_BYTES = 256 << 10
 # The shingles of this much text are counted by one task.
 _COUNTED_BYTES = 8 << 20
+# On its way there, a shingle's hash gives up this many low bits to the leading bits of its share.
+_SHARE_BITS = 24
 # In a block, a document counts as at least this many shingles, which bounds the block's rows.
 _LEAST_LOAD = 256
 
@@ -79,21 +84,16 @@ def group_near_duplicates(
         chunk_bytes=_CHUNK_BYTES,
     )
     sketches = settle(sketched.drop("text"))
-    originals = settle(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    copies = (
-        sketches.selectExpr("digest", "doc_id AS b")
-        .join(originals, "digest")
-        .selectExpr("doc_id AS a", "b")
-        .where("a != b")
-    )
+    copies = _exact_copies(sketches)
 
-    colliding = _colliding(sketches.join(originals, ["digest", "doc_id"], "left_semi"))
-    compared = texts.join(colliding.select("doc_id").distinct(), "doc_id", "left_semi")
+    colliding = _colliding(sparse_anti_join(sketches, copies, "digest", "doc_id"))
+    compared = sparse_join(texts, settle(colliding.select("doc_id").distinct()), "doc_id")
     compared = settle(compared.distinct())
     members = _with_pivots(colliding.join(_shared_weights(compared, rules), "doc_id"))
     links = settle(_links_to_pivots(members, compared, rules))
     further = settle(_links_in_blocks(_with_class(members, links), compared, rules))
-    return _with_class(docs, copies.union(links).union(further))
+    copied = copies.selectExpr("original AS a", "doc_id AS b")
+    return _with_class(docs, copied.union(links).union(further))
 
 
 def drop_near_duplicates(
@@ -125,16 +125,27 @@ def _sketch(rules: NearDuplicateRules, texts: list[bytes]) -> Sequence:
     return shingles.digests(), loads, buckets
 
 
+def _exact_copies(sketches: DataFrame) -> DataFrame:
+    """``digest, doc_id, original`` for the texts that a lower id, the ``original``, has too."""
+    digests = sketches.select("digest", "doc_id")
+    ids = F.min("doc_id").alias("original"), F.max("doc_id").alias("highest")
+    repeated = digests.groupBy("digest").agg(*ids).where("original != highest").drop("highest")
+    return settle(sparse_join(digests, settle(repeated), "digest").where("doc_id != original"))
+
+
 def _colliding(sketches: DataFrame) -> DataFrame:
     """``bucket, doc_id, load`` for the buckets that hold several documents."""
     entries = sketches.select("doc_id", "load", F.explode("buckets").alias("bucket"))
-    # Here and below, the small side is stored first, so that Spark can split a hot bucket.
+    # Here and elsewhere, the small side is stored first, so that Spark can split a hot bucket.
     shared = settle(entries.groupBy("bucket").count().where("count > 1").drop("count"))
-    return settle(entries.join(shared, "bucket"))
+    return settle(sparse_join(entries, shared, "bucket"))
 
 
 def _shared_weights(texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
-    """``doc_id`` and ``shared`` of the texts that share enough weight to have a near duplicate."""
+    """``doc_id`` and ``shared`` of the texts that share enough weight to have a near duplicate.
+
+    Hashes and shares travel shortened. Both can only raise ``shared``, so it stays an upper bound.
+    """
     counters = corpus_bytes(texts) // _COUNTED_BYTES + 1
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,14 +155,16 @@ def _shared_weights(texts: DataFrame, rules: NearDuplicateRules) -> DataFrame:
             hashes, at, holders = np.unique(shingles.hashes, return_index=True, return_counts=True)
             shares = shingles.shares()[at] * (holders == 1)
             doc_ids = chunk["doc_id"].to_numpy()[shingles.text_of[at]]
-            fields = [field.view(np.int64) for field in (hashes, doc_ids, shares)]
-            yield pack(np.stack(fields), hashes, counters)
+            marks = hashes >> _SHARE_BITS << _SHARE_BITS
+            marks |= shares.view(np.uint64) >> (64 - _SHARE_BITS)
+            yield pack(np.stack([marks.view(np.int64), doc_ids]), hashes, counters)
 
     def deduct_unshared(counter: pa.Table) -> pa.Table:
-        hashes, doc_ids, shares = unpack(counter, 3)
-        order = np.argsort(hashes)
-        alone = order[stands_alone(opens_run(hashes[order]))]
-        lost = pa.table({"doc_id": doc_ids[alone], "change": -shares[alone].view(float)})
+        marks, doc_ids = unpack(counter, 2)
+        order = np.argsort(marks)
+        alone = order[stands_alone(opens_run(marks[order] >> _SHARE_BITS))]
+        shares = (marks[alone] << (64 - _SHARE_BITS)).view(float)
+        lost = pa.table({"doc_id": doc_ids[alone], "change": -shares})
         return lost.group_by("doc_id", use_threads=False).aggregate([("change", "sum")])
 
     deductions = texts.mapInArrow(deal, PACKED).groupBy("bucket")
@@ -175,9 +188,10 @@ def _links_to_pivots(members: DataFrame, texts: DataFrame, rules: NearDuplicateR
         pairs = zip(map(number.get, ones), map(number.get, others))
         return [[rules.links(shingles.similarity(*pair)) for pair in pairs]]
 
+    pairs = settle(members.select("doc_id", "pivot").distinct())
     pivots = texts.selectExpr("doc_id AS pivot", "text AS pivot_text")
-    pairs = members.select("doc_id", "pivot").distinct()
-    paired = pairs.join(texts, "doc_id").join(pivots, "pivot")
+    pivots = likely_matches(pivots, pairs, "pivot")
+    paired = sparse_join(texts, pairs, "doc_id").join(pivots, "pivot")
     verified = annotate(
         paired, "linked boolean", lambda: verify, F.col("pivot_text"), chunk_bytes=_CHUNK_BYTES
     )
@@ -211,7 +225,7 @@ def _links_in_blocks(members: DataFrame, texts: DataFrame, rules: NearDuplicateR
         "other_blocks + if(class_id = main_class, 0, main_blocks) AS partners",
     )
     meetings = (
-        blocked.join(texts, "doc_id")
+        sparse_join(texts, settle(blocked), "doc_id")
         .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
         .where("partner != block")
         .selectExpr(
